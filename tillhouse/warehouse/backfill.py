@@ -1,0 +1,71 @@
+"""Catching a dimension up over a backlog of deliveries.
+
+Refreshing after every delivery rewrites a dimension once per delivery. The feeds already say what each
+delivery brought, so these loaders merge any number of them in one pass, with the same versions as a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillhouse.model.feeds import ADDRESS_COLUMNS
+from tillhouse.operators.dedupe import first_by, last_by
+from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.rejects import accepted
+from tillhouse.plans.steps import Step, run_steps
+from tillhouse.plans.warehouse import refresh
+from tillhouse.sources.database import Database
+from tillhouse.sources.feeds import Batch, Feeds, rejected_from
+from tillhouse.sources.store import Change, append, rewrite
+from tillhouse.warehouse.dimensions import customer_history, new_addresses, product_history, promotion_members
+from tillhouse.warehouse.extract import Extract, Warehouse
+
+
+def customer_states(rows: DataFrame) -> DataFrame:
+    """Per delivery and email, the last valid row of the customer feed."""
+    return last_by(accepted(rows), ["email", "load_ts"], ["row_id"])
+
+
+def backfill_customers(wh: Warehouse, feeds: Feeds) -> None:
+    """Merge the pending deliveries of the customer feed into the address and customer dimensions."""
+
+    def addresses(wh: Warehouse, batch: Batch) -> Change:
+        return append(new_addresses(wh, accepted(batch["users"]).select(*ADDRESS_COLUMNS).distinct()))
+
+    def history(wh: Warehouse, batch: Batch) -> Change:
+        return rewrite(customer_history(wh, customer_states(batch["users"])), rejected_from(batch["users"], "users"))
+
+    steps = [Step("dim_address", "dim_address", addresses), Step("dim_customer", "dim_customer", history, ("dim_address",))]
+    _run_pending(wh, feeds, "users", steps)
+
+
+def backfill_products(wh: Warehouse, db: Database, feeds: Feeds) -> None:
+    """Merge the pending catalogs into the product dimension. `db` must have staged their offers and names."""
+
+    def history(wh: Warehouse, batch: Batch) -> Change:
+        refresh(wh, Extract(db, batch.deliveries[-1]), ["dim_category", "dim_brand", "dim_availability_status"])
+        offers = db["catalog_offers"].where(batch.condition)
+        offers = lookup(offers, wh["dim_category"], ["category_name"], "category_key")
+        return rewrite(product_history(wh, lookup(offers, wh["dim_brand"], ["brand_name"], "brand_key")))
+
+    _run_pending(wh, feeds, "products", [Step("dim_product", "dim_product", history)])
+
+
+def backfill_promotions(wh: Warehouse, db: Database, feeds: Feeds) -> None:
+    """Add each new promotion as its first delivery left it. `db` must have given the codes their ids."""
+
+    def members(wh: Warehouse, batch: Batch) -> Change:
+        first_seen = first_by(accepted(batch["promotions"]), ["code"], ["load_ts", "~row_id"])
+        with_ids = lookup(first_seen, db["promotions"], ["code"], "promotion_id")
+        return append(absent_from(promotion_members(with_ids, "load_ts"), wh["dim_promotion"], ["promotion_key"]))
+
+    _run_pending(wh, feeds, "promotions", [Step("dim_promotion", "dim_promotion", members)])
+
+
+def _run_pending(wh: Warehouse, feeds: Feeds, feed: str, steps: Sequence[Step]) -> None:
+    """Run `steps` once over the feed's deliveries that are later than the last step's last load."""
+    last_load = wh.last_load(steps[-1].table)
+    if pending := [delivery for delivery in feeds.deliveries([feed]) if last_load is None or delivery > last_load]:
+        run_steps(wh, steps, Batch(feeds, pending), pending)
