@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date as Date
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -23,6 +24,11 @@ def timestamps(moments: Iterable[datetime]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(timestamp_sql, moments))}) AS array<timestamp_ntz>)")
 
 
+def date(day: Date | None) -> Column:
+    """A date literal that is exact for any year, and typed even when null."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of(column: str) -> Column:
     return F.expr(f"CAST({column} AS date)")
 

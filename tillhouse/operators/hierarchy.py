@@ -14,13 +14,14 @@ from tillhouse.session import measured_checkpoint
 
 
 def trace_lineage(nodes: DataFrame, id: str, parent: str, label: str) -> DataFrame:
-    """Per node: `id`, `state` and `lineage`, the (id, label) of each ancestor and of itself, top down.
+    """Per node: `id`, `label`, `state` and `lineage`, the (id, label) of each ancestor and of itself, top down.
 
     `state` is 'rooted' if the links end at a node without a parent, 'broken' if they end at an id that is
     no node, and 'cyclic' if they never end. An ancestor is listed once, also in a cycle.
     """
     walks = nodes.selectExpr(
         f"{id} AS id",
+        f"{label} AS label",
         f"{parent} AS next",
         f"IF({parent} IS NULL, 'rooted', NULL) AS state",
         f"array(struct({id} AS id, {label} AS label)) AS lineage",
@@ -29,11 +30,12 @@ def trace_lineage(nodes: DataFrame, id: str, parent: str, label: str) -> DataFra
     while True:
         walks, progress = measured_checkpoint(walks, open="count_if(state IS NULL)", found="sum(size(lineage))")
         if not progress["open"] or progress == before:
-            return walks.selectExpr(f"id AS {id}", "coalesce(state, 'cyclic') AS state", "lineage")
+            return walks.selectExpr(f"id AS {id}", f"label AS {label}", "coalesce(state, 'cyclic') AS state", "lineage")
         before = progress
         jumped = lookup(walks.where("state IS NULL"), walks, {"next": "id"}, "struct(next, state, lineage) AS up")
         walks = jumped.selectExpr(
             "id",
+            "label",
             "up.next AS next",
             "IF(up IS NULL, 'broken', up.state) AS state",
             "IF(up IS NULL, lineage, array_union(up.lineage, lineage)) AS lineage",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REJECTION_TYPE = (
@@ -28,16 +28,17 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where("reason IS NULL").drop("reason", "file_name", "line_no", "raw_line")
 
 
-def with_rejection(rows: DataFrame, source: str, record: Sequence[str]) -> DataFrame:
+def with_rejection(rows: DataFrame, source: Column | str, record: Sequence[str] = ()) -> DataFrame:
     """Add `rejection`, the quarantine entry of a row with a reason, and null for any other.
 
-    The entry holds the raw line where there is one, and otherwise the `record` columns as JSON.
+    `source` names the feed or table that the rows came from. The entry holds the raw line where there is
+    one, and otherwise the `record` columns as JSON.
     """
     columns = rows.columns
-    origin = [column if column in columns else "NULL" for column in ("load_ts", "reason", "row_id", "file_name", "line_no")]
+    origin = [name if name in columns else "NULL" for name in ("load_ts", "reason", "row_id", "file_name", "line_no")]
     text = "raw_line" if "raw_line" in columns else _json(record)
-    entry = f"CAST(struct('{source}', {', '.join(origin)}, {text}) AS {REJECTION_TYPE})"
-    return rows.selectExpr("*", f"IF(reason IS NULL, NULL, {entry}) AS rejection")
+    entry = F.struct(F.lit(source), *map(F.expr, [*origin, text])).cast(REJECTION_TYPE)
+    return rows.withColumn("rejection", F.when(F.expr("reason IS NOT NULL"), entry))
 
 
 def rejected(rows: DataFrame, source: str, record: Sequence[str]) -> DataFrame:

@@ -69,15 +69,16 @@ def run_steps(
     def run(step: Step, earlier: list[Future]) -> None:
         for future in earlier:
             future.result()
-        store.spark.sparkContext.setJobDescription(f"{step.name} for {loads[-1]}")
+        label = f"{step.name} for {loads[-1]}"
+        store.spark.sparkContext.setJobDescription(label)
         change = step.build(store, input)
         part = store.write(step.table, change) if change else None
         if before_publish:
             before_publish(step, loads)
         finished = sorted({*finished_loads(store, step), *loads})
-        store.publish(step.table, part, {step.name: [load.isoformat() for load in finished]})
+        store.publish(step.table, part, {step.name: [load.isoformat() for load in finished]}, label)
         if part:
-            log.info("%s for %s: wrote %d rows, quarantined %d", step.name, loads[-1], part.rows, part.rejects)
+            log.info("%s: wrote %d rows, quarantined %d", label, part.rows, part.rejects)
 
     started: list[tuple[Step, Future]] = []
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -59,7 +59,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and evaluate the named SQL aggregates over them in the same pass."""
     observation = Observation()
     measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]

@@ -80,7 +80,7 @@ def create_tables(db: Database, snapshot: Snapshot, names: Collection[str], copy
                 db.link(name, snapshot.path(name), {IMPORTED: []}, highest.get(name, 0))
             else:
                 part = db.write(name, rewrite(_normalized(db, snapshot, name), changed=None))
-                db.publish(name, part, {IMPORTED: []}, highest.get(name, 0))
+                db.publish(name, part, {IMPORTED: []}, highest_id=highest.get(name, 0))
 
     customers = [name for name in ("addresses", "users") if name in missing]
     others = [partial(create, name) for name in missing if name not in customers]

@@ -27,13 +27,18 @@ def split_records(lines: DataFrame) -> DataFrame:
     return _computed_once(lines.where("line_no <> 1"), fields=split_fields(F.col("raw_line")))
 
 
-def parse_records(lines: DataFrame, feed: Table) -> DataFrame:
-    """Raw lines of one feed as typed records. `reason` tells why a line is none."""
+def name_fields(lines: DataFrame, feed: Table) -> DataFrame:
+    """Raw lines of one feed with the feed's columns as text, bound by position. Malformed ones get a `reason`."""
     records = reject_when(
         split_records(lines), quoting="fields IS NULL", field_count=f"size(fields) <> {len(feed.fields)}"
     )
     texts = {name: unquote(F.get("fields", position)) for position, name in enumerate(feed.columns)}
-    return _typed(records.withColumns(texts), feed).drop("fields", "feed")
+    return records.withColumns(texts).drop("fields")
+
+
+def parse_records(lines: DataFrame, feed: Table) -> DataFrame:
+    """Raw lines of one feed as typed records. `reason` tells why a line is none."""
+    return _typed(name_fields(lines, feed).drop("feed"), feed)
 
 
 def validate(rows: DataFrame, feed: Table) -> DataFrame:

@@ -28,6 +28,12 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def move(self, path: str, destination: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        system, location = self._locate(path)
+        if self.exists(destination) or not system.rename(location, self._path(destination)):
+            raise FileExistsError(destination)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)
@@ -38,14 +44,11 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Raises FileExistsError if it is there."""
-        system, location = self._locate(path)
-        if system.exists(location):
-            raise FileExistsError(path)
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        system, location = self._locate(draft)
+        stream = system.create(location, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, location):
-            raise FileExistsError(path)
+        self.move(draft, path)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import day_of
 from tillhouse.model.feeds import ADDRESS_COLUMNS, PERSON_COLUMNS
 from tillhouse.model.operational import LOOKUPS
 from tillhouse.model.spec import PERCENT, PRICE, TIMESTAMP, plain_table
@@ -86,6 +87,14 @@ class Snapshot:
             return rows.select(*ADDRESS_COLUMNS).distinct()
         return rows
 
+    def dated_orders(self) -> DataFrame:
+        """The orders that have a time, with its day as `order_date`."""
+        return self["orders"].where("created_at IS NOT NULL").withColumn("order_date", day_of("created_at"))
+
+    def dated_lines(self) -> DataFrame:
+        """The lines of those orders, with their order's columns."""
+        return self["order_details"].join(self.dated_orders(), "order_id")
+
     def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
         """All rows: an export does not say when its rows changed."""
         return self[name]

@@ -73,14 +73,15 @@ class Version:
     """The published state of a table.
 
     `linked` lists files outside the store that count as its rows. `highest_id` never falls, so the id of a
-    deleted row is not used again. `progress` maps each writing step to the loads it has finished.
+    deleted row is not used again. `rejects` maps each load to the part with its quarantine entries, and
+    `progress` maps each writing step to the loads it has finished.
     """
 
     number: int = 0
     schema: str = ""
     linked: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
-    rejects: list[str] = field(default_factory=list)
+    rejects: dict[str, str] = field(default_factory=dict)
     highest_id: int = 0
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -106,7 +107,7 @@ class TableStore:
         paths = [
             self._part_path(name, part, rejected=True)
             for name in names or self.tables
-            for part in self.version(name).rejects
+            for part in self.version(name).rejects.values()
         ]
         reader = self.spark.read.schema(f"rejection {REJECTION_TYPE}")
         return reader.parquet(*paths).select("rejection.*")
@@ -155,28 +156,37 @@ class TableStore:
         )
         part = Part(part_name, replaces=change.replaces, **written.get)
         if part.rows and change.changed:
-            self._audit(table, part, change.changed)
+            self._audit(name, part, change.changed)
         return part
 
     def publish(
-        self, name: str, part: Part | None = None, progress: Mapping[str, Any] | None = None, highest_id: int = 0
+        self,
+        name: str,
+        part: Part | None = None,
+        progress: Mapping[str, Any] | None = None,
+        load: str = "",
+        highest_id: int = 0,
     ) -> None:
-        """Make a written part visible and record `progress`. Without a part, the rows stay as they are."""
+        """Make a written part visible and record `progress`. Without a part, the rows stay as they are.
+
+        The part's quarantine entries take the place of any that were published for the same `load` before.
+        """
         version = self.version(name)
         if part:
             if part.replaces:
                 version = replace(version, linked=[], parts=[])
+            rejects = {other: kept for other, kept in version.rejects.items() if other != load}
             version = replace(
                 version,
                 parts=version.parts + ([part.name] if part.rows else []),
-                rejects=version.rejects + ([part.name] if part.rejects else []),
+                rejects=rejects | ({load: part.name} if part.rejects else {}),
             )
             highest_id = max(highest_id, part.highest_id)
         self._add_version(name, version, progress, highest_id)
 
-    def apply(self, name: str, change: Change, progress: Mapping[str, Any] | None = None) -> DataFrame:
+    def apply(self, name: str, change: Change, progress: Mapping[str, Any] | None = None, load: str = "") -> DataFrame:
         """Write, audit and publish a change, and return the table."""
-        self.publish(name, self.write(name, change), progress)
+        self.publish(name, self.write(name, change), progress, load)
         return self[name]
 
     def link(self, name: str, path: str, progress: Mapping[str, Any] | None = None, highest_id: int = 0) -> None:
@@ -187,18 +197,18 @@ class TableStore:
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table of many small parts, or of linked files, as one part of evenly sized files."""
-        return self.apply(name, rewrite(self[name].hint("rebalance"), changed=None))
+        return self.apply(name, rewrite(self[name].hint("rebalance"), changed=None), load="compaction")
 
-    def _audit(self, table: Table, part: Part, changed: str) -> None:
-        written = self._read(table.name, [self._part_path(table.name, part.name)])
+    def _audit(self, name: str, part: Part, changed: str) -> None:
+        table, written = self.tables[name], self._read(name, [self._part_path(name, part.name)])
         parents = {field.refers_to: self[field.refers_to] for field in table.fields if field.refers_to}
-        if table.name in parents:
-            parents[table.name] = written if part.replaces else stack([parents[table.name], written])
-        parent_ids = {name: rows.selectExpr(self.tables[name].id) for name, rows in parents.items()}
+        if name in parents:
+            parents[name] = written if part.replaces else stack([parents[name], written])
+        parent_ids = {parent: rows.selectExpr(self.tables[parent].id) for parent, rows in parents.items()}
         found = violations(table, written, written.where(changed), parent_ids)
         if examples := found.orderBy("check", "value").limit(VIOLATIONS_SHOWN).collect():
             listed = "; ".join(f"{example.check} {example.value}" for example in examples)
-            raise ConstraintViolation(f"{table.name} was not published: {listed}")
+            raise ConstraintViolation(f"{name} was not published: {listed}")
 
     def _add_version(self, name: str, version: Version, progress: Mapping[str, Any] | None, highest_id: int) -> None:
         version = replace(
@@ -222,7 +232,7 @@ class TableStore:
         return f"{self.root}/{name}/_versions/{number:08d}.json"
 
 
-def save_table(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
+def save_table(rows: DataFrame, name: str, target: str | None = None, sorted_by: tuple[str, ...] = ()) -> DataFrame:
     """Publish `rows` as the new contents of the unconstrained table `name` under `target`, and read it back."""
-    table = plain_table(name, **dict(rows.dtypes))
+    table = replace(plain_table(name, **dict(rows.dtypes)), sorted_by=sorted_by)
     return TableStore(rows.sparkSession, target, {name: table}).apply(name, rewrite(rows, changed=None))
