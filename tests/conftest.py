@@ -48,3 +48,24 @@ def source(tmp_path):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes SQL settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps small tables spread over several partitions, as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import date, month_of
 from tillhouse.model.feeds import ADDRESS_COLUMNS
 from tillhouse.model.spec import AMOUNT
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.lookup import lookup, present_in
+from tillhouse.operators.lookup import lookup, present_in, splittable
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import checkpoint, measured_checkpoint
 from tillhouse.sources.snapshot import Snapshot
@@ -110,8 +110,9 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     held = users.selectExpr("user_id AS a", f"explode(array({', '.join(traits)})) AS trait").where("trait IS NOT NULL")
     shared = held.groupBy("trait").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
 
-    members = checkpoint(connected_components(held.join(shared, "trait")))
+    members = checkpoint(connected_components(held.join(splittable(shared), "trait")))
     groups = members.groupBy("component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
-    return lookup(users, members.join(groups, "component"), {"user_id": "node"}, "lowest", "size").selectExpr(
+    grouped = members.join(splittable(groups), "component")
+    return lookup(users, grouped, {"user_id": "node"}, "lowest", "size").selectExpr(
         "user_id", "coalesce(lowest, user_id) AS group_id", "coalesce(size, 1) AS group_size"
     )

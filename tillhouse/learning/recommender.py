@@ -82,12 +82,13 @@ def _adopt_tastes(
     nodes: DataFrame, id: str, neighbours: DataFrame, neighbour_id: str, purchases: DataFrame, purchase_count: int
 ) -> DataFrame:
     """Give each node the taste that is most common among its neighbours, less what chance would give it."""
+    # At most STARTING_TASTES rows, whatever the size of the shop.
     shares = neighbours.groupBy("taste").agg((F.sum("degree") / purchase_count).alias("share"))
     return checkpoint(
         purchases.join(neighbours, neighbour_id)
         .groupBy(id, "taste")
         .agg(F.count("*").alias("votes"))
-        .join(shares, "taste")
+        .join(F.broadcast(shares), "taste")
         .join(nodes, id)
         .groupBy(id, "degree")
         .agg(F.expr("max_by(taste, struct(votes - degree * share, taste)) AS taste"))

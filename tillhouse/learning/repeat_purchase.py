@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -61,8 +61,9 @@ def predict_repeat_purchase(
 
     customers, probability = customers_at(orders, cutoff, horizon_days), F.lit(0.5)
     if size["rows"]:
-        model = repeat_pipeline().fit(training)
-        model.save(run.model_path)
+        repeat_pipeline().fit(training).save(run.model_path)
+        # The fitted model holds the session in its training summary and cannot be sent to tasks; the saved one can.
+        model = PipelineModel.load(run.model_path)
         customers, probability = model.transform(customers), 1 - vector_to_array("odds")[0]
     scored, outcomes = measured_checkpoint(
         customers.select("user_id", "past_orders", "recency_days", "ordered_again", probability.alias("probability")),

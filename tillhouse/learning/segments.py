@@ -29,9 +29,13 @@ def segment_pipeline(segments: int) -> Pipeline:
 
 
 def segment_customers(spark: SparkSession, source: str, target: str | None = None, segments: int = 5) -> DataFrame:
-    """Put each customer into one of `segments` segments. The saved model holds the scaling and the centres."""
+    """Put each customer into one of `segments` segments. The saved model holds the scaling and the centres.
+
+    If no two customers differ, there is nothing to learn and all are in segment 0.
+    """
     customers, count = purchase_summaries(Snapshot(spark, source).dated_orders())
-    if not count:
+    spreads = " OR ".join(f"greatest(min({measure}), 0) < max({measure})" for measure in MEASURES)
+    if not customers.selectExpr(spreads).first()[0]:
         return customers.select("user_id", *MEASURES, F.lit(0).alias("segment"))
     run, model = TrainingRun(spark, target), segment_pipeline(segments).fit(customers)
     model.save(run.model_path)

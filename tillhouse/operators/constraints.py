@@ -15,7 +15,7 @@ from tillhouse.operators.merge import stack
 
 @dataclass(frozen=True)
 class RowCheck:
-    """One way in which a field's value can be wrong: 'missing', 'too_long' or 'not_allowed'."""
+    """One way in which a field's value can be wrong, such as 'missing', 'too_long' or 'not_allowed'."""
 
     kind: str
     field: Field
@@ -81,18 +81,25 @@ def dangling(rows: DataFrame, column: str, parent: DataFrame, id: str) -> DataFr
 
 
 def violations(
-    table: Table, written: DataFrame, changed: DataFrame, parent_ids: Mapping[str, DataFrame]
+    table: Table,
+    written: DataFrame,
+    changed: DataFrame,
+    parent_ids: Mapping[str, DataFrame],
+    ids_above: int | None = None,
 ) -> DataFrame:
     """Everything that must keep `written` from being published, as `check` and offending `value`.
 
     Keys must be unique in all of `written`. Values and links are checked in `changed`, its new and
     overwritten rows, because older rows may have been taken over with faults. `parent_ids` holds the id
-    column of each table that `table` links to.
+    column of each table that `table` links to. Where `written` is added to other rows, its ids must lie above
+    theirs, `ids_above`, which proves them unique without reading those rows.
 
     Keys and links share one pre-aggregated shuffle: rows claim values, parents grant them, and a
     value may be claimed at most as often as it is granted.
     """
     checks = row_checks(table.fields)
+    if ids_above is not None:
+        checks.append(RowCheck("used_before", Field(table.id), f"{table.id} <= {ids_above}"))
     bad_rows = failing_rows(changed, checks).select(
         F.explode(failed_checks(checks)).alias("check"), F.expr("to_json(struct(*)) AS value")
     )

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lookup import splittable
 from tillhouse.operators.merge import stack
 
 
@@ -54,4 +55,4 @@ def value_as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, value:
         .selectExpr(f"{key} AS _key", "valid_from AS _from", "_until", value)
     )
     in_force = f"{key} = _key AND (_from IS NULL OR _from <= {time}) AND (_until IS NULL OR {time} < _until)"
-    return rows.join(periods, F.expr(in_force), "left").drop("_key", "_from", "_until")
+    return rows.join(splittable(periods), F.expr(in_force), "left").drop("_key", "_from", "_until")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import absent_from, present_in
+from tillhouse.operators.lookup import absent_from, present_in, splittable
 from tillhouse.operators.merge import stack
 from tillhouse.session import checkpoint, measured_checkpoint
 
@@ -86,7 +86,7 @@ def _pairs_with_bulk(extensions: DataFrame, bulk: DataFrame, min_count: int, blo
 def _blocked_pairs(extensions: DataFrame, block_size: int) -> DataFrame:
     sizes = extensions.groupBy(*_GROUP).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     blocks = checkpoint(
-        extensions.join(sizes, _GROUP)
+        extensions.join(splittable(sizes), _GROUP)
         .groupBy(*_GROUP, "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
         .agg(F.collect_list("item").alias("items"))
     )

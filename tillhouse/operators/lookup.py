@@ -1,7 +1,8 @@
 """Turning business keys into ids, and testing rows against the keys of another table.
 
 None of these joins is forced to broadcast. Spark broadcasts a side whose measured size is small, and
-otherwise shuffles and splits the partitions of hot keys.
+otherwise shuffles and splits the partitions of keys that are hot in `rows`. It cannot split `table`, which
+should therefore hold each key once.
 """
 
 from __future__ import annotations
@@ -41,6 +42,14 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Keys, nulls_equal: bool =
     return _join(rows, table, on, "left_anti", nulls_equal)
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped by the join key for a join with rows in which a key may be hot.
+
+    Spark would reuse that grouping, and it only splits a hot key when both sides come straight from a shuffle.
+    """
+    return table.hint("rebalance")
+
+
 def _join(
     rows: DataFrame,
     table: DataFrame,

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import day_of
 from tillhouse.model.feeds import ORDER_DETAILS, ORDERS
 from tillhouse.model.operational import LOOKUPS, TABLES
 from tillhouse.operators.constraints import dangling
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, splittable
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import reject_when
 from tillhouse.sources.feeds import Feeds
@@ -52,7 +52,7 @@ def unmatched_order_lines(spark: SparkSession, source: str, target: str | None =
         ("products", snapshot["products"], ["sku"]),
     ):
         known = stored.select(key).unionByName(feeds.unchecked(name).select(key)).distinct()
-        judged = lookup(judged, known, key, f"true AS in_{name}")
+        judged = lookup(judged, splittable(known), key, f"true AS in_{name}")
     judged = reject_when(
         judged,
         missing_key="email IS NULL OR created_at IS NULL OR sku IS NULL",

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operational.jobs import catch_up
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.reports import control, operational, warehouse
 from tillhouse.sources.snapshot import Snapshot
@@ -63,7 +64,8 @@ def combined_performance(spark: SparkSession, source: str, target: str | None =
 
 def reconcile_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Explain the gap between operational and warehouse revenue after all deliveries."""
-    return control.revenue_gap(*load_sales(spark, source, target))
+    db, wh = load_sales(spark, source, target)
+    return control.revenue_gap(catch_up(spark, source, db.root, "order_totals"), wh)
 
 
 def _sales_star(snapshot: Snapshot) -> dict[str, DataFrame]:

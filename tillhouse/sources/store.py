@@ -59,9 +59,10 @@ def rewrite(*frames: DataFrame, changed: str | None = "true") -> Change:
 
 @dataclass(frozen=True)
 class Part:
-    """A change that has been written but not yet published."""
+    """A change to version number `base` that has been written but not yet published."""
 
     name: str
+    base: int
     rows: int
     rejects: int
     highest_id: int
@@ -140,21 +141,25 @@ class TableStore:
     def write(self, name: str, change: Change) -> Part:
         """Write and audit a change without publishing it. Rows and rejects come out of a single job."""
         table, part_name, written = self.tables[name], f"part-{uuid.uuid4().hex}", Observation()
-        rejection = "rejection" if "rejection" in change.rows.columns else f"CAST(NULL AS {REJECTION_TYPE})"
-        highest_id = f"max(IF(rejected, NULL, {table.id}))" if table.generates_ids else "NULL"
-        (
-            conform(change.rows, table, f"{rejection} AS rejection", f"{rejection} IS NOT NULL AS rejected")
-            .sortWithinPartitions("rejected", *table.sorted_by)
-            .observe(
-                written,
-                F.expr("count_if(NOT rejected) AS rows"),
-                F.expr("count_if(rejected) AS rejects"),
-                F.expr(f"coalesce({highest_id}, 0L) AS highest_id"),
-            )
-            .write.partitionBy("rejected")
-            .parquet(f"{self.root}/{name}/{part_name}")
-        )
-        part = Part(part_name, replaces=change.replaces, **written.get)
+        base = self.version(name)
+        has_rejects = "rejection" in change.rows.columns
+        rejected = "rejected" if has_rejects else "false"
+        highest_id = f"max(IF({rejected}, NULL, {table.id}))" if table.generates_ids else "NULL"
+        measures = [
+            F.expr(f"count_if(NOT {rejected}) AS rows"),
+            F.expr(f"count_if({rejected}) AS rejects"),
+            F.expr(f"coalesce({highest_id}, 0L) AS highest_id"),
+        ]
+        if has_rejects:
+            rows = conform(change.rows, table, "rejection", "rejection IS NOT NULL AS rejected")
+            rows = rows.sortWithinPartitions("rejected", *table.sorted_by).observe(written, *measures)
+            rows.write.partitionBy("rejected").parquet(f"{self.root}/{name}/{part_name}")
+        else:
+            rows = conform(change.rows, table)
+            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
+            rows.observe(written, *measures).write.parquet(self._part_path(name, part_name))
+
+        part = Part(part_name, base.number, replaces=change.replaces, **written.get)
         if part.rows and change.changed:
             self._audit(name, part, change.changed)
         return part
@@ -169,9 +174,10 @@ class TableStore:
     ) -> None:
         """Make a written part visible and record `progress`. Without a part, the rows stay as they are.
 
-        The part's quarantine entries take the place of any that were published for the same `load` before.
+        The part's quarantine entries take the place of any that were published for the same `load` before. Raises
+        FileExistsError if another writer has published the table since the part was begun.
         """
-        version = self.version(name)
+        version = self.numbered_version(name, part.base) if part else self.version(name)
         if part:
             if part.replaces:
                 version = replace(version, linked=[], parts=[])
@@ -199,13 +205,20 @@ class TableStore:
         """Rewrite a table of many small parts, or of linked files, as one part of evenly sized files."""
         return self.apply(name, rewrite(self[name].hint("rebalance"), changed=None), load="compaction")
 
+    def superseded_folders(self, name: str, keep: int = 1) -> list[str]:
+        """The folders of rows that only versions before the newest `keep` use, for a retention job to remove."""
+        versions = [self.numbered_version(name, number) for number in range(self.version(name).number, 0, -1)]
+        in_use = {part for version in versions[: max(keep, 1)] for part in version.parts}
+        return sorted({self._part_path(name, part) for old in versions for part in old.parts if part not in in_use})
+
     def _audit(self, name: str, part: Part, changed: str) -> None:
         table, written = self.tables[name], self._read(name, [self._part_path(name, part.name)])
         parents = {field.refers_to: self[field.refers_to] for field in table.fields if field.refers_to}
         if name in parents:
             parents[name] = written if part.replaces else stack([parents[name], written])
         parent_ids = {parent: rows.selectExpr(self.tables[parent].id) for parent, rows in parents.items()}
-        found = violations(table, written, written.where(changed), parent_ids)
+        ids_above = self.numbered_version(name, part.base).highest_id if table.generates_ids and not part.replaces else None
+        found = violations(table, written, written.where(changed), parent_ids, ids_above)
         if examples := found.orderBy("check", "value").limit(VIOLATIONS_SHOWN).collect():
             listed = "; ".join(f"{example.check} {example.value}" for example in examples)
             raise ConstraintViolation(f"{name} was not published: {listed}")

@@ -23,6 +23,9 @@ from tillhouse.sources.store import Change, TableStore
 Trigger = Mapping[str, Any]
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+# A table to which batches have appended more parts than this is compacted.
+MAX_PARTS = 100
+
 
 def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that land anywhere under `folder`, as a stream with the table's schema."""
@@ -42,6 +45,8 @@ def start_batches(
         for table, change in changes.items():
             if store.version(table).progress.get("batch", -1) < batch_id:
                 store.apply(table, change(batch, batch_id), {"batch": batch_id}, load=f"batch {batch_id}")
+            if len(store.version(table).parts) > MAX_PARTS:
+                store.compact(table)
 
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/_progress")

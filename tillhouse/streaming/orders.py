@@ -11,6 +11,7 @@ from tillhouse.model.feeds import ARRIVAL_ORDER, ORDER_DETAILS, ORDERS
 from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, plain_table
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.lookup import absent_from, lookup, present_in
+from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.sources.feeds import rejected_from
 from tillhouse.sources.store import Change, TableStore, append, rewrite
@@ -68,8 +69,8 @@ def start_order_intake(orders: DataFrame, db: Tables, store: TableStore, trigger
     def new_orders(batch: DataFrame, batch_id: int) -> Change:
         rows = reject_when(batch, missing_key="email IS NULL OR created_at IS NULL")
         firsts = first_by(accepted(rows), ORDERS.key, ARRIVAL_ORDER)
-        users = present_in(db["users"], firsts, ["email"]).select("user_id", "email")
-        known = store["new_orders"].select(*ORDERS.key).unionByName(db["orders"].join(users, "user_id").select(*ORDERS.key))
+        users = present_in(db["users"], firsts.select("email").distinct(), ["email"]).select("user_id", "email")
+        known = stack([store["new_orders"], db["orders"].join(users, "user_id")]).select(*ORDERS.key)
         new = lookup(unseen(firsts, known, ORDERS.key), users, ["email"], "user_id")
         return append(new, rejected_from(rows, "orders"), changed=None)
 
@@ -114,7 +115,8 @@ def start_promotion_usage(orders: DataFrame, db: Tables, store: TableStore, trig
 
     def promotion_usage(batch: DataFrame, batch_id: int) -> Change:
         new = store["counted_uses"].where(F.col("batch_id") == batch_id)
-        earlier = present_in(store["counted_uses"].where(F.col("batch_id") < batch_id), new, ["email", "promotion_code"])
+        users = new.select("email", "promotion_code").distinct()
+        earlier = present_in(store["counted_uses"].where(F.col("batch_id") < batch_id), users, users.columns)
         newcomers = absent_from(_in_windows(new).distinct(), _in_windows(earlier).distinct(), [*window, "email"])
         increments = _in_windows(new).selectExpr(*window, "1 AS total_orders", "0 AS total_customers").unionByName(
             newcomers.selectExpr(*window, "0 AS total_orders", "1 AS total_customers")

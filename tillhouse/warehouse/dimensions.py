@@ -46,7 +46,8 @@ def promotion_members(promotions: DataFrame, *extra: str) -> DataFrame:
 
 
 def add_days(wh: Warehouse, extract: Extract) -> Change:
-    return append(absent_from(calendar(extract["orders"]), wh["dim_time"], ["time_key"]))
+    days = calendar(extract.news("orders", wh.last_load("dim_time")))
+    return append(absent_from(days, wh["dim_time"], ["time_key"]))
 
 
 def add_named_members(kind: str, wh: Warehouse, extract: Extract) -> Change:

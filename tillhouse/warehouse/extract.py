@@ -27,10 +27,15 @@ class Warehouse(TableStore):
 
 @dataclass(frozen=True)
 class Extract:
-    """The operational tables `db` as they are at the load time `load_ts`."""
+    """The operational tables `db` as they are at the load time `load_ts`.
+
+    With `at_current_prices`, new sales are valued from their lines instead of their stored totals. That is what
+    a delivery's repricing would give them, without having to wait for all orders to be rewritten.
+    """
 
     db: Database | Snapshot
     load_ts: datetime
+    at_current_prices: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.db[name]

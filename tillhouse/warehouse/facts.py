@@ -36,7 +36,7 @@ def sales(db: Tables) -> DataFrame:
     A sale is an order with a time, a line, and an existing user, payment method and status.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in _SALE_NEEDS.values())
-    return _orders_as_sales(db, db["order_details"]).where(complete)
+    return _as_sales(db["orders"].join(_per_order(db["order_details"]), "order_id"), db).where(complete)
 
 
 def promotion_totals(db: Tables) -> DataFrame:
@@ -66,7 +66,13 @@ def append_sales(wh: Warehouse, extract: Extract) -> Change:
     An order can only become a sale by getting its first lines, so the lines since the last load suffice.
     """
     lines = extract.news("order_details", wh.last_load("fact_sales"))
-    new = _orders_as_sales(extract, lines, skip=wh["fact_sales"])
+    if extract.at_current_prices:
+        totals = _per_order(lookup(lines, extract["products"], ["product_id"], "price"), "sum(quantity * price) AS priced")
+    else:
+        totals = _per_order(lines, "NULL AS priced")
+    orders = absent_from(totals, wh["fact_sales"], ["order_id"]).join(extract["orders"], "order_id")
+
+    new = _as_sales(orders.withColumn("total_amount", F.coalesce("priced", "total_amount")), extract)
     new = lookup(new, wh["dim_customer"].where("is_active"), ["email"], "customer_key")
     new = reject_when(new, **{reason: f"{column} IS NULL" for reason, column in _SALE_NEEDS.items()})
     record = [column for column in ORDERS.columns if column != "load_ts"]
@@ -100,14 +106,13 @@ def merge_promotion_totals(wh: Warehouse, db: Tables) -> Change:
     return rewrite(upsert_if_changed(stored, promotion_totals(db), ["promotion_key"], PROMOTION_MEASURES))
 
 
-def _per_order(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_id").agg(F.sum("quantity").alias("total_quantity"), F.count("*").alias("line_count"))
+def _per_order(lines: DataFrame, *more: str) -> DataFrame:
+    measures = ["sum(quantity) AS total_quantity", "count(*) AS line_count", *more]
+    return lines.groupBy("order_id").agg(*map(F.expr, measures))
 
 
-def _orders_as_sales(db: Tables, lines: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """The orders of `lines`, less those in `skip`, with their measures. What does not exist is null."""
-    quantities = _per_order(lines) if skip is None else absent_from(_per_order(lines), skip, ["order_id"])
-    orders = db["orders"].join(quantities, "order_id")
+def _as_sales(orders: DataFrame, db: Tables) -> DataFrame:
+    """Add a sale's keys, email and amounts to orders. What does not exist is null."""
     orders = lookup(orders, db["payment_methods"], ["payment_method_id"], "payment_method_id AS payment_method_key")
     orders = lookup(orders, db["order_statuses"], ["order_status_id"], "order_status_id AS order_status_key")
     orders = lookup(orders, db["promotions"], ["promotion_id"], "promotion_id AS promotion_key", "discount_percent")
