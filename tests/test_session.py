@@ -17,8 +17,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark).startswith(configured)
     assert output_folder(spark) != output_folder(spark)
-    assert checkpoint(spark.range(3)).count() == 3
-    assert configured in spark.sparkContext.getCheckpointDir()
+    kept = checkpoint(spark.range(3))
+    assert kept.count() == 3 and all(configured in file for file in kept.inputFiles())
+
+
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    rows = spark.range(100)
+    for _ in range(5):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
 
 
 def test_a_cluster_must_name_its_shared_folder():

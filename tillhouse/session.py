@@ -38,14 +38,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a session on a single machine may leave the setting out; it then gets a temporary folder.
     """
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return configured
     context = spark.sparkContext
     with _folder_lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillhouse-"))
-        return configured or context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
@@ -54,9 +55,14 @@ def output_folder(spark: SparkSession, target: str | None = None) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    They are written as Parquet, so later steps know their real size and read only the columns they need.
+    `DataFrame.checkpoint` keeps the estimated size instead, which a loop of joins multiplies without bound.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

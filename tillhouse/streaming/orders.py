@@ -10,7 +10,7 @@ from tillhouse.functions.dates import day_of, each_day
 from tillhouse.model.feeds import ARRIVAL_ORDER, ORDER_DETAILS, ORDERS
 from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, plain_table
 from tillhouse.operators.dedupe import first_by
-from tillhouse.operators.lookup import absent_from, lookup, present_in
+from tillhouse.operators.lookup import absent_from, lookup, present_in, splittable
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.sources.feeds import rejected_from
@@ -115,7 +115,7 @@ def start_promotion_usage(orders: DataFrame, db: Tables, store: TableStore, trig
 
     def promotion_usage(batch: DataFrame, batch_id: int) -> Change:
         new = store["counted_uses"].where(F.col("batch_id") == batch_id)
-        users = new.select("email", "promotion_code").distinct()
+        users = splittable(new.select("email", "promotion_code").distinct())
         earlier = present_in(store["counted_uses"].where(F.col("batch_id") < batch_id), users, users.columns)
         newcomers = absent_from(_in_windows(new).distinct(), _in_windows(earlier).distinct(), [*window, "email"])
         increments = _in_windows(new).selectExpr(*window, "1 AS total_orders", "0 AS total_customers").unionByName(
