@@ -88,6 +88,7 @@ def _snapshot(rng):
         for n, percent in enumerate(["33.33", "0", "100", "12.5", "0.01"])
     ]
     users = [shops.user(1 + n, email, **_person(rng)) for n, email in enumerate(EMAILS[:9] + EMAILS[14:16])]
+    users[3] |= {"first_name": "longer than a feed allows " * 5, "address_line": "far " * 70}
     products = [
         shops.product(
             1 + n,

@@ -65,7 +65,7 @@ def plain_table(name: str, /, **types: str) -> Table:
     return Table(name, tuple(Field(column, type) for column, type in types.items()))
 
 
-def required(name: str, type: str, rule: str | None = None) -> Field:
+def required(name: str, type: str = "string", rule: str | None = None) -> Field:
     return Field(name, type, required=True, rule=rule)
 
 

@@ -1,9 +1,12 @@
-"""The snowflake warehouse: ten dimensions and three facts."""
+"""The snowflake warehouse: ten dimensions and three facts.
+
+Text has no length limits here. They guard what feeds may load; the warehouse takes whatever the shop holds.
+"""
 
 from __future__ import annotations
 
 from tillhouse.model import feeds
-from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, Field, Table, by_name, entity, link, required, text
+from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, Field, Table, by_name, entity, link, required
 
 LOAD_TS = required("load_ts", TIMESTAMP)
 
@@ -19,13 +22,18 @@ DIM_TIME = Table(
     (required("time_key", "date"), *(required(part, "int") for part in ("year", "quarter", "month", "day", "week"))),
     id="time_key",
 )
-DIM_ADDRESS = entity("dim_address", "address_key", *feeds.ADDRESS, key=feeds.ADDRESS_COLUMNS)
+DIM_ADDRESS = entity(
+    "dim_address",
+    "address_key",
+    *(Field(field.name, required=field.required) for field in feeds.ADDRESS),
+    key=feeds.ADDRESS_COLUMNS,
+)
 DIM_CUSTOMER = entity(
     "dim_customer",
     "customer_key",
-    feeds.EMAIL,
-    text("customer_full_name", 101),
-    text("phone_number", 15, required=False),
+    required("email"),
+    required("customer_full_name"),
+    Field("phone_number"),
     link("address_key", "dim_address"),
     *VALIDITY,
     key=("email", "record_start_date"),
@@ -50,13 +58,13 @@ DIM_BRAND = entity(
 DIM_AVAILABILITY_STATUS = entity(
     "dim_availability_status",
     "availability_status_key",
-    text("availability_status_name", 50),
+    required("availability_status_name"),
     key=("availability_status_name",),
 )
 DIM_PRODUCT = entity(
     "dim_product",
     "product_key",
-    feeds.SKU,
+    required("sku"),
     Field("product_name"),
     link("category_key", "dim_category", required=False),
     link("brand_key", "dim_brand", required=False),
@@ -75,13 +83,13 @@ DIM_PROMOTION = Table(
 )
 DIM_PAYMENT_METHOD = Table(
     "dim_payment_method",
-    (required("payment_method_key", "bigint"), text("payment_method_name", 50)),
+    (required("payment_method_key", "bigint"), required("payment_method_name")),
     id="payment_method_key",
     key=("payment_method_name",),
 )
 DIM_ORDER_STATUS = Table(
     "dim_order_status",
-    (required("order_status_key", "bigint"), text("order_status_name", 50)),
+    (required("order_status_key", "bigint"), required("order_status_name")),
     id="order_status_key",
     key=("order_status_name",),
 )
