@@ -2,48 +2,44 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import date, each_day, month_of
-from tillhouse.model.spec import AMOUNT
+from tillhouse.model.spec import AMOUNT, PRICE
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.merge import stack
-from tillhouse.session import checkpoint, measured_checkpoint
+from tillhouse.session import measured_checkpoint
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
 from tillhouse.warehouse.facts import sales
 
 TIME_PARTS = ("year", "quarter", "month")
+SLICES = ("payment_method_id", "order_status_id")
 
 
 def sales_cube(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write dashboard totals for every time level, each with and without payment method and status.
 
-    Sums are rolled up from the finest cells. Distinct customers cannot be, so each customer's few finest cells
-    are brought together first and only then multiplied by sixteen, which keeps that factor out of the shuffle.
+    Distinct customers do not add up over time, but first purchases do: a customer counts for a period in the month
+    of their first sale in it. Only monthly totals are therefore rolled up, and no sale is copied sixteen times.
     """
-    snapshot = Snapshot(spark, source)
-    finest = ["month", "payment_method_id", "order_status_id"]
-    cell = ["time_level", *(f"order_{part}" for part in TIME_PARTS), "payment_method_id", "order_status_id"]
-    sums = [
-        F.sum("total_orders").alias("total_orders"),
-        money.total("total_revenue").alias("total_revenue"),
-        money.total("total_discount").alias("total_discount"),
-    ]
-    rows = sales(snapshot).withColumns({"month": month_of("created_at"), "total_orders": F.lit(1)})
-    per_customer = checkpoint(rows.groupBy("user_id", *finest).agg(*sums))
-
-    amounts = per_customer.groupBy(*finest).agg(*sums).select(_cube_cells(), "total_orders", "total_revenue", "total_discount")
-    customers = per_customer.select("user_id", *finest).repartition("user_id").select(_cube_cells(), "user_id").distinct()
-    cube = stack([amounts, customers]).groupBy(*cell).agg(*sums, F.count("user_id").alias("total_customers"))
+    snapshot, times = Snapshot(spark, source), [f"order_{part}" for part in TIME_PARTS]
+    by_level = "CASE grouping_id() WHEN 0 THEN {} WHEN 1 THEN {} WHEN 3 THEN {} ELSE {} END"
+    levels = ("month", "quarter", "year", "all")
+    months = _monthly_cells(sales(snapshot)).selectExpr("*", *(f"{part}(month) AS order_{part}" for part in TIME_PARTS))
+    cube = months.groupingSets([[*SLICES, *times[:depth]] for depth in range(4)], *SLICES, *times).agg(
+        F.expr(by_level.format(*(f"'{level}'" for level in levels))).alias("time_level"),
+        F.sum("orders").alias("total_orders"),
+        F.expr(by_level.format(*(f"sum(first_in_{level})" for level in levels))).alias("total_customers"),
+        money.total("revenue").alias("total_revenue"),
+        money.total("discount").alias("total_discount"),
+    )
     cube = lookup(cube, snapshot["payment_methods"], ["payment_method_id"], "name AS payment_method_name")
     cube = lookup(cube, snapshot["order_statuses"], ["order_status_id"], "name AS order_status_name")
-    columns = [name.replace("_id", "_name") for name in cell]
-    return save_table(cube.select(*columns, "total_orders", "total_customers", "total_revenue", "total_discount"), "sales_cube", target)
+    measures = ["total_orders", "total_customers", "total_revenue", "total_discount"]
+    rows = cube.select("time_level", *times, "payment_method_name", "order_status_name", *measures)
+    return save_table(rows, "sales_cube", target)
 
 
 def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
@@ -98,11 +94,22 @@ def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _cube_cells() -> Column:
-    """Generator: the sixteen cells to which a month, payment method and status belong."""
-    cells = []
-    for depth, method, status in product(range(4), ("payment_method_id", "NULL"), ("order_status_id", "NULL")):
-        times = [f"{f'{part}(month)' if part in TIME_PARTS[:depth] else 'NULL'} AS order_{part}" for part in TIME_PARTS]
-        level = ("all", *TIME_PARTS)[depth]
-        cells.append(f"struct('{level}' AS time_level, {', '.join(times)}, {method} AS payment_method_id, {status} AS order_status_id)")
-    return F.expr(f"inline(array({', '.join(cells)}))")
+def _monthly_cells(rows: DataFrame) -> DataFrame:
+    """Totals per month and `SLICES`, where null stands for all, with the customers who are new to each period.
+
+    A customer's sales are reduced to their few finest cells and brought together before they are copied to the four
+    slices, so neither the copies nor a giant account weigh on a shuffle.
+    """
+    sums = [F.sum(name).alias(name) for name in ("orders", "revenue", "discount")]
+    amounts = ["1 AS orders", "total_amount AS revenue", f"CAST(total_discount AS {PRICE}) AS discount"]
+    slices = {name: F.explode(F.array(name, F.lit(None))) for name in SLICES}
+    finest = rows.selectExpr("*", *amounts).groupBy("user_id", month_of("created_at").alias("month"), *SLICES).agg(*sums)
+    previous = F.lag("month").over(Window.partitionBy("user_id", *SLICES).orderBy("month"))
+    firsts = [f"count_if(NOT trunc(previous, '{part}') <=> trunc(month, '{part}')) AS first_in_{part}" for part in TIME_PARTS]
+    return (
+        finest.repartition("user_id")
+        .withColumns(slices)
+        .withColumn("previous", previous)
+        .groupBy("month", *SLICES)
+        .agg(*sums, *map(F.expr, firsts), F.expr("count_if(previous IS NULL) AS first_in_all"))
+    )

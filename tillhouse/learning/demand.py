@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.learning.results import TrainingRun
 from tillhouse.operators.lookup import lookup
-from tillhouse.session import measured_checkpoint
+from tillhouse.session import measure, measured_checkpoint
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
 
@@ -59,9 +59,10 @@ def forecast_category_demand(
     )
 
     forecasts = save_table(forecasts, "demand_forecast", run.store.root)
-    errors = forecasts.selectExpr(
-        "sum(abs(actual_units - forecast_units)) AS absolute_error",
-        "sum(abs(actual_units - baseline_units)) AS baseline_absolute_error",
+    errors = measure(
+        forecasts,
+        absolute_error="sum(abs(actual_units - forecast_units))",
+        baseline_absolute_error="sum(abs(actual_units - baseline_units))",
     )
-    run.report(errors.first().asDict())
+    run.report(errors)
     return forecasts.drop("baseline_units")

@@ -16,7 +16,7 @@ from tillhouse.learning.results import TrainingRun
 from tillhouse.operators.lookup import absent_from, lookup, present_in
 from tillhouse.operators.merge import stack
 from tillhouse.operators.ranking import running_totals
-from tillhouse.session import checkpoint, measured_checkpoint, side_by_side
+from tillhouse.session import checkpoint, measure, measured_checkpoint, side_by_side
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
 
@@ -71,10 +71,9 @@ def recommend_products(
     offers = _best_unbought(stack([_leaders(tastes, favourites, places, "taste"), popular]), purchases, places)
     offers = save_table(offers, "recommendations", run.store.root)
 
-    hits = present_in(
-        stack([offers.withColumn("is_ours", F.lit(True)), popular]), pairs.where("later"), ["user_id", "product_id"]
-    ).selectExpr("count(is_ours) AS hits", "count_if(is_ours IS NULL) AS baseline_hits")
-    run.report(hits.first().asDict())
+    both = stack([offers.withColumn("is_ours", F.lit(True)), popular])
+    hits = present_in(both, pairs.where("later"), ["user_id", "product_id"])
+    run.report(measure(hits, hits="count(is_ours)", baseline_hits="count_if(is_ours IS NULL)"))
     return offers
 
 
@@ -104,7 +103,7 @@ def _favourites(purchases: DataFrame, tastes: DataFrame, best_sellers: DataFrame
 
 def _leaders(customers: DataFrame, ranking: DataFrame, places: int, *within: str) -> DataFrame:
     """As much of a ranking as is sure to hold a customer's best `places`, even if all they bought comes first."""
-    reach = customers.selectExpr("user_id", *within, f"explode(sequence(1, degree + {places})) AS place")
+    reach = customers.repartition("user_id").selectExpr("user_id", *within, f"explode(sequence(1, degree + {places})) AS place")
     return reach.join(ranking, [*within, "place"]).select("user_id", "product_id", "score")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import purchase_summaries
 from tillhouse.learning.results import TrainingRun
+from tillhouse.session import measure
 from tillhouse.sources.snapshot import Snapshot
 
 MEASURES = ("recency_days", "total_orders", "total_revenue")
@@ -17,7 +18,7 @@ MEASURES = ("recency_days", "total_orders", "total_revenue")
 
 def segment_pipeline(segments: int) -> Pipeline:
     """k-means on the standardized logarithms of the `MEASURES`, so that no giant account gets its own segment."""
-    logarithms = ", ".join(f"log1p(greatest({measure}, 0)) AS log_{measure}" for measure in MEASURES)
+    logarithms = ", ".join(f"log1p(greatest({name}, 0)) AS log_{name}" for name in MEASURES)
     return Pipeline(
         stages=[
             SQLTransformer(statement=f"SELECT *, {logarithms} FROM __THIS__"),
@@ -34,8 +35,8 @@ def segment_customers(spark: SparkSession, source: str, target: str | None = Non
     If no two customers differ, there is nothing to learn and all are in segment 0.
     """
     customers, count = purchase_summaries(Snapshot(spark, source).dated_orders())
-    spreads = " OR ".join(f"greatest(min({measure}), 0) < max({measure})" for measure in MEASURES)
-    if not customers.selectExpr(spreads).first()[0]:
+    spreads = " OR ".join(f"greatest(min({name}), 0) < max({name})" for name in MEASURES)
+    if not measure(customers, differ=spreads)["differ"]:
         return customers.select("user_id", *MEASURES, F.lit(0).alias("segment"))
     run, model = TrainingRun(spark, target), segment_pipeline(segments).fit(customers)
     model.save(run.model_path)

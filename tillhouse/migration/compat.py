@@ -8,28 +8,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import timestamp
 from tillhouse.model.feeds import ADDRESS_COLUMNS
-from tillhouse.model.spec import Field, Table
-from tillhouse.model.warehouse import VALIDITY
-from tillhouse.operators.history import merge_history
+from tillhouse.operators.history import new_versions
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import stack
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from tillhouse.sources.tables import empty_table
 from tillhouse.warehouse.backfill import customer_states
 from tillhouse.warehouse.dimensions import FULL_NAME
 from tillhouse.warehouse.facts import sales
 
-_TRACKED = ("customer_full_name", "phone_number", *ADDRESS_COLUMNS)
-_HISTORY = Table("legacy_customers", (Field("email"), *map(Field, _TRACKED), *VALIDITY))
-
 
 def dim_customer_compat(spark: SparkSession, source: str) -> DataFrame:
     """Customer history as the legacy scripts keep it: a phone that changes to or from null opens no version."""
     stored = Snapshot(spark, source)["customers"].withColumn("load_ts", timestamp(SNAPSHOT_TIME))
     states = stack([stored, customer_states(Feeds(spark, source)["users"])])
     states = _with_phone_on_record(states.withColumn("customer_full_name", F.expr(FULL_NAME)))
-    return merge_history(empty_table(spark, _HISTORY), states, ["email"], _TRACKED).select(
+    return new_versions(states, ["email"], ["customer_full_name", "phone_number", "stretch"]).select(
         "email", "record_start_date", "customer_full_name", "phone_number", "record_end_date", "is_active"
     )
 
@@ -56,8 +50,8 @@ def combined_performance_compat(spark: SparkSession, source: str) -> DataFrame:
 def _with_phone_on_record(states: DataFrame) -> DataFrame:
     """Replace each state's phone by the one that the open legacy version holds after seeing it.
 
-    While name and address stay the same, a version without a phone never gets one, and a version with a phone
-    keeps it until another one comes.
+    Within a `stretch` of unchanged name and address, a version without a phone never gets one, and a version with
+    a phone keeps it until another one comes.
     """
     in_order = Window.partitionBy("email").orderBy("load_ts")
     others = F.struct("customer_full_name", *ADDRESS_COLUMNS)

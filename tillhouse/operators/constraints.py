@@ -94,8 +94,8 @@ def violations(
     column of each table that `table` links to. Where `written` is added to other rows, its ids must lie above
     theirs, `ids_above`, which proves them unique without reading those rows.
 
-    Keys and links share one pre-aggregated shuffle: rows claim values, parents grant them, and a
-    value may be claimed at most as often as it is granted.
+    Keys and links share one pre-aggregated shuffle: rows claim values, parents grant them, and a value may be
+    claimed at most as often as it is granted.
     """
     checks = row_checks(table.fields)
     if ids_above is not None:
@@ -104,34 +104,50 @@ def violations(
         F.explode(failed_checks(checks)).alias("check"), F.expr("to_json(struct(*)) AS value")
     )
 
-    unique = [key for key in ((table.id,) if table.id else (), table.key) if key]
-    ledger = [_entries(written, f"repeated:{','.join(key)}", key, claims=1, grants=1) for key in unique]
+    ledgers = {}
+    for key in filter(None, [[table.id] if table.id else [], table.key]):
+        ledgers[f"repeated:{','.join(key)}"] = _at_most_once(written.selectExpr(*key))
     for field in table.fields:
         if field.refers_to:
             linked = changed.where(f"{field.name} IS NOT NULL").selectExpr(field.name)
-            ledger += _must_occur_in(f"dangling:{field.name}", linked, parent_ids[field.refers_to])
+            ledgers[f"dangling:{field.name}"] = _only_from(linked, parent_ids[field.refers_to])
     if table.history_of:
         active = written.where("is_active").selectExpr(table.history_of)
-        ledger.append(_entries(active, "several_open_versions", active.columns, claims=1, grants=1))
-        ledger += _must_occur_in("no_open_version", written.selectExpr(table.history_of), active)
-    if not ledger:
-        return bad_rows
+        ledgers["several_open_versions"] = _at_most_once(active)
+        ledgers["no_open_version"] = _only_from(written.where("NOT is_active").selectExpr(table.history_of), active)
+    return bad_rows.unionByName(_overdrawn(ledgers)) if ledgers else bad_rows
 
-    balance = stack(ledger).groupBy("check", "value").agg(F.expr("sum(claims) > max(grants) AS overdrawn"))
-    return bad_rows.unionByName(balance.where("overdrawn").select("check", "value"))
 
+# Rows of values, how often each row claims its value, and how often it grants it.
+_Entries = tuple[DataFrame, int, int]
 
-def _must_occur_in(check: str, values: DataFrame, known: DataFrame) -> list[DataFrame]:
-    return [
-        _entries(values, check, values.columns, claims=1, grants=0),
-        _entries(known, check, known.columns, claims=0, grants=2**63 - 1),
-    ]
 
+def _at_most_once(values: DataFrame) -> list[_Entries]:
+    return [(values, 1, 1)]
 
-def _entries(rows: DataFrame, check: str, columns: Sequence[str], claims: int, grants: int) -> DataFrame:
-    texts = [f"CAST({column} AS string)" for column in columns]
+
+def _only_from(values: DataFrame, known: DataFrame) -> list[_Entries]:
+    return [(values, 1, 0), (known, 0, 2**63 - 1)]
+
+
+def _overdrawn(ledgers: Mapping[str, list[_Entries]]) -> DataFrame:
+    entries = stack(
+        values.selectExpr(f"{number} AS ledger", *_slots(values), f"{claims} AS claims", f"{grants}L AS grants")
+        for number, ledger in enumerate(ledgers.values())
+        for values, claims, grants in ledger
+    )
+    balances = entries.groupBy("ledger", "id", "other_id", "text").agg(F.expr("sum(claims) > max(grants) AS overdrawn"))
+    names = ", ".join(f"'{name}'" for name in ledgers)
+    return balances.where("overdrawn").selectExpr(f"array({names})[ledger] AS check", "concat_ws(' ', id, other_id, text) AS value")
+
+
+def _slots(values: DataFrame) -> list[str]:
+    """Any key in three columns: two for ids, which are most of what is checked, and one for the rest as text."""
+    ids = [name for name, type in values.dtypes if type == "bigint"][:2]
+    texts = [f"CAST({name} AS string)" for name in values.columns if name not in ids]
     if len(texts) > 1:
         # Lengths keep different keys apart even where their texts hold the separator.
         texts = [f"coalesce(concat(length({text}), ':', {text}), 'null')" for text in texts]
-    value = f"concat_ws(' ', {', '.join(texts)})"
-    return rows.selectExpr(f"'{check}' AS check", f"{value} AS value", f"{claims}L AS claims", f"{grants}L AS grants")
+    id, other_id, *_ = *ids, "bigint(NULL)", "bigint(NULL)"
+    text = f"concat_ws(' ', {', '.join(texts)})" if texts else "string(NULL)"
+    return [f"{id} AS id", f"{other_id} AS other_id", f"{text} AS text"]

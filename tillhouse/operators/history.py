@@ -8,7 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import splittable
-from tillhouse.operators.merge import stack
+from tillhouse.operators.merge import stack, update_from
+from tillhouse.session import checkpoint
+
+
+def first_versions(states: DataFrame) -> DataFrame:
+    """The history that a first load opens, in which each key has one state and nothing to be compared with."""
+    return states.selectExpr(
+        "*", "load_ts AS record_start_date", "CAST(NULL AS timestamp_ntz) AS record_end_date", "true AS is_active"
+    )
+
+
+def new_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str], *open_versions: DataFrame) -> DataFrame:
+    """The versions that `states` open, which hold at most one row per key and `load_ts`.
+
+    A state opens a version if it differs in a `tracked` column, nulls being equal, from the state before it or, for
+    the first, from the key's row in `open_versions`. Any number of loads takes one shuffle, in which a key has one
+    row per load.
+    """
+    seen = states.selectExpr(*keys, *tracked, "load_ts AS record_start_date")
+    timeline = stack([seen, *(versions.selectExpr(*keys, *tracked) for versions in open_versions)])
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("record_start_date"))
+    values = F.struct(*tracked)
+    return (
+        timeline.withColumn("_repeats", F.lag(values).over(in_order).eqNullSafe(values))
+        .where("record_start_date IS NOT NULL AND NOT _repeats")
+        .withColumn("record_end_date", F.lead("record_start_date").over(in_order))
+        .withColumn("is_active", F.expr("record_end_date IS NULL"))
+        .drop("_repeats")
+    )
 
 
 def merge_history(
@@ -18,27 +46,16 @@ def merge_history(
     tracked: Sequence[str],
     on_insert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """`history` after seeing `states`, which hold at most one row per key and `load_ts`.
+    """`history` with the `new_versions` of `states`, the first of which ends its key's open version.
 
-    A state that differs from the one before it in a `tracked` column, nulls being equal, ends the open
-    version and opens another at its `load_ts`. Keys without a state stay open. `on_insert` completes the
+    Keys without a state stay open, and closed versions pass through without a shuffle. `on_insert` completes the
     new versions, usually with their surrogate keys.
-
-    Any number of loads is merged in one shuffle, in which a key has one row per load. Closed versions
-    are passed through untouched.
     """
-    seen = states.selectExpr(*keys, *tracked, "load_ts AS record_start_date", "true AS _is_new")
-    timeline = stack([history.where("is_active").selectExpr("*", "false AS _is_new"), seen])
-    in_order = Window.partitionBy(*keys).orderBy("_is_new", "record_start_date")
-    values = F.struct(*tracked)
-    versions = (
-        timeline.withColumn("_repeats", F.lag(values).over(in_order).eqNullSafe(values))
-        .where("NOT _repeats")
-        .withColumn("record_end_date", F.lead("record_start_date").over(in_order))
-        .withColumn("is_active", F.expr("record_end_date IS NULL"))
-    )
-    parts = [history.where("NOT is_active"), versions.where("NOT _is_new"), on_insert(versions.where("_is_new"))]
-    return stack(parts).selectExpr(*history.columns)
+    active = history.where("is_active")
+    opened = checkpoint(new_versions(states, keys, tracked, active))
+    endings = opened.groupBy(*keys).agg(F.expr("min(record_start_date) AS record_end_date"), F.expr("false AS is_active"))
+    ended = update_from(active, endings, keys, ["record_end_date", "is_active"])
+    return stack([history.where("NOT is_active"), ended, on_insert(opened)]).selectExpr(*history.columns)
 
 
 def value_as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:

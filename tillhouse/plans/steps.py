@@ -77,8 +77,7 @@ def run_steps(
             before_publish(step, loads)
         finished = sorted({*finished_loads(store, step), *loads})
         store.publish(step.table, part, {step.name: [load.isoformat() for load in finished]}, label)
-        if part:
-            log.info("%s: wrote %d rows, quarantined %d", label, part.rows, part.rejects)
+        log.info("published %s as version %d of %s", label, store.version(step.table).number, step.table)
 
     started: list[tuple[Step, Future]] = []
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -10,8 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,11 +64,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measure(rows: DataFrame, /, **aggregates: str) -> dict[str, Any]:
+    """Evaluate the named SQL aggregates over all rows."""
+    return rows.selectExpr(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())).first().asDict()
+
+
 def measured_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and evaluate the named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(rows.observe(observation, *measures)), observation.get
+    """Checkpoint `rows`, and `measure` what was written."""
+    written = checkpoint(rows)
+    return written, measure(written, **aggregates)
 
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[..., Any], *args: Any) -> Future:

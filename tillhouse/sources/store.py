@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.spec import Table, plain_table
@@ -63,10 +63,10 @@ class Part:
 
     name: str
     base: int
-    rows: int
-    rejects: int
-    highest_id: int
     replaces: bool
+    has_rows: bool
+    has_rejects: bool
+    highest_id: int
 
 
 @dataclass(frozen=True)
@@ -140,29 +140,25 @@ class TableStore:
 
     def write(self, name: str, change: Change) -> Part:
         """Write and audit a change without publishing it. Rows and rejects come out of a single job."""
-        table, part_name, written = self.tables[name], f"part-{uuid.uuid4().hex}", Observation()
-        base = self.version(name)
-        has_rejects = "rejection" in change.rows.columns
-        rejected = "rejected" if has_rejects else "false"
-        highest_id = f"max(IF({rejected}, NULL, {table.id}))" if table.generates_ids else "NULL"
-        measures = [
-            F.expr(f"count_if(NOT {rejected}) AS rows"),
-            F.expr(f"count_if({rejected}) AS rejects"),
-            F.expr(f"coalesce({highest_id}, 0L) AS highest_id"),
-        ]
-        if has_rejects:
+        table, base, part = self.tables[name], self.version(name), f"part-{uuid.uuid4().hex}"
+        rows_path = self._part_path(name, part)
+        if "rejection" in change.rows.columns:
             rows = conform(change.rows, table, "rejection", "rejection IS NOT NULL AS rejected")
-            rows = rows.sortWithinPartitions("rejected", *table.sorted_by).observe(written, *measures)
-            rows.write.partitionBy("rejected").parquet(f"{self.root}/{name}/{part_name}")
+            writer = rows.sortWithinPartitions("rejected", *table.sorted_by).write.partitionBy("rejected")
+            writer.parquet(f"{self.root}/{name}/{part}")
         else:
             rows = conform(change.rows, table)
-            rows = rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows
-            rows.observe(written, *measures).write.parquet(self._part_path(name, part_name))
-
-        part = Part(part_name, base.number, replaces=change.replaces, **written.get)
-        if part.rows and change.changed:
-            self._audit(name, part, change.changed)
-        return part
+            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(rows_path)
+
+        has_rows, highest_id = self.files.exists(rows_path), 0
+        written = self._read(name, [rows_path] if has_rows else [])
+        if has_rows and table.id:
+            last = written.select(table.id).orderBy(F.desc(table.id)).first()
+            has_rows, highest_id = last is not None, last[0] if last and table.generates_ids else 0
+        if has_rows and change.changed:
+            self._audit(name, written, change, base)
+        has_rejects = self.files.exists(self._part_path(name, part, rejected=True))
+        return Part(part, base.number, change.replaces, has_rows, has_rejects, highest_id)
 
     def publish(
         self,
@@ -184,8 +180,8 @@ class TableStore:
             rejects = {other: kept for other, kept in version.rejects.items() if other != load}
             version = replace(
                 version,
-                parts=version.parts + ([part.name] if part.rows else []),
-                rejects=rejects | ({load: part.name} if part.rejects else {}),
+                parts=version.parts + ([part.name] if part.has_rows else []),
+                rejects=rejects | ({load: part.name} if part.has_rejects else {}),
             )
             highest_id = max(highest_id, part.highest_id)
         self._add_version(name, version, progress, highest_id)
@@ -211,14 +207,14 @@ class TableStore:
         in_use = {part for version in versions[: max(keep, 1)] for part in version.parts}
         return sorted({self._part_path(name, part) for old in versions for part in old.parts if part not in in_use})
 
-    def _audit(self, name: str, part: Part, changed: str) -> None:
-        table, written = self.tables[name], self._read(name, [self._part_path(name, part.name)])
+    def _audit(self, name: str, written: DataFrame, change: Change, base: Version) -> None:
+        table = self.tables[name]
         parents = {field.refers_to: self[field.refers_to] for field in table.fields if field.refers_to}
         if name in parents:
-            parents[name] = written if part.replaces else stack([parents[name], written])
+            parents[name] = written if change.replaces else stack([parents[name], written])
         parent_ids = {parent: rows.selectExpr(self.tables[parent].id) for parent, rows in parents.items()}
-        ids_above = self.numbered_version(name, part.base).highest_id if table.generates_ids and not part.replaces else None
-        found = violations(table, written, written.where(changed), parent_ids, ids_above)
+        ids_above = base.highest_id if table.generates_ids and not change.replaces else None
+        found = violations(table, written, written.where(change.changed), parent_ids, ids_above)
         if examples := found.orderBy("check", "value").limit(VIOLATIONS_SHOWN).collect():
             listed = "; ".join(f"{example.check} {example.value}" for example in examples)
             raise ConstraintViolation(f"{name} was not published: {listed}")

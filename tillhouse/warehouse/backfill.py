@@ -67,5 +67,7 @@ def backfill_promotions(wh: Warehouse, db: Database, feeds: Feeds) -> None:
 def _run_pending(wh: Warehouse, feeds: Feeds, feed: str, steps: Sequence[Step]) -> None:
     """Run `steps` once over the feed's deliveries that are later than the last step's last load."""
     last_load = wh.last_load(steps[-1].table)
-    if pending := [delivery for delivery in feeds.deliveries([feed]) if last_load is None or delivery > last_load]:
+    if last_load is None:
+        raise ValueError(f"{steps[-1].table} needs its first load before it can be backfilled")
+    if pending := [delivery for delivery in feeds.deliveries([feed]) if delivery > last_load]:
         run_steps(wh, steps, Batch(feeds, pending), pending)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_parts, each_day
 from tillhouse.model.feeds import ADDRESS_COLUMNS, PROMOTION_TERM_COLUMNS
 from tillhouse.model.operational import LOOKUPS
-from tillhouse.operators.history import merge_history
+from tillhouse.operators.history import first_versions, merge_history
 from tillhouse.operators.lookup import absent_from, lookup
 from tillhouse.operators.merge import update_from, upsert
 from tillhouse.sources.store import Change, append, rewrite
@@ -99,7 +99,7 @@ def customer_history(wh: Warehouse, customers: DataFrame) -> DataFrame:
     """The customer dimension after seeing `customers`: per email and `load_ts`, names, phone and address."""
     states = lookup(customers, wh["dim_address"], ADDRESS_COLUMNS, "address_key", nulls_equal=True)
     states = states.withColumn("customer_full_name", F.expr(FULL_NAME))
-    return merge_history(wh["dim_customer"], states, ["email"], CUSTOMER_TRACKED, partial(wh.with_ids, "dim_customer"))
+    return _history(wh, "dim_customer", states, CUSTOMER_TRACKED)
 
 
 def track_products(wh: Warehouse, extract: Extract) -> Change:
@@ -118,4 +118,11 @@ def product_history(wh: Warehouse, products: DataFrame) -> DataFrame:
     """
     states = lookup(products, wh["dim_availability_status"], ["availability_status_name"], "availability_status_key")
     states = states.withColumnsRenamed({"name": "product_name", "price": "current_price"})
-    return merge_history(wh["dim_product"], states, ["sku"], PRODUCT_TRACKED, partial(wh.with_ids, "dim_product"))
+    return _history(wh, "dim_product", states, PRODUCT_TRACKED)
+
+
+def _history(wh: Warehouse, name: str, states: DataFrame, tracked: tuple[str, ...]) -> DataFrame:
+    """A dimension's first load must be a single one; later ones may be merged together."""
+    if not wh.exists(name):
+        return wh.with_ids(name, first_versions(states))
+    return merge_history(wh[name], states, [wh.tables[name].history_of], tracked, partial(wh.with_ids, name))
