@@ -35,7 +35,17 @@ CSV_POOLS = {
     "product_properties": [SKUS, ["Volume", "Finish", "finish", "Ünit", "😀", "～", ""], ["007", '""', "a b", "9", ""]],
     "order_details_archive": [
         ["u1@shop.example", "", "y" * 200],
-        ["3/12/2023 2:30", "3/4/2023", "", '""', "13/1/2023", "1/1/2023 1:60", "1/1/2023 1:00:60", "1/1/0000", "1/1/23"],
+        [
+            "3/12/2023 2:30",
+            "3/4/2023",
+            "",
+            '""',
+            "13/1/2023",
+            "1/1/2023 1:60",
+            "1/1/2023 1:00:60",
+            "1/1/0000",
+            "1/1/23",
+        ],
         ["S1", ""],
         ["1", "-0", "007", "", "-2147483648", "2147483648", "+1", " 1", "1.5", "١"],
     ],
@@ -168,7 +178,9 @@ def _feeds(rng, snapshot):
         "feed_users": delivered(50, lambda load_ts: shops.fed_user(load_ts, pick(EMAILS), **_person(rng))),
         "feed_products": delivered(54, offer),
         "feed_orders": delivered(110, new_order),
-        "feed_order_details": delivered(330, lambda at: shops.fed_line(at, *pick(order_keys), pick(SKUS), pick([1, 2, 9]))),
+        "feed_order_details": delivered(
+            330, lambda at: shops.fed_line(at, *pick(order_keys), pick(SKUS), pick([1, 2, 9]))
+        ),
         "feed_reviews": delivered(
             160,
             lambda at: shops.fed_review(at, pick(EMAILS[7:11]), pick(SKUS[6:10]), pick([1, 5, 5, 6]), pick(TEXTS)),

@@ -125,3 +125,10 @@ def csv_file(load_ts, feed, *records):
         {"load_ts": load_ts, "feed": feed, "file_name": name, "line_no": number, "raw_line": line}
         for number, line in enumerate(["header", *records], start=1)
     ]
+
+
+def deliver(source, feed, *records, load_ts=NOV, name="part.csv", line_end="\n"):
+    """Write a real CSV file, with a byte order mark and a meaningless header, into a delivery folder."""
+    path = source / feed / f"{load_ts:%Y-%m-%dT%H%M%S}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + line_end for line in ["\ufeffAny,Header", *records]).encode())

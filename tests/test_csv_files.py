@@ -10,7 +10,7 @@ import pytest
 from tests import shops
 from tests.awkward_shop import TEXTS
 from tests.comparing import assert_rows, rows_of
-from tests.shops import DEC, NOV
+from tests.shops import DEC, NOV, deliver
 from tillhouse.model.spec import plain_table
 from tillhouse.plans.end_to_end import feeds_to_reports_run
 from tillhouse.reports import operational, warehouse
@@ -21,12 +21,6 @@ from tillhouse.staging.csv_jobs import review_csv_round_trip, stage_csv_feeds, s
 from tillhouse.warehouse.extract import Warehouse
 
 
-def deliver(source, feed, *records, load_ts=NOV, name="part.csv", line_end="\n"):
-    path = source / feed / f"{load_ts:%Y-%m-%dT%H%M%S}" / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(line + line_end for line in ["﻿Any,Header", *records]).encode())
-
-
 def test_an_empty_shop_is_built_from_twelve_files(spark, source, target):
     deliver(source, "availability_statuses", "In Stock")
     deliver(source, "payment_methods", "Voucher", "Card")
@@ -38,17 +32,23 @@ def test_an_empty_shop_is_built_from_twelve_files(spark, source, target):
     deliver(source, "product_properties", "A,Volume,5 ml")
     deliver(source, "promotions", "SPRING,7,3/1/2024 8:00,4/1/2024 18:00,0")
     deliver(source, "orders", "a@x.example,3/10/2024 2:30,Barter,Open,SPRING", ",,,,", line_end="\r\n")
-    deliver(source, "order_details", "a@x.example,3/10/2024 2:30,A,3", "a@x.example,3/10/2024 2:30,B,2", line_end="\r\n")
+    deliver(
+        source, "order_details", "a@x.example,3/10/2024 2:30,A,3", "a@x.example,3/10/2024 2:30,B,2", line_end="\r\n"
+    )
     deliver(source, "reviews", 'a@x.example,A,5,"Good.\nReally."')
 
-    assert_rows(feeds_to_reports_run(spark, str(source), target), [(NOV, "Voucher", 1, 5, Decimal("47.48"), Decimal("3.32"))])
+    assert_rows(
+        feeds_to_reports_run(spark, str(source), target), [(NOV, "Voucher", 1, 5, Decimal("47.48"), Decimal("3.32"))]
+    )
     db, wh = Database(spark, f"{target}/operational"), Warehouse(spark, f"{target}/warehouse")
     assert_rows(db["payment_methods"], [(1, "Voucher"), (2, "Card")], "payment_method_id", "name")
     assert_rows(db["customers"], [("O'Hare", None, "0042")], "last_name", "state", "postal_code")
     assert_rows(db["reviews"], [("Good.\nReally.",)], "comment")
     assert_rows(db["promotions"], [(date(2024, 3, 1), False)], "start_date", "is_active")
     assert_rows(db.quarantine(), [("orders", "missing:email", 3)], "source", "reason", "line_no")
-    assert_rows(operational.promotion_effectiveness(db), [("SPRING", 1, 1, Decimal("47.48"), Decimal("3.3236"), "Inactive")])
+    assert_rows(
+        operational.promotion_effectiveness(db), [("SPRING", 1, 1, Decimal("47.48"), Decimal("3.3236"), "Inactive")]
+    )
     for name in ("revenue_by_payment_method", "customer_revenue", "average_discount"):
         assert_rows(warehouse.REPORTS[name](wh), rows_of(operational.REPORTS[name](db)))
 
@@ -87,7 +87,7 @@ def test_typed_feeds_from_files_give_unreadable_records_a_reason(spark, source):
 
 
 def test_the_export_is_plain_csv_and_comes_back_unchanged(spark, source, target):
-    texts = [*TEXTS, "\r", "a\rb", "\n", '"', '\\"', "\x00", "﻿a", "\t", "long, " * 20_000]
+    texts = [*TEXTS, "\r", "a\rb", "\n", '"', '\\"', "\x00", "\ufeffa", "\t", "long, " * 20_000]
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), NOV]
     reviews = [shops.fed_review(load_ts, text, text, None, text) for text in texts for load_ts in times]
     returned = review_csv_round_trip(spark, shops.write_shop(source, feed_reviews=reviews), target)

@@ -20,7 +20,9 @@ def evaluate(spark, schema, rows, column):
 
 
 def split(spark, lines):
-    return evaluate(spark, "line string", [(line,) for line in lines], F.transform(split_fields(F.col("line")), unquote))
+    return evaluate(
+        spark, "line string", [(line,) for line in lines], F.transform(split_fields(F.col("line")), unquote)
+    )
 
 
 def split_by_hand(line):
@@ -75,7 +77,11 @@ def test_huge_lines_split_whole(spark):
             },
             ["", "2/29/2023", "13/1/2023", "1/1/23", "1/1/0000", "1/1/2023 24:00", "1/1/2023 1:5", "1/1/2023 1:00:60"],
         ),
-        ("date", {"1/15/2024 9:00": date(2024, 1, 15), "10/10/1582": date(1582, 10, 10)}, ["2024-01-15", "1/15/2024 9"]),
+        (
+            "date",
+            {"1/15/2024 9:00": date(2024, 1, 15), "10/10/1582": date(1582, 10, 10)},
+            ["2024-01-15", "1/15/2024 9"],
+        ),
     ],
 )
 def test_values_are_read_strictly(spark, type, readable, unreadable):
@@ -95,12 +101,16 @@ def test_means_are_exact_even_a_hair_below_half_a_cent(spark):
     rng = random.Random(0)
     rows = [(Decimal(rng.randrange(-(10**12), 10**12)) / 10**6, rng.randrange(1, 10**4)) for _ in range(300)]
     rows += [(Decimal("4999999999.999999"), 10**12), (Decimal(5_000_000_000), 10**12), (Decimal("-0.01"), 2)]
-    found = evaluate(spark, "total decimal(32,6), n bigint", [*rows, (Decimal(1), 0)], money.mean_in_cents("total", "n"))
+    found = evaluate(
+        spark, "total decimal(32,6), n bigint", [*rows, (Decimal(1), 0)], money.mean_in_cents("total", "n")
+    )
     assert found == [*(in_cents(Fraction(total) / n) for total, n in rows), None]
 
 
 def test_iso_week_stands_beside_the_calendar_year(spark):
-    days = spark.createDataFrame([(date(2024, 12, 30),), (date(2023, 1, 1),)], "d date").withColumns(calendar_parts("d"))
+    days = spark.createDataFrame([(date(2024, 12, 30),), (date(2023, 1, 1),)], "d date").withColumns(
+        calendar_parts("d")
+    )
     assert rows_of(days.drop("d")) == [(2024, 4, 12, 30, 1), (2023, 1, 1, 1, 52)]
 
 

@@ -20,7 +20,9 @@ def test_lineage_of_deep_chains_cycles_and_broken_links(spark):
         state = "rooted" if at is None else "cyclic" if at in parents else "broken"
         expected.append((node, state, sorted(walk) if state == "cyclic" else walk))
 
-    nodes = spark.createDataFrame([(node, parent, "name") for node, parent in parents.items()], "n long, up long, name string")
+    nodes = spark.createDataFrame(
+        [(node, parent, "name") for node, parent in parents.items()], "n long, up long, name string"
+    )
     ancestors = "IF(state = 'cyclic', array_sort(lineage.id), lineage.id)"
     assert_rows(trace_lineage(nodes, "n", "up", "name"), expected, "n", "state", ancestors)
 

@@ -32,7 +32,9 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
 
 def test_consecutive_ids_follow_utf8_order(spark):
     names = ["b", "B", "", "é", "～", "😀", "a b", "a"]
-    numbered = assign_consecutive_ids(spark.createDataFrame([(name,) for name in names], "name string"), "id", 10, ["name"])
+    numbered = assign_consecutive_ids(
+        spark.createDataFrame([(name,) for name in names], "name string"), "id", 10, ["name"]
+    )
     assert_rows(numbered, zip(sorted(names, key=str.encode), range(11, 19)))
 
 

@@ -42,7 +42,9 @@ def test_recommendations_beat_the_best_sellers(spark, sample_shop, target):
         owned[user].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum((user, product) in later for user in owned for product in [p for p in popular if p not in owned[user]][:10])
+    baseline = sum(
+        (user, product) in later for user in owned for product in [p for p in popular if p not in owned[user]][:10]
+    )
 
     offers = defaultdict(list)
     for user, *offer in sorted(rows_of(recommend_products(spark, sample_shop, target))):
@@ -59,7 +61,16 @@ def test_recommendations_beat_the_best_sellers(spark, sample_shop, target):
 
 def test_a_customer_gets_all_that_remains_of_a_small_catalog_and_nothing_from_later(spark, source):
     early = datetime(2025, 1, 1)
-    purchases = [(1, early, 1), (1, early, 2), (1, early, 3), (2, early, 2), (3, early, 2), (3, early, 3), (3, LATER, 9), (4, None, 8)]
+    purchases = [
+        (1, early, 1),
+        (1, early, 2),
+        (1, early, 3),
+        (2, early, 2),
+        (3, early, 2),
+        (3, early, 3),
+        (3, LATER, 9),
+        (4, None, 8),
+    ]
     offers = recommend_products(spark, shop_of(source, purchases))
     assert_rows(offers, [(2, 1), (2, 3), (3, 1)], "user_id", "product_id")
 
@@ -73,7 +84,9 @@ def test_ratings_are_read_from_text(spark, sample_shop, target):
            GROUP BY email, sku, rating, comment""",
     )
     mean = np.mean([rating for rating, held_out in reviews if not held_out])
-    error, baseline = (np.sqrt(np.mean((predicted.rating - guess) ** 2)) for guess in (predicted.predicted_rating, mean))
+    error, baseline = (
+        np.sqrt(np.mean((predicted.rating - guess) ** 2)) for guess in (predicted.predicted_rating, mean)
+    )
     assert len(predicted) == sum(held_out for _, held_out in reviews)
     assert predicted.predicted_rating.between(1, 5).all() and error < 0.75 * baseline
     assert predicted.groupby("comment").predicted_rating.nunique().max() == 1
@@ -102,7 +115,9 @@ def test_repeat_buyers_are_ranked_above_the_others(spark, sample_shop, target):
     )
     assert_rows(predicted.drop("probability"), facts)
     table = predicted.toPandas()
-    gaps = np.subtract.outer(table.probability[table.ordered_again].values, table.probability[~table.ordered_again].values)
+    gaps = np.subtract.outer(
+        table.probability[table.ordered_again].values, table.probability[~table.ordered_again].values
+    )
     area = (np.sign(gaps).mean() + 1) / 2
     assert table.probability.between(0, 1).all() and area > 0.8
     assert last_run(spark, target)[1]["area_under_roc"] == pytest.approx(area, abs=0.001)
@@ -134,7 +149,8 @@ def test_forecasts_beat_repeating_last_week(spark, large_shop, target):
     _, sold = run_sql(
         large_shop,
         """SELECT category_id, created_at::DATE, sum(quantity) FROM oltp_order_details
-           JOIN oltp_orders USING (order_id) JOIN oltp_products USING (product_id) WHERE created_at NOT NULL GROUP BY ALL""",
+           JOIN oltp_orders USING (order_id) JOIN oltp_products USING (product_id) WHERE created_at NOT NULL
+           GROUP BY ALL""",
     )
     units, start = Counter({(category, day): quantity for category, day, quantity in sold}), date(2025, 9, 3)
     days = [(category, start + timedelta(n)) for category in {c for c, day in units if day < start} for n in range(28)]
@@ -152,7 +168,9 @@ def test_forecasts_beat_repeating_last_week(spark, large_shop, target):
     ("job", "outcome"), [(predict_repeat_purchase, "ordered_again"), (forecast_category_demand, "actual_units")]
 )
 def test_later_orders_do_not_influence_predictions(spark, tmp_path, job, outcome):
-    past = [(user, datetime(2025, 1, 1) + timedelta(17 * n + user), n) for user in range(12) for n in range(user % 9 + 1)]
+    past = [
+        (user, datetime(2025, 1, 1) + timedelta(17 * n + user), n) for user in range(12) for n in range(user % 9 + 1)
+    ]
     future = [(user, LATER, 1) for user in range(5, 20)]
     without = rows_of(job(spark, shop_of(tmp_path / "past", past)).drop(outcome))
     assert_rows(job(spark, shop_of(tmp_path / "all", past + future)).drop(outcome), without)
@@ -169,7 +187,13 @@ def test_repeat_purchase_without_both_outcomes_to_learn_from(spark, source, days
 
 
 @pytest.mark.parametrize(
-    "job", [recommend_products, predict_review_rating, predict_repeat_purchase, segment_customers, forecast_category_demand]
+    "job", [
+        recommend_products,
+        predict_review_rating,
+        predict_repeat_purchase,
+        segment_customers,
+        forecast_category_demand,
+    ]
 )
 def test_an_empty_shop_gives_no_rows(spark, source, job):
     assert job(spark, shops.write_shop(source)).isEmpty()

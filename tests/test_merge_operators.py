@@ -14,7 +14,9 @@ HISTORY = "k int, v int, record_start_date timestamp_ntz, record_end_date timest
 
 
 def test_picking_keeps_rows_whole_and_sorts_nulls_first(spark):
-    rows = spark.createDataFrame([(1, 2, None), (1, 1, "b"), (None, None, "c"), (None, 5, "d")], "k int, at int, v string")
+    rows = spark.createDataFrame(
+        [(1, 2, None), (1, 1, "b"), (None, None, "c"), (None, 5, "d")], "k int, at int, v string"
+    )
     assert_rows(first_by(rows, ["k"], ["at"], n="count(*)"), [(1, 1, "b", 2), (None, None, "c", 2)])
     assert_rows(last_by(rows, ["k"], ["at"]), [(1, 2, None), (None, 5, "d")])
 
@@ -49,7 +51,12 @@ def test_a_guarded_upsert_ignores_changes_of_other_columns(spark):
     source = spark.createDataFrame([(1, 10, "new"), (2, 20, "new"), (4, None, None)], schema)
     assert_rows(
         upsert_if_changed(target, source, ["k"], ["measure"]),
-        [(1, "unchanged", 10, "old"), (2, "updated", 20, "new"), (3, "unchanged", 30, "old"), (4, "inserted", None, None)],
+        [
+            (1, "unchanged", 10, "old"),
+            (2, "updated", 20, "new"),
+            (3, "unchanged", 30, "old"),
+            (4, "inserted", None, None),
+        ],
     )
 
 

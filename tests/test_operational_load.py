@@ -101,7 +101,9 @@ def test_a_later_delivery_never_changes_a_gapless_key(spark, tmp_path, target):
     stored, early = [shops.user(7, "m")], [fed_user(NOV, "z"), fed_user(DEC, "b")]
     jobs.assign_user_keys(spark, shops.write_shop(tmp_path / "a", oltp_users=stored, feed_users=early), target)
     later = shops.write_shop(tmp_path / "b", oltp_users=stored, feed_users=[fed_user(JAN, "a"), fed_user(JAN, "z")])
-    assert_rows(jobs.assign_user_keys(spark, later, target), [("m", 7, False), ("z", 8, True), ("b", 9, True), ("a", 10, True)])
+    assert_rows(
+        jobs.assign_user_keys(spark, later, target), [("m", 7, False), ("z", 8, True), ("b", 9, True), ("a", 10, True)]
+    )
 
 
 def test_mistakes_in_the_call_are_reported(spark, awkward_shop, tmp_path):

@@ -12,7 +12,9 @@ from tillhouse.sources.files import Files
 from tillhouse.sources.store import ConstraintViolation, TableStore, append, rewrite
 
 SHELVES = entity("shelves", "shelf_id", text("aisle", 3), Field("bay"), key=("aisle", "bay"))
-BOXES = entity("boxes", "box_id", link("shelf_id", "shelves", required=False), Field("size", "int", rule="size > 0", default="5"))
+BOXES = entity(
+    "boxes", "box_id", link("shelf_id", "shelves", required=False), Field("size", "int", rule="size > 0", default="5")
+)
 LABELS = Table("labels", (Field("box"), *VALIDITY), history_of="box")
 TABLES = by_name(SHELVES, BOXES, LABELS)
 

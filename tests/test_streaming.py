@@ -6,8 +6,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.shops import DEC, JAN, NOV, csv_file, fed_line, fed_order, fed_user
+from tests.shops import DEC, JAN, NOV, csv_file, deliver, fed_line, fed_order, fed_user
 from tillhouse.model.feeds import RAW_LINES, as_delivered
+from tillhouse.sources.csv_files import watch_delivered_lines
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import TableStore
@@ -32,29 +33,56 @@ class Inbox:
 
 @pytest.fixture
 def db(spark, source):
-    return Snapshot(spark, shops.write_shop(source, oltp_users=[shops.user(1, "ann")], oltp_products=[shops.product(1, "soap")]))
+    return Snapshot(
+        spark, shops.write_shop(source, oltp_users=[shops.user(1, "ann")], oltp_products=[shops.product(1, "soap")])
+    )
 
 
 def test_an_older_customer_row_never_overwrites_a_newer_one(spark, db, tmp_path, target):
-    inbox, store = Inbox(spark, tmp_path / "in", as_delivered("users")), TableStore(spark, target, latest.CUSTOMER_TABLES)
+    inbox, store = Inbox(spark, tmp_path / "in", as_delivered("users")), TableStore(
+        spark, target, latest.CUSTOMER_TABLES
+    )
     for rows in (
         [fed_user(DEC, "bob", city="Newest", row_id=9)],
-        [fed_user(DEC, "bob", city="Older", row_id=8), fed_user(NOV, "bob", row_id=99), fed_user(JAN, "bob", city=None)],
+        [
+            fed_user(DEC, "bob", city="Older", row_id=8),
+            fed_user(NOV, "bob", row_id=99),
+            fed_user(JAN, "bob", city=None),
+        ],
     ):
         latest.start_customer_upsert(inbox.drop(*rows), db, store).awaitTermination()
-    assert_rows(store["customers"], [("ann", "Arn", None, 0), ("bob", "Newest", DEC, 3)], "email", "city", "load_ts", "rows_seen")
+    assert_rows(
+        store["customers"],
+        [("ann", "Arn", None, 0), ("bob", "Newest", DEC, 3)],
+        "email",
+        "city",
+        "load_ts",
+        "rows_seen",
+    )
     assert_rows(store.quarantine(), [("missing:city",)], "reason")
 
 
 def test_property_files_may_land_in_any_order(spark, tmp_path, target):
     inbox, store = Inbox(spark, tmp_path / "in", RAW_LINES), TableStore(spark, target, latest.PROPERTY_TABLES)
     # The second file's last line is broken on purpose.
-    for file in (csv_file(DEC, "product_properties", "S,Size,L"), csv_file(NOV, "product_properties", "S,Size,M", 'S,"')):
+    for file in (
+        csv_file(DEC, "product_properties", "S,Size,L"), csv_file(NOV, "product_properties", "S,Size,M", 'S,"')
+    ):
         latest.start_property_files(inbox.drop(*file), store).awaitTermination()
-    assert_rows(store["properties"].drop("row_id"), [("S", "Size", "L", DEC, 2)])
+    assert_rows(store["properties"].drop("row_id", "place"), [("S", "Size", "L", DEC, 2)])
     assert_rows(store.quarantine(), [(file[0]["file_name"], 3, "quoting")], "file_name", "line_no", "reason")
 
 
+def test_csv_files_are_picked_up_as_they_land(spark, source, target):
+    store = TableStore(spark, target, latest.PROPERTY_TABLES)
+    for name, records in [("b.csv", ["S,Size,L", "S", "S,Size,XL"]), ("a.csv", ["S,Size,M"] * 5)]:
+        deliver(source, "product_properties", *records, name=name, line_end="\r\n")
+        lines = watch_delivered_lines(spark, str(source), "product_properties")
+        latest.start_property_files(lines, store).awaitTermination()
+    assert_rows(store["properties"], [("XL", NOV, 7)], "property_value", "load_ts", "records_seen")
+    assert_rows(store.quarantine(), [("product_properties/2025-11-01T020000/b.csv", 3)], "file_name", "line_no")
+
+
 def test_a_batch_that_fails_between_its_two_tables_counts_once(spark, db, tmp_path, target):
     class FailingStore(TableStore):
         def publish(self, name, *arguments):
@@ -64,7 +92,9 @@ def test_a_batch_that_fails_between_its_two_tables_counts_once(spark, db, tmp_pa
 
     inbox, line = Inbox(spark, tmp_path / "in", as_delivered("order_details")), fed_line(NOV, "ann", NOON, "soap", 2)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        orders.start_daily_revenue(inbox.drop(line), db, FailingStore(spark, target, orders.REVENUE_TABLES)).awaitTermination()
+        orders.start_daily_revenue(
+            inbox.drop(line), db, FailingStore(spark, target, orders.REVENUE_TABLES)
+        ).awaitTermination()
     store = TableStore(spark, target, orders.REVENUE_TABLES)
     assert (store["counted_lines"].count(), store["daily_revenue"].count()) == (1, 0)
 
@@ -74,7 +104,9 @@ def test_a_batch_that_fails_between_its_two_tables_counts_once(spark, db, tmp_pa
 
 def test_a_running_intake_compacts_its_table_and_keeps_the_first_row(spark, db, tmp_path, target, monkeypatch):
     monkeypatch.setattr(batches, "MAX_PARTS", 1)
-    inbox, store = Inbox(spark, tmp_path / "in", as_delivered("orders")), TableStore(spark, target, orders.INTAKE_TABLES)
+    inbox, store = Inbox(spark, tmp_path / "in", as_delivered("orders")), TableStore(
+        spark, target, orders.INTAKE_TABLES
+    )
     long_ago = datetime(1999, 1, 1)
     for rows in (
         [fed_order(NOV, "ann", NOON), fed_order(NOV, None, NOON)],
@@ -83,7 +115,9 @@ def test_a_running_intake_compacts_its_table_and_keeps_the_first_row(spark, db,
         query = orders.start_order_intake(inbox.drop(*rows), db, store, {"processingTime": "0 seconds"})
         query.processAllAvailable()
         query.stop()
-    assert_rows(store["new_orders"], [(NOON, 1, "New"), (long_ago, None, "New")], "created_at", "user_id", "order_status_name")
+    assert_rows(
+        store["new_orders"], [(NOON, 1, "New"), (long_ago, None, "New")], "created_at", "user_id", "order_status_name"
+    )
     assert_rows(store.quarantine(), [("missing_key",)], "reason")
     assert len(store.version("new_orders").parts) == 1
 
@@ -92,20 +126,32 @@ def test_a_running_intake_compacts_its_table_and_keeps_the_first_row(spark, db,
     ("feed", "start", "tables", "result", "statement"),
     [
         ("products", latest.start_price_changes, latest.PRICE_TABLES, "price_changes", sql.STREAM_PRICE_CHANGES_SQL),
-        ("orders", orders.start_promotion_usage, orders.USAGE_TABLES, "promotion_usage", sql.STREAM_PROMOTION_USAGE_SQL),
+        (
+            "orders",
+            orders.start_promotion_usage,
+            orders.USAGE_TABLES,
+            "promotion_usage",
+            sql.STREAM_PROMOTION_USAGE_SQL,
+        ),
         ("orders", orders.start_order_intake, orders.INTAKE_TABLES, "new_orders", sql.STREAM_ORDER_INTAKE_SQL),
     ],
     ids=["prices", "usage", "intake"],
 )
-def test_all_deliveries_in_one_batch_give_the_same_result(spark, awkward_shop, tmp_path, feed, start, tables, result, statement):
+def test_all_deliveries_in_one_batch_give_the_same_result(
+    spark, awkward_shop, tmp_path, feed, start, tables, result, statement
+):
     Feeds(spark, awkward_shop).unchecked(feed).write.parquet(str(tmp_path / "in"))
     store = TableStore(spark, str(tmp_path / "out"), tables)
-    start(watch_folder(spark, str(tmp_path / "in"), as_delivered(feed)), Snapshot(spark, awkward_shop), store).awaitTermination()
+    start(
+        watch_folder(spark, str(tmp_path / "in"), as_delivered(feed)), Snapshot(spark, awkward_shop), store
+    ).awaitTermination()
     assert_matches_sql(store[result], awkward_shop, statement)
 
 
 def test_replaying_into_the_same_target_counts_nothing_twice(spark, source, target):
-    folder = shops.write_shop(source, feed_users=[fed_user(NOV, "ann"), fed_user(NOV + timedelta(microseconds=10), "ann")])
+    folder = shops.write_shop(
+        source, feed_users=[fed_user(NOV, "ann"), fed_user(NOV + timedelta(microseconds=10), "ann")]
+    )
     for _ in range(2):
         assert_rows(replay.stream_customer_upsert(spark, folder, target), [(2,)], "rows_seen")
     assert len(list(Path(target, "landing", "users").iterdir())) == 2
@@ -126,7 +172,11 @@ def test_lines_wait_35_days_and_are_then_released_and_forgotten(spark, tmp_path,
     assert line_match.read_matches(spark, target).isEmpty()
     waiting = run(
         [fed_line(much_later, "waits", NOON, "soap")],
-        [fed_order(limit, "just", NOON), fed_order(limit + timedelta.resolution, "late", NOON), fed_order(much_later, "x", NOON)],
+        [
+            fed_order(limit, "just", NOON),
+            fed_order(limit + timedelta.resolution, "late", NOON),
+            fed_order(much_later, "x", NOON),
+        ],
     )
     assert_rows(line_match.read_matches(spark, target), [("just", limit), ("late", None)], "email", "order_load_ts")
     assert waiting == 1 + 2

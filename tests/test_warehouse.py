@@ -31,7 +31,9 @@ def test_refreshing_again_changes_no_row_or_key(spark, awkward_shop, target):
 
 
 def test_a_newer_snapshot_overwrites_brands_and_only_adds_to_other_lookups(spark, tmp_path, target):
-    before = rows_of(jobs.dim_lookups(spark, shops.write_shop(tmp_path / "a", oltp_lookups=shops.BASIC_LOOKUPS), target))
+    before = rows_of(
+        jobs.dim_lookups(spark, shops.write_shop(tmp_path / "a", oltp_lookups=shops.BASIC_LOOKUPS), target)
+    )
     renamed = [{**member, "name": member["name"].upper()} for member in shops.BASIC_LOOKUPS]
     after = rows_of(jobs.dim_lookups(spark, shops.write_shop(tmp_path / "b", oltp_lookups=renamed), target))
     keys_before, keys_after = ({name: key for _, name, key, *_ in rows} for rows in (before, after))
@@ -51,12 +53,19 @@ def test_history_cannot_be_changed_without_a_later_load_time(spark, tmp_path, ta
 
 def test_further_deliveries_are_merged_into_the_written_history(spark, tmp_path, target):
     stored = [shops.user(1, "ann")]
-    rows = [fed_user(NOV, "ann", city="Bree"), fed_user(NOV, None), fed_user(DEC, "ann", city="Bree"), fed_user(JAN, "ann")]
+    rows = [
+        fed_user(NOV, "ann", city="Bree"),
+        fed_user(NOV, None),
+        fed_user(DEC, "ann", city="Bree"),
+        fed_user(JAN, "ann"),
+    ]
     first = jobs.dim_customer(spark, shops.write_shop(tmp_path / "a", oltp_users=stored, feed_users=rows[:2]), target)
     second = jobs.dim_customer(spark, shops.write_shop(tmp_path / "b", oltp_users=stored, feed_users=rows), target)
     expected = [("Arn", OCT, NOV), ("Bree", NOV, JAN), ("Arn", JAN, None)]
     assert_rows(second, expected, "city", "record_start_date", "record_end_date")
-    assert set(rows_of(first, "customer_key", "record_start_date")) < set(rows_of(second, "customer_key", "record_start_date"))
+    assert set(rows_of(first, "customer_key", "record_start_date")) < set(
+        rows_of(second, "customer_key", "record_start_date")
+    )
     assert_rows(Warehouse(spark, target).quarantine(), [("missing:email",)], "reason")
 
 
@@ -74,7 +83,9 @@ def test_new_dates_alone_do_not_rewrite_the_promotion_fact(spark, tmp_path, targ
 
 def test_a_promotion_without_orders_has_no_average(spark):
     wh = {
-        "dim_promotion": spark.range(2).selectExpr("id AS promotion_key", "string(id) AS promotion_name", "true AS is_active"),
+        "dim_promotion": spark.range(2).selectExpr(
+            "id AS promotion_key", "string(id) AS promotion_name", "true AS is_active"
+        ),
         "fact_promotion_effectiveness": spark.range(2).selectExpr(
             "id AS promotion_key", "0.05 AS total_discount", "2 * id AS total_orders"
         ),

@@ -31,4 +31,5 @@ def frequent_product_sets(spark: SparkSession, source: str, min_orders: int = 10
 
 
 def _basket_items(spark: SparkSession, source: str) -> DataFrame:
-    return checkpoint(Snapshot(spark, source)["order_details"].selectExpr("order_id AS basket", "product_id AS item").distinct())
+    lines = Snapshot(spark, source)["order_details"]
+    return checkpoint(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())

@@ -36,7 +36,8 @@ def purchase_summaries(orders: DataFrame, users: DataFrame | None = None) -> tup
     if users is not None:
         summaries = present_in(summaries, users, ["user_id"])
     summaries, overall = measured_checkpoint(summaries, latest="max(last_order_date)", customers="count(*)")
-    return summaries.withColumn("recency_days", F.datediff(date(overall["latest"]), "last_order_date")), overall["customers"]
+    recency = F.datediff(date(overall["latest"]), "last_order_date")
+    return summaries.withColumn("recency_days", recency), overall["customers"]
 
 
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -54,9 +55,10 @@ def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("measure", "value")
         .agg(F.count("*").alias("customers"))
     )
+    score_of_value = F.expr(f"CAST(1 + {TOP_SCORE} * (no_better - customers) DIV {max(count, 1)} AS int)")
     starts = (
         running_totals(histogram, ["value"], within=["measure"], no_better="customers")
-        .groupBy("measure", F.expr(f"CAST(1 + {TOP_SCORE} * (no_better - customers) DIV {max(count, 1)} AS int) AS score"))
+        .groupBy("measure", score_of_value.alias("score"))
         .agg(F.min("value").alias("value"))
         .collect()
     )
@@ -79,11 +81,13 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     )
     in_order = Window.partitionBy("user_id").orderBy("month")
     cohort = {"cohort_month": F.first("month").over(in_order), "won_by_promotion": F.first("promoted").over(in_order)}
+    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month)")
+    by_age = Window.partitionBy(*cohort).orderBy("months_since")
     return (
         months.withColumns(cohort)
-        .groupBy(*cohort, F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since"))
+        .groupBy(*cohort, months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money.total("revenue").alias("total_revenue"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy(*cohort).orderBy("months_since")))
+        .withColumn("cohort_size", F.first("active_customers").over(by_age))
         .selectExpr(
             *cohort,
             "months_since",

@@ -21,6 +21,9 @@ QUANTILE_ACCURACY = 10_000
 # The frequent-items summary keeps this many counters; a count is off by at most 0.04% of all lines.
 TRACKED_PRODUCTS = 10_000
 
+# The summaries of this many neighbouring tasks are merged first, so that no task has to merge them all.
+MERGE_FAN_IN = 1_000
+
 
 def approx_promotion_reach(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Distinct customers per promotion and month, and over all months where `order_month` is null.
@@ -66,7 +69,9 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
             F.percentile_approx("total_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"),
         )
         .join(snapshot["payment_methods"], "payment_method_id")
-        .selectExpr("order_month", "name AS payment_method_name", "total_orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        .selectExpr(
+            "order_month", "name AS payment_method_name", "total_orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99"
+        )
     )
 
 
@@ -76,15 +81,21 @@ def approx_best_sellers(spark: SparkSession, source: str, min_share: float = 0.0
     One pass over one column, in which each task keeps a fixed number of counters however large the catalog.
     """
     most_that_qualify = math.ceil(1 / min_share)
-    summary = Snapshot(spark, source)["order_details"].selectExpr(
-        f"approx_top_k(product_id, {most_that_qualify}, {TRACKED_PRODUCTS}) AS leaders", "count(*) AS total_lines"
+    lines = Snapshot(spark, source)["order_details"]
+    summaries = lines.groupBy(F.expr(f"spark_partition_id() DIV {MERGE_FAN_IN}")).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS counters"), F.count("*").alias("lines")
+    )
+    summary = summaries.groupBy(F.lit("shop")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(counters), {most_that_qualify}) AS leaders"),
+        F.sum("lines").alias("total_lines"),
     )
     leaders = summary.selectExpr("inline(leaders) AS (product_id, approx_lines)", "total_lines")
     return leaders.where(F.col("approx_lines") >= F.col("total_lines") * min_share)
 
 
 def _sketch_customers(orders: DataFrame, *keys: Column | str) -> DataFrame:
-    return orders.groupBy(*keys).agg(F.count("*").alias("orders"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS)
+    return orders.groupBy(*keys).agg(F.count("*").alias("orders"), sketch.alias("sketch"))
 
 
 def _merged_estimate() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -107,7 +107,7 @@ def lines_at_order_time_price(spark: SparkSession, source: str) -> DataFrame:
         ]
     ).withColumnRenamed("price", "unit_price")
     lines = feeds.unchecked("order_details").select(*ORDER_DETAILS.columns, "load_ts")
-    priced = value_as_of(lines.where("sku IS NOT NULL AND created_at IS NOT NULL"), prices, "sku", "created_at", "unit_price")
+    priced = value_as_of(lines.dropna(subset=["sku", "created_at"]), prices, "sku", "created_at", "unit_price")
     return priced.withColumn("line_total", money.line_amount("quantity", "unit_price"))
 
 
@@ -121,7 +121,10 @@ def product_attribute_table(spark: SparkSession, source: str) -> DataFrame:
         F.sort_array(F.collect_list(F.when(~name.isin(*ATTRIBUTE_COLUMNS), F.struct(name, value)))).alias("others"),
     )
     return wide.selectExpr(
-        "sku", *ATTRIBUTE_COLUMNS.values(), "others.property_name AS other_names", "others.property_value AS other_values"
+        "sku",
+        *ATTRIBUTE_COLUMNS.values(),
+        "others.property_name AS other_names",
+        "others.property_value AS other_values",
     )
 
 
@@ -154,9 +157,13 @@ def product_ratings(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.expr("coalesce(sum(given), 0) AS votes"),
             F.expr(f"array({stars}) AS star_counts"),
-            money.mean_in_cents("sum(rating * given)", "sum(given)").cast("decimal(3,2)").alias("avg_rating"),
+            _mean_rating("given").alias("avg_rating"),
             F.expr("coalesce(sum(by_buyers), 0) AS verified_votes"),
-            money.mean_in_cents("sum(rating * by_buyers)", "sum(by_buyers)").cast("decimal(3,2)").alias("verified_avg_rating"),
+            _mean_rating("by_buyers").alias("verified_avg_rating"),
         )
         .drop("product_id")
     )
+
+
+def _mean_rating(votes: str) -> Column:
+    return money.mean_in_cents(f"sum(rating * {votes})", f"sum({votes})").cast("decimal(3,2)")

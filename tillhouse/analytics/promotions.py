@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
@@ -62,15 +62,19 @@ def promotion_lift(spark: SparkSession, source: str) -> DataFrame:
         periods.join(days, "span", "left")
         .groupBy(F.col("code").alias("promotion_code"), "period_days")
         .agg(
-            F.expr(f"coalesce(sum(orders) FILTER (WHERE {during}), 0) AS orders_during"),
-            F.expr(f"coalesce(sum(customers) FILTER (WHERE {during} AND {first_visit}), 0) AS customers_during"),
-            F.expr(f"coalesce(sum(orders) FILTER (WHERE {during} AND code_used = promotion_id), 0) AS orders_with_code"),
+            _count("orders", during).alias("orders_during"),
+            _count("customers", f"{during} AND {first_visit}").alias("customers_during"),
+            _count("orders", f"{during} AND code_used = promotion_id").alias("orders_with_code"),
             money.total(f"IF({during}, revenue, NULL)").alias("revenue_during"),
             money.total(f"IF({before}, revenue, NULL)").alias("revenue_before"),
         )
-        .withColumn("revenue_ratio", F.expr("try_divide(CAST(revenue_during AS double), CAST(revenue_before AS double))"))
+        .withColumn("revenue_ratio", F.expr("try_divide(double(revenue_during), double(revenue_before))"))
     )
 
 
+def _count(column: str, condition: str) -> Column:
+    return F.expr(f"coalesce(sum({column}) FILTER (WHERE {condition}), 0)")
+
+
 def _span(day: str) -> str:
     return f"floor(({day}) / {DAYS_PER_SPAN})"

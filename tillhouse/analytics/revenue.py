@@ -48,7 +48,9 @@ def revenue_by_region(spark: SparkSession, source: str) -> DataFrame:
     A customer has one address, so customers add up across places and no distinct count is needed.
     """
     snapshot, place = Snapshot(spark, source), ["country", "state", "city"]
-    per_user = snapshot["orders"].groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+    per_user = snapshot["orders"].groupBy("user_id").agg(
+        F.count("*").alias("orders"), F.sum("total_amount").alias("revenue")
+    )
     cities = per_user.join(snapshot["customers"], "user_id").groupBy(*place).agg(
         F.count("*").alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
     )
@@ -103,9 +105,12 @@ def _monthly_cells(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("orders", "revenue", "discount")]
     amounts = ["1 AS orders", "total_amount AS revenue", f"CAST(total_discount AS {PRICE}) AS discount"]
     slices = {name: F.explode(F.array(name, F.lit(None))) for name in SLICES}
-    finest = rows.selectExpr("*", *amounts).groupBy("user_id", month_of("created_at").alias("month"), *SLICES).agg(*sums)
+    by_month = rows.selectExpr("*", *amounts).withColumn("month", month_of("created_at"))
+    finest = by_month.groupBy("user_id", "month", *SLICES).agg(*sums)
     previous = F.lag("month").over(Window.partitionBy("user_id", *SLICES).orderBy("month"))
-    firsts = [f"count_if(NOT trunc(previous, '{part}') <=> trunc(month, '{part}')) AS first_in_{part}" for part in TIME_PARTS]
+    firsts = [
+        f"count_if(NOT trunc(previous, '{part}') <=> trunc(month, '{part}')) AS first_in_{part}" for part in TIME_PARTS
+    ]
     return (
         finest.repartition("user_id")
         .withColumns(slices)

@@ -6,14 +6,16 @@ from tillhouse.sources.sql import LAST_ARRIVAL, WITH_INPUTS
 _ANCESTRY = """
 ancestry(category_id, ancestor) AS (
     SELECT lookup_id, lookup_id FROM categories
-    UNION SELECT category_id, parent_id FROM ancestry JOIN categories ON lookup_id = ancestor WHERE parent_id IS NOT NULL
+    UNION
+    SELECT category_id, parent_id FROM ancestry JOIN categories ON lookup_id = ancestor WHERE parent_id IS NOT NULL
 )
 """
 
 CATEGORY_PATHS_SQL = f"""{WITH_INPUTS}, {_ANCESTRY},
 downward(category_id, root_id, path) AS (
     SELECT lookup_id, lookup_id, [name] FROM categories WHERE parent_id IS NULL
-    UNION ALL SELECT lookup_id, root_id, list_append(path, name) FROM downward JOIN categories ON parent_id = category_id
+    UNION ALL
+    SELECT lookup_id, root_id, list_append(path, name) FROM downward JOIN categories ON parent_id = category_id
 )
 SELECT lookup_id AS category_id, name,
        CASE WHEN root_id IS NOT NULL THEN 'rooted'
@@ -25,7 +27,8 @@ FROM categories LEFT JOIN downward ON downward.category_id = lookup_id
 
 CATEGORY_REVENUE_ROLLUP_SQL = f"""{WITH_INPUTS}, {_ANCESTRY}
 SELECT c.lookup_id AS category_id, c.name,
-       coalesce(sum(quantity * price::DECIMAL(28,2)) FILTER (a.category_id = c.lookup_id), 0)::DECIMAL(28,2) AS own_revenue,
+       coalesce(sum(quantity * price::DECIMAL(28,2)) FILTER (a.category_id = c.lookup_id), 0)::DECIMAL(28,2)
+           AS own_revenue,
        coalesce(sum(quantity * price::DECIMAL(28,2)), 0)::DECIMAL(28,2) AS subtree_revenue,
        coalesce(sum(quantity), 0)::BIGINT AS subtree_quantity, count(DISTINCT order_id) AS subtree_orders
 FROM categories c
@@ -76,7 +79,8 @@ FROM revenues WINDOW best_first AS (ORDER BY total_revenue DESC, product_id)
 """
 
 LINES_AT_ORDER_TIME_PRICE_SQL = f"""{WITH_INPUTS}
-SELECT l.*, coalesce(o.price, p.price) AS unit_price, (quantity * unit_price::DECIMAL(28,2))::DECIMAL(28,2) AS line_total
+SELECT l.*, coalesce(o.price, p.price) AS unit_price,
+       (quantity * unit_price::DECIMAL(28,2))::DECIMAL(28,2) AS line_total
 FROM feed_order_details l
 ASOF LEFT JOIN offers o ON o.sku = l.sku AND o.load_ts <= l.created_at
 LEFT JOIN oltp_products p ON p.sku = l.sku
@@ -167,7 +171,8 @@ FROM customers
 COHORT_RETENTION_SQL = """
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month, won_by_promotion) AS cohort_size
-    FROM (SELECT user_id, date_trunc('month', created_at)::DATE AS cohort_month, promotion_id IS NOT NULL AS won_by_promotion
+    FROM (SELECT user_id, date_trunc('month', created_at)::DATE AS cohort_month,
+                 promotion_id IS NOT NULL AS won_by_promotion
           FROM oltp_orders WHERE created_at IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY created_at, order_id) = 1)
 )

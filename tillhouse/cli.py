@@ -18,7 +18,7 @@ from tillhouse.operational import jobs as operational_jobs
 from tillhouse.plans import end_to_end, restart_drill
 from tillhouse.plans import operational as operational_plan
 from tillhouse.plans import warehouse as warehouse_plan
-from tillhouse.quality import catalog, feed_checks, matching
+from tillhouse.quality import catalog, feed_checks, load_review, matching
 from tillhouse.reports import jobs as report_jobs
 from tillhouse.reports import operational as operational_reports
 from tillhouse.reports import warehouse as warehouse_reports
@@ -32,7 +32,7 @@ from tillhouse.warehouse.extract import Warehouse
 _JOB_MODULES = (
     *(end_to_end, operational_plan, warehouse_plan, restart_drill),
     *(csv_jobs, operational_jobs, warehouse_jobs, report_jobs, compat),
-    *(feed_checks, matching, catalog, replay),
+    *(feed_checks, matching, catalog, load_review, replay),
     *(revenue, products, categories, customers, promotions, baskets, estimates),
     *(recommender, review_rating, repeat_purchase, segments, demand),
 )
@@ -48,6 +48,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and typing.get_type_hints(function)["return"] is DataFrame
 }
 
+_WAREHOUSE_REPORTS = {
+    **warehouse_reports.REPORTS,
+    warehouse_reports.PERFORMANCE_VIEW: warehouse_reports.performance_rows,
+}
 _READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}
 
 
@@ -55,7 +59,7 @@ def stored_report(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Answer a report from the warehouse or the operational tables in a folder, without loading anything."""
     wh, db = Warehouse(spark, folder), Database(spark, folder)
     if wh.exists("fact_sales"):
-        return {**warehouse_reports.REPORTS, warehouse_reports.PERFORMANCE_VIEW: warehouse_reports.performance_rows}[name](wh)
+        return _WAREHOUSE_REPORTS[name](wh)
     if db.exists("orders") and name in operational_reports.REPORTS:
         return operational_reports.REPORTS[name](db)
     raise FileNotFoundError(f"{folder} holds no tables that can answer {name}")
@@ -87,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     report = add("report", stored_report)
-    report.add_argument("name", choices=[*warehouse_reports.REPORTS, warehouse_reports.PERFORMANCE_VIEW])
+    report.add_argument("name", choices=_WAREHOUSE_REPORTS)
     report.add_argument("folder", help="a warehouse or operational folder")
 
     for name, job in JOBS.items():

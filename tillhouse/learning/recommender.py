@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.results import TrainingRun
-from tillhouse.operators.lookup import absent_from, lookup, present_in
+from tillhouse.operators.lookup import absent_from, present_in
 from tillhouse.operators.merge import stack
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import checkpoint, measure, measured_checkpoint, side_by_side
@@ -29,7 +29,8 @@ REFINEMENTS = 1
 
 def learn_tastes(purchases: DataFrame, customers: DataFrame, products: DataFrame, purchase_count: int) -> DataFrame:
     """The `taste` of each `user_id` that any taste reaches. `customers` and `products` hold each one's `degree`."""
-    seeds = products.orderBy(F.desc("degree"), "product_id").limit(STARTING_TASTES).withColumn("taste", F.col("product_id"))
+    leaders = products.orderBy(F.desc("degree"), "product_id").limit(STARTING_TASTES)
+    seeds = leaders.withColumn("taste", F.col("product_id"))
     tastes = _adopt_tastes(customers, "user_id", seeds, "product_id", purchases, purchase_count)
     for _ in range(REFINEMENTS):
         of_products = _adopt_tastes(products, "product_id", tastes, "user_id", purchases, purchase_count)
@@ -55,14 +56,16 @@ def recommend_products(
         purchases="count_if(earlier)",
     )
     purchases = pairs.where("earlier").select("user_id", "product_id")
-    customers, products = (checkpoint(purchases.groupBy(id).agg(F.count("*").alias("degree"))) for id in purchases.columns)
+    customers, products = _degrees(purchases, "user_id"), _degrees(purchases, "product_id")
 
     def fit_best_sellers() -> DataFrame:
         ranked = running_totals(products, [F.desc("degree"), "product_id"], place="1")
-        return save_table(ranked.selectExpr("place", "product_id", "1 / (place + 1) AS score"), "best_sellers", run.model_path)
+        scored = ranked.selectExpr("place", "product_id", "1 / (place + 1) AS score")
+        return save_table(scored, "best_sellers", run.model_path)
 
     def fit_tastes() -> DataFrame:
-        return save_table(learn_tastes(purchases, customers, products, found["purchases"]), "customer_tastes", run.model_path)
+        learned = learn_tastes(purchases, customers, products, found["purchases"])
+        return save_table(learned, "customer_tastes", run.model_path)
 
     best_sellers, tastes = side_by_side(spark, fit_best_sellers, fit_tastes)
     favourites = save_table(_favourites(purchases, tastes, best_sellers), "taste_favourites", run.model_path)
@@ -77,6 +80,10 @@ def recommend_products(
     return offers
 
 
+def _degrees(purchases: DataFrame, id: str) -> DataFrame:
+    return checkpoint(purchases.groupBy(id).agg(F.count("*").alias("degree")))
+
+
 def _adopt_tastes(
     nodes: DataFrame, id: str, neighbours: DataFrame, neighbour_id: str, purchases: DataFrame, purchase_count: int
 ) -> DataFrame:
@@ -103,7 +110,9 @@ def _favourites(purchases: DataFrame, tastes: DataFrame, best_sellers: DataFrame
 
 def _leaders(customers: DataFrame, ranking: DataFrame, places: int, *within: str) -> DataFrame:
     """As much of a ranking as is sure to hold a customer's best `places`, even if all they bought comes first."""
-    reach = customers.repartition("user_id").selectExpr("user_id", *within, f"explode(sequence(1, degree + {places})) AS place")
+    # A fixed number of partitions, or Spark would merge them for being small just before their rows multiply.
+    spread = customers.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    reach = spread.selectExpr("user_id", *within, f"explode(sequence(1, degree + {places})) AS place")
     return reach.join(ranking, [*within, "place"]).select("user_id", "product_id", "score")
 
 

@@ -57,12 +57,12 @@ def predict_repeat_purchase(
     """
     orders, run = Snapshot(spark, source).dated_orders(), TrainingRun(spark, target)
     earlier = customers_at(orders, cutoff - timedelta(horizon_days), horizon_days)
-    training, size = measured_checkpoint(earlier.withColumn("label", F.col("ordered_again").cast("double")), rows="count(*)")
+    training, size = measured_checkpoint(_labelled(earlier), rows="count(*)")
 
     customers, probability = customers_at(orders, cutoff, horizon_days), F.lit(0.5)
     if size["rows"]:
         repeat_pipeline().fit(training).save(run.model_path)
-        # The fitted model holds the session in its training summary and cannot be sent to tasks; the saved one can.
+        # The saved model has no training summary, which holds the session and cannot always be sent to tasks.
         model = PipelineModel.load(run.model_path)
         customers, probability = model.transform(customers), 1 - vector_to_array("odds")[0]
     scored, outcomes = measured_checkpoint(
@@ -71,6 +71,9 @@ def predict_repeat_purchase(
     )
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    labelled = scored.withColumn("label", F.col("ordered_again").cast("double"))
-    run.report({"area_under_roc": evaluator.evaluate(labelled) if outcomes["mixed"] else None})
+    run.report({"area_under_roc": evaluator.evaluate(_labelled(scored)) if outcomes["mixed"] else None})
     return scored
+
+
+def _labelled(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("label", F.col("ordered_again").cast("double"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.spec import by_name, plain_table
 from tillhouse.sources.store import TableStore, rewrite
+from tillhouse.sources.tables import one_row
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +30,10 @@ class TrainingRun:
     def report(self, scores: Mapping[str, float | None]) -> None:
         """Log the scores and publish them as the `evaluation` table."""
         log.info("%s scored %s", self.model_path, dict(scores))
-        entries = [F.struct(F.lit(name).alias("metric"), F.lit(value).cast("double").alias("value")) for name, value in scores.items()]
-        rows = self.store.spark.range(0, 1, 1, 1).select(F.inline(F.array(*entries)), F.lit(self.model_path).alias("model"))
-        self.store.apply("evaluation", rewrite(rows, changed=None))
+        values = F.array(*(F.lit(value).cast("double") for value in scores.values()))
+        by_metric = F.explode(F.map_from_arrays(F.lit(list(scores)), values)).alias("metric", "value")
+        rows = one_row(self.store.spark).select(by_metric, F.lit(self.model_path).alias("model"))
+        self.store.apply("evaluation", rewrite(rows, audit=False))
 
 
 def last_run(spark: SparkSession, target: str) -> tuple[str, dict[str, float | None]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from tillhouse.sources.feeds import Feeds
 
 NEUTRAL_RATING = 3
 
-# The model has one weight for each of this many most common words and word pairs.
-VOCABULARY_SIZE = 2**18
+# Words and word pairs are hashed to this many weights, so no vocabulary has to be gathered.
+WEIGHTS = 2**16
 
 
 def rating_pipeline() -> Pipeline:
@@ -26,10 +26,10 @@ def rating_pipeline() -> Pipeline:
         stages=[
             RegexTokenizer(inputCol="comment", outputCol="words", pattern=r"[\p{L}\p{N}]+|\p{So}", gaps=False),
             NGram(inputCol="words", outputCol="pairs", n=2),
-            SQLTransformer(statement="SELECT *, array_distinct(concat(array(''), words, pairs)) AS terms FROM __THIS__"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE),
+            _add_column("concat(words, pairs) AS terms"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=WEIGHTS, binary=True),
             LinearRegression(labelCol="rating", solver="l-bfgs", regParam=0.001, standardization=False, maxIter=25),
-            SQLTransformer(statement="SELECT *, least(greatest(prediction, 1), 5) AS predicted_rating FROM __THIS__"),
+            _add_column("least(greatest(prediction, 1), 5) AS predicted_rating"),
         ]
     )
 
@@ -48,7 +48,7 @@ def predict_review_rating(spark: SparkSession, source: str, target: str | None =
         .agg(F.array_contains(newest, F.min("load_ts")).alias("held_out")),
         mean="avg(IF(held_out, NULL, rating))",
     )
-    neutral = Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {NEUTRAL_RATING}D AS predicted_rating FROM __THIS__")])
+    neutral = Pipeline(stages=[_add_column(f"{NEUTRAL_RATING}D AS predicted_rating")])
     model = (neutral if known["mean"] is None else rating_pipeline()).fit(reviews.where("NOT held_out"))
     model.save(run.model_path)
 
@@ -59,3 +59,7 @@ def predict_review_rating(spark: SparkSession, source: str, target: str | None =
     )
     run.report(errors)
     return predictions
+
+
+def _add_column(expression: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {expression} FROM __THIS__")

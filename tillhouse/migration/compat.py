@@ -37,6 +37,7 @@ def combined_performance_compat(spark: SparkSession, source: str) -> DataFrame:
     snapshot = Snapshot(spark, source)
     rows = lookup(sales(snapshot), snapshot["promotions"], ["promotion_id"], "code AS promotion_name")
     rows = lookup(rows, snapshot["promotions"], {"order_id": "promotion_id"}, "code AS legacy_promotion_name")
+    differs = F.expr("total_discount <> legacy_total_discount OR NOT promotion_name <=> legacy_promotion_name")
     return rows.select(
         "order_id",
         "line_count",
@@ -44,7 +45,7 @@ def combined_performance_compat(spark: SparkSession, source: str) -> DataFrame:
         money.discount("total_amount * line_count", "discount_percent").alias("legacy_total_discount"),
         "promotion_name",
         "legacy_promotion_name",
-    ).withColumn("differs", F.expr("total_discount <> legacy_total_discount OR NOT promotion_name <=> legacy_promotion_name"))
+    ).withColumn("differs", differs)
 
 
 def _with_phone_on_record(states: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from tillhouse.warehouse.sql import WITH_WAREHOUSE
 DIM_CUSTOMER_COMPAT_SQL = f"""{WITH_WAREHOUSE},
 numbered AS (
     SELECT email, row_number() OVER (PARTITION BY email ORDER BY load_ts) AS n,
-           struct_pack(start := load_ts, name := customer_full_name, phone := phone_number, address := [{ADDRESS}]) AS seen
+           struct_pack(start := load_ts, name := customer_full_name, phone := phone_number,
+                       address := [{ADDRESS}]) AS seen
     FROM customer_states
 ),
 walk(email, n, version) AS (

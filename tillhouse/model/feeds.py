@@ -71,6 +71,9 @@ ORDER_DETAILS_ARCHIVE = Table("order_details_archive", ORDER_DETAILS.fields)
 TYPED_FEEDS = by_name(USERS, PRODUCTS, ORDERS, ORDER_DETAILS, REVIEWS)
 NUMBERED_FEEDS = ("users", "products", "orders")
 
+# Feeds with free text. In their CSV files, a quoted field may hold line breaks.
+MULTILINE_FEEDS = ("users", "products", "reviews")
+
 # Feeds that arrive as CSV text, one record to a line.
 TEXT_FEEDS = by_name(
     Table("payment_methods", (text("name", 50),)),

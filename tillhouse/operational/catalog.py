@@ -41,7 +41,7 @@ def products_with_names(db: Database | Snapshot) -> DataFrame:
 def stage_offers(db: Database, batch: Batch) -> Change:
     """Keep the best valid offers for the four loaders that read them, and quarantine invalid rows."""
     rows = batch["products"]
-    return append(best_offers(accepted(rows)), rejected_from(rows, "products"), changed=None)
+    return append(best_offers(accepted(rows)), rejected_from(rows, "products"), audit=False)
 
 
 def infer_members(kind: str, db: Database, batch: Batch) -> Change:
@@ -60,7 +60,7 @@ def upsert_products(db: Database, batch: Batch) -> Change:
         offers = lookup(offers, db[LOOKUPS[kind].name], {f"{kind}_name": "name"}, f"{kind}_id")
     columns = ["name", "description", "price", *(f"{kind}_id" for kind in CATALOG_KINDS), "load_ts"]
     products = upsert(db["products"], offers, ["sku"], columns, partial(db.with_ids, "products"))
-    return rewrite(products, changed=batch.condition)
+    return rewrite(products, audit=batch.condition)
 
 
 def find_removals(db: Database, batch: Batch) -> Change | None:
@@ -81,7 +81,7 @@ def find_removals(db: Database, batch: Batch) -> Change | None:
     omitted = lookup(omitted, named.distinct(), ["sku"], "true AS is_named")
     omitted = lookup(omitted, linked.distinct(), ["product_id"], "true AS is_linked")
     outcome = ["coalesce(is_named, is_linked, false) AS blocked", f"{timestamp_sql(newest)} AS load_ts"]
-    return append(omitted.selectExpr("product_id", "sku", *outcome), changed=None)
+    return append(omitted.selectExpr("product_id", "sku", *outcome), audit=False)
 
 
 def delete_products(db: Database, batch: Batch) -> Change | None:
@@ -91,7 +91,7 @@ def delete_products(db: Database, batch: Batch) -> Change | None:
         return None
     removals = db["product_removals"].where(f"load_ts = {timestamp_sql(newest)}")
     kept = lookup(db["products"], removals, ["product_id"], "blocked").where("blocked IS NOT FALSE")
-    return rewrite(kept.withColumn("delete_blocked", F.expr("blocked IS TRUE")), changed=None)
+    return rewrite(kept.withColumn("delete_blocked", F.expr("blocked IS TRUE")), audit=False)
 
 
 def upsert_properties(db: Database, batch: Batch) -> Change:
@@ -106,7 +106,7 @@ def upsert_properties(db: Database, batch: Batch) -> Change:
         ["property_value", "load_ts"],
         partial(db.with_ids, "product_properties"),
     )
-    return rewrite(properties, rejected_from(records, "product_properties"), changed=batch.condition)
+    return rewrite(properties, rejected_from(records, "product_properties"), audit=batch.condition)
 
 
 def _newest_catalog(batch: Batch) -> datetime | None:

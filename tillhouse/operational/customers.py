@@ -29,4 +29,5 @@ def upsert_users(db: Database, batch: Batch) -> Change:
     latest = last_by(accepted(batch["users"]), ["email"], ARRIVAL_ORDER, first_load_ts="min(load_ts)")
     housed = lookup(latest, db["addresses"], ADDRESS_COLUMNS, "address_id", nulls_equal=True)
     columns = [*PERSON_COLUMNS, "address_id", "load_ts"]
-    return rewrite(upsert(db["users"], housed, ["email"], columns, partial(db.with_ids, "users")), changed=batch.condition)
+    users = upsert(db["users"], housed, ["email"], columns, partial(db.with_ids, "users"))
+    return rewrite(users, audit=batch.condition)

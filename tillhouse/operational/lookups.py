@@ -37,7 +37,7 @@ def upsert_brands(db: Database, batch: Batch) -> Change:
     records = batch["brands"]
     latest = last_by(accepted(records), ["name"], ARRIVAL_ORDER)
     brands = upsert(db["brands"], latest, ["name"], ["description", "load_ts"], partial(db.with_ids, "brands"))
-    return rewrite(brands, rejected_from(records, "brands"), changed=batch.condition)
+    return rewrite(brands, rejected_from(records, "brands"), audit=batch.condition)
 
 
 def upsert_promotions(db: Database, batch: Batch) -> Change:
@@ -46,7 +46,7 @@ def upsert_promotions(db: Database, batch: Batch) -> Change:
     latest = last_by(accepted(records), ["code"], ARRIVAL_ORDER, first_load_ts="min(load_ts)")
     columns = [*PROMOTION_TERM_COLUMNS, "load_ts"]
     promotions = upsert(db["promotions"], latest, ["code"], columns, partial(db.with_ids, "promotions"))
-    return rewrite(promotions, rejected_from(records, "promotions"), changed=batch.condition)
+    return rewrite(promotions, rejected_from(records, "promotions"), audit=batch.condition)
 
 
 def merge_categories(db: Database, batch: Batch) -> Change:
@@ -62,7 +62,7 @@ def merge_categories(db: Database, batch: Batch) -> Change:
 
     moves = lookup(latest.where("parent_name IS NOT NULL"), tree, {"parent_name": "name"}, "category_id AS parent_id")
     tree = update_from(tree, moves, ["name"], ["parent_id", "load_ts"])
-    return rewrite(tree, rejected_from(records, "categories"), changed=batch.condition)
+    return rewrite(tree, rejected_from(records, "categories"), audit=batch.condition)
 
 
 def _check_parents(records: DataFrame, categories: DataFrame) -> DataFrame:

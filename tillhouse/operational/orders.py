@@ -78,7 +78,7 @@ def repriced_orders(db: Database | Snapshot) -> DataFrame:
 
 def reprice_orders(db: Database, batch: Batch) -> Change:
     """Bring all totals to current prices. No row, key or link changes, so there is nothing to audit."""
-    return rewrite(repriced_orders(db), changed=None)
+    return rewrite(repriced_orders(db), audit=False)
 
 
 def _append_unseen(

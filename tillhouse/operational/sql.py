@@ -31,7 +31,8 @@ placed(name, since) AS (
 ),
 in_tree(name, since) AS (
     FROM placed
-    UNION SELECT r.name, r.load_ts FROM valid_categories r JOIN in_tree t ON t.name = r.parent_name AND t.since <= r.load_ts
+    UNION
+    SELECT r.name, r.load_ts FROM valid_categories r JOIN in_tree t ON t.name = r.parent_name AND t.since <= r.load_ts
 ),
 loaded_categories AS (
     SELECT name, parent_name FROM (
@@ -65,7 +66,8 @@ loaded_products AS (
     FROM latest_products
     WHERE NOT delete_blocked OR sku IN (
         SELECT sku FROM oltp_products SEMI JOIN oltp_order_details USING (product_id)
-        UNION SELECT sku FROM feed_order_details UNION SELECT sku FROM feed_reviews UNION SELECT sku FROM valid_properties)
+        UNION SELECT sku FROM feed_order_details UNION SELECT sku FROM feed_reviews
+        UNION SELECT sku FROM valid_properties)
 ),
 known_users AS (
     SELECT email, min(coalesce(load_ts, {FIRST_LOAD})) AS since
@@ -133,7 +135,8 @@ added_lines AS (
 loaded_lines AS (FROM stored_lines UNION ALL SELECT handle, sku, quantity, load_ts FROM added_lines),
 deliveries AS (
     SELECT load_ts FROM feed_users UNION SELECT load_ts FROM feed_products UNION SELECT load_ts FROM feed_orders
-    UNION SELECT load_ts FROM feed_order_details UNION SELECT load_ts FROM feed_reviews UNION SELECT load_ts FROM feed_csv
+    UNION SELECT load_ts FROM feed_order_details UNION SELECT load_ts FROM feed_reviews
+    UNION SELECT load_ts FROM feed_csv
 ),
 repriced_orders AS (
     SELECT o.*, coalesce(t.total, o.total_amount) AS final_total

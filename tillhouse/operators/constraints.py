@@ -138,7 +138,9 @@ def _overdrawn(ledgers: Mapping[str, list[_Entries]]) -> DataFrame:
     )
     balances = entries.groupBy("ledger", "id", "other_id", "text").agg(F.expr("sum(claims) > max(grants) AS overdrawn"))
     names = ", ".join(f"'{name}'" for name in ledgers)
-    return balances.where("overdrawn").selectExpr(f"array({names})[ledger] AS check", "concat_ws(' ', id, other_id, text) AS value")
+    return balances.where("overdrawn").selectExpr(
+        f"array({names})[ledger] AS check", "concat_ws(' ', id, other_id, text) AS value"
+    )
 
 
 def _slots(values: DataFrame) -> list[str]:

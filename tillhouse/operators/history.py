@@ -19,7 +19,9 @@ def first_versions(states: DataFrame) -> DataFrame:
     )
 
 
-def new_versions(states: DataFrame, keys: Sequence[str], tracked: Sequence[str], *open_versions: DataFrame) -> DataFrame:
+def new_versions(
+    states: DataFrame, keys: Sequence[str], tracked: Sequence[str], *open_versions: DataFrame
+) -> DataFrame:
     """The versions that `states` open, which hold at most one row per key and `load_ts`.
 
     A state opens a version if it differs in a `tracked` column, nulls being equal, from the state before it or, for
@@ -53,7 +55,9 @@ def merge_history(
     """
     active = history.where("is_active")
     opened = checkpoint(new_versions(states, keys, tracked, active))
-    endings = opened.groupBy(*keys).agg(F.expr("min(record_start_date) AS record_end_date"), F.expr("false AS is_active"))
+    endings = opened.groupBy(*keys).agg(
+        F.expr("min(record_start_date) AS record_end_date"), F.expr("false AS is_active")
+    )
     ended = update_from(active, endings, keys, ["record_end_date", "is_active"])
     return stack([history.where("NOT is_active"), ended, on_insert(opened)]).selectExpr(*history.columns)
 

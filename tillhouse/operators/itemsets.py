@@ -28,7 +28,9 @@ _GROUP = ["basket", "prefix"]
 _PAIR = ["prefix", "a", "b"]
 
 
-def frequent_itemsets(items: DataFrame, min_count: int, max_size: int, bulk_size: int = BULK_SIZE) -> Iterator[DataFrame]:
+def frequent_itemsets(
+    items: DataFrame, min_count: int, max_size: int, bulk_size: int = BULK_SIZE
+) -> Iterator[DataFrame]:
     """For each size from 1 to `max_size`, the sets that at least `min_count` baskets contain.
 
     `items` holds distinct rows of `basket` and `item`, and is read more than once. Each result has `items`, in
@@ -52,7 +54,9 @@ def frequent_itemsets(items: DataFrame, min_count: int, max_size: int, bulk_size
             pairs = _ordinary_pairs(extensions)
         frequent = checkpoint(_frequent(pairs, _PAIR, min_count))
         yield frequent.selectExpr("concat(prefix, array(a, b)) AS items", "baskets")
-        extensions = present_in(pairs, frequent, _PAIR).selectExpr("basket", "concat(prefix, array(a)) AS prefix", "b AS item")
+        extensions = present_in(pairs, frequent, _PAIR).selectExpr(
+            "basket", "concat(prefix, array(a)) AS prefix", "b AS item"
+        )
 
 
 def _frequent(rows: DataFrame, keys: list[str], min_count: int) -> DataFrame:
@@ -69,7 +73,8 @@ def _pairs_with_bulk(extensions: DataFrame, bulk: DataFrame, min_count: int, blo
     """Every occurrence of every pair that may be frequent."""
     largest_first = Window.partitionBy("prefix", "item").orderBy(F.desc("size"), F.desc("basket"))
     in_bulk = extensions.join(bulk, _GROUP)
-    deferred = checkpoint(in_bulk.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_count))
+    placed = in_bulk.withColumn("place", F.row_number().over(largest_first))
+    deferred = checkpoint(placed.where(F.col("place") < min_count))
     proposed = _ordinary_pairs(absent_from(extensions, bulk, _GROUP)).unionByName(
         _blocked_pairs(absent_from(in_bulk, deferred, [*_GROUP, "item"]), block_size)
     )

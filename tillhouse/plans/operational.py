@@ -20,6 +20,7 @@ from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.feeds import Batch, Feeds
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import Change, append
+from tillhouse.sources.tables import one_row
 
 NAME_LISTS = tuple(LOOKUPS[kind].name for kind in NAME_LIST_KINDS)
 INFERRED_MEMBERS = tuple(f"inferred_{LOOKUPS[kind].name}" for kind in CATALOG_KINDS)
@@ -33,27 +34,37 @@ _LOADERS = (
     Step("brands", "brands", lookups.upsert_brands, feeds=("brands",)),
     Step("promotions", "promotions", lookups.upsert_promotions, feeds=("promotions",)),
     Step("addresses", "addresses", customers.add_addresses, feeds=("users",)),
-    Step("users", "users", customers.upsert_users, ("addresses",), ("users",)),
+    Step("users", "users", customers.upsert_users, needs=("addresses",), feeds=("users",)),
     Step("catalog_offers", "catalog_offers", catalog.stage_offers, feeds=_CATALOG),
     *(
-        Step(name, LOOKUPS[kind].name, partial(catalog.infer_members, kind), ("catalog_offers",), _CATALOG)
+        Step(name, LOOKUPS[kind].name, partial(catalog.infer_members, kind), needs=("catalog_offers",), feeds=_CATALOG)
         for name, kind in zip(INFERRED_MEMBERS, CATALOG_KINDS)
     ),
-    Step("products", "products", catalog.upsert_products, INFERRED_MEMBERS, _CATALOG),
-    Step("product_properties", "product_properties", catalog.upsert_properties, ("products",), ("product_properties",)),
-    Step("reviews", "reviews", orders.append_reviews, ("users", "products"), ("reviews",)),
+    Step("products", "products", catalog.upsert_products, needs=INFERRED_MEMBERS, feeds=_CATALOG),
     Step(
-        "orders", "orders", orders.append_orders, ("users", "payment_methods", "order_statuses", "promotions"), ("orders",)
+        "product_properties",
+        "product_properties",
+        catalog.upsert_properties,
+        needs=("products",),
+        feeds=("product_properties",),
     ),
-    Step("order_details", "order_details", orders.append_lines, ("orders", "products"), ("order_details",)),
-    Step("product_removals", "product_removals", catalog.find_removals, ("products",), _CATALOG),
-    Step("product_deletes", "products", catalog.delete_products, ("product_removals",), _CATALOG),
-    Step("order_totals", "orders", orders.reprice_orders, ("order_details",)),
+    Step("reviews", "reviews", orders.append_reviews, needs=("users", "products"), feeds=("reviews",)),
+    Step(
+        "orders",
+        "orders",
+        orders.append_orders,
+        needs=("users", "payment_methods", "order_statuses", "promotions"),
+        feeds=("orders",),
+    ),
+    Step("order_details", "order_details", orders.append_lines, needs=("orders", "products"), feeds=("order_details",)),
+    Step("product_removals", "product_removals", catalog.find_removals, needs=("products",), feeds=_CATALOG),
+    Step("product_deletes", "products", catalog.delete_products, needs=("product_removals",), feeds=_CATALOG),
+    Step("order_totals", "orders", orders.reprice_orders, needs=("order_details",)),
 )
 
 
 def _record_deliveries(db: Database, batch: Batch) -> Change:
-    return append(db.spark.range(0, 1, 1, 1).select(F.explode(timestamps(batch.deliveries)).alias("load_ts")), changed=None)
+    return append(one_row(db.spark).select(F.explode(timestamps(batch.deliveries)).alias("load_ts")), audit=False)
 
 
 # A step without feeds runs for every delivery.

@@ -55,7 +55,11 @@ def _version_numbers(db: Database) -> dict[str, int]:
 def _control_figures(db: Database, snapshot: Snapshot, name: str) -> DataFrame:
     quantity = "coalesce(sum(quantity), 0)" if name == "order_details" else "CAST(NULL AS bigint)"
     figures = db[name].selectExpr(
-        "count(*) AS row_count", f"count(DISTINCT {db.tables[name].id}) AS distinct_ids", f"{quantity} AS total_quantity"
+        "count(*) AS row_count",
+        f"count(DISTINCT {db.tables[name].id}) AS distinct_ids",
+        f"{quantity} AS total_quantity",
     )
     added = F.col("row_count") - snapshot[name].agg(F.count("*")).scalar()
-    return figures.select(F.lit(name).alias("table_name"), "row_count", "distinct_ids", added.alias("added_rows"), "total_quantity")
+    return figures.select(
+        F.lit(name).alias("table_name"), "row_count", "distinct_ids", added.alias("added_rows"), "total_quantity"
+    )

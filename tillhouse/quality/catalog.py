@@ -40,7 +40,9 @@ def product_snapshot_changes(spark: SparkSession, source: str, target: str | Non
     earlier = stack([products_with_names(Snapshot(spark, source)), catalogs]).withColumn("load_ts", following)
 
     changes = snapshot_changes(earlier, catalogs, ["load_ts", "sku"], PRODUCT_VALUES).where("load_ts IS NOT NULL")
-    rows = changes.selectExpr("load_ts", "sku", "action", "changed_columns", "old.price AS old_price", "new.price AS new_price")
+    rows = changes.selectExpr(
+        "load_ts", "sku", "action", "changed_columns", "old.price AS old_price", "new.price AS new_price"
+    )
     return save_table(rows, "product_changes", target, sorted_by=("load_ts",))
 
 

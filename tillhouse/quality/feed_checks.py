@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.feeds import TYPED_FEEDS, as_delivered
 from tillhouse.model.spec import Table
 from tillhouse.operators.constraints import failed_checks, failing_values, repeated_keys, row_checks
-from tillhouse.operators.lookup import lookup, present_in
+from tillhouse.operators.lookup import present_in
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
 from tillhouse.session import side_by_side
@@ -29,14 +29,26 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
 def check_rules(spark: SparkSession, source: str) -> DataFrame:
     """One row per feed row whose price, quantity or rating is out of range."""
     return _findings(spark, source, "not_allowed").selectExpr(
-        "table_name", "column_name", "CAST(bad_value AS decimal(12,2)) AS bad_value", "load_ts", "row_id", "email", "sku"
+        "table_name",
+        "column_name",
+        "CAST(bad_value AS decimal(12,2)) AS bad_value",
+        "load_ts",
+        "row_id",
+        "email",
+        "sku",
     )
 
 
 def check_type_bounds(spark: SparkSession, source: str) -> DataFrame:
     """One row per feed row and column whose text has more code points than the column allows."""
     return _findings(spark, source, "too_long").selectExpr(
-        "table_name", "column_name", "max_length", "length(bad_value) AS actual_length", "bad_value", "load_ts", "row_id"
+        "table_name",
+        "column_name",
+        "max_length",
+        "length(bad_value) AS actual_length",
+        "bad_value",
+        "load_ts",
+        "row_id",
     )
 
 
@@ -67,7 +79,8 @@ def delivery_gate(spark: SparkSession, source: str, target: str | None = None) -
     def release(feed: Table) -> None:
         passing = verdicts.where(f"passes AND table_name = 'feed_{feed.name}'")
         released = present_in(feeds.unchecked(feed.name), passing, ["load_ts"])
-        store.apply(feed.name, rewrite(released, rejected_from(_with_all_reasons(feeds, feed), feed.name), changed=None))
+        offending = rejected_from(_with_all_reasons(feeds, feed), feed.name)
+        store.apply(feed.name, rewrite(released, offending, audit=False))
 
     side_by_side(spark, *(partial(release, feed) for feed in TYPED_FEEDS.values()))
     return verdicts
@@ -100,7 +113,7 @@ def _verdicts(feeds: Feeds, feed: Table) -> DataFrame:
 
 
 def _with_all_reasons(feeds: Feeds, feed: Table) -> DataFrame:
-    """The feed's rows, with `reason` listing every broken rule instead of the first."""
+    """The feed's offending rows, with `reason` listing every broken rule instead of the first."""
     rows = feeds[feed.name]
     every_rule = F.array_join(F.array_union(F.array("reason"), failed_checks(row_checks(feed.fields))), ",")
     offending = [rows.where("reason IS NOT NULL").withColumn("reason", every_rule)]

@@ -60,7 +60,8 @@ def unmatched_order_lines(spark: SparkSession, source: str, target: str | None =
         unknown_order="in_orders IS NULL",
         unknown_product="in_products IS NULL",
     )
-    return save_table(judged.where("reason IS NOT NULL").select(*lines.columns, "reason"), "unmatched_order_lines", target)
+    unmatched = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
+    return save_table(unmatched, "unmatched_order_lines", target)
 
 
 def order_fallback_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -44,7 +44,8 @@ SELECT 'feed_reviews', 'rating', rating, load_ts, NULL, email, sku FROM feed_rev
 """
 
 _TEXTS = _AND_ALSO.join(
-    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS max_length, {column} AS bad_value, * FROM {table}"
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {limit} AS max_length, "
+    f"{column} AS bad_value, * FROM {table}"
     for table, limits in _LIMITS.items()
     for limit, columns in limits.items()
     for column in columns.split()
@@ -67,7 +68,8 @@ CHECK_UNIQUE_SQL = f"SELECT table_name, load_ts, email, created_at, sku, row_cou
 
 
 def _gate(feed: str, strict: bool) -> str:
-    repeated = f"SELECT 1 FROM valid_{feed} v WHERE v.load_ts = r.load_ts GROUP BY {_KEYS.get(feed)} HAVING count(*) > 1"
+    key = _KEYS.get(feed)
+    repeated = f"SELECT 1 FROM valid_{feed} v WHERE v.load_ts = r.load_ts GROUP BY {key} HAVING count(*) > 1"
     return f"""
     SELECT 'feed_{feed}' AS table_name, load_ts, count(*) AS row_count, count(*) FILTER (filled IS NULL) AS blank_rows,
            count(*) - (SELECT count(*) FROM valid_{feed} v WHERE v.load_ts = r.load_ts) AS invalid_rows,
@@ -162,7 +164,8 @@ steps AS (
     FROM (SELECT DISTINCT load_ts FROM feed_products)
 ),
 earlier AS (
-    FROM (FROM stored_products UNION ALL BY NAME FROM offers) p JOIN steps ON previous_ts = coalesce(load_ts, {FIRST_LOAD})
+    FROM (FROM stored_products UNION ALL BY NAME FROM offers) p
+    JOIN steps ON previous_ts = coalesce(load_ts, {FIRST_LOAD})
 )
 FROM (
     SELECT coalesce(b.load_ts, a.next_ts) AS load_ts, coalesce(a.sku, b.sku) AS sku,

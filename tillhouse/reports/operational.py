@@ -31,7 +31,8 @@ def promotion_effectiveness(db: Tables) -> DataFrame:
 def revenue_by_payment_method(db: Tables) -> DataFrame:
     """Revenue of each payment method that was used, highest first."""
     named = _order_totals(db, "payment_method_id").join(db["payment_methods"], "payment_method_id")
-    return named.selectExpr("name AS payment_method_name", "total_revenue").orderBy(F.desc("total_revenue"), "payment_method_name")
+    report = named.selectExpr("name AS payment_method_name", "total_revenue")
+    return report.orderBy(F.desc("total_revenue"), "payment_method_name")
 
 
 def customer_revenue(db: Tables) -> DataFrame:
@@ -54,7 +55,8 @@ def average_discount(db: Tables) -> DataFrame:
         _order_totals(db, "promotion_id")
         .join(db["promotions"], "promotion_id")
         .withColumn("discount", money.exact_percent_of("total_revenue", "discount_percent"))
-        .select(F.col("code").alias("promotion_code"), money.mean_in_cents("discount", "total_orders").alias("avg_discount"))
+        .withColumn("avg_discount", money.mean_in_cents("discount", "total_orders"))
+        .selectExpr("code AS promotion_code", "avg_discount")
         .orderBy(F.desc("avg_discount"), "promotion_code")
     )
 

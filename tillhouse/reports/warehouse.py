@@ -50,7 +50,8 @@ def customer_revenue(wh: Tables) -> DataFrame:
 def average_discount(wh: Tables) -> DataFrame:
     """Each promotion's stored discount over its orders, highest first; null, and first, without orders."""
     mean = money.mean_in_cents("total_discount", "total_orders").alias("avg_discount")
-    return _promotion_figures(wh).select("promotion_code", mean).orderBy(F.desc_nulls_first("avg_discount"), "promotion_code")
+    report = _promotion_figures(wh).select("promotion_code", mean)
+    return report.orderBy(F.desc_nulls_first("avg_discount"), "promotion_code")
 
 
 def performance_rows(wh: Tables) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.model.spec import Table
 from tillhouse.operators.lookup import lookup
@@ -42,8 +43,12 @@ def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def read_delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The delivered files of one feed, a row per line, with the columns of `model.feeds.RAW_LINES`."""
-    lines = spark.read.text(f"{folder}/{feed}", lineSep="\n", recursiveFileLookup=True)
-    return _in_file_order(lines.withColumnRenamed("value", "raw_line")).withColumn("feed", F.lit(feed))
+    return number_lines(_lines(spark.read, folder, feed))
+
+
+def watch_delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The lines of a feed's files as they land. Each batch of this stream still needs `number_lines`."""
+    return _lines(spark.readStream, folder, feed)
 
 
 def read_delivered_records(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
@@ -54,13 +59,32 @@ def read_delivered_records(spark: SparkSession, folder: str, feed: Table) -> Dat
     """
     schema = ", ".join(f"{column} string" for column in [*feed.columns, "malformed"])
     reader = _record_reader(spark, any_line_end=True).schema(schema).option("columnNameOfCorruptRecord", "malformed")
-    records = _in_file_order(reader.csv(f"{folder}/{feed.name}", mode="PERMISSIVE", recursiveFileLookup=True))
-    return records.withColumn("line_no", F.col("line_no") + 1)
+    records = reader.csv(f"{folder}/{feed.name}", mode="PERMISSIVE", recursiveFileLookup=True)
+    return number_lines(_with_origin(records)).withColumn("line_no", F.col("line_no") + 1)
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Give rows fresh from their files a `line_no`, and a `row_id` that orders them by delivery, file and line.
+
+    A task reads each piece of a file in order, so only the pieces have to be sorted, not the rows. The positions
+    are checkpointed before anything depends on them.
+    """
+    read = checkpoint(rows.withColumn("_position", F.monotonically_increasing_id()))
+    pieces = read.groupBy("file_name", "_piece").agg(F.min("_position").alias("_start"), F.count("*").alias("_size"))
+    pieces = running_totals(pieces, ["file_name", "_piece"], _through="_size").selectExpr(
+        "*", "sum(_size) OVER (PARTITION BY file_name ORDER BY _piece) AS _through_in_file"
+    )
+    shifts = ["_through - _size - _start + 1 AS _to_row_id", "_through_in_file - _size - _start + 1 AS _to_line_no"]
+    return lookup(read, pieces, ["file_name", "_piece"], *shifts).selectExpr(
+        "_position + _to_row_id AS row_id",
+        "CAST(_position + _to_line_no AS int) AS line_no",
+        *rows.drop("_piece").columns,
+    )
 
 
-def delivery_time(path: Column) -> Column:
-    """The time that names the folder of the file at `path`. A folder named otherwise fails the job."""
-    return F.to_timestamp_ntz(F.element_at(F.split(path, "/"), -2), F.lit(DELIVERY_FOLDER_FORMAT))
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
+    lines = _with_origin(reader.text(f"{folder}/{feed}", lineSep="\n", recursiveFileLookup=True))
+    return lines.withColumnRenamed("value", "raw_line").withColumn("feed", F.lit(feed))
 
 
 def _record_reader(spark: SparkSession, any_line_end: bool = False) -> DataFrameReader:
@@ -69,28 +93,12 @@ def _record_reader(spark: SparkSession, any_line_end: bool = False) -> DataFrame
     return spark.read.options(**options, multiLine="true", nullValue=uuid.uuid4().hex)
 
 
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    """Add `file_name`, `load_ts`, `line_no`, and a `row_id` that orders rows by delivery, file and line.
-
-    A task reads each piece of a file in order, so only the pieces have to be sorted, not the rows.
-    """
-    read = checkpoint(
-        rows.select(
-            "*",
-            F.substring_index("_metadata.file_path", "/", -3).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("_piece"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
-    pieces = read.groupBy("file_name", "_piece").agg(F.min("_position").alias("_start"), F.count("*").alias("_size"))
-    pieces = running_totals(pieces, ["file_name", "_piece"], _through="_size").selectExpr(
-        "*", "sum(_size) OVER (PARTITION BY file_name ORDER BY _piece) AS _through_in_file"
-    )
-    shifts = ["_through - _size - _start + 1 AS _to_row_id", "_through_in_file - _size - _start + 1 AS _to_line_no"]
-    return lookup(read, pieces, ["file_name", "_piece"], *shifts).select(
-        F.expr("_position + _to_row_id AS row_id"),
-        "file_name",
-        F.expr("CAST(_position + _to_line_no AS int) AS line_no"),
-        *rows.columns,
-        delivery_time(F.col("file_name")).alias("load_ts"),
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the file, the piece of it and its delivery. A delivery folder named otherwise fails the job."""
+    delivery = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    return rows.select(
+        "*",
+        F.substring_index("_metadata.file_path", "/", -3).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.to_timestamp_ntz(delivery, F.lit(DELIVERY_FOLDER_FORMAT)).alias("load_ts"),
     )

@@ -79,7 +79,7 @@ def create_tables(db: Database, snapshot: Snapshot, names: Collection[str], copy
             elif name in LINKABLE and not copy:
                 db.link(name, snapshot.path(name), {IMPORTED: []}, highest.get(name, 0))
             else:
-                part = db.write(name, rewrite(_normalized(db, snapshot, name), changed=None))
+                part = db.write(name, rewrite(_normalized(db, snapshot, name), audit=False))
                 db.publish(name, part, {IMPORTED: []}, highest_id=highest.get(name, 0))
 
     customers = [name for name in ("addresses", "users") if name in missing]
@@ -104,7 +104,9 @@ def _highest_ids(snapshot: Snapshot, exported: Sequence[str], wanted: Collection
     for name in exported:
         table, columns = TABLES[name], snapshot[name].columns
         owners = {table.id: name} | {field.name: field.refers_to for field in table.fields}
-        pairs = [f"'{owner}', max({column})" for column, owner in owners.items() if owner in wanted and column in columns]
+        pairs = [
+            f"'{owner}', max({column})" for column, owner in owners.items() if owner in wanted and column in columns
+        ]
         if pairs:
             maxima.append(snapshot[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (owner, id)"))
     if not maxima:

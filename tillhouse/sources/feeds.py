@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import read_as, split_fields, unquote
 from tillhouse.functions.dates import timestamp_sql
-from tillhouse.model.feeds import FEEDS, RAW_LINES, TEXT_FEEDS, TYPED_FEEDS, as_delivered
+from tillhouse.model.feeds import FEEDS, MULTILINE_FEEDS, RAW_LINES, TEXT_FEEDS, as_delivered
 from tillhouse.model.spec import Table
 from tillhouse.operators.constraints import row_checks
 from tillhouse.operators.merge import stack
@@ -101,10 +101,12 @@ class Feeds:
             return parse_records(self.raw_lines(name), TEXT_FEEDS[name])
         if self._has_table(as_delivered(name)):
             return read_table(self.spark, self.folder, as_delivered(name))
-        if self._has_files(name):
-            records = read_delivered_records(self.spark, self.folder, TYPED_FEEDS[name])
-            return _typed(reject_when(records, field_count="malformed IS NOT NULL").drop("malformed"), FEEDS[name])
-        return empty_table(self.spark, as_delivered(name))
+        if not self._has_files(name):
+            return empty_table(self.spark, as_delivered(name))
+        if name not in MULTILINE_FEEDS:
+            return parse_records(read_delivered_lines(self.spark, self.folder, name), FEEDS[name])
+        records = read_delivered_records(self.spark, self.folder, FEEDS[name])
+        return _typed(reject_when(records, field_count="malformed IS NOT NULL").drop("malformed"), FEEDS[name])
 
     def raw_lines(self, name: str | None = None) -> DataFrame:
         """The lines of one text feed, or of all, headers included."""

@@ -120,7 +120,8 @@ readable_archive_lines AS (
 
 SNAPSHOT_SALES = """
 line_sums AS (
-    SELECT order_id, sum(quantity)::BIGINT AS total_quantity, count(*) AS line_count FROM oltp_order_details GROUP BY ALL
+    SELECT order_id, sum(quantity)::BIGINT AS total_quantity, count(*) AS line_count FROM oltp_order_details
+    GROUP BY ALL
 ),
 sales AS (
     SELECT o.*, l.total_quantity, l.line_count, u.email, m.name AS payment_method_name, s.name AS order_status_name,
@@ -137,7 +138,9 @@ sales AS (
 """
 
 # The start of a statement that can use all of the above.
-WITH_INPUTS = f"WITH RECURSIVE {LOOKUPS_BY_KIND}, {VALID_TYPED_ROWS}, {CSV_RECORDS}, {VALID_CSV_RECORDS}, {SNAPSHOT_SALES}"
+WITH_INPUTS = f"""
+WITH RECURSIVE {LOOKUPS_BY_KIND}, {VALID_TYPED_ROWS}, {CSV_RECORDS}, {VALID_CSV_RECORDS}, {SNAPSHOT_SALES}
+"""
 
 FIRST_LOAD = "TIMESTAMP '2025-10-01'"
 ADDRESS = "address_line, city, state, country, postal_code"

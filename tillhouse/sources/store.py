@@ -40,21 +40,21 @@ class ConstraintViolation(Exception):
 class Change:
     """Rows to add to a table or, with `replaces`, its whole new contents.
 
-    Rows with a non-null `rejection` go to the quarantine. `changed` is a SQL predicate for the rows whose
-    values and links the audit checks; None turns the audit off.
+    Rows with a non-null `rejection` go to the quarantine. `audit` says whether the rows are checked before
+    they are published. As a SQL predicate, it limits the checks of values and links to the new and changed rows.
     """
 
     rows: DataFrame
     replaces: bool = False
-    changed: str | None = "true"
+    audit: bool | str = True
 
 
-def append(*frames: DataFrame, changed: str | None = "true") -> Change:
-    return Change(stack(frames), replaces=False, changed=changed)
+def append(*frames: DataFrame, audit: bool | str = True) -> Change:
+    return Change(stack(frames), replaces=False, audit=audit)
 
 
-def rewrite(*frames: DataFrame, changed: str | None = "true") -> Change:
-    return Change(stack(frames), replaces=True, changed=changed)
+def rewrite(*frames: DataFrame, audit: bool | str = True) -> Change:
+    return Change(stack(frames), replaces=True, audit=audit)
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ class TableStore:
         if has_rows and table.id:
             last = written.select(table.id).orderBy(F.desc(table.id)).first()
             has_rows, highest_id = last is not None, last[0] if last and table.generates_ids else 0
-        if has_rows and change.changed:
+        if has_rows and change.audit:
             self._audit(name, written, change, base)
         has_rejects = self.files.exists(self._part_path(name, part, rejected=True))
         return Part(part, base.number, change.replaces, has_rows, has_rejects, highest_id)
@@ -199,7 +199,7 @@ class TableStore:
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table of many small parts, or of linked files, as one part of evenly sized files."""
-        return self.apply(name, rewrite(self[name].hint("rebalance"), changed=None), load="compaction")
+        return self.apply(name, rewrite(self[name].hint("rebalance"), audit=False), load="compaction")
 
     def superseded_folders(self, name: str, keep: int = 1) -> list[str]:
         """The folders of rows that only versions before the newest `keep` use, for a retention job to remove."""
@@ -214,7 +214,8 @@ class TableStore:
             parents[name] = written if change.replaces else stack([parents[name], written])
         parent_ids = {parent: rows.selectExpr(self.tables[parent].id) for parent, rows in parents.items()}
         ids_above = base.highest_id if table.generates_ids and not change.replaces else None
-        found = violations(table, written, written.where(change.changed), parent_ids, ids_above)
+        changed = written if change.audit is True else written.where(change.audit)
+        found = violations(table, written, changed, parent_ids, ids_above)
         if examples := found.orderBy("check", "value").limit(VIOLATIONS_SHOWN).collect():
             listed = "; ".join(f"{example.check} {example.value}" for example in examples)
             raise ConstraintViolation(f"{name} was not published: {listed}")
@@ -241,7 +242,12 @@ class TableStore:
         return f"{self.root}/{name}/_versions/{number:08d}.json"
 
 
-def save_table(rows: DataFrame, name: str, target: str | None = None, sorted_by: tuple[str, ...] = ()) -> DataFrame:
-    """Publish `rows` as the new contents of the unconstrained table `name` under `target`, and read it back."""
+def store_for(rows: DataFrame, name: str, target: str | None, sorted_by: tuple[str, ...] = ()) -> TableStore:
+    """The store under `target` with one unconstrained table, which has the columns of `rows`."""
     table = replace(plain_table(name, **dict(rows.dtypes)), sorted_by=sorted_by)
-    return TableStore(rows.sparkSession, target, {name: table}).apply(name, rewrite(rows, changed=None))
+    return TableStore(rows.sparkSession, target, {name: table})
+
+
+def save_table(rows: DataFrame, name: str, target: str | None = None, sorted_by: tuple[str, ...] = ()) -> DataFrame:
+    """Publish `rows` as the new contents of the table `name` under `target`, and read it back."""
+    return store_for(rows, name, target, sorted_by).apply(name, rewrite(rows, audit=False))

@@ -34,6 +34,11 @@ def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
     return rows.selectExpr(*values, *extra)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, from which to select literals."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form the optimizer recognizes and prunes from joins and unions."""
-    return conform(spark.range(0).select(), table).limit(0)
+    return conform(one_row(spark), table).limit(0)

@@ -38,7 +38,7 @@ def stage_csv_feeds(spark: SparkSession, source: str, target: str | None = None)
         else:
             strays = split_records(lines.where(~F.col("feed").isin(*TEXT_FEEDS)))
             records = reject_when(strays, quoting="fields IS NULL", unknown_feed="true")
-        store.apply(name, rewrite(with_rejection(records, F.col("feed")), changed=None))
+        store.apply(name, rewrite(with_rejection(records, F.col("feed")), audit=False))
 
     side_by_side(spark, *(partial(stage, name) for name in store.tables))
     staged = [
@@ -62,7 +62,7 @@ def stage_order_line_files(spark: SparkSession, source: str, target: str | None
     """
     name = ORDER_DETAILS_ARCHIVE.name
     store = TableStore(spark, target, by_name(_staging_table(name, *ORDER_DETAILS_ARCHIVE.fields)))
-    return store.apply(name, rewrite(with_rejection(Feeds(spark, source).unchecked(name), name), changed=None))
+    return store.apply(name, rewrite(with_rejection(Feeds(spark, source).unchecked(name), name), audit=False))
 
 
 def review_csv_round_trip(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

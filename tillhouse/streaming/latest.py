@@ -12,6 +12,7 @@ from tillhouse.operational.catalog import best_offers
 from tillhouse.operators.dedupe import last_by
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
+from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.feeds import parse_records, rejected_from, validate
 from tillhouse.sources.store import Change, TableStore, append, rewrite
 from tillhouse.sources.tables import Tables
@@ -20,20 +21,34 @@ from tillhouse.streaming.batches import UNTIL_DRAINED, Trigger, start_batches
 _ARRIVAL = (Field("load_ts", TIMESTAMP), Field("row_id", "bigint"))
 
 CUSTOMER_TABLES = by_name(Table("customers", (*USERS.fields, *_ARRIVAL, Field("rows_seen", "bigint", default="0"))))
-PROPERTY_TABLES = by_name(Table("properties", (*PRODUCT_PROPERTIES.fields, *_ARRIVAL, Field("records_seen", "bigint"))))
+PROPERTY_TABLES = by_name(
+    Table(
+        "properties",
+        (
+            *PRODUCT_PROPERTIES.fields,
+            *_ARRIVAL,
+            Field("place", "struct<file_name: string, line_no: int>"),
+            Field("records_seen", "bigint"),
+        ),
+    )
+)
 PRICE_TABLES = by_name(
-    plain_table("price_changes", sku="string", load_ts=TIMESTAMP, old_price=PRICE, new_price=PRICE, change_number="int"),
+    plain_table(
+        "price_changes", sku="string", load_ts=TIMESTAMP, old_price=PRICE, new_price=PRICE, change_number="int"
+    ),
     plain_table("last_prices", sku="string", price=PRICE, change_number="int"),
 )
 
 
-def start_customer_upsert(rows: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def start_customer_upsert(
+    rows: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
     """Keep each customer's latest valid row in `customers`, starting from those in `db`.
 
     Rows may come in any order: each keeps its place in the feed, so an older one never overwrites a newer one.
     """
     if not store.exists("customers"):
-        store.apply("customers", rewrite(db["customers"].select(USERS.columns), changed=None))
+        store.apply("customers", rewrite(db["customers"].select(USERS.columns), audit=False))
 
     def customers(batch: DataFrame, batch_id: int) -> Change:
         return _keep_latest(store["customers"], batch, USERS, "rows_seen")
@@ -42,44 +57,54 @@ def start_customer_upsert(rows: DataFrame, db: Tables, store: TableStore, trigge
 
 
 def start_property_files(lines: DataFrame, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
-    """Keep the latest value of each product property in `properties`, from raw lines of files in any order."""
+    """Keep the latest value of each product property in `properties`, from files that land in any order.
+
+    `lines` comes from `sources.csv_files.watch_delivered_lines`, or is a stream of rows of `model.feeds.RAW_LINES`.
+    Within a delivery, the first are ordered by file name and line, the second by their `row_id`.
+    """
 
     def properties(batch: DataFrame, batch_id: int) -> Change:
-        records = parse_records(batch, PRODUCT_PROPERTIES)
-        return _keep_latest(store["properties"], records, PRODUCT_PROPERTIES, "records_seen")
+        numbered = batch if "line_no" in batch.columns else number_lines(batch).drop("row_id")
+        records = parse_records(numbered, PRODUCT_PROPERTIES).withColumn("place", F.struct("file_name", "line_no"))
+        return _keep_latest(store["properties"], records, PRODUCT_PROPERTIES, "records_seen", "place")
 
     return start_batches(lines, store, trigger, properties=properties)
 
 
-def start_price_changes(catalog: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def start_price_changes(
+    catalog: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
     """Append an event to `price_changes` whenever a delivery gives a sku another price than it last had.
 
     Deliveries must land whole and in order; a batch may hold several. Prices start from those in `db`.
     """
     if not store.exists("last_prices"):
-        store.apply("last_prices", rewrite(db["products"].selectExpr("sku", "price", "0 AS change_number"), changed=None))
+        stored = db["products"].selectExpr("sku", "price", "0 AS change_number")
+        store.apply("last_prices", rewrite(stored, audit=False))
 
     def price_changes(batch: DataFrame, batch_id: int) -> Change:
         steps = _price_steps(store["last_prices"], batch)
-        return append(steps.where("price <> old_price").withColumnRenamed("price", "new_price"), changed=None)
+        return append(steps.where("price <> old_price").withColumnRenamed("price", "new_price"), audit=False)
 
     def last_prices(batch: DataFrame, batch_id: int) -> Change:
-        return rewrite(last_by(_price_steps(store["last_prices"], batch), ["sku"], ["load_ts"]), changed=None)
+        return rewrite(last_by(_price_steps(store["last_prices"], batch), ["sku"], ["load_ts"]), audit=False)
 
     return start_batches(catalog, store, trigger, price_changes=price_changes, last_prices=last_prices)
 
 
-def _keep_latest(table: DataFrame, batch: DataFrame, feed: Table, counter: str) -> Change:
+def _keep_latest(table: DataFrame, batch: DataFrame, feed: Table, counter: str, *tie_breaks: str) -> Change:
     """Merge a batch's valid rows into `table`, count them in `counter`, and quarantine the others."""
     rows = validate(batch, feed)
     both = stack([table, accepted(rows).withColumn(counter, F.lit(1))])
-    latest = last_by(both, feed.key, ARRIVAL_ORDER, **{counter: f"sum({counter})"})
-    return rewrite(latest, rejected_from(rows, feed.name), changed=None)
+    latest = last_by(both, feed.key, [*ARRIVAL_ORDER, *tie_breaks], **{counter: f"sum({counter})"})
+    return rewrite(latest, rejected_from(rows, feed.name), audit=False)
 
 
 def _price_steps(last_prices: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per sku, its remembered price and then one row per delivery, with `old_price` and the changes so far."""
-    priced = catalog.where("sku IS NOT NULL AND price > 0").select("load_ts", "sku", "availability_status_name", "price", "row_id")
+    priced = catalog.where("sku IS NOT NULL AND price > 0").select(
+        "load_ts", "sku", "availability_status_name", "price", "row_id"
+    )
     in_order = Window.partitionBy("sku").orderBy(F.asc_nulls_first("load_ts"))
     steps = stack([last_prices, best_offers(priced)]).withColumn("old_price", F.lag("price").over(in_order))
     changes = F.expr("coalesce(change_number, IF(price <> old_price, 1, 0))")

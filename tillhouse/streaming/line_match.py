@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import timestamp, timestamp_sql
 from tillhouse.model.spec import TIMESTAMP, Table, plain_table
-from tillhouse.sources.tables import conform
+from tillhouse.sources.tables import conform, one_row
 from tillhouse.streaming.batches import UNTIL_DRAINED, Trigger
 
 PATIENCE_DAYS = 35
@@ -72,7 +72,7 @@ def read_matches(spark: SparkSession, target: str) -> DataFrame:
 def end_marker(spark: SparkSession, table: Table) -> DataFrame:
     """The row that closes a stream for good. Once both streams have it, all waiting lines are released."""
     end = timestamp(END_OF_INPUT)
-    return conform(spark.range(0, 1, 1, 1).select(F.lit("").alias("email"), end.alias("created_at"), end.alias("load_ts")), table)
+    return conform(one_row(spark).withColumns({"email": F.lit(""), "created_at": end, "load_ts": end}), table)
 
 
 def _on_delivery_clock(rows: DataFrame, time: str) -> DataFrame:
@@ -83,4 +83,5 @@ def _on_delivery_clock(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _as_utc(zoneless: str) -> Column:
-    return F.expr(f"timestamp_micros(CAST(({zoneless} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND AS bigint))")
+    since_epoch = f"{zoneless} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"timestamp_micros(({since_epoch}) DIV INTERVAL 1 MICROSECOND)")

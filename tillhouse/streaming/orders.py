@@ -60,7 +60,9 @@ USAGE_TABLES = by_name(
 )
 
 
-def start_order_intake(orders: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def start_order_intake(
+    orders: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
     """Append the first row of each order to `new_orders`, unless `db` has the order already.
 
     Rows without an email or time are quarantined. No order is too late, and no repeat too old to be noticed.
@@ -72,12 +74,14 @@ def start_order_intake(orders: DataFrame, db: Tables, store: TableStore, trigger
         users = present_in(db["users"], firsts.select("email").distinct(), ["email"]).select("user_id", "email")
         known = stack([store["new_orders"], db["orders"].join(users, "user_id")]).select(*ORDERS.key)
         new = lookup(unseen(firsts, known, ORDERS.key), users, ["email"], "user_id")
-        return append(new, rejected_from(rows, "orders"), changed=None)
+        return append(new, rejected_from(rows, "orders"), audit=False)
 
     return start_batches(orders, store, trigger, new_orders=new_orders)
 
 
-def start_daily_revenue(lines: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def start_daily_revenue(
+    lines: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
     """Keep lines, units and revenue per day and category in `daily_revenue`.
 
     Equal lines count once, whenever they come. A late line corrects its own day, however old.
@@ -87,7 +91,7 @@ def start_daily_revenue(lines: DataFrame, db: Tables, store: TableStore, trigger
         usable = batch.where("email IS NOT NULL AND created_at IS NOT NULL AND quantity > 0")
         new = unseen(usable.select(ORDER_DETAILS.columns).distinct(), store["counted_lines"], ORDER_DETAILS.columns)
         products = db["products"].select("sku", "category_id", "price")
-        return append(new.join(products, "sku").withColumn("batch_id", F.lit(batch_id)), changed=None)
+        return append(new.join(products, "sku").withColumn("batch_id", F.lit(batch_id)), audit=False)
 
     def daily_revenue(batch: DataFrame, batch_id: int) -> Change:
         increments = store["counted_lines"].where(F.col("batch_id") == batch_id).select(
@@ -97,12 +101,14 @@ def start_daily_revenue(lines: DataFrame, db: Tables, store: TableStore, trigger
             F.col("quantity").alias("total_quantity"),
             F.expr("quantity * price AS total_revenue"),
         )
-        return rewrite(add_totals(store["daily_revenue"], increments, ["order_date", "category_id"]), changed=None)
+        return rewrite(add_totals(store["daily_revenue"], increments, ["order_date", "category_id"]), audit=False)
 
     return start_batches(lines, store, trigger, counted_lines=counted_lines, daily_revenue=daily_revenue)
 
 
-def start_promotion_usage(orders: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED) -> StreamingQuery:
+def start_promotion_usage(
+    orders: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
+) -> StreamingQuery:
     """Keep orders and exact distinct customers per promotion and sliding week in `promotion_usage`.
 
     A new use adds an order to its seven windows, and a customer to those that none of their earlier uses is in.
@@ -111,7 +117,7 @@ def start_promotion_usage(orders: DataFrame, db: Tables, store: TableStore, trig
 
     def counted_uses(batch: DataFrame, batch_id: int) -> Change:
         uses = present_in(batch.select(use).dropna().distinct(), db["promotions"], {"promotion_code": "code"})
-        return append(unseen(uses, store["counted_uses"], use).withColumn("batch_id", F.lit(batch_id)), changed=None)
+        return append(unseen(uses, store["counted_uses"], use).withColumn("batch_id", F.lit(batch_id)), audit=False)
 
     def promotion_usage(batch: DataFrame, batch_id: int) -> Change:
         new = store["counted_uses"].where(F.col("batch_id") == batch_id)
@@ -121,7 +127,7 @@ def start_promotion_usage(orders: DataFrame, db: Tables, store: TableStore, trig
         increments = _in_windows(new).selectExpr(*window, "1 AS total_orders", "0 AS total_customers").unionByName(
             newcomers.selectExpr(*window, "0 AS total_orders", "1 AS total_customers")
         )
-        return rewrite(add_totals(store["promotion_usage"], increments, window), changed=None)
+        return rewrite(add_totals(store["promotion_usage"], increments, window), audit=False)
 
     return start_batches(orders, store, trigger, counted_uses=counted_uses, promotion_usage=promotion_usage)
 

@@ -56,7 +56,7 @@ def stream_customer_upsert(spark: SparkSession, source: str, target: str | None
 def stream_property_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the latest value of each product property as the property files land."""
     store = _replay(spark, source, target, "product_properties", latest.PROPERTY_TABLES, latest.start_property_files)
-    return store["properties"].drop("row_id")
+    return store["properties"].drop("row_id", "place")
 
 
 def stream_price_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -116,8 +116,9 @@ def _replay(
 
 
 def _stored_feed(feeds: Feeds, name: str) -> tuple[DataFrame, Table]:
-    rows, table = (feeds.unchecked(name), as_delivered(name)) if name in TYPED_FEEDS else (feeds.raw_lines(name), RAW_LINES)
-    return conform(rows, table), table
+    if name in TYPED_FEEDS:
+        return conform(feeds.unchecked(name), as_delivered(name)), as_delivered(name)
+    return conform(feeds.raw_lines(name), RAW_LINES), RAW_LINES
 
 
 def _waves(deliveries: Sequence[datetime]) -> list[Sequence[datetime]]:

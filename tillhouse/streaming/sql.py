@@ -33,7 +33,8 @@ GROUP BY ALL
 """
 
 STREAM_ORDER_LINE_MATCH_SQL = """
-SELECT l.email, l.created_at, sku, quantity, l.load_ts AS line_load_ts, row_id AS order_row_id, o.load_ts AS order_load_ts
+SELECT l.email, l.created_at, sku, quantity, l.load_ts AS line_load_ts, row_id AS order_row_id,
+       o.load_ts AS order_load_ts
 FROM feed_order_details l
 LEFT JOIN feed_orders o
   ON o.email = l.email AND o.created_at = l.created_at

@@ -37,7 +37,10 @@ def backfill_customers(wh: Warehouse, feeds: Feeds) -> None:
     def history(wh: Warehouse, batch: Batch) -> Change:
         return rewrite(customer_history(wh, customer_states(batch["users"])), rejected_from(batch["users"], "users"))
 
-    steps = [Step("dim_address", "dim_address", addresses), Step("dim_customer", "dim_customer", history, ("dim_address",))]
+    steps = [
+        Step("dim_address", "dim_address", addresses),
+        Step("dim_customer", "dim_customer", history, ("dim_address",)),
+    ]
     _run_pending(wh, feeds, "users", steps)
 
 

@@ -42,7 +42,9 @@ def named_members(kind: str, db: Tables) -> DataFrame:
 
 def promotion_members(promotions: DataFrame, *extra: str) -> DataFrame:
     """Promotions as rows of their dimension."""
-    return promotions.selectExpr("promotion_id AS promotion_key", "code AS promotion_name", *PROMOTION_TERM_COLUMNS, *extra)
+    return promotions.selectExpr(
+        "promotion_id AS promotion_key", "code AS promotion_name", *PROMOTION_TERM_COLUMNS, *extra
+    )
 
 
 def add_days(wh: Warehouse, extract: Extract) -> Change:
@@ -86,7 +88,9 @@ def upsert_brands(wh: Warehouse, extract: Extract) -> Change:
 def upsert_categories(wh: Warehouse, extract: Extract) -> Change:
     """All categories get their keys first, so that one run resolves every parent, in cycles too."""
     categories = extract["categories"].selectExpr("category_id", "name AS category_name", "parent_id")
-    keyed = upsert(wh["dim_category"], categories, ["category_id"], ["category_name"], partial(wh.with_ids, "dim_category"))
+    keyed = upsert(
+        wh["dim_category"], categories, ["category_id"], ["category_name"], partial(wh.with_ids, "dim_category")
+    )
     parents = lookup(categories, keyed, {"parent_id": "category_id"}, "category_key AS parent_category_key")
     return rewrite(update_from(keyed, parents, ["category_id"], ["parent_category_key"]))
 

@@ -67,7 +67,8 @@ def append_sales(wh: Warehouse, extract: Extract) -> Change:
     """
     lines = extract.news("order_details", wh.last_load("fact_sales"))
     if extract.at_current_prices:
-        totals = _per_order(lookup(lines, extract["products"], ["product_id"], "price"), "sum(quantity * price) AS priced")
+        lines = lookup(lines, extract["products"], ["product_id"], "price")
+        totals = _per_order(lines, "sum(quantity * price) AS priced")
     else:
         totals = _per_order(lines, "NULL AS priced")
     orders = absent_from(totals, wh["fact_sales"], ["order_id"]).join(extract["orders"], "order_id")
@@ -95,7 +96,9 @@ def append_sale_lines(wh: Warehouse, extract: Extract) -> Change:
     new = absent_from(pairs, wh["fact_order_details"], ["order_id", "product_id"])
     new = lookup(new, versions, ["product_id"], "product_key", "current_price AS unit_price")
     new = lookup(new, wh["fact_sales"], ["order_id"], "sales_key")
-    new = new.withColumns({"line_total": money.line_amount("quantity", "unit_price"), "load_ts": timestamp(extract.load_ts)})
+    new = new.withColumns(
+        {"line_total": money.line_amount("quantity", "unit_price"), "load_ts": timestamp(extract.load_ts)}
+    )
     new = reject_when(new, no_sale="sales_key IS NULL", unknown_product="product_key IS NULL")
     return append(with_rejection(new, "order_details", ["order_id", "product_id", "quantity"]))
 

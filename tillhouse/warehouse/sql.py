@@ -3,6 +3,8 @@
 from tillhouse.operational.sql import WITH_LOADED
 from tillhouse.sources.sql import ADDRESS, FIRST_LOAD
 
+_PRODUCT_TRACKED = "product_name, category_name, brand_name, current_price, availability_status_name"
+
 
 def _versions(states: str, key: str, tracked: str) -> str:
     return f"""
@@ -48,9 +50,7 @@ product_states AS (
            coalesce(p.load_ts, {FIRST_LOAD}) AS load_ts
     FROM (FROM stored_products UNION ALL BY NAME FROM offers) p
 ),
-product_versions AS (
-    {_versions("product_states", "sku", "product_name, category_name, brand_name, current_price, availability_status_name")}
-),
+product_versions AS ({_versions("product_states", "sku", _PRODUCT_TRACKED)}),
 percents AS (
     SELECT code, discount_percent, coalesce(p.load_ts, {FIRST_LOAD}) AS since
     FROM (FROM oltp_promotions UNION ALL BY NAME FROM valid_promotions) p
@@ -65,7 +65,8 @@ sale_lines AS (
 ),
 complete_orders AS (
     FROM loaded_orders
-    WHERE email IS NOT NULL AND created_at IS NOT NULL AND payment_method_name IS NOT NULL AND order_status_name IS NOT NULL
+    WHERE email IS NOT NULL AND created_at IS NOT NULL AND payment_method_name IS NOT NULL
+      AND order_status_name IS NOT NULL
 ),
 priced_lines AS (
     SELECT l.*, v.record_start_date AS product_start, v.current_price AS price
@@ -136,7 +137,7 @@ untouched AS (
 )
 SELECT promotion_key, 'unchanged' AS action, * EXCLUDE (promotion_key) FROM untouched
 UNION ALL
-SELECT promotion_key, CASE WHEN promotion_key IN (SELECT promotion_key FROM first_run) THEN 'updated' ELSE 'inserted' END,
+SELECT promotion_key, IF(promotion_key IN (SELECT promotion_key FROM first_run), 'updated', 'inserted'),
        * EXCLUDE (promotion_key)
 FROM promotion_fact ANTI JOIN untouched USING (promotion_key)
 """
