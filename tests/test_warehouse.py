@@ -4,12 +4,15 @@ from decimal import Decimal
 import pytest
 
 from tests import shops
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.shops import DEC, JAN, NOV, OCT, fed_user
 from tillhouse.model.warehouse import TABLES
+from tillhouse.plans.backfill import Backfill
+from tillhouse.plans.sql import FEEDS_TO_REPORTS_RUN_SQL
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.reports import jobs as reports
 from tillhouse.reports import sql
+from tillhouse.reports.control import sales_by_load
 from tillhouse.reports.warehouse import average_discount
 from tillhouse.sources.store import ConstraintViolation
 from tillhouse.warehouse import jobs
@@ -66,7 +69,11 @@ def test_further_deliveries_are_merged_into_the_written_history(spark, tmp_path,
     assert set(rows_of(first, "customer_key", "record_start_date")) < set(
         rows_of(second, "customer_key", "record_start_date")
     )
-    assert_rows(Warehouse(spark, target).quarantine(), [("missing:email",)], "reason")
+    assert_rows(Warehouse(spark, f"{target}/warehouse").quarantine(), [("missing:email",)], "reason")
+
+
+def test_one_pass_over_a_backlog_freezes_each_sale_at_its_own_delivery(spark, awkward_shop):
+    assert_matches_sql(sales_by_load(Backfill(spark, awkward_shop).sales()), awkward_shop, FEEDS_TO_REPORTS_RUN_SQL)
 
 
 def test_new_dates_alone_do_not_rewrite_the_promotion_fact(spark, tmp_path, target):

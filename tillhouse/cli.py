@@ -98,10 +98,11 @@ def _parser() -> argparse.ArgumentParser:
         command, types = add(name, job), typing.get_type_hints(job)
         command.add_argument("source", help="the folder with the snapshot and the feeds")
         for option in list(inspect.signature(job).parameters.values())[2:]:
+            kind = types[option.name]
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=_READERS.get(types[option.name], str),
                 default=option.default,
                 help="default: a new scratch folder" if option.name == "target" else "default: %(default)s",
+                **({"action": "store_true"} if kind is bool else {"type": _READERS.get(kind, str)}),
             )
     return parser

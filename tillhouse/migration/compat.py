@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import timestamp
 from tillhouse.model.feeds import ADDRESS_COLUMNS
+from tillhouse.operational.customers import customer_states
 from tillhouse.operators.history import new_versions
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import stack
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from tillhouse.warehouse.backfill import customer_states
 from tillhouse.warehouse.dimensions import FULL_NAME
 from tillhouse.warehouse.facts import sales
 

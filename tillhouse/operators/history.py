@@ -62,6 +62,13 @@ def merge_history(
     return stack([history.where("NOT is_active"), ended, on_insert(opened)]).selectExpr(*history.columns)
 
 
+def version_at(rows: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add the `value` of the version of the row's key that was in force at `time`; null if there was none."""
+    versions = history.selectExpr(f"{key} AS _key", "record_start_date AS _from", "record_end_date AS _until", value)
+    in_force = f"{key} = _key AND (_from IS NULL OR _from <= {time}) AND (_until IS NULL OR {time} < _until)"
+    return rows.join(versions, F.expr(in_force), "left").drop("_key", "_from", "_until")
+
+
 def value_as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add the `value` that was in force for the row's key at `time`; null if it had none yet.
 
@@ -72,8 +79,7 @@ def value_as_of(rows: DataFrame, changes: DataFrame, key: str, time: str, value:
     periods = (
         changes.withColumn("_repeats", F.lag(value).over(in_order).eqNullSafe(F.col(value)))
         .where("NOT _repeats")
-        .withColumn("_until", F.lead("valid_from").over(in_order))
-        .selectExpr(f"{key} AS _key", "valid_from AS _from", "_until", value)
+        .withColumn("record_end_date", F.lead("valid_from").over(in_order))
+        .withColumnRenamed("valid_from", "record_start_date")
     )
-    in_force = f"{key} = _key AND (_from IS NULL OR _from <= {time}) AND (_until IS NULL OR {time} < _until)"
-    return rows.join(splittable(periods), F.expr(in_force), "left").drop("_key", "_from", "_until")
+    return version_at(rows, splittable(periods), key, time, value)

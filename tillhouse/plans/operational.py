@@ -139,11 +139,12 @@ class OperationalLoad:
         return not step.feeds or not set(deliveries).isdisjoint(self.feeds.deliveries(step.feeds))
 
 
-def operational_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def operational_load(spark: SparkSession, source: str, target: str | None = None, catch_up: bool = False) -> DataFrame:
     """Load all pending deliveries of all twelve feeds into the thirteen operational tables in `target`.
 
     Returns each table's row count, with the sum of order totals and of product prices as control amounts.
-    Running it again loads only deliveries that have arrived since.
+    Running it again loads only deliveries that have arrived since. With `catch_up`, a backlog takes one pass
+    instead of one per delivery.
     """
-    db = OperationalLoad(spark, source, target).run()
+    db = OperationalLoad(spark, source, target).run(catch_up)
     return table_sizes(db, TABLES, CONTROL_AMOUNTS)

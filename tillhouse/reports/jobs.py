@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operational.jobs import catch_up
+from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.reports import control, operational, warehouse
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.warehouse.dimensions import named_members, promotion_members
 from tillhouse.warehouse.facts import promotion_totals, sales
-from tillhouse.warehouse.jobs import load_sales
 
 
 def promotion_effectiveness_oltp(spark: SparkSession, source: str) -> DataFrame:
@@ -43,8 +43,7 @@ def customer_revenue_oltp(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_revenue_olap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sales and revenue per customer and name, from the warehouse after all deliveries."""
-    _, wh = load_sales(spark, source, target)
-    return warehouse.customer_revenue(wh)
+    return warehouse.customer_revenue(Backfill(spark, source, target).sales())
 
 
 def average_discount_oltp(spark: SparkSession, source: str) -> DataFrame:
@@ -64,8 +63,9 @@ def combined_performance(spark: SparkSession, source: str, target: str | None =
 
 def reconcile_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Explain the gap between operational and warehouse revenue after all deliveries."""
-    db, wh = load_sales(spark, source, target)
-    return control.revenue_gap(catch_up(spark, source, db.root, "order_totals"), wh)
+    backfill = Backfill(spark, source, target)
+    wh = backfill.sales()
+    return control.revenue_gap(catch_up(spark, source, backfill.db.root, "order_totals"), wh)
 
 
 def _sales_star(snapshot: Snapshot) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import day_of, timestamp
 from tillhouse.model.operational import ORDERS
+from tillhouse.operators.history import version_at
 from tillhouse.operators.lookup import absent_from, lookup
 from tillhouse.operators.merge import upsert_if_changed
 from tillhouse.operators.rejects import reject_when, with_rejection
@@ -30,13 +31,27 @@ _SALE_NEEDS = {
 }
 
 
+def as_sales(orders: DataFrame, db: Tables) -> DataFrame:
+    """Add a sale's keys, email and amounts to orders. What does not exist is null."""
+    orders = lookup(orders, db["payment_methods"], ["payment_method_id"], "payment_method_id AS payment_method_key")
+    orders = lookup(orders, db["order_statuses"], ["order_status_id"], "order_status_id AS order_status_key")
+    orders = lookup(orders, db["promotions"], ["promotion_id"], "promotion_id AS promotion_key", "discount_percent")
+    return lookup(orders, db["users"], ["user_id"], "email").withColumns(
+        {
+            "order_date_key": day_of("created_at"),
+            "total_revenue": money.amount("total_amount"),
+            "total_discount": money.discount("total_amount", "discount_percent"),
+        }
+    )
+
+
 def sales(db: Tables) -> DataFrame:
     """The rows of the sales fact without their generated keys, plus the order's own columns.
 
     A sale is an order with a time, a line, and an existing user, payment method and status.
     """
     complete = " AND ".join(f"{column} IS NOT NULL" for column in _SALE_NEEDS.values())
-    return _as_sales(db["orders"].join(_per_order(db["order_details"]), "order_id"), db).where(complete)
+    return as_sales(db["orders"].join(_per_order(db["order_details"]), "order_id"), db).where(complete)
 
 
 def promotion_totals(db: Tables) -> DataFrame:
@@ -61,7 +76,7 @@ def promotion_totals(db: Tables) -> DataFrame:
 
 
 def append_sales(wh: Warehouse, extract: Extract) -> Change:
-    """Add the orders that have become sales, each tied for good to its customer's newest version.
+    """Add the orders that have become sales.
 
     An order can only become a sale by getting its first lines, so the lines since the last load suffice.
     """
@@ -72,13 +87,19 @@ def append_sales(wh: Warehouse, extract: Extract) -> Change:
     else:
         totals = _per_order(lines, "NULL AS priced")
     orders = absent_from(totals, wh["fact_sales"], ["order_id"]).join(extract["orders"], "order_id")
+    valued = {"total_amount": F.coalesce("priced", "total_amount"), "load_ts": timestamp(extract.load_ts)}
+    return freeze_sales(wh, as_sales(orders.withColumns(valued), extract))
+
+
+def freeze_sales(wh: Warehouse, new: DataFrame) -> Change:
+    """Add rows of `as_sales`, each tied for good to the customer version that was newest at its `load_ts`.
 
-    new = _as_sales(orders.withColumn("total_amount", F.coalesce("priced", "total_amount")), extract)
-    new = lookup(new, wh["dim_customer"].where("is_active"), ["email"], "customer_key")
+    Orders that lack something a sale needs are quarantined.
+    """
+    new = version_at(new, wh["dim_customer"], "email", "load_ts", "customer_key")
     new = reject_when(new, **{reason: f"{column} IS NULL" for reason, column in _SALE_NEEDS.items()})
     record = [column for column in ORDERS.columns if column != "load_ts"]
-    new = with_rejection(new.withColumn("load_ts", timestamp(extract.load_ts)), "orders", record)
-    return append(wh.with_ids("fact_sales", new))
+    return append(wh.with_ids("fact_sales", with_rejection(new, "orders", record)))
 
 
 def append_sale_lines(wh: Warehouse, extract: Extract) -> Change:
@@ -112,17 +133,3 @@ def merge_promotion_totals(wh: Warehouse, db: Tables) -> Change:
 def _per_order(lines: DataFrame, *more: str) -> DataFrame:
     measures = ["sum(quantity) AS total_quantity", "count(*) AS line_count", *more]
     return lines.groupBy("order_id").agg(*map(F.expr, measures))
-
-
-def _as_sales(orders: DataFrame, db: Tables) -> DataFrame:
-    """Add a sale's keys, email and amounts to orders. What does not exist is null."""
-    orders = lookup(orders, db["payment_methods"], ["payment_method_id"], "payment_method_id AS payment_method_key")
-    orders = lookup(orders, db["order_statuses"], ["order_status_id"], "order_status_id AS order_status_key")
-    orders = lookup(orders, db["promotions"], ["promotion_id"], "promotion_id AS promotion_key", "discount_percent")
-    return lookup(orders, db["users"], ["user_id"], "email").withColumns(
-        {
-            "order_date_key": day_of("created_at"),
-            "total_revenue": money.amount("total_amount"),
-            "total_discount": money.discount("total_amount", "discount_percent"),
-        }
-    )
