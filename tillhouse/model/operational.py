@@ -12,6 +12,9 @@ from tillhouse.model.spec import AMOUNT, TIMESTAMP, Field, Table, by_name, entit
 LOAD_TS = Field("load_ts", TIMESTAMP)
 FIRST_LOAD_TS = Field("first_load_ts", TIMESTAMP)
 
+# Columns that describe a row's loading, not the shop.
+LOAD_COLUMNS = ("load_ts", "first_load_ts", "is_inferred", "delete_blocked")
+
 ADDRESSES = entity("addresses", "address_id", *feeds.ADDRESS, LOAD_TS, key=feeds.ADDRESS_COLUMNS)
 USERS = entity(
     "users",

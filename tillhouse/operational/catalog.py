@@ -18,8 +18,8 @@ from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import checkpoint
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Batch, rejected_from
-from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import Change, append, rewrite
+from tillhouse.sources.tables import Tables
 
 # Which of several offers of a sku counts: in stock first, then the dearest, then the first sent.
 OFFER_PRIORITY = (f"NOT availability_status_name <=> '{IN_STOCK}'", "-price", "row_id")
@@ -30,7 +30,7 @@ def best_offers(rows: DataFrame, **aggregates: str) -> DataFrame:
     return first_by(rows, ["load_ts", "sku"], OFFER_PRIORITY, **aggregates)
 
 
-def products_with_names(db: Database | Snapshot) -> DataFrame:
+def products_with_names(db: Tables) -> DataFrame:
     """The products with their category, brand and availability names; null where an id finds no row."""
     products = db["products"]
     for kind in CATALOG_KINDS:

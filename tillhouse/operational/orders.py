@@ -22,8 +22,8 @@ from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import checkpoint
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Batch, rejected_from
-from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import Change, append, rewrite
+from tillhouse.sources.tables import Tables
 
 
 def append_orders(db: Database, batch: Batch) -> Change:
@@ -56,7 +56,7 @@ def append_reviews(db: Database, batch: Batch) -> Change:
     return _append_unseen("reviews", db, batch, rows, ["user_id", "product_id", "rating", "comment"], nulls_equal=True)
 
 
-def repriced_orders(db: Database | Snapshot) -> DataFrame:
+def repriced_orders(db: Tables) -> DataFrame:
     """The orders with `total_amount` at current prices, their `old_total_amount` and their `priced_lines`.
 
     An order without a line of an existing product keeps its total.

@@ -56,9 +56,14 @@ def average_discount_olap(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.average_discount(_promotion_star(Snapshot(spark, source)))
 
 
-def combined_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the warehouse from the snapshot, publish the wide BI view over it, and read the view."""
-    return warehouse.publish_performance_view(load_snapshot(spark, source, target))
+def combined_performance(
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load the warehouse from the snapshot, publish the wide BI view over it, and read the view.
+
+    The view goes into the catalog's `database`, or is a temporary one without it.
+    """
+    return warehouse.publish_performance_view(load_snapshot(spark, source, target), database)
 
 
 def reconcile_models(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -6,17 +6,46 @@ Only orders with lines reach the facts, so these figures can be lower than the o
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
-from tillhouse.operators.lookup import lookup
 from tillhouse.reports.operational import PROMOTION_STATUS
 from tillhouse.sources.tables import Tables
-from tillhouse.warehouse.facts import PROMOTION_MEASURES
+from tillhouse.sources.views import register_views
+from tillhouse.warehouse.extract import Warehouse
 
 PERFORMANCE_VIEW = "combined_performance"
 
+# SQL text, because a catalog can only keep a view in that form. Lines are summed per sale, and promotions meet their
+# totals, before either is joined to the sales.
+_PERFORMANCE_QUERY = """
+SELECT sales_key, order_id, time_key AS order_date,
+       year AS order_year, quarter AS order_quarter, month AS order_month, week AS order_week,
+       total_quantity AS total_quantity_sold, total_revenue, total_discount, payment_method_name, order_status_name,
+       total_items_sold_per_order, revenue_per_order,
+       promotion_name, discount_percent, start_date AS promotion_start_date, end_date AS promotion_end_date,
+       IF(is_active, 'Active', 'Inactive') AS promotion_status, totals.*
+FROM {fact_sales}
+LEFT JOIN (
+    SELECT sales_key, sum(quantity) AS total_items_sold_per_order, sum(line_total)::decimal(28,2) AS revenue_per_order
+    FROM {fact_order_details} GROUP BY ALL
+) USING (sales_key)
+LEFT JOIN (
+    SELECT promotion_key, promotion_name, discount_percent, start_date, end_date, is_active,
+           struct(total_customers AS promotion_total_customers, total_orders AS promotion_total_orders,
+                  total_revenue AS promotion_total_revenue, total_discount AS promotion_total_discount,
+                  total_quantity AS promotion_total_quantity) AS totals
+    FROM {dim_promotion} LEFT JOIN {fact_promotion_effectiveness} USING (promotion_key)
+) USING (promotion_key)
+JOIN {dim_payment_method} USING (payment_method_key)
+JOIN {dim_order_status} USING (order_status_key)
+JOIN {dim_time} ON time_key = order_date_key
+"""
+_PERFORMANCE_TABLES = re.findall(r"\{(\w+)\}", _PERFORMANCE_QUERY)
+
 
 def promotion_effectiveness(wh: Tables) -> DataFrame:
     """Customers, orders, revenue and discount of each promotion in the promotion fact."""
@@ -59,46 +88,23 @@ def performance_rows(wh: Tables) -> DataFrame:
 
     The five promotion totals repeat on every sale of the promotion and must not be summed.
     """
-    promotion_totals = [f"promotion_{measure}" for measure in PROMOTION_MEASURES]
-    renamed = (f"{measure} AS {total}" for measure, total in zip(PROMOTION_MEASURES, promotion_totals))
-    promotions = lookup(wh["dim_promotion"], wh["fact_promotion_effectiveness"], ["promotion_key"], *renamed)
-    line_totals = wh["fact_order_details"].groupBy("sales_key").agg(
-        F.sum("quantity").alias("total_items_sold_per_order"), money.total("line_total").alias("revenue_per_order")
-    )
-    return (
-        wh["fact_sales"]
-        .join(line_totals, "sales_key", "left")
-        .join(wh["dim_time"], F.expr("order_date_key = time_key"))
-        .join(wh["dim_payment_method"], "payment_method_key")
-        .join(wh["dim_order_status"], "order_status_key")
-        .join(promotions, "promotion_key", "left")
-        .selectExpr(
-            "sales_key",
-            "order_id",
-            "order_date_key AS order_date",
-            *(f"{part} AS order_{part}" for part in ("year", "quarter", "month", "week")),
-            "total_quantity AS total_quantity_sold",
-            "total_revenue",
-            "total_discount",
-            "payment_method_name",
-            "order_status_name",
-            "total_items_sold_per_order",
-            "revenue_per_order",
-            "promotion_name",
-            "discount_percent",
-            "start_date AS promotion_start_date",
-            "end_date AS promotion_end_date",
-            PROMOTION_STATUS,
-            *promotion_totals,
-        )
-    )
+    tables = {name: wh[name] for name in _PERFORMANCE_TABLES}
+    return tables["fact_sales"].sparkSession.sql(_PERFORMANCE_QUERY, **tables)
 
 
-def publish_performance_view(wh: Tables, name: str = PERFORMANCE_VIEW) -> DataFrame:
-    """Create or replace the session's view `name` over the published tables, and return its rows."""
-    rows = performance_rows(wh)
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def publish_performance_view(wh: Warehouse, database: str | None = None) -> DataFrame:
+    """Create or replace the view of `performance_rows` over the published tables, and return its rows.
+
+    With a `database`, it is a lasting view in the catalog, beside one for each warehouse table. Without one, it
+    lasts as long as the session.
+    """
+    if database is None:
+        performance_rows(wh).createOrReplaceTempView(PERFORMANCE_VIEW)
+        return wh.spark.table(PERFORMANCE_VIEW)
+    register_views(wh, database)
+    query = _PERFORMANCE_QUERY.format(**{name: f"{database}.{name}" for name in _PERFORMANCE_TABLES})
+    wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{PERFORMANCE_VIEW} AS {query}")
+    return wh.spark.table(f"{database}.{PERFORMANCE_VIEW}")
 
 
 def _promotion_figures(wh: Tables) -> DataFrame:

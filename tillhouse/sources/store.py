@@ -100,8 +100,12 @@ class TableStore:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The published rows of a table; none if it has not been published yet."""
+        return self._read(name, self.paths(name))
+
+    def paths(self, name: str) -> list[str]:
+        """Where the published rows of a table lie."""
         version = self.version(name)
-        return self._read(name, [*version.linked, *(self._part_path(name, part) for part in version.parts)])
+        return [*version.linked, *(self._part_path(name, part) for part in version.parts)]
 
     def quarantine(self, *names: str) -> DataFrame:
         """The rows set aside while loading the named tables, or all tables."""
@@ -154,7 +158,8 @@ class TableStore:
         written = self._read(name, [rows_path] if has_rows else [])
         if has_rows and table.id:
             last = written.select(table.id).orderBy(F.desc(table.id)).first()
-            has_rows, highest_id = last is not None, last[0] if last and table.generates_ids else 0
+            has_rows = last is not None
+            highest_id = last[0] if has_rows and table.generates_ids else 0
         if has_rows and change.audit:
             self._audit(name, written, change, base)
         has_rejects = self.files.exists(self._part_path(name, part, rejected=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,13 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+class OperationalTables(Tables, Protocol):
+    """The shop's tables, wherever they are kept, and "customers": the users with their addresses."""
+
+    def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
+        """At least the rows that were added or overwritten after `load_ts`."""
+
+
 def table_path(folder: str, table: Table) -> str:
     """Where an input folder keeps a table, as one Parquet file or a folder of them."""
     return f"{folder.rstrip('/')}/{table.name}.parquet"

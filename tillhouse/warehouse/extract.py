@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.model.warehouse import TABLES
-from tillhouse.sources.database import Database
-from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import TableStore
+from tillhouse.sources.tables import OperationalTables
 
 
 class Warehouse(TableStore):
@@ -33,7 +32,7 @@ class Extract:
     a delivery's repricing would give them, without having to wait for all orders to be rewritten.
     """
 
-    db: Database | Snapshot
+    db: OperationalTables
     load_ts: datetime
     at_current_prices: bool = False
 
