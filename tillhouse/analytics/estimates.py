@@ -12,11 +12,11 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
 
-# HyperLogLog with 2**16 registers: at most 64 KB per sketch, and a standard error of 0.4%.
-SKETCH_BITS = 16
+# HyperLogLog with 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
+SKETCH_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 
 # The frequent-items summary keeps this many counters; a count is off by at most 0.04% of all lines.
 TRACKED_PRODUCTS = 10_000

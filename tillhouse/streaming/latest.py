@@ -12,6 +12,7 @@ from tillhouse.operational.catalog import best_offers
 from tillhouse.operators.dedupe import last_by
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
+from tillhouse.session import checkpoint
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.feeds import parse_records, rejected_from, validate
 from tillhouse.sources.store import Change, TableStore, append, rewrite
@@ -64,8 +65,9 @@ def start_property_files(lines: DataFrame, store: TableStore, trigger: Trigger =
     """
 
     def properties(batch: DataFrame, batch_id: int) -> Change:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch).drop("row_id")
-        records = parse_records(numbered, PRODUCT_PROPERTIES).withColumn("place", F.struct("file_name", "line_no"))
+        if "line_no" not in batch.columns:
+            batch = number_lines(batch).withColumn("row_id", F.lit(None).cast("bigint"))
+        records = parse_records(batch, PRODUCT_PROPERTIES).withColumn("place", F.struct("file_name", "line_no"))
         return _keep_latest(store["properties"], records, PRODUCT_PROPERTIES, "records_seen", "place")
 
     return start_batches(lines, store, trigger, properties=properties)
@@ -93,11 +95,18 @@ def start_price_changes(
 
 
 def _keep_latest(table: DataFrame, batch: DataFrame, feed: Table, counter: str, *tie_breaks: str) -> Change:
-    """Merge a batch's valid rows into `table`, count them in `counter`, and quarantine the others."""
+    """Merge a batch's valid rows into `table`, count them in `counter`, and quarantine the others.
+
+    Only the keys of the batch are compared. While they are few, the rest of the table is copied without a shuffle.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return last_by(rows, feed.key, [*ARRIVAL_ORDER, *tie_breaks], **{counter: f"sum({counter})"})
+
     rows = validate(batch, feed)
-    both = stack([table, accepted(rows).withColumn(counter, F.lit(1))])
-    latest = last_by(both, feed.key, [*ARRIVAL_ORDER, *tie_breaks], **{counter: f"sum({counter})"})
-    return rewrite(latest, rejected_from(rows, feed.name), audit=False)
+    delivered = checkpoint(latest(accepted(rows).withColumn(counter, F.lit(1))))
+    touched = latest(stack([present_in(table, delivered, feed.key), delivered]))
+    return rewrite(absent_from(table, delivered, feed.key), touched, rejected_from(rows, feed.name), audit=False)
 
 
 def _price_steps(last_prices: DataFrame, catalog: DataFrame) -> DataFrame:
