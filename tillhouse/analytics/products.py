@@ -30,8 +30,13 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 def monthly_product_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write orders, units and revenue per product and month, beside the units of the month before."""
     snapshot = Snapshot(spark, source)
-    months = snapshot.dated_lines().groupBy("product_id", month_of("created_at").alias("order_month")).agg(
-        F.count_distinct("order_id").alias("total_orders"), F.sum("quantity").alias("total_quantity")
+    months = (
+        snapshot["order_details"]
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(snapshot.dated_orders(), "order_id")
+        .groupBy("product_id", month_of("created_at").alias("order_month"))
+        .agg(F.count("*").alias("total_orders"), F.sum("quantity").alias("total_quantity"))
     )
     in_order = Window.partitionBy("product_id").orderBy("order_month")
     follows_on = F.lag("order_month").over(in_order) == F.add_months("order_month", -1)

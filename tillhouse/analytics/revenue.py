@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions import money
 from tillhouse.functions.dates import date, each_day, month_of
 from tillhouse.model.spec import AMOUNT, PRICE
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, present_in
 from tillhouse.session import measured_checkpoint
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
-from tillhouse.warehouse.facts import sales
+from tillhouse.warehouse.facts import sales_of_any_user
 
 TIME_PARTS = ("year", "quarter", "month")
 SLICES = ("payment_method_id", "order_status_id")
@@ -27,7 +27,7 @@ def sales_cube(spark: SparkSession, source: str, target: str | None = None) -> D
     snapshot, times = Snapshot(spark, source), [f"order_{part}" for part in TIME_PARTS]
     by_level = "CASE grouping_id() WHEN 0 THEN {} WHEN 1 THEN {} WHEN 3 THEN {} ELSE {} END"
     levels = ("month", "quarter", "year", "all")
-    months = _monthly_cells(sales(snapshot)).selectExpr("*", *(f"{part}(month) AS order_{part}" for part in TIME_PARTS))
+    months = _monthly_cells(snapshot).selectExpr("*", *(f"{part}(month) AS order_{part}" for part in TIME_PARTS))
     cube = months.groupingSets([[*SLICES, *times[:depth]] for depth in range(4)], *SLICES, *times).agg(
         F.expr(by_level.format(*(f"'{level}'" for level in levels))).alias("time_level"),
         F.sum("orders").alias("total_orders"),
@@ -96,7 +96,7 @@ def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _monthly_cells(rows: DataFrame) -> DataFrame:
+def _monthly_cells(snapshot: Snapshot) -> DataFrame:
     """Totals per month and `SLICES`, where null stands for all, with the customers who are new to each period.
 
     A customer's sales are reduced to their few finest cells and brought together before they are copied to the four
@@ -105,14 +105,14 @@ def _monthly_cells(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("orders", "revenue", "discount")]
     amounts = ["1 AS orders", "total_amount AS revenue", f"CAST(total_discount AS {PRICE}) AS discount"]
     slices = {name: F.explode(F.array(name, F.lit(None))) for name in SLICES}
-    by_month = rows.selectExpr("*", *amounts).withColumn("month", month_of("created_at"))
+    by_month = sales_of_any_user(snapshot).selectExpr("*", *amounts).withColumn("month", month_of("created_at"))
     finest = by_month.groupBy("user_id", "month", *SLICES).agg(*sums)
     previous = F.lag("month").over(Window.partitionBy("user_id", *SLICES).orderBy("month"))
     firsts = [
         f"count_if(NOT trunc(previous, '{part}') <=> trunc(month, '{part}')) AS first_in_{part}" for part in TIME_PARTS
     ]
     return (
-        finest.repartition("user_id")
+        present_in(finest.repartition("user_id"), snapshot["users"], ["user_id"])
         .withColumns(slices)
         .withColumn("previous", previous)
         .groupBy("month", *SLICES)

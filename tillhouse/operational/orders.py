@@ -16,7 +16,7 @@ from tillhouse.model.feeds import ARRIVAL_ORDER
 from tillhouse.model.operational import LOOKUPS
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.keys import assign_ids_to_copies
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, present_in
 from tillhouse.operators.merge import first_arrivals
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import checkpoint
@@ -43,17 +43,26 @@ def append_orders(db: Database, batch: Batch) -> Change:
 
 
 def append_lines(db: Database, batch: Batch) -> Change:
-    """Add the lines of each order and product that has none yet. Later deliveries never change them."""
+    """Add the lines of each order and product that has none yet. Later deliveries never change them.
+
+    Only orders from before the batch can have stored lines. While late lines name few of those, Spark broadcasts
+    their ids, and the largest table is scanned without being shuffled.
+    """
     rows = _with_user(batch["order_details"], db)
-    rows = lookup(rows, db["orders"], ["user_id", "created_at"], "order_id", known_since="load_ts")
-    rows = _with_product(reject_when(rows, unknown_order="order_id IS NULL"), db)
-    return _append_unseen("order_details", db, batch, rows, ["order_id", "product_id"], ["quantity"])
+    is_old = f"({batch.condition}) IS NOT TRUE AS order_is_old"
+    rows = lookup(rows, db["orders"], ["user_id", "created_at"], "order_id", is_old, known_since="load_ts")
+    rows = checkpoint(_with_product(reject_when(rows, unknown_order="order_id IS NULL"), db))
+
+    old_orders = checkpoint(rows.where("order_is_old").select("order_id").distinct())
+    stored = present_in(db["order_details"], old_orders, ["order_id"]).select("order_id", "product_id")
+    return _append_unseen("order_details", db, batch, rows, stored, values=["quantity"])
 
 
 def append_reviews(db: Database, batch: Batch) -> Change:
     """Add the reviews not seen before. Another rating or an edited comment makes another review."""
-    rows = _with_product(_with_user(batch["reviews"], db), db)
-    return _append_unseen("reviews", db, batch, rows, ["user_id", "product_id", "rating", "comment"], nulls_equal=True)
+    rows = checkpoint(_with_product(_with_user(batch["reviews"], db), db))
+    stored = db["reviews"].select("user_id", "product_id", "rating", "comment")
+    return _append_unseen("reviews", db, batch, rows, stored, nulls_equal=True)
 
 
 def repriced_orders(db: Tables) -> DataFrame:
@@ -86,16 +95,16 @@ def _append_unseen(
     db: Database,
     batch: Batch,
     rows: DataFrame,
-    key: Sequence[str],
+    stored_keys: DataFrame,
     values: Sequence[str] = (),
     nulls_equal: bool = False,
 ) -> Change:
-    """For each `key` the table lacks, add all rows of the first delivery that has it, identical ones too."""
-    rows = checkpoint(rows)
+    """For each key that is not stored, add all rows of the first delivery that has it, identical ones too."""
+    key = stored_keys.columns
     counted = accepted(rows).groupBy(*key, *values, "load_ts").agg(F.count("*").alias("copies"))
     if len(batch.deliveries) > 1:
         counted = first_arrivals(counted, key, nulls_equal)
-    new = absent_from(counted, db[table].select(*key).distinct(), key, nulls_equal)
+    new = absent_from(counted, stored_keys.distinct(), key, nulls_equal)
     numbered = assign_ids_to_copies(new, db.tables[table].id, db.version(table).highest_id)
     return append(numbered, rejected_from(rows, table))
 

@@ -15,6 +15,7 @@ from tillhouse.plans.steps import Step
 from tillhouse.session import output_folder
 from tillhouse.sources.database import Database
 from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.store import Version
 
 
 class PlannedStop(Exception):
@@ -24,9 +25,9 @@ class PlannedStop(Exception):
 def resume_after_stop(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load users, orders and lines in three starts that share nothing but the `target` folder.
 
-    The first start stops in the last delivery, with its orders published and its lines written but not
-    published. The second finishes the load. The third finds nothing to do, and the drill fails if it
-    publishes anything. Returns control figures of the three tables, which equal those of an unbroken run.
+    The first start stops in the last delivery, with its orders published and its lines written but not published.
+    The second finishes the load, and must keep every part that was published before the stop, and so every id. The
+    third must publish nothing. Returns control figures of the three tables, which equal those of an unbroken run.
     """
     root = output_folder(spark, target)
 
@@ -41,15 +42,18 @@ def resume_after_stop(spark: SparkSession, source: str, target: str | None = Non
 
     with suppress(PlannedStop):
         first.run(before_publish=stop_before_last_lines)
-    finished = _version_numbers(start().run())
+    stopped = _versions(first.db)
+    finished = _versions(start().run())
+    if any(not set(stopped[name].parts) <= set(finished[name].parts) for name in stopped):
+        raise RuntimeError("the restart replaced rows that had been published")
     db = start().run()
-    if _version_numbers(db) != finished:
+    if _versions(db) != finished:
         raise RuntimeError("a start with nothing to do published a table")
     return stack(_control_figures(db, Snapshot(spark, source), name) for name in ("users", "orders", "order_details"))
 
 
-def _version_numbers(db: Database) -> dict[str, int]:
-    return {name: db.version(name).number for name in db.tables}
+def _versions(db: Database) -> dict[str, Version]:
+    return {name: db.version(name) for name in db.tables}
 
 
 def _control_figures(db: Database, snapshot: Snapshot, name: str) -> DataFrame:

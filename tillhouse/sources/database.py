@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
@@ -18,6 +19,8 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.snapshot import EXPORTED, Snapshot
 from tillhouse.sources.store import TableStore, Version, rewrite
 
+log = logging.getLogger(__name__)
+
 # The progress entry of tables that started from a snapshot.
 IMPORTED = "imported"
 
@@ -70,6 +73,8 @@ def create_tables(db: Database, snapshot: Snapshot, names: Collection[str], copy
     if not missing:
         return
     exported = [name for name in TABLES if name in EXPORTED and db.files.exists(snapshot.path(name))]
+    if exported and (absent := [name for name in missing if name in EXPORTED and name not in exported]):
+        log.warning("the snapshot in %s lacks %s, which start empty", snapshot.folder, ", ".join(absent))
     highest = _highest_ids(snapshot, exported, missing)
 
     def create(*in_order: str) -> None:

@@ -28,13 +28,13 @@ class Warehouse(TableStore):
 class Extract:
     """The operational tables `db` as they are at the load time `load_ts`.
 
-    With `at_current_prices`, new sales are valued from their lines instead of their stored totals. That is what
-    a delivery's repricing would give them, without having to wait for all orders to be rewritten.
+    `follows_delivery` says that `db` is a `Database` which has just taken the delivery of that time, so that the
+    rules of its loaders can be relied on.
     """
 
     db: OperationalTables
     load_ts: datetime
-    at_current_prices: bool = False
+    follows_delivery: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.db[name]

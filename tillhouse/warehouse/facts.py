@@ -13,7 +13,7 @@ from tillhouse.functions import money
 from tillhouse.functions.dates import day_of, timestamp
 from tillhouse.model.operational import ORDERS
 from tillhouse.operators.history import version_at
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, present_in
 from tillhouse.operators.merge import upsert_if_changed
 from tillhouse.operators.rejects import reject_when, with_rejection
 from tillhouse.sources.store import Change, append, rewrite
@@ -32,17 +32,8 @@ _SALE_NEEDS = {
 
 
 def as_sales(orders: DataFrame, db: Tables) -> DataFrame:
-    """Add a sale's keys, email and amounts to orders. What does not exist is null."""
-    orders = lookup(orders, db["payment_methods"], ["payment_method_id"], "payment_method_id AS payment_method_key")
-    orders = lookup(orders, db["order_statuses"], ["order_status_id"], "order_status_id AS order_status_key")
-    orders = lookup(orders, db["promotions"], ["promotion_id"], "promotion_id AS promotion_key", "discount_percent")
-    return lookup(orders, db["users"], ["user_id"], "email").withColumns(
-        {
-            "order_date_key": day_of("created_at"),
-            "total_revenue": money.amount("total_amount"),
-            "total_discount": money.discount("total_amount", "discount_percent"),
-        }
-    )
+    """Add a sale's keys, amounts and email to orders. What does not exist is null."""
+    return lookup(_with_keys_and_amounts(orders, db), db["users"], ["user_id"], "email")
 
 
 def sales(db: Tables) -> DataFrame:
@@ -50,8 +41,13 @@ def sales(db: Tables) -> DataFrame:
 
     A sale is an order with a time, a line, and an existing user, payment method and status.
     """
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in _SALE_NEEDS.values())
-    return as_sales(db["orders"].join(_per_order(db["order_details"]), "order_id"), db).where(complete)
+    return present_in(sales_of_any_user(db), db["users"], ["user_id"])
+
+
+def sales_of_any_user(db: Tables) -> DataFrame:
+    """As `sales`, before the user is checked, for jobs that first reduce each user's sales to a few rows."""
+    orders = _with_keys_and_amounts(db["orders"].join(_per_order(db["order_details"]), "order_id"), db)
+    return orders.where("created_at IS NOT NULL AND payment_method_key IS NOT NULL AND order_status_key IS NOT NULL")
 
 
 def promotion_totals(db: Tables) -> DataFrame:
@@ -78,10 +74,11 @@ def promotion_totals(db: Tables) -> DataFrame:
 def append_sales(wh: Warehouse, extract: Extract) -> Change:
     """Add the orders that have become sales.
 
-    An order can only become a sale by getting its first lines, so the lines since the last load suffice.
+    An order can only become a sale by getting its first lines, so the lines since the last load suffice. A delivery
+    reprices all orders; after one, sales are valued from their lines, and need not wait for that rewrite.
     """
     lines = extract.news("order_details", wh.last_load("fact_sales"))
-    if extract.at_current_prices:
+    if extract.follows_delivery:
         lines = lookup(lines, extract["products"], ["product_id"], "price")
         totals = _per_order(lines, "sum(quantity * price) AS priced")
     else:
@@ -112,10 +109,12 @@ def append_sale_lines(wh: Warehouse, extract: Extract) -> Change:
     pairs = lines.groupBy("order_id", "product_id").agg(
         F.min("order_detail_id").alias("order_detail_key"), F.sum("quantity").alias("quantity")
     )
+    # A delivery never adds lines to a pair that has some, so its pairs need no comparison with the whole fact.
+    if not extract.follows_delivery:
+        pairs = absent_from(pairs, wh["fact_order_details"], ["order_id", "product_id"])
     versions = extract["products"].select("product_id", "sku").join(wh["dim_product"].where("is_active"), "sku")
 
-    new = absent_from(pairs, wh["fact_order_details"], ["order_id", "product_id"])
-    new = lookup(new, versions, ["product_id"], "product_key", "current_price AS unit_price")
+    new = lookup(pairs, versions, ["product_id"], "product_key", "current_price AS unit_price")
     new = lookup(new, wh["fact_sales"], ["order_id"], "sales_key")
     new = new.withColumns(
         {"line_total": money.line_amount("quantity", "unit_price"), "load_ts": timestamp(extract.load_ts)}
@@ -133,3 +132,16 @@ def merge_promotion_totals(wh: Warehouse, db: Tables) -> Change:
 def _per_order(lines: DataFrame, *more: str) -> DataFrame:
     measures = ["sum(quantity) AS total_quantity", "count(*) AS line_count", *more]
     return lines.groupBy("order_id").agg(*map(F.expr, measures))
+
+
+def _with_keys_and_amounts(orders: DataFrame, db: Tables) -> DataFrame:
+    orders = lookup(orders, db["payment_methods"], ["payment_method_id"], "payment_method_id AS payment_method_key")
+    orders = lookup(orders, db["order_statuses"], ["order_status_id"], "order_status_id AS order_status_key")
+    orders = lookup(orders, db["promotions"], ["promotion_id"], "promotion_id AS promotion_key", "discount_percent")
+    return orders.withColumns(
+        {
+            "order_date_key": day_of("created_at"),
+            "total_revenue": money.amount("total_amount"),
+            "total_discount": money.discount("total_amount", "discount_percent"),
+        }
+    )
