@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import groupby
@@ -108,25 +108,27 @@ class OperationalLoad:
         With `catch_up`, a backlog is applied in one pass instead. The tables end the same, but are read and
         written once, and the states between the deliveries are never published.
         """
-        for steps, deliveries in list(self._pending(self.deliveries, catch_up)):
+        for steps, deliveries in self._pending(self.deliveries, catch_up):
             run_steps(self.db, steps, Batch(self.feeds, deliveries), deliveries, before_publish)
         return self.db
 
     def run_delivery(self, delivery: datetime) -> None:
         """Apply what is pending of one delivery."""
-        for steps, deliveries in list(self._pending([delivery], catch_up=False)):
+        for steps, deliveries in self._pending([delivery], catch_up=False):
             run_steps(self.db, steps, Batch(self.feeds, deliveries), deliveries)
 
-    def _pending(self, deliveries: Sequence[datetime], catch_up: bool) -> Iterator[tuple[list[Step], list[datetime]]]:
+    def _pending(self, deliveries: Sequence[datetime], catch_up: bool) -> list[tuple[list[Step], list[datetime]]]:
         """Batches of deliveries, each with the steps that have yet to apply all of it."""
         finished = {step.name: finished_loads(self.db, step) for step in self.steps}
 
         def open_steps(delivery: datetime) -> list[Step]:
             return [step for step in self.steps if self._is_open(step, finished[step.name], delivery)]
 
-        for steps, alike in groupby(deliveries, key=open_steps):
-            for batch in [list(alike)] if catch_up else [[delivery] for delivery in alike]:
-                yield [step if self._calls_for(step, batch) else step.idle() for step in steps], batch
+        return [
+            ([step if self._calls_for(step, batch) else step.idle() for step in steps], batch)
+            for steps, alike in groupby(deliveries, key=open_steps)
+            for batch in ([list(alike)] if catch_up else [[delivery] for delivery in alike])
+        ]
 
     def _is_open(self, step: Step, finished: Sequence[datetime], delivery: datetime) -> bool:
         if not finished or delivery > finished[-1]:

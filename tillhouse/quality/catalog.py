@@ -52,6 +52,7 @@ def product_delete_preview(spark: SparkSession, source: str) -> DataFrame:
     A row without a sku might be any product, so a delivery that has one proves no absence.
     """
     snapshot, rows = Snapshot(spark, source), Feeds(spark, source).unchecked("products")
+    # One row per delivery, however large the catalog.
     deliveries = dict(rows.groupBy("load_ts").agg(F.expr("every(sku IS NOT NULL)")).collect())
     complete = timestamps(load_ts for load_ts, all_named in deliveries.items() if all_named)
 

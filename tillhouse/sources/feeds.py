@@ -118,7 +118,7 @@ class Feeds:
         return stack([empty_table(self.spark, RAW_LINES), *files])
 
     def deliveries(self, names: Collection[str] = FEEDS) -> list[datetime]:
-        """The times at which any of the named feeds arrived, oldest first."""
+        """The times at which any of the named feeds arrived, oldest first. Collects a row per feed and delivery."""
         if unknown := [name for name in names if name not in self._arrivals]:
             found = self._arrival_times(unknown).distinct().collect()
             self._arrivals |= {name: [row.load_ts for row in found if row.feed == name] for name in unknown}
