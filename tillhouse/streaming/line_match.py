@@ -52,12 +52,13 @@ def start_line_match(
         "order_time",
         f"explode(sequence(0L, {salts - 1})) AS order_salt",
     )
-    # The last test is the exact one. The one before it bounds the state, with slack for daylight saving.
-    slack = f"INTERVAL {PATIENCE_DAYS + 1} DAYS"
+    # The inequalities bound the state, with slack for daylight saving. The exact limit is written as an equality,
+    # because Spark tries to read a state bound from every inequality and logs an error where it cannot.
+    patience, slack = f"INTERVAL {PATIENCE_DAYS} DAYS", f"INTERVAL {PATIENCE_DAYS + 1} DAYS"
     matches = f"""
         email = order_email AND created_at = order_created_at AND salt = order_salt
         AND order_time >= line_time - {slack} AND order_time <= line_time + {slack}
-        AND abs(unix_micros(order_time) - unix_micros(line_time)) <= {PATIENCE_DAYS} * 86400000000
+        AND greatest(abs(order_load_ts - load_ts), {patience}) = {patience}
     """
     joined = _on_delivery_clock(salted, "line_time").join(waiting_orders, F.expr(matches), "left")
     writer = conform(joined.withColumnRenamed("load_ts", "line_load_ts"), MATCHES).writeStream.trigger(**trigger)
