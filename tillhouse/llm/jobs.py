@@ -9,17 +9,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import read_corpus_table
+from tillhouse.llm.decontamination import contamination
+from tillhouse.llm.jaccard_join import near_duplicates
+from tillhouse.llm.line_dedup import LineIndex
 from tillhouse.llm.packing import pack, token_pieces
 from tillhouse.llm.quality_classifier import QualityNetwork, fit_quality_network
+from tillhouse.llm.quality_rules import apply_rules, calibrate, text_statistics
+from tillhouse.llm.secret_scan import PATTERNS, TAGGED, fit_secret_scanner
+from tillhouse.llm.sharding import hilbert_shards
 from tillhouse.llm.tokens import token_count, tokenizer_path
 from tillhouse.llm.toxicity import fit_toxicity_classifier
-from tillhouse.session import measure
+from tillhouse.session import checkpoint, measure, output_folder
 
 SCORE_THRESHOLD = 0.3
 QUALITY_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
 TOXICITY_HELD_OUT = "crc32(CAST(doc_id AS string)) % 4 = 2"
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+BENCHMARK_WINDOW = 10
+FREQUENT_LINE_DOCUMENTS = 10
+SHARDS, SHARD_DIMENSIONS = 8, ("lang", "source", "size")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,17 +59,87 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(docs, classifier.score(), TOXICITY_HELD_OUT)
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of every document that lie in a passage of the benchmark, and the items they come from."""
+    docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark, BENCHMARK_WINDOW).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS bigint) AS n_items",
+        "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the lines that many documents share out of every document, and give a checksum of what stays."""
+    cleaned = without_frequent_lines(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold every document to the base rules, and to rules calibrated per language on the quality labels."""
+    statistics = checkpoint(text_statistics(read_corpus_table(spark, folder, "documents"), stratum="lang"))
+    labels = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", "quality AS label")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdicts = apply_rules(statistics, calibrate(statistics, labels))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("reasons"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles overlap by 90 percent or more."""
+    return near_duplicates(read_corpus_table(spark, folder, "documents"), shingle_words=3, percent=90).drop("text_hash")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """List the spans of every document that hold a credential."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_corpus_table(spark, folder, "documents")
+    matched = f"filter(found, span -> span.kind <> '{TAGGED}')"
+    return docs.select("doc_id", fit_secret_scanner(docs).spans().alias("found")).selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(found, span -> span.kind = '{kind}')) AS bigint) AS n_{kind}" for kind in PATTERNS),
+        f"sha2({listed(matched)}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize all documents and give each piece its place in a training sequence."""
     return packing_manifest(read_corpus_table(spark, folder, "documents"))
 
 
+def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into shards of equal row counts, along a curve through language, source and size."""
+    described = read_corpus_table(spark, folder, "documents").selectExpr(
+        "doc_id",
+        "lang",
+        "source",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+    )
+    return hilbert_shards(described, SHARD_DIMENSIONS, SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    )
+
+
 def quality_network(docs: DataFrame, folder: str) -> QualityNetwork:
     """The network fitted to those of `docs` that have a label in the folder and are not held out."""
     labels = read_corpus_table(docs.sparkSession, folder, "labels").where(f"NOT {QUALITY_HELD_OUT}")
     return fit_quality_network(docs, labels.selectExpr("doc_id", "quality AS label"))
 
 
+def without_frequent_lines(docs: DataFrame) -> DataFrame:
+    """`docs` as cleaned by a new line index of just these documents."""
+    index = LineIndex(docs.sparkSession, output_folder(docs.sparkSession), FREQUENT_LINE_DOCUMENTS)
+    index.insert(docs)
+    return index.dedupe(docs)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of `docs`, each with a checksum in place of its token ids."""
     pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, SEQUENCE_TOKENS)
