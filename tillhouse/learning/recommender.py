@@ -13,25 +13,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.learning.results import TrainingRun
-from tillhouse.operators.lookup import absent_from, present_in
+from tillhouse.operators.lookup import absent_from, present_in, splittable
 from tillhouse.operators.merge import stack
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import checkpoint, measure, measured_checkpoint, side_by_side
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import save_table
 
-# The best-selling products each start a taste; tastes that belong together then merge.
-STARTING_TASTES = 256
-
 # How often products take the taste of their buyers, and buyers again that of their products.
 REFINEMENTS = 1
 
+# A product with more than this share of all purchases is bought by everyone, and says little about taste.
+STAPLE_SHARE = 0.005
+
+# The places of a ranking that one customer needs are spread over tasks in blocks of this many.
+PLACES_PER_BLOCK = 500
+
 
 def learn_tastes(purchases: DataFrame, customers: DataFrame, products: DataFrame, purchase_count: int) -> DataFrame:
-    """The `taste` of each `user_id` that any taste reaches. `customers` and `products` hold each one's `degree`."""
-    leaders = products.orderBy(F.desc("degree"), "product_id").limit(STARTING_TASTES)
-    seeds = leaders.withColumn("taste", F.col("product_id"))
-    tastes = _adopt_tastes(customers, "user_id", seeds, "product_id", purchases, purchase_count)
+    """The `taste` of every `user_id`. `customers` and `products` hold each one's `degree`.
+
+    Any product can start a taste. A customer begins with their best-selling one, passing over the staples that
+    more than a small share of all purchases are of. Tastes that belong together then merge.
+    """
+    appeal = f"IF(degree > {STAPLE_SHARE} * {purchase_count}, -degree, degree)"
+    first_taste = F.expr(f"max_by(product_id, struct({appeal}, product_id)) AS taste")
+    bought = purchases.join(products, "product_id").groupBy("user_id")
+    tastes = checkpoint(bought.agg(F.count("*").alias("degree"), first_taste))
     for _ in range(REFINEMENTS):
         of_products = _adopt_tastes(products, "product_id", tastes, "user_id", purchases, purchase_count)
         tastes = _adopt_tastes(customers, "user_id", of_products, "product_id", purchases, purchase_count)
@@ -88,13 +96,12 @@ def _adopt_tastes(
     nodes: DataFrame, id: str, neighbours: DataFrame, neighbour_id: str, purchases: DataFrame, purchase_count: int
 ) -> DataFrame:
     """Give each node the taste that is most common among its neighbours, less what chance would give it."""
-    # At most STARTING_TASTES rows, whatever the size of the shop.
     shares = neighbours.groupBy("taste").agg((F.sum("degree") / purchase_count).alias("share"))
     return checkpoint(
         purchases.join(neighbours, neighbour_id)
         .groupBy(id, "taste")
         .agg(F.count("*").alias("votes"))
-        .join(F.broadcast(shares), "taste")
+        .join(splittable(shares), "taste")
         .join(nodes, id)
         .groupBy(id, "degree")
         .agg(F.expr("max_by(taste, struct(votes - degree * share, taste)) AS taste"))
@@ -110,9 +117,11 @@ def _favourites(purchases: DataFrame, tastes: DataFrame, best_sellers: DataFrame
 
 def _leaders(customers: DataFrame, ranking: DataFrame, places: int, *within: str) -> DataFrame:
     """As much of a ranking as is sure to hold a customer's best `places`, even if all they bought comes first."""
+    blocks = customers.selectExpr("*", f"explode(sequence(1, degree + {places}, {PLACES_PER_BLOCK})) AS first")
     # A fixed number of partitions, or Spark would merge them for being small just before their rows multiply.
-    spread = customers.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
-    reach = spread.selectExpr("user_id", *within, f"explode(sequence(1, degree + {places})) AS place")
+    spread = blocks.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "first")
+    last = f"least(first + {PLACES_PER_BLOCK - 1}, degree + {places})"
+    reach = spread.selectExpr("user_id", *within, f"explode(sequence(first, {last})) AS place")
     return reach.join(ranking, [*within, "place"]).select("user_id", "product_id", "score")
 
 

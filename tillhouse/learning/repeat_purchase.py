@@ -65,6 +65,8 @@ def predict_repeat_purchase(
         # The saved model has no training summary, which holds the session and cannot always be sent to tasks.
         model = PipelineModel.load(run.model_path)
         customers, probability = model.transform(customers), 1 - vector_to_array("odds")[0]
+    else:
+        run.save_constant_model(probability="0.5D")
     scored, outcomes = measured_checkpoint(
         customers.select("user_id", "past_orders", "recency_days", "ordered_again", probability.alias("probability")),
         mixed="any(ordered_again) AND NOT every(ordered_again)",

@@ -10,6 +10,8 @@ import logging
 import uuid
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ class TrainingRun:
         self.store = TableStore(spark, target, by_name(EVALUATION))
         self.model_path = f"{self.store.root}/model-{uuid.uuid4().hex}"
 
+    def save_constant_model(self, **answers: str) -> None:
+        """Where there is nothing to learn, save a model that gives every row the same SQL `answers`."""
+        columns = ", ".join(f"{answer} AS {name}" for name, answer in answers.items())
+        PipelineModel([SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")]).save(self.model_path)
+
     def report(self, scores: Mapping[str, float | None]) -> None:
         """Log the scores and publish them as the `evaluation` table."""
         log.info("%s scored %s", self.model_path, dict(scores))

@@ -32,13 +32,16 @@ def segment_pipeline(segments: int) -> Pipeline:
 def segment_customers(spark: SparkSession, source: str, target: str | None = None, segments: int = 5) -> DataFrame:
     """Put each customer into one of `segments` segments. The saved model holds the scaling and the centres.
 
-    If no two customers differ, there is nothing to learn and all are in segment 0.
+    If no two customers differ, there is nothing to learn, and the model puts all into segment 0.
     """
     customers, count = purchase_summaries(Snapshot(spark, source).dated_orders())
     spreads = " OR ".join(f"greatest(min({name}), 0) < max({name})" for name in MEASURES)
+    run = TrainingRun(spark, target)
     if not measure(customers, differ=spreads)["differ"]:
+        run.save_constant_model(segment="0")
+        run.report({"mean_squared_distance": 0.0})
         return customers.select("user_id", *MEASURES, F.lit(0).alias("segment"))
-    run, model = TrainingRun(spark, target), segment_pipeline(segments).fit(customers)
+    model = segment_pipeline(segments).fit(customers)
     model.save(run.model_path)
     run.report({"mean_squared_distance": model.stages[-1].summary.trainingCost / count})
     return model.transform(customers).select("user_id", *MEASURES, "segment")
