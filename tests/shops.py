@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.model.feeds import RAW_LINES, TYPED_FEEDS, as_delivered
+from tillhouse.model.feeds import OPENING_LINES, RAW_LINES, TYPED_FEEDS, as_delivered
 from tillhouse.model.spec import by_name
 from tillhouse.sources.snapshot import EXPORTED
 
@@ -16,7 +16,7 @@ NOV = datetime(2025, 11, 1, 2)
 DEC = datetime(2025, 12, 1, 2)
 JAN = datetime(2026, 1, 1, 2)
 
-INPUT_TABLES = by_name(*EXPORTED.values(), *map(as_delivered, TYPED_FEEDS), RAW_LINES)
+INPUT_TABLES = by_name(*EXPORTED.values(), *map(as_delivered, TYPED_FEEDS), RAW_LINES, OPENING_LINES)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -50,7 +50,7 @@ def write_table(path, table, rows):
 
 
 def write_shop(folder, **tables):
-    """Write all twelve input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     assert set(tables) <= set(INPUT_TABLES)
     for name, table in INPUT_TABLES.items():
         write_table(Path(folder) / f"{name}.parquet", table, tables.get(name, []))

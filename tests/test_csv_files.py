@@ -14,7 +14,7 @@ from tests.shops import DEC, NOV, deliver
 from tillhouse.model.spec import plain_table
 from tillhouse.plans.end_to_end import feeds_to_reports_run
 from tillhouse.reports import operational, warehouse
-from tillhouse.sources.csv_files import read_csv, read_delivered_lines
+from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Feeds
 from tillhouse.staging.csv_jobs import review_csv_round_trip, stage_csv_feeds, stage_order_line_files
@@ -58,7 +58,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, source, configure,
     files = [(NOV, "a.csv", 700), (NOV, "b.csv", 3), (DEC, "a.csv", 400)]
     for load_ts, name, size in files:
         deliver(source, "brands", *map(str, range(2, size + 1)), load_ts=load_ts, name=name)
-    lines = read_delivered_lines(spark, str(source), "brands").where("line_no > 1").orderBy("row_id")
+    lines = Feeds(spark, str(source)).raw_lines("brands").where("line_no > 1").orderBy("row_id")
     expected = [(load_ts, number, str(number)) for load_ts, _, size in files for number in range(2, size + 1)]
     assert rows_of(lines, "load_ts", "line_no", "raw_line") == expected
 

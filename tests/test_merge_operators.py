@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows
 from tests.shops import DEC, JAN, NOV
 from tillhouse.operators.dedupe import first_by, last_by
-from tillhouse.operators.history import merge_history, value_as_of
+from tillhouse.operators.history import merge_history, new_versions, value_as_of
 from tillhouse.operators.lookup import absent_from, lookup, present_in
 from tillhouse.operators.merge import first_arrivals, snapshot_changes, update_from, upsert, upsert_if_changed
+from tillhouse.session import checkpoint
 
 HISTORY = "k int, v int, record_start_date timestamp_ntz, record_end_date timestamp_ntz, is_active boolean"
 
@@ -90,7 +91,8 @@ def test_history_is_the_same_however_the_loads_are_grouped(spark, seen, split):
     frame = spark.createDataFrame(states, "load_ts timestamp_ntz, k int, v int")
     history = spark.createDataFrame([], HISTORY)
     for loads in (f"month(load_ts) <= {split}", f"month(load_ts) > {split}"):
-        history = merge_history(history, frame.where(loads), ["k"], ["v"])
+        opened = new_versions(frame.where(loads), ["k"], ["v"], history.where("is_active"))
+        history = checkpoint(merge_history(history, opened, ["k"]))
     assert_rows(history, expected)
 
 

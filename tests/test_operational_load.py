@@ -93,7 +93,7 @@ def test_a_stopped_run_shows_only_published_tables_and_goes_on_from_there(spark,
 
 def test_a_delivery_older_than_a_finished_one_is_refused(spark, tmp_path, target):
     jobs.load_addresses(spark, shops.write_shop(tmp_path / "a", feed_users=[fed_user(DEC, "ann")]), target)
-    with pytest.raises(ValueError, match="cannot take the delivery of 2025-11-01"):
+    with pytest.raises(ValueError, match="cannot take users of 2025-11-01"):
         jobs.load_addresses(spark, shops.write_shop(tmp_path / "b", feed_users=[fed_user(NOV, "ann")]), target)
 
 

@@ -71,9 +71,6 @@ ORDER_DETAILS_ARCHIVE = Table("order_details_archive", ORDER_DETAILS.fields)
 TYPED_FEEDS = by_name(USERS, PRODUCTS, ORDERS, ORDER_DETAILS, REVIEWS)
 NUMBERED_FEEDS = ("users", "products", "orders")
 
-# Feeds with free text. In their CSV files, a quoted field may hold line breaks.
-MULTILINE_FEEDS = ("users", "products", "reviews")
-
 # Feeds that arrive as CSV text, one record to a line.
 TEXT_FEEDS = by_name(
     Table("payment_methods", (text("name", 50),)),
@@ -91,6 +88,8 @@ FEEDS = TYPED_FEEDS | TEXT_FEEDS
 RAW_LINES = plain_table(
     "feed_csv", row_id="bigint", feed="string", file_name="string", line_no="int", raw_line="string", load_ts=TIMESTAMP
 )
+# The lines of a flat folder of CSV files, which are one delivery and carry no time.
+OPENING_LINES = Table("opening_csv", RAW_LINES.fields[:-1])
 
 
 def as_delivered(feed: str) -> Table:

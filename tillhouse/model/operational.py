@@ -1,19 +1,24 @@
-"""The thirteen normalized operational tables, and the three that keep books on their loading.
+"""The thirteen normalized operational tables, and the four that keep books on their loading.
 
 `load_ts` is the delivery that gave a row its values. Tables whose rows can be overwritten also have
 `first_load_ts`, the delivery that brought the row. Both are null for rows taken over from a snapshot.
+`priced_at` is the delivery that last changed a product's price or computed an order's total.
 """
 
 from __future__ import annotations
 
 from tillhouse.model import feeds
-from tillhouse.model.spec import AMOUNT, TIMESTAMP, Field, Table, by_name, entity, link, plain_table, text
+from tillhouse.model.spec import AMOUNT, TIMESTAMP, Field, Table, by_name, entity, link, month_number, plain_table, text
 
 LOAD_TS = Field("load_ts", TIMESTAMP)
 FIRST_LOAD_TS = Field("first_load_ts", TIMESTAMP)
+PRICED_AT = Field("priced_at", TIMESTAMP)
+
+# Orders and their lines are kept by the month of the order.
+ORDER_MONTH = month_number("created_at")
 
 # Columns that describe a row's loading, not the shop.
-LOAD_COLUMNS = ("load_ts", "first_load_ts", "is_inferred", "delete_blocked")
+LOAD_COLUMNS = ("load_ts", "first_load_ts", "priced_at", "order_month", "is_inferred", "delete_blocked")
 
 ADDRESSES = entity("addresses", "address_id", *feeds.ADDRESS, LOAD_TS, key=feeds.ADDRESS_COLUMNS)
 USERS = entity(
@@ -54,6 +59,7 @@ PRODUCTS = entity(
     link("availability_status_id", "availability_statuses"),
     # True if the newest catalog omits the product but other rows still name it.
     Field("delete_blocked", "boolean", default="false"),
+    PRICED_AT,
     FIRST_LOAD_TS,
     LOAD_TS,
     key=("sku",),
@@ -78,8 +84,10 @@ ORDERS = entity(
     link("order_status_id", "order_statuses", required=False),
     link("promotion_id", "promotions", required=False),
     Field("total_amount", AMOUNT, required=True, default="0"),
+    PRICED_AT,
     LOAD_TS,
     key=("user_id", "created_at"),
+    section=ORDER_MONTH,
 )
 ORDER_DETAILS = entity(
     "order_details",
@@ -87,7 +95,9 @@ ORDER_DETAILS = entity(
     link("order_id", "orders"),
     link("product_id", "products"),
     feeds.QUANTITY,
+    Field("order_month", "int"),
     LOAD_TS,
+    section="coalesce(order_month, 0)",
 )
 REVIEWS = entity(
     "reviews",
@@ -130,6 +140,7 @@ CATALOG_OFFERS = Table("catalog_offers", (*feeds.PRODUCTS.fields, LOAD_TS), key=
 PRODUCT_REMOVALS = plain_table(
     "product_removals", product_id="bigint", sku="string", blocked="boolean", load_ts=TIMESTAMP
 )
+NAMED_SKUS = plain_table("named_skus", sku="string")
 FINISHED_DELIVERIES = plain_table("finished_deliveries", load_ts=TIMESTAMP)
 
-BOOKKEEPING = by_name(CATALOG_OFFERS, PRODUCT_REMOVALS, FINISHED_DELIVERIES)
+BOOKKEEPING = by_name(CATALOG_OFFERS, PRODUCT_REMOVALS, NAMED_SKUS, FINISHED_DELIVERIES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 TIMESTAMP = "timestamp_ntz"
@@ -35,7 +35,8 @@ class Table:
     `id` is the primary key and `key` the business key, in which nulls are equal. Where `generates_ids`
     is set, ids are handed out by this table and only ever rise. Files are sorted by `sorted_by`, so that
     Parquet statistics can skip rows for filters on it. A table that keeps the `history_of` a column has
-    exactly one active row for each of its values.
+    exactly one active row for each of its values. `section` is a SQL integer by which the files are partitioned, so
+    that a load can read and replace only the sections it touches.
     """
 
     name: str
@@ -45,6 +46,7 @@ class Table:
     generates_ids: bool = False
     sorted_by: tuple[str, ...] = ()
     history_of: str | None = None
+    section: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -77,5 +79,14 @@ def link(name: str, table: str, required: bool = True) -> Field:
     return Field(name, "bigint", required=required, refers_to=table)
 
 
+def in_sections(table: Table, section: str) -> Table:
+    return replace(table, section=section)
+
+
+def month_number(time: str) -> str:
+    """SQL for the section of a date or timestamp: 202506 for June 2025, and 0 for null."""
+    return f"coalesce(100 * year({time}) + month({time}), 0)"
+
+
 def by_name(*tables: Table) -> dict[str, Table]:
     return {table.name: table for table in tables}

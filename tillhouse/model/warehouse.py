@@ -6,7 +6,7 @@ Text has no length limits here. They guard what feeds may load; the warehouse ta
 from __future__ import annotations
 
 from tillhouse.model import feeds
-from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, Field, Table, by_name, entity, link, required
+from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, Field, Table, by_name, entity, link, month_number, required
 
 LOAD_TS = required("load_ts", TIMESTAMP)
 
@@ -16,6 +16,9 @@ VALIDITY = (
     Field("record_end_date", TIMESTAMP, rule="record_end_date > record_start_date"),
     required("is_active", "boolean", "is_active = (record_end_date IS NULL)"),
 )
+# The two sections of a history. Closed versions are only ever appended to.
+CLOSED, OPEN = 0, 1
+BY_VALIDITY = f"IF(is_active, {OPEN}, {CLOSED})"
 
 DIM_TIME = Table(
     "dim_time",
@@ -26,6 +29,8 @@ DIM_ADDRESS = entity(
     "dim_address",
     "address_key",
     *(Field(field.name, required=field.required) for field in feeds.ADDRESS),
+    # The id under which the source first showed the address, if it gives addresses ids.
+    Field("address_id", "bigint"),
     key=feeds.ADDRESS_COLUMNS,
 )
 DIM_CUSTOMER = entity(
@@ -38,6 +43,7 @@ DIM_CUSTOMER = entity(
     *VALIDITY,
     key=("email", "record_start_date"),
     history_of="email",
+    section=BY_VALIDITY,
 )
 DIM_CATEGORY = entity(
     "dim_category",
@@ -65,6 +71,7 @@ DIM_PRODUCT = entity(
     "dim_product",
     "product_key",
     required("sku"),
+    Field("product_id", "bigint"),
     Field("product_name"),
     link("category_key", "dim_category", required=False),
     link("brand_key", "dim_brand", required=False),
@@ -73,6 +80,7 @@ DIM_PRODUCT = entity(
     *VALIDITY,
     key=("sku", "record_start_date"),
     history_of="sku",
+    section=BY_VALIDITY,
 )
 
 # The next three dimensions use the operational id as their key.
@@ -109,6 +117,7 @@ FACT_SALES = entity(
     LOAD_TS,
     key=("order_id",),
     sorted_by=("order_date_key",),
+    section=month_number("order_date_key"),
 )
 FACT_ORDER_DETAILS = Table(
     "fact_order_details",
@@ -116,6 +125,7 @@ FACT_ORDER_DETAILS = Table(
         required("order_detail_key", "bigint"),
         link("sales_key", "fact_sales"),
         link("product_key", "dim_product"),
+        required("order_date_key", "date"),
         required("order_id", "bigint"),
         required("product_id", "bigint"),
         required("quantity", "bigint"),
@@ -125,6 +135,7 @@ FACT_ORDER_DETAILS = Table(
     ),
     id="order_detail_key",
     key=("order_id", "product_id"),
+    section=month_number("order_date_key"),
 )
 FACT_PROMOTION_EFFECTIVENESS = Table(
     "fact_promotion_effectiveness",
@@ -137,7 +148,7 @@ FACT_PROMOTION_EFFECTIVENESS = Table(
         required("total_revenue", AMOUNT),
         required("total_discount", AMOUNT),
         required("total_quantity", "bigint"),
-        # What the latest refresh did to the row: 'inserted', 'updated' or 'unchanged'.
+        # What the latest merge did to the row: 'inserted', 'updated' or 'unchanged'.
         Field("action"),
     ),
     id="promotion_key",

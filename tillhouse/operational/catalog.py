@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import timestamp_sql
+from tillhouse.functions.dates import timestamp, timestamp_sql
 from tillhouse.model.feeds import ARRIVAL_ORDER, IN_STOCK
 from tillhouse.model.operational import CATALOG_KINDS, LOOKUPS
 from tillhouse.operators.dedupe import first_by, last_by
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, narrowed
 from tillhouse.operators.merge import stack, upsert
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import checkpoint
@@ -24,6 +24,9 @@ from tillhouse.sources.tables import Tables
 # Which of several offers of a sku counts: in stock first, then the dearest, then the first sent.
 OFFER_PRIORITY = (f"NOT availability_status_name <=> '{IN_STOCK}'", "-price", "row_id")
 
+# A product stays, although the catalog omits it, if any row of these feeds has ever named its sku.
+NAMING_FEEDS = ("order_details", "reviews", "product_properties")
+
 
 def best_offers(rows: DataFrame, **aggregates: str) -> DataFrame:
     """The catalog row that counts for each delivery and sku."""
@@ -58,30 +61,41 @@ def upsert_products(db: Database, batch: Batch) -> Change:
     offers = last_by(db["catalog_offers"].where(batch.condition), ["sku"], ["load_ts"], first_load_ts="min(load_ts)")
     for kind in CATALOG_KINDS:
         offers = lookup(offers, db[LOOKUPS[kind].name], {f"{kind}_name": "name"}, f"{kind}_id")
-    columns = ["name", "description", "price", *(f"{kind}_id" for kind in CATALOG_KINDS), "load_ts"]
+    offers = lookup(offers, db["products"], ["sku", "price"], "struct(priced_at) AS same_price")
+    offers = offers.withColumn("priced_at", F.expr("IF(same_price IS NULL, load_ts, same_price.priced_at)"))
+    columns = ["name", "description", "price", *(f"{kind}_id" for kind in CATALOG_KINDS), "priced_at", "load_ts"]
     products = upsert(db["products"], offers, ["sku"], columns, partial(db.with_ids, "products"))
     return rewrite(products, audit=batch.condition)
 
 
+def remember_named_skus(db: Database, batch: Batch) -> Change:
+    """Keep the skus that the NAMING_FEEDS have named, so that their old deliveries need never be read again."""
+    named = _named_skus(batch).distinct()
+    known = narrowed(db["named_skus"], named, ["sku"], sum(map(batch.size, NAMING_FEEDS)))
+    return append(absent_from(named, known, ["sku"]), audit=False)
+
+
 def find_removals(db: Database, batch: Batch) -> Change | None:
     """Report the products that the newest catalog omits, and whether something blocks their deletion.
 
     Only the newest catalog decides, so a product that drops out of a backlog and returns keeps its id. Even
     an invalid catalog row keeps a product. A row that links to it, or a feed row that names it, blocks.
+    So does any wrongly quoted record of the catalog, because it may be the one that lists the product.
     """
     newest = _newest_catalog(batch)
     if newest is None:
         return None
-    listed = batch["products"].where(f"load_ts = {timestamp_sql(newest)}").select("sku").distinct()
-    linked = stack(db[table].select("product_id") for table in ("order_details", "reviews", "product_properties"))
-    feeds = [batch.feeds["order_details"], batch.feeds["reviews"], accepted(batch.feeds["product_properties"])]
-    named = stack(feed.select("sku") for feed in feeds)
+    catalog = batch["products"].where(f"load_ts = {timestamp_sql(newest)}")
+    linked, named = stack(db[table].select("product_id") for table in NAMING_FEEDS), db["named_skus"]
+    if waiting := [load_ts for load_ts in batch.feeds.deliveries(NAMING_FEEDS) if load_ts > batch.deliveries[-1]]:
+        named = named.unionByName(_named_skus(Batch(batch.feeds, waiting)))
+    is_garbled = catalog.agg(F.expr("any(reason <=> 'quoting')")).scalar()
 
-    omitted = absent_from(db["products"].select("product_id", "sku"), listed, ["sku"])
+    omitted = absent_from(db["products"].select("product_id", "sku"), catalog.select("sku").distinct(), ["sku"])
     omitted = lookup(omitted, named.distinct(), ["sku"], "true AS is_named")
     omitted = lookup(omitted, linked.distinct(), ["product_id"], "true AS is_linked")
-    outcome = ["coalesce(is_named, is_linked, false) AS blocked", f"{timestamp_sql(newest)} AS load_ts"]
-    return append(omitted.selectExpr("product_id", "sku", *outcome), audit=False)
+    outcome = {"blocked": F.coalesce("is_named", "is_linked", is_garbled, F.lit(False)), "load_ts": timestamp(newest)}
+    return append(omitted.withColumns(outcome), audit=False)
 
 
 def delete_products(db: Database, batch: Batch) -> Change | None:
@@ -109,6 +123,11 @@ def upsert_properties(db: Database, batch: Batch) -> Change:
     return rewrite(properties, rejected_from(records, "product_properties"), audit=batch.condition)
 
 
+def _named_skus(batch: Batch) -> DataFrame:
+    feeds = [batch["order_details"], batch["reviews"], accepted(batch["product_properties"])]
+    return stack(feed.select("sku") for feed in feeds).where("sku IS NOT NULL")
+
+
 def _newest_catalog(batch: Batch) -> datetime | None:
     """The newest delivery of the catalog feed, if it belongs to this batch."""
     newest = max(batch.feeds.deliveries(["products"]), default=None)

@@ -28,7 +28,7 @@ def add_names(table: str, db: Database, batch: Batch) -> Change:
     """Add the unknown names of a plain name list, with ids that rise in order of first arrival."""
     records = batch[table]
     new = absent_from(first_by(accepted(records), ["name"], ARRIVAL_ORDER), db[table], ["name"])
-    numbered = assign_consecutive_ids(new, db.tables[table].id, db.version(table).highest_id, ARRIVAL_ORDER)
+    numbered = assign_consecutive_ids(new, db.tables[table].id, db.last_id(table), ARRIVAL_ORDER)
     return append(numbered, rejected_from(records, table))
 
 
@@ -55,7 +55,7 @@ def merge_categories(db: Database, batch: Batch) -> Change:
     A record with a parent adds the category or moves it, the last one winning. A record without one adds a
     root, but never uproots a known category.
     """
-    records = _check_parents(batch["categories"], db["categories"])
+    records = _check_parents(batch["categories"], _known_parents(db, batch))
     latest = checkpoint(last_by(accepted(records), ["name"], ["parent_name IS NOT NULL", *ARRIVAL_ORDER]))
     listed = latest.selectExpr("name", "false AS is_inferred", "load_ts")
     tree = upsert(db["categories"], listed, ["name"], ["is_inferred"], partial(db.with_ids, "categories"))
@@ -65,14 +65,21 @@ def merge_categories(db: Database, batch: Batch) -> Change:
     return rewrite(tree, rejected_from(records, "categories"), audit=batch.condition)
 
 
-def _check_parents(records: DataFrame, categories: DataFrame) -> DataFrame:
-    """Reject records whose parent is not in the tree by their delivery, nor put there by that delivery.
+def _known_parents(db: Database, batch: Batch) -> DataFrame:
+    """Each `name` and `since` when it may be a parent: one that only the catalog names, from the next delivery on."""
+    next_delivery = "load_ts + INTERVAL 1 MICROSECOND"
+    stored = db["categories"].selectExpr("name", f"IF(is_inferred, {next_delivery}, NULL) AS since")
+    if len(batch.deliveries) == 1:
+        return stored
+    offers = db["catalog_offers"].where(batch.condition)
+    named = offers.groupBy(F.col("category_name").alias("name")).agg(F.expr(f"min({next_delivery}) AS since"))
+    return stored.unionByName(absent_from(named, stored, ["name"]))
 
-    A category that only the catalog has named is a placeholder, and cannot be a parent yet.
-    """
-    placed = categories.where("NOT is_inferred")
-    records = checkpoint(lookup(records, placed, {"parent_name": "name"}, "true AS parent_is_placed"))
-    records = records.withColumn("awaited", F.expr("IF(parent_is_placed, NULL, parent_name)"))
+
+def _check_parents(records: DataFrame, parents: DataFrame) -> DataFrame:
+    """Reject records whose parent is not known by their delivery, nor put into the tree by that delivery."""
+    records = lookup(records, parents, {"parent_name": "name"}, "true AS parent_is_placed", known_since="since")
+    records = checkpoint(records).withColumn("awaited", F.expr("IF(parent_is_placed, NULL, parent_name)"))
     attached = attach_times(accepted(records).selectExpr("name AS node", "awaited AS parent", "load_ts AS time"))
     checked = lookup(records, attached, {"awaited": "node"}, "true AS has_come", known_since="attached_at")
     return reject_when(checked, unknown_parent="awaited IS NOT NULL AND has_come IS NULL")

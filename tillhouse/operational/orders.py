@@ -1,25 +1,28 @@
 """Loaders of orders, their lines and totals, and reviews.
 
-These tables only grow, so a load writes just its new rows. A row is matched with what was known by its own
-delivery; if that fails, it is quarantined and not tried again.
+These tables only grow, so a load writes just its new rows, and of stored orders and lines it reads only the months
+it names. A row is matched with what was known by its own delivery; if that fails, it is quarantined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.functions.dates import timestamp
 from tillhouse.model.feeds import ARRIVAL_ORDER
-from tillhouse.model.operational import LOOKUPS
+from tillhouse.model.operational import LOOKUPS, ORDER_MONTH
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.keys import assign_ids_to_copies
-from tillhouse.operators.lookup import absent_from, lookup, present_in
+from tillhouse.operators.lookup import absent_from, lookup, narrowed, present_in
 from tillhouse.operators.merge import first_arrivals
 from tillhouse.operators.rejects import accepted, reject_when
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, measure, measured_checkpoint, side_by_side
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Batch, rejected_from
 from tillhouse.sources.store import Change, append, rewrite
@@ -31,37 +34,38 @@ def append_orders(db: Database, batch: Batch) -> Change:
 
     An unknown payment method or status falls back to a default, and an unknown promotion to none.
     """
-    rows = checkpoint(_with_user(batch["orders"], db))
-    key = ["user_id", "created_at"]
-    new = absent_from(first_by(accepted(rows).drop("email"), key, ARRIVAL_ORDER), db["orders"], key)
+    size, key = batch.size("orders"), ["user_id", "created_at"]
+    rows, months = side_by_side(
+        db.spark, lambda: checkpoint(_with_user(batch["orders"], db, size)), lambda: _months(batch["orders"])
+    )
+    stored = narrowed(db.read("orders", months), rows, key, size)
+    new = absent_from(first_by(accepted(rows).drop("email"), key, ARRIVAL_ORDER), stored, key)
     new = lookup(new, db["promotions"], {"promotion_code": "code"}, "promotion_id", known_since="first_load_ts")
     for kind in ("payment_method", "order_status"):
         table = LOOKUPS[kind]
         new = lookup(new, db[table.name], {f"{kind}_name": "name"}, table.id, known_since="load_ts")
-        new = new.withColumn(table.id, F.coalesce(table.id, _fallback_id(db, kind)))
+        new = new.withColumn(table.id, F.coalesce(table.id, _fallback_id(db, kind, batch.fallbacks.get(kind))))
     return append(db.with_ids("orders", new), rejected_from(rows, "orders"))
 
 
 def append_lines(db: Database, batch: Batch) -> Change:
-    """Add the lines of each order and product that has none yet. Later deliveries never change them.
-
-    Only orders from before the batch can have stored lines. While late lines name few of those, Spark broadcasts
-    their ids, and the largest table is scanned without being shuffled.
-    """
-    rows = _with_user(batch["order_details"], db)
-    is_old = f"({batch.condition}) IS NOT TRUE AS order_is_old"
-    rows = lookup(rows, db["orders"], ["user_id", "created_at"], "order_id", is_old, known_since="load_ts")
-    rows = checkpoint(_with_product(reject_when(rows, unknown_order="order_id IS NULL"), db))
+    """Add the lines of each order and product that has none yet. Later deliveries never change them."""
+    delivered, size, order = batch["order_details"], batch.size("order_details"), ["user_id", "created_at"]
+    months = _months(delivered)
+    orders = narrowed(db.read("orders", months), accepted(delivered), ["created_at"], size)
+    rows = lookup(_with_user(delivered, db, size), orders, order, "order_id", known_since="load_ts")
+    rows = _with_product(reject_when(rows, unknown_order="order_id IS NULL"), delivered, db, size)
+    rows = checkpoint(rows.withColumn("order_month", F.expr(ORDER_MONTH)))
 
-    old_orders = checkpoint(rows.where("order_is_old").select("order_id").distinct())
-    stored = present_in(db["order_details"], old_orders, ["order_id"]).select("order_id", "product_id")
-    return _append_unseen("order_details", db, batch, rows, stored, values=["quantity"])
+    stored = narrowed(db.read("order_details", months), rows, ["order_id"], size).select("order_id", "product_id")
+    return _append_unseen("order_details", db, batch, rows, stored, values=["quantity", "order_month"])
 
 
 def append_reviews(db: Database, batch: Batch) -> Change:
     """Add the reviews not seen before. Another rating or an edited comment makes another review."""
-    rows = checkpoint(_with_product(_with_user(batch["reviews"], db), db))
-    stored = db["reviews"].select("user_id", "product_id", "rating", "comment")
+    delivered, size, pair = batch["reviews"], batch.size("reviews"), ["user_id", "product_id"]
+    rows = checkpoint(_with_product(_with_user(delivered, db, size), delivered, db, size))
+    stored = narrowed(db["reviews"], rows, pair, size).select(*pair, "rating", "comment")
     return _append_unseen("reviews", db, batch, rows, stored, nulls_equal=True)
 
 
@@ -85,9 +89,40 @@ def repriced_orders(db: Tables) -> DataFrame:
     )
 
 
-def reprice_orders(db: Database, batch: Batch) -> Change:
-    """Bring all totals to current prices. No row, key or link changes, so there is nothing to audit."""
-    return rewrite(repriced_orders(db), audit=False)
+def reprice_orders(db: Database, batch: Batch) -> Change | None:
+    """Bring the totals to current prices: all at first, and then those of orders with a new line or a changed price.
+
+    No row, key or link changes, so there is nothing to audit.
+    """
+    priced_at, seen = batch.deliveries[-1], db.inputs("orders", "order_totals")
+    bookmarks = {name: db.bookmark(name) for name in ("order_details", "prices")}
+    if not seen:
+        change = rewrite(repriced_orders(db).withColumn("priced_at", timestamp(priced_at)), audit=False)
+    else:
+        new_lines, new_prices = (db.changed_since(name, seen[name]) for name in bookmarks)
+        touched = new_lines.unionByName(present_in(db["order_details"], new_prices, ["product_id"]))
+        change = reprice_orders_of(touched, db, priced_at)
+    return change and replace(change, bookmarks=bookmarks)
+
+
+def reprice_orders_of(lines: DataFrame, db: Database, priced_at: datetime) -> Change | None:
+    """Reprice the orders to which these stored `lines` belong, reading and rewriting only their months."""
+    touched, size = measured_checkpoint(
+        lines.select("order_id", "order_month").distinct(),
+        orders="count(*)",
+        months="IF(count(order_month) = count(*), collect_set(order_month), NULL)",
+    )
+    if not size["orders"]:
+        return None
+    # Lines that are linked from a snapshot do not know their month, and linked orders can only be replaced together.
+    months = None if db.version("orders").linked else size["months"]
+    their_lines = narrowed(db.read("order_details", months), touched, ["order_id"], size["orders"])
+    their_lines = present_in(their_lines, touched, ["order_id"])
+    orders = repriced_orders(
+        {"orders": db.read("orders", months), "order_details": their_lines, "products": db["products"]}
+    )
+    stamp = F.when(F.col("priced_lines") > 0, timestamp(priced_at)).otherwise(F.col("priced_at"))
+    return rewrite(orders.withColumn("priced_at", stamp), audit=False, sections=months)
 
 
 def _append_unseen(
@@ -105,24 +140,34 @@ def _append_unseen(
     if len(batch.deliveries) > 1:
         counted = first_arrivals(counted, key, nulls_equal)
     new = absent_from(counted, stored_keys.distinct(), key, nulls_equal)
-    numbered = assign_ids_to_copies(new, db.tables[table].id, db.version(table).highest_id)
+    numbered = assign_ids_to_copies(new, db.tables[table].id, db.last_id(table))
     return append(numbered, rejected_from(rows, table))
 
 
-def _with_user(rows: DataFrame, db: Database) -> DataFrame:
-    matched = lookup(rows, db["users"], ["email"], "user_id", known_since="first_load_ts")
+def _months(rows: DataFrame) -> list[int]:
+    return measure(accepted(rows), months=f"collect_set({ORDER_MONTH})")["months"]
+
+
+def _with_user(rows: DataFrame, db: Database, size: int) -> DataFrame:
+    users = narrowed(db["users"], accepted(rows), ["email"], size)
+    matched = lookup(rows, users, ["email"], "user_id", known_since="first_load_ts")
     return reject_when(matched, unknown_user="user_id IS NULL")
 
 
-def _with_product(rows: DataFrame, db: Database) -> DataFrame:
-    matched = lookup(rows, db["products"], ["sku"], "product_id", known_since="first_load_ts")
+def _with_product(rows: DataFrame, delivered: DataFrame, db: Database, size: int) -> DataFrame:
+    products = narrowed(db["products"], accepted(delivered), ["sku"], size)
+    matched = lookup(rows, products, ["sku"], "product_id", known_since="first_load_ts")
     return reject_when(matched, unknown_product="product_id IS NULL")
 
 
-def _fallback_id(db: Database, kind: str) -> Column:
-    """The lowest id among the members taken over from a snapshot or, without a snapshot, among all."""
+def _fallback_id(db: Database, kind: str, name: str | None) -> Column:
+    """The id of the named member, or else the lowest among those from a snapshot or, without one, among all."""
     table = LOOKUPS[kind]
     members = db[table.name]
-    if db.started_from_snapshot(table.name):
+    if name is not None:
+        members = members.where(F.col("name") == name)
+        if members.isEmpty():
+            raise ValueError(f"the fallback {name!r} is not among the {table.name}")
+    elif db.started_from_snapshot(table.name):
         members = members.where("load_ts IS NULL")
     return members.agg(F.min(table.id)).scalar()

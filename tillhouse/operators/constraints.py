@@ -90,8 +90,8 @@ def violations(
     """Everything that must keep `written` from being published, as `check` and offending `value`.
 
     Keys must be unique in all of `written`. Values and links are checked in `changed`, its new and
-    overwritten rows, because older rows may have been taken over with faults. `parent_ids` holds the id
-    column of each table that `table` links to. Where `written` is added to other rows, its ids must lie above
+    overwritten rows, because older rows may have been taken over with faults. `parent_ids` holds, for each
+    linking column, the ids it may take. Where `written` is added to other rows, its ids must lie above
     theirs, `ids_above`, which proves them unique without reading those rows.
 
     Keys and links share one pre-aggregated shuffle: rows claim values, parents grant them, and a value may be
@@ -110,7 +110,7 @@ def violations(
     for field in table.fields:
         if field.refers_to:
             linked = changed.where(f"{field.name} IS NOT NULL").selectExpr(field.name)
-            ledgers[f"dangling:{field.name}"] = _only_from(linked, parent_ids[field.refers_to])
+            ledgers[f"dangling:{field.name}"] = _only_from(linked, parent_ids[field.name])
     if table.history_of:
         active = written.where("is_active").selectExpr(table.history_of)
         ledgers["several_open_versions"] = _at_most_once(active)

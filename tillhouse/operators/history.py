@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import splittable
 from tillhouse.operators.merge import stack, update_from
-from tillhouse.session import checkpoint
 
 
 def first_versions(states: DataFrame) -> DataFrame:
@@ -20,15 +19,19 @@ def first_versions(states: DataFrame) -> DataFrame:
 
 
 def new_versions(
-    states: DataFrame, keys: Sequence[str], tracked: Sequence[str], *open_versions: DataFrame
+    states: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    *open_versions: DataFrame,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The versions that `states` open, which hold at most one row per key and `load_ts`.
 
     A state opens a version if it differs in a `tracked` column, nulls being equal, from the state before it or, for
-    the first, from the key's row in `open_versions`. Any number of loads takes one shuffle, in which a key has one
-    row per load.
+    the first, from the key's row in `open_versions`. `carried` columns come along without being compared. Any number
+    of loads takes one shuffle, in which a key has one row per load.
     """
-    seen = states.selectExpr(*keys, *tracked, "load_ts AS record_start_date")
+    seen = states.selectExpr(*keys, *tracked, *carried, "load_ts AS record_start_date")
     timeline = stack([seen, *(versions.selectExpr(*keys, *tracked) for versions in open_versions)])
     in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("record_start_date"))
     values = F.struct(*tracked)
@@ -41,25 +44,16 @@ def new_versions(
     )
 
 
-def merge_history(
-    history: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    on_insert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """`history` with the `new_versions` of `states`, the first of which ends its key's open version.
+def merge_history(history: DataFrame, opened: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`history` with the `new_versions` in `opened`, the first of which ends its key's open version.
 
-    Keys without a state stay open, and closed versions pass through without a shuffle. `on_insert` completes the
-    new versions, usually with their surrogate keys.
+    Other keys stay open, and closed versions pass through without a shuffle.
     """
-    active = history.where("is_active")
-    opened = checkpoint(new_versions(states, keys, tracked, active))
     endings = opened.groupBy(*keys).agg(
         F.expr("min(record_start_date) AS record_end_date"), F.expr("false AS is_active")
     )
-    ended = update_from(active, endings, keys, ["record_end_date", "is_active"])
-    return stack([history.where("NOT is_active"), ended, on_insert(opened)]).selectExpr(*history.columns)
+    ended = update_from(history.where("is_active"), endings, keys, ["record_end_date", "is_active"])
+    return stack([history.where("NOT is_active"), ended, opened]).selectExpr(*history.columns)
 
 
 def version_at(rows: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:

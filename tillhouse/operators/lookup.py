@@ -1,6 +1,6 @@
 """Turning business keys into ids, and testing rows against the keys of another table.
 
-None of these joins is forced to broadcast. Spark broadcasts a side whose measured size is small, and
+Only `narrowed` forces a broadcast. Elsewhere Spark broadcasts a side whose measured size is small, and
 otherwise shuffles and splits the partitions of keys that are hot in `rows`. It cannot split `table`, which
 should therefore hold each key once.
 """
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # Column names that both sides share, or a mapping from the left side's names to the right side's.
 Keys = Sequence[str] | Mapping[str, str]
 
+MAX_BROADCAST_KEYS = 2_000_000
+# Narrowing pays if the table has at least this many bytes for each key.
+TABLE_BYTES_PER_KEY = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -42,6 +46,18 @@ def absent_from(rows: DataFrame, table: DataFrame, on: Keys, nulls_equal: bool =
     return _join(rows, table, on, "left_anti", nulls_equal)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: Keys, count: int, nulls_equal: bool = False) -> DataFrame:
+    """At least those rows of a large `table` whose key occurs in `rows`, of which there are at most `count`.
+
+    Spark cannot broadcast the left side of a lookup or an anti join, so it shuffles the whole table for the sake of
+    one row. While the rows are few, their keys are broadcast and the table is only scanned. Otherwise it stays whole.
+    """
+    table_bytes = int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if count > min(MAX_BROADCAST_KEYS, table_bytes // TABLE_BYTES_PER_KEY):
+        return table
+    return present_in(table, F.broadcast(rows), on, nulls_equal)
+
+
 def splittable(table: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped by the join key for a join with rows in which a key may be hot.
 

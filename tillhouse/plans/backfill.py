@@ -8,6 +8,7 @@ and sales as `plans.end_to_end`, under other keys.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -22,14 +23,15 @@ from tillhouse.operators.history import value_as_of
 from tillhouse.operators.lookup import absent_from, lookup
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
-from tillhouse.plans.operational import INFERRED_MEMBERS, OperationalLoad
-from tillhouse.plans.steps import Step, run_steps
-from tillhouse.plans.warehouse import refresh
+from tillhouse.plans.operational import OperationalLoad
+from tillhouse.plans.steps import Step, finished_loads, require_unchanged, run_steps
+from tillhouse.plans.warehouse import consumed_delivery, refresh
+from tillhouse.reports.warehouse import republish_views
 from tillhouse.session import output_folder, side_by_side
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Batch, Feeds, rejected_from
 from tillhouse.sources.snapshot import SNAPSHOT_TIME, Snapshot
-from tillhouse.sources.store import Change, append, rewrite
+from tillhouse.sources.store import Change, append
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.extract import Extract, Warehouse
 
@@ -57,7 +59,7 @@ class Backfill:
 
     def products(self) -> Warehouse:
         """Bring the product dimension and the three it links to up to date."""
-        side_by_side(self.spark, partial(self._first_load, "dim_product"), partial(self._catch_up, *INFERRED_MEMBERS))
+        side_by_side(self.spark, partial(self._first_load, "dim_product"), partial(self._catch_up, "products"))
         deliveries = self.feeds.deliveries(["products"])
         self._refresh_to_newest(deliveries, "dim_category", "dim_brand", "dim_availability_status")
         self._run_pending(deliveries, Step("dim_product", "dim_product", self._product_history))
@@ -93,26 +95,35 @@ class Backfill:
     def _refresh_to_newest(self, deliveries: Sequence[datetime], *tables: str) -> None:
         """Refresh dimensions that keep no history, for which only the newest state matters."""
         if deliveries:
-            refresh(self.wh, Extract(self.db, deliveries[-1]), tables, resume=True)
+            refresh(self.wh, Extract(self.db, deliveries[-1], follows_delivery=True), tables, resume=True)
 
     def _run_pending(self, deliveries: Collection[datetime], *steps: Step) -> None:
-        """Run `steps` once, over the deliveries that are later than the last step's last load."""
-        last_load = self.wh.last_load(steps[-1].table)
-        if pending := [delivery for delivery in deliveries if delivery > last_load]:
+        """Run `steps` once, over the deliveries that the last of them has not taken, which must be its newest."""
+        last = steps[-1]
+        loads, consumed = finished_loads(self.wh, last), consumed_delivery(self.wh, last.table)
+        unread = [delivery for delivery in deliveries if delivery > consumed]
+        require_unchanged(self.wh, last, Batch(self.feeds, [delivery for delivery in unread if delivery in loads]))
+        if pending := [delivery for delivery in unread if delivery not in loads]:
+            if pending[0] < loads[-1]:
+                raise ValueError(f"{last.table} cannot take the delivery of {pending[0]} after its load of {loads[-1]}")
             run_steps(self.wh, steps, Batch(self.feeds, pending), pending)
+            republish_views(self.wh)
 
     def _merge_customers(self) -> None:
         def addresses(wh: Warehouse, batch: Batch) -> Change:
-            return append(dimensions.new_addresses(wh, accepted(batch["users"]).select(*ADDRESS_COLUMNS).distinct()))
+            delivered = accepted(batch["users"]).select(*ADDRESS_COLUMNS).distinct()
+            return dimensions.append_addresses(wh, delivered, wh["dim_address"])
 
         def history(wh: Warehouse, batch: Batch) -> Change:
             rows = batch["users"]
-            return rewrite(dimensions.customer_history(wh, customer_states(rows)), rejected_from(rows, "users"))
+            change = dimensions.customer_history(wh, customer_states(rows), wh["dim_address"])
+            rejects = rejected_from(rows, "users")
+            return replace(change, rows=stack([change.rows, rejects])) if change else append(rejects)
 
         self._run_pending(
             self.feeds.deliveries(["users"]),
             Step("dim_address", "dim_address", addresses),
-            Step("dim_customer", "dim_customer", history, needs=("dim_address",)),
+            Step("dim_customer", "dim_customer", history, needs=("dim_address",), feeds=("users",)),
         )
 
     def _merge_promotions(self) -> None:
@@ -124,10 +135,10 @@ class Backfill:
 
         self._run_pending(self.feeds.deliveries(["promotions"]), Step("dim_promotion", "dim_promotion", members))
 
-    def _product_history(self, wh: Warehouse, batch: Batch) -> Change:
-        offers = self.db["catalog_offers"].where(batch.condition)
+    def _product_history(self, wh: Warehouse, batch: Batch) -> Change | None:
+        offers = lookup(self.db["catalog_offers"].where(batch.condition), self.db["products"], ["sku"], "product_id")
         offers = lookup(offers, wh["dim_category"], ["category_name"], "category_key")
-        return rewrite(dimensions.product_history(wh, lookup(offers, wh["dim_brand"], ["brand_name"], "brand_key")))
+        return dimensions.product_history(wh, lookup(offers, wh["dim_brand"], ["brand_name"], "brand_key"))
 
     def _new_sales(self, wh: Warehouse, batch: Batch) -> Change:
         """Each sale gets the prices, percent and customer version of the delivery that brought its first lines."""
@@ -143,10 +154,10 @@ class Backfill:
         totals = absent_from(first_by(totals, ["order_id"], ["load_ts"]), wh["fact_sales"], ["order_id"])
         orders = self.db["orders"].drop("total_amount", "load_ts").join(totals, "order_id")
 
-        new = facts.as_sales(orders, self.db).drop("discount_percent")
+        new = facts.as_sales(orders, self.db, self.db["users"]).drop("discount_percent")
         new = value_as_of(new, percents, "promotion_id", "load_ts", "discount_percent")
         new = new.withColumn("total_discount", money.discount("total_amount", "discount_percent"))
-        return facts.freeze_sales(wh, new)
+        return facts.freeze_sales(wh, new, wh["dim_customer"])
 
     def _changes(self, before: Database, name: str, delivered: DataFrame, value: str) -> DataFrame:
         """Per id of a table, its `value` before the backlog and from each delivery on."""

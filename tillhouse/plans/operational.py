@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from itertools import groupby
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import timestamps
 from tillhouse.model.operational import CATALOG_KINDS, LOOKUPS, NAME_LIST_KINDS, TABLES
 from tillhouse.operational import catalog, customers, lookups, orders
-from tillhouse.plans.steps import PublishHook, Step, finished_loads, run_steps, steps_for
+from tillhouse.plans.steps import PublishHook, Step, finished_loads, require_unchanged, run_steps, steps_for
 from tillhouse.reports.control import table_sizes
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.feeds import Batch, Feeds
-from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import Change, append
 from tillhouse.sources.tables import one_row
 
@@ -30,12 +29,12 @@ CONTROL_AMOUNTS = {"orders": "total_amount", "products": "price"}
 _CATALOG = ("products",)
 _LOADERS = (
     *(Step(table, table, partial(lookups.add_names, table), feeds=(table,)) for table in NAME_LISTS),
-    Step("categories", "categories", lookups.merge_categories, feeds=("categories",)),
+    Step("catalog_offers", "catalog_offers", catalog.stage_offers, feeds=_CATALOG),
+    Step("categories", "categories", lookups.merge_categories, feeds=("categories",), follows=("catalog_offers",)),
     Step("brands", "brands", lookups.upsert_brands, feeds=("brands",)),
     Step("promotions", "promotions", lookups.upsert_promotions, feeds=("promotions",)),
     Step("addresses", "addresses", customers.add_addresses, feeds=("users",)),
     Step("users", "users", customers.upsert_users, needs=("addresses",), feeds=("users",)),
-    Step("catalog_offers", "catalog_offers", catalog.stage_offers, feeds=_CATALOG),
     *(
         Step(name, LOOKUPS[kind].name, partial(catalog.infer_members, kind), needs=("catalog_offers",), feeds=_CATALOG)
         for name, kind in zip(INFERRED_MEMBERS, CATALOG_KINDS)
@@ -57,7 +56,8 @@ _LOADERS = (
         feeds=("orders",),
     ),
     Step("order_details", "order_details", orders.append_lines, needs=("orders", "products"), feeds=("order_details",)),
-    Step("product_removals", "product_removals", catalog.find_removals, needs=("products",), feeds=_CATALOG),
+    Step("named_skus", "named_skus", catalog.remember_named_skus, feeds=catalog.NAMING_FEEDS),
+    Step("product_removals", "product_removals", catalog.find_removals, ("products", "named_skus"), feeds=_CATALOG),
     Step("product_deletes", "products", catalog.delete_products, needs=("product_removals",), feeds=_CATALOG),
     Step("order_totals", "orders", orders.reprice_orders, needs=("order_details",)),
 )
@@ -79,26 +79,32 @@ class OperationalLoad:
 
     Tables that `target` lacks are first created from the snapshot in `source`, or empty if there is none.
     `goals` limits the work to some of `STEPS` and what they need. Without `copy`, large tables link to the
-    snapshot's files instead of copying them.
+    snapshot's files instead of copying them. `fallbacks` may name the "payment_method" and the "order_status" for
+    orders with an unknown one.
+
+    A delivery is loaded once. If a feed, a file or a row joins it afterwards, the next run raises ValueError.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | Feeds,
         target: str | None = None,
         goals: Collection[str] | None = None,
         copy: bool = True,
+        fallbacks: Mapping[str, str | None] | None = None,
     ):
-        self.steps = steps_for(STEPS, goals)
-        self.feeds = Feeds(spark, source)
-        self.db = Database(spark, target)
+        self.steps, self.fallbacks = steps_for(STEPS, goals), fallbacks or {}
+        self.feeds = source if isinstance(source, Feeds) else Feeds(spark, source)
+        self.db, snapshot = Database(spark, target), self.feeds.snapshot
+        if not (snapshot and any(map(snapshot.has, TABLES)) or self.feeds.deliveries()):
+            raise FileNotFoundError(f"{self.feeds.folder} holds neither a snapshot nor a delivery")
         tables = {step.table for step in self.steps}
         if "product_removals" in tables:
             tables.add("order_details")
         _, self.deliveries = side_by_side(
             spark,
-            partial(create_tables, self.db, Snapshot(spark, source), tables, copy),
+            partial(create_tables, self.db, snapshot, tables, copy),
             partial(self.feeds.deliveries, {feed for step in self.steps for feed in step.feeds}),
         )
 
@@ -109,20 +115,23 @@ class OperationalLoad:
         written once, and the states between the deliveries are never published.
         """
         for steps, deliveries in self._pending(self.deliveries, catch_up):
-            run_steps(self.db, steps, Batch(self.feeds, deliveries), deliveries, before_publish)
+            run_steps(self.db, steps, Batch(self.feeds, deliveries, self.fallbacks), deliveries, before_publish)
         return self.db
 
     def run_delivery(self, delivery: datetime) -> None:
         """Apply what is pending of one delivery."""
         for steps, deliveries in self._pending([delivery], catch_up=False):
-            run_steps(self.db, steps, Batch(self.feeds, deliveries), deliveries)
+            run_steps(self.db, steps, Batch(self.feeds, deliveries, self.fallbacks), deliveries)
 
     def _pending(self, deliveries: Sequence[datetime], catch_up: bool) -> list[tuple[list[Step], list[datetime]]]:
         """Batches of deliveries, each with the steps that have yet to apply all of it."""
-        finished = {step.name: finished_loads(self.db, step) for step in self.steps}
+        newest = {step.name: max(finished_loads(self.db, step), default=datetime.min) for step in self.steps}
+        for step in self.steps:
+            past = [delivery for delivery in deliveries if delivery <= newest[step.name]]
+            require_unchanged(self.db, step, Batch(self.feeds, past))
 
         def open_steps(delivery: datetime) -> list[Step]:
-            return [step for step in self.steps if self._is_open(step, finished[step.name], delivery)]
+            return [step for step in self.steps if delivery > newest[step.name]]
 
         return [
             ([step if self._calls_for(step, batch) else step.idle() for step in steps], batch)
@@ -130,23 +139,25 @@ class OperationalLoad:
             for batch in ([list(alike)] if catch_up else [[delivery] for delivery in alike])
         ]
 
-    def _is_open(self, step: Step, finished: Sequence[datetime], delivery: datetime) -> bool:
-        if not finished or delivery > finished[-1]:
-            return True
-        if step.feeds and delivery not in finished and self._calls_for(step, [delivery]):
-            raise ValueError(f"{step.name} cannot take the delivery of {delivery} after that of {finished[-1]}")
-        return False
-
     def _calls_for(self, step: Step, deliveries: Sequence[datetime]) -> bool:
         return not step.feeds or not set(deliveries).isdisjoint(self.feeds.deliveries(step.feeds))
 
 
-def operational_load(spark: SparkSession, source: str, target: str | None = None, catch_up: bool = False) -> DataFrame:
+def operational_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    catch_up: bool = False,
+    fallback_method: str | None = None,
+    fallback_status: str | None = None,
+) -> DataFrame:
     """Load all pending deliveries of all twelve feeds into the thirteen operational tables in `target`.
 
     Returns each table's row count, with the sum of order totals and of product prices as control amounts.
     Running it again loads only deliveries that have arrived since. With `catch_up`, a backlog takes one pass
-    instead of one per delivery.
+    instead of one per delivery. Orders with an unknown payment method or status get the named fallback, or else
+    the member with the lowest id.
     """
-    db = OperationalLoad(spark, source, target).run(catch_up)
+    fallbacks = {"payment_method": fallback_method, "order_status": fallback_status}
+    db = OperationalLoad(spark, source, target, fallbacks=fallbacks).run(catch_up)
     return table_sizes(db, TABLES, CONTROL_AMOUNTS)

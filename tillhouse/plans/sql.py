@@ -1,13 +1,20 @@
 """The control figures that whole runs return, in DuckDB's SQL. See `tillhouse.sources.sql`."""
 
-from tillhouse.sources.sql import ADDRESS
+from tillhouse.sources.sql import ADDRESS, CSV_RECORDS, FIRST_LOAD, VALID_CSV_RECORDS, VALID_TYPED_ROWS, read_time
 from tillhouse.warehouse.sql import WITH_WAREHOUSE
 
 OPERATIONAL_LOAD_SQL = f"""{WITH_WAREHOUSE},
+grown_tree(name, since) AS (
+    SELECT * FROM (
+        FROM placed
+        UNION ALL SELECT name, first_load_ts + INTERVAL 1 MICROSECOND FROM inferred_members WHERE kind = 'category')
+    UNION
+    SELECT r.name, r.load_ts FROM valid_categories r JOIN grown_tree t ON t.name = r.parent_name AND t.since <= r.load_ts
+),
 members AS (
     SELECT kind, name FROM (
         SELECT kind, name FROM loaded_names UNION SELECT kind, name FROM inferred_members
-        UNION SELECT 'category', name FROM loaded_categories UNION SELECT 'brand', name FROM loaded_brands)
+        UNION SELECT 'category', name FROM grown_tree UNION SELECT 'brand', name FROM loaded_brands)
 )
 SELECT 'orders' AS table_name, count(*) AS row_count, coalesce(sum(final_total), 0)::DECIMAL(28,2) AS amount
 FROM repriced_orders
@@ -56,3 +63,74 @@ FROM loaded_lines
 UNION ALL SELECT 'orders', count(*), count(*), (SELECT count(*) FROM added_orders), NULL FROM loaded_orders
 UNION ALL SELECT 'users', count(*), count(*), count(*) - (SELECT count(*) FROM oltp_users), NULL FROM loaded_users
 """
+
+# Reads each file from its top, and then presents its records as the feed tables of one delivery.
+FIRST_LOAD_FROM_CSV_FILES_SQL = rf"""
+WITH RECURSIVE odd_lines AS (
+    SELECT file_name, line_no AS first, lead(line_no) OVER in_file AS last, row_number() OVER in_file AS place
+    FROM opening_csv WHERE line_no > 1 AND len(string_split(raw_line, '"')) % 2 = 0
+    WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)
+),
+attempts AS MATERIALIZED (
+    SELECT *, regexp_extract_all(body, ',("([^"]|"")*"|[^,"]*)') AS tokens,
+           array_to_string(tokens, '') = body AND len(tokens) = CASE
+               WHEN feed = 'users' THEN 9 WHEN feed = 'products' THEN 7 WHEN feed IN ('orders', 'promotions') THEN 5
+               WHEN feed IN ('order_details', 'reviews') THEN 4 WHEN feed = 'product_properties' THEN 3
+               WHEN feed IN ('categories', 'brands') THEN 2 ELSE 1 END AS is_record
+    FROM (
+        SELECT o.*, feed, regexp_replace(',' || string_agg(raw_line, chr(10) ORDER BY line_no), '\r$', '') AS body
+        FROM odd_lines o JOIN opening_csv l ON l.file_name = o.file_name AND line_no BETWEEN first AND last
+        GROUP BY ALL)
+),
+reached(file_name, place) AS (
+    SELECT file_name, place FROM attempts WHERE place = 1
+    UNION ALL SELECT file_name, place + IF(is_record, 2, 1) FROM reached JOIN attempts USING (file_name, place)
+),
+feed_csv AS (
+    SELECT min(row_id) AS row_id, feed, coalesce(first, l.line_no) AS line_no, l.file_name, {FIRST_LOAD} AS load_ts,
+           string_agg(raw_line, chr(10) ORDER BY l.line_no) AS raw_line
+    FROM opening_csv l LEFT JOIN (FROM attempts SEMI JOIN reached USING (file_name, place) WHERE is_record) r
+      ON r.file_name = l.file_name AND l.line_no BETWEEN first AND last
+    GROUP BY ALL
+),
+{CSV_RECORDS},
+feed_users AS (
+    SELECT row_id, f[1] AS email, f[2] AS first_name, f[3] AS last_name, f[4] AS phone_number, f[5] AS address_line,
+           f[6] AS city, f[7] AS state, f[8] AS country, f[9] AS postal_code
+    FROM csv_records WHERE feed = 'users' AND len(f) = 9
+),
+feed_products AS (
+    SELECT row_id, load_ts, f[1] AS sku, f[2] AS name, f[3] AS category_name, f[4] AS brand_name,
+           TRY_CAST(round(TRY_CAST(regexp_extract(f[6], '^-?\d+(\.\d\d?\d?)?') AS DECIMAL(38,3)), 2) AS DECIMAL(10,2))
+               AS price,
+           f[7] AS availability_status_name
+    FROM csv_records WHERE feed = 'products' AND len(f) = 7 AND regexp_full_match(f[6], '-?\d+(\.\d+)?')
+),
+feed_orders AS (
+    SELECT row_id, f[1] AS email, {read_time("f[2]")} AS created_at, f[3] AS payment_method_name,
+           f[4] AS order_status_name, f[5] AS promotion_code
+    FROM csv_records WHERE feed = 'orders' AND len(f) = 5
+),
+feed_order_details AS (
+    SELECT f[1] AS email, {read_time("f[2]")} AS created_at, f[3] AS sku,
+           CASE WHEN regexp_full_match(f[4], '-?\d+') THEN TRY_CAST(f[4] AS INTEGER) END AS quantity
+    FROM csv_records WHERE feed = 'order_details' AND len(f) = 4
+),
+{VALID_TYPED_ROWS}, {VALID_CSV_RECORDS},
+methods AS (FROM valid_names WHERE kind = 'payment_method'),
+totals AS (
+    SELECT email, created_at, sum(quantity) AS quantity, sum(quantity * price::DECIMAL(28,2))::DECIMAL(28,2) AS revenue
+    FROM valid_order_details JOIN offers USING (sku) SEMI JOIN valid_users USING (email) GROUP BY ALL
+)
+SELECT {FIRST_LOAD} AS load_ts,
+       IF(o.payment_method_name IN (SELECT name FROM methods), o.payment_method_name,
+          (SELECT arg_min(name, row_id) FROM methods)) AS payment_method_name,
+       count(*) AS total_orders, sum(quantity)::BIGINT AS total_quantity, sum(revenue)::DECIMAL(28,2) AS total_revenue,
+       coalesce(sum(round(revenue * discount * 0.01, 2)), 0)::DECIMAL(28,2) AS total_discount
+FROM (FROM valid_orders QUALIFY row_number() OVER (PARTITION BY email, created_at ORDER BY row_id) = 1) o
+JOIN totals USING (email, created_at)
+LEFT JOIN (SELECT code, arg_max(discount_percent, row_id) AS discount FROM valid_promotions GROUP BY code)
+  ON code = promotion_code
+WHERE EXISTS (FROM methods) AND EXISTS (FROM valid_names WHERE kind = 'order_status')
+GROUP BY 2
+"""

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any
+from typing import Any, Protocol
 
 from tillhouse.session import submit
 from tillhouse.sources.store import Change, TableStore
@@ -15,11 +15,17 @@ from tillhouse.sources.store import Change, TableStore
 log = logging.getLogger(__name__)
 
 
+class Input(Protocol):
+    def describe(self, names: Collection[str]) -> dict[str, Any]:
+        """The state of the named parts of this input, as JSON."""
+
+
 @dataclass(frozen=True)
 class Step:
     """`build(store, input)` returns the change to `table`, or None if there is nothing to do.
 
-    `needs` names the steps whose results it reads, and `feeds` the feeds whose deliveries call for it.
+    `needs` names the steps whose results it reads, and `follows` those it reads only if they run anyway. `feeds`
+    names the parts of the input whose changes call for it.
     """
 
     name: str
@@ -27,6 +33,7 @@ class Step:
     build: Callable[[Any, Any], Change | None]
     needs: tuple[str, ...] = ()
     feeds: tuple[str, ...] = ()
+    follows: tuple[str, ...] = ()
 
     def idle(self) -> Step:
         """This step for a load that brings it nothing: it keeps its place in the order and changes no row."""
@@ -53,14 +60,24 @@ def finished_loads(store: TableStore, step: Step) -> list[datetime]:
     return [datetime.fromisoformat(load) for load in store.version(step.table).progress.get(step.name, [])]
 
 
+def require_unchanged(store: TableStore, step: Step, past: Input) -> None:
+    """Raise if an input that the step has left behind holds something that the step has not seen."""
+    recorded = store.inputs(step.table, step.name)
+    if changed := [name for name, state in past.describe(step.feeds).items() if recorded.get(name) != state]:
+        raise ValueError(
+            f"{step.name} cannot take {', '.join(changed)}, which came or changed after its turn; "
+            "move what was added to a new, later delivery"
+        )
+
+
 def run_steps(
     store: TableStore,
     steps: Sequence[Step],
-    input: Any,
+    input: Input,
     loads: Sequence[datetime],
     before_publish: PublishHook | None = None,
 ) -> None:
-    """Build, write, audit and publish each step, and record `loads` as finished along with its rows.
+    """Build, write, audit and publish each step, and record its `loads` and its input along with its rows.
 
     A step waits for those it needs and for earlier steps on its table; the others run side by side. If one
     fails, the steps that wait for it do not run, and its error is raised once the rest are done.
@@ -71,18 +88,21 @@ def run_steps(
             future.result()
         label = f"{step.name} for {loads[-1]}"
         store.spark.sparkContext.setJobDescription(label)
+        read = store.inputs(step.table, step.name) | input.describe(step.feeds)
         change = step.build(store, input)
+        inputs = {step.name: {**read, **(change.bookmarks if change else {})}}
         part = store.write(step.table, change) if change else None
         if before_publish:
             before_publish(step, loads)
-        finished = sorted({*finished_loads(store, step), *loads})
-        store.publish(step.table, part, {step.name: [load.isoformat() for load in finished]}, label)
+        finished = [load.isoformat() for load in sorted({*finished_loads(store, step), *loads})]
+        store.publish(step.table, part, {step.name: finished}, label, inputs=inputs)
         log.info("published %s as version %d of %s", label, store.version(step.table).number, step.table)
 
     started: list[tuple[Step, Future]] = []
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         for step in steps:
-            earlier = [future for other, future in started if other.name in step.needs or other.table == step.table]
+            awaited = (*step.needs, *step.follows)
+            earlier = [future for other, future in started if other.name in awaited or other.table == step.table]
             started.append((step, submit(pool, store.spark, run, step, earlier)))
     for _, future in started:
         future.result()

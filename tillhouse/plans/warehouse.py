@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Callable, Collection
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.warehouse import TABLES
-from tillhouse.plans.steps import Step, run_steps, steps_for
+from tillhouse.plans.steps import Step, finished_loads, run_steps, steps_for
 from tillhouse.reports.control import table_sizes
+from tillhouse.reports.warehouse import republish_views
+from tillhouse.sources.database import delivery_of
 from tillhouse.sources.snapshot import SNAPSHOT_TIME, Snapshot
+from tillhouse.sources.store import Change
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.extract import Extract, Warehouse
 
-_LOADERS = {
-    "dim_time": dimensions.add_days,
-    "dim_address": dimensions.add_addresses,
-    "dim_customer": dimensions.track_customers,
-    "dim_category": dimensions.upsert_categories,
-    "dim_brand": dimensions.upsert_brands,
-    "dim_availability_status": dimensions.add_availability_statuses,
-    "dim_product": dimensions.track_products,
-    "dim_promotion": dimensions.add_promotions,
-    "dim_payment_method": partial(dimensions.add_named_members, "payment_method"),
-    "dim_order_status": partial(dimensions.add_named_members, "order_status"),
-    "fact_sales": facts.append_sales,
-    "fact_order_details": facts.append_sale_lines,
-    "fact_promotion_effectiveness": facts.merge_promotion_totals,
-}
-
-
-def _linked_tables(name: str) -> tuple[str, ...]:
-    return tuple(field.refers_to for field in TABLES[name].fields if field.refers_to not in (None, name))
 
-
-# One step per table, which needs the tables it links to: dimensions before facts, sales before lines.
-STEPS = tuple(Step(name, name, build, _linked_tables(name)) for name, build in _LOADERS.items())
+def _loader(table: str, build: Callable[[Warehouse, Extract], Change | None], *sources: str) -> Step:
+    """The step that loads a table from its operational `sources`. It needs the tables that this one links to."""
+    linked = tuple(field.refers_to for field in TABLES[table].fields if field.refers_to not in (None, table))
+    return Step(table, table, build, linked, sources)
+
+
+_PRODUCTS = _loader("dim_product", dimensions.track_products, "products")
+STEPS = (
+    _loader("dim_time", dimensions.add_days, "orders"),
+    _loader("dim_address", dimensions.add_addresses, "addresses"),
+    _loader("dim_customer", dimensions.track_customers, "users"),
+    _loader("dim_category", dimensions.upsert_categories, "categories"),
+    _loader("dim_brand", dimensions.upsert_brands, "brands"),
+    _loader("dim_availability_status", dimensions.add_availability_statuses, "availability_statuses"),
+    Step("product_ids", "dim_product", dimensions.follow_product_ids, feeds=("products",)),
+    replace(_PRODUCTS, needs=(*_PRODUCTS.needs, "product_ids")),
+    _loader("dim_promotion", dimensions.add_promotions, "promotions"),
+    _loader("dim_payment_method", partial(dimensions.add_named_members, "payment_method"), "payment_methods"),
+    _loader("dim_order_status", partial(dimensions.add_named_members, "order_status"), "order_statuses"),
+    _loader("fact_sales", facts.append_sales, "order_details"),
+    _loader("fact_order_details", facts.append_sale_lines, "order_details"),
+    _loader(facts.PROMOTION_FACT, facts.refresh_promotion_totals, *facts.PROMOTION_SOURCES),
+)
 
 CONTROL_AMOUNTS = {
     "fact_sales": "total_revenue",
@@ -49,21 +54,52 @@ CONTROL_AMOUNTS = {
 def refresh(wh: Warehouse, extract: Extract, goals: Collection[str] | None = None, resume: bool = False) -> Warehouse:
     """Load `extract` into the tables in `goals` and those they link to, or into all tables.
 
-    Loading the same extract again changes no row or key. With `resume`, tables that have already taken this
-    load are not even read. A changed customer or product needs a load time later than its open version's.
+    Loading the same extract again changes no row or key, and a table whose sources report no change is not read.
+    A changed customer or product needs a load time later than its open version's. With `resume`, tables that have
+    already taken this load are skipped, and a load that the warehouse's clock has passed is dated just after the
+    last one. Views that were published over the warehouse move on with it.
     """
-    steps = steps_for(STEPS, goals)
+    steps, loads = steps_for(STEPS, goals), {extract.load_ts}
     if resume:
-        steps = [step for step in steps if (wh.last_load(step.table) or datetime.min) < extract.load_ts]
-    run_steps(wh, steps, extract, [extract.load_ts])
+        steps = [step for step in steps if not _has_taken(wh, step, extract)]
+        clock = max((load for step in steps for load in finished_loads(wh, step)), default=datetime.min)
+        extract = replace(extract, load_ts=max(extract.load_ts, clock + timedelta.resolution))
+    if steps:
+        steps = [step.idle() if _is_current(wh, step, extract) else step for step in steps]
+        run_steps(wh, steps, extract, sorted({*loads, extract.load_ts}))
+        republish_views(wh)
     return wh
 
 
+def _has_taken(wh: Warehouse, step: Step, extract: Extract) -> bool:
+    """A delivery counts as taken only if the step has read as far in its source; any other load, by its time."""
+    loads = finished_loads(wh, step)
+    if not extract.follows_delivery:
+        return bool(loads) and loads[-1] >= extract.load_ts
+    return extract.load_ts in loads or extract.load_ts <= consumed_delivery(wh, step.table)
+
+
+def _is_current(wh: Warehouse, step: Step, extract: Extract) -> bool:
+    seen, now = wh.inputs(step.table, step.name), extract.describe(step.feeds)
+    return all(seen.get(name) and now[name] and not extract.db.has_changed(name, seen[name]) for name in now)
+
+
+def consumed_delivery(wh: Warehouse, table: str) -> datetime:
+    """The newest delivery that a table has read from a `Database`."""
+    source = next(step for step in STEPS if step.name == table).feeds[0]
+    return delivery_of(wh.inputs(table, table).get(source))
+
+
 def load_snapshot(
-    spark: SparkSession, source: str, target: str | None, *goals: str, load_ts: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    *goals: str,
+    load_ts: datetime = SNAPSHOT_TIME,
+    resume: bool = False,
 ) -> Warehouse:
-    """Refresh the warehouse in `target`, or only its `goals`, from the snapshot in `source`."""
-    return refresh(Warehouse(spark, target), Extract(Snapshot(spark, source), load_ts), goals or None)
+    """`refresh` the warehouse in `target`, or only its `goals`, from the snapshot in `source`."""
+    return refresh(Warehouse(spark, target), Extract(Snapshot(spark, source), load_ts), goals or None, resume)
 
 
 def warehouse_refresh(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.model.feeds import FEEDS
 from tillhouse.operators.merge import stack
-from tillhouse.plans.operational import OperationalLoad
+from tillhouse.plans.operational import STEPS, OperationalLoad
 
 
 def quarantine_summary(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -14,7 +15,7 @@ def quarantine_summary(spark: SparkSession, source: str, target: str | None = No
 
     This is the list to send back to whoever supplies a feed. Pending deliveries are loaded into `target` first.
     """
-    load = OperationalLoad(spark, source, target, copy=False)
+    load = OperationalLoad(spark, source, target, [step.name for step in STEPS if step.name in FEEDS], copy=False)
     names = sorted({feed for step in load.steps for feed in step.feeds})
     delivered = stack(load.feeds[name].selectExpr(f"'{name}' AS feed", "load_ts") for name in names)
     totals = delivered.groupBy("feed", "load_ts").agg(F.count("*").alias("delivered_rows"))

@@ -1,5 +1,6 @@
 """The reports as jobs over the folder that holds the snapshot and the feeds.
 
+The warehouse reports load only what the warehouse in `target` lacks, and answer from its stored facts.
 To ask a loaded `Database` or `Warehouse`, pass it to `reports.operational` or `reports.warehouse` instead.
 """
 
@@ -12,8 +13,7 @@ from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.reports import control, operational, warehouse
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.warehouse.dimensions import named_members, promotion_members
-from tillhouse.warehouse.facts import promotion_totals, sales
+from tillhouse.warehouse.facts import PROMOTION_FACT
 
 
 def promotion_effectiveness_oltp(spark: SparkSession, source: str) -> DataFrame:
@@ -21,9 +21,9 @@ def promotion_effectiveness_oltp(spark: SparkSession, source: str) -> DataFrame:
     return operational.promotion_effectiveness(Snapshot(spark, source))
 
 
-def promotion_effectiveness_olap(spark: SparkSession, source: str) -> DataFrame:
+def promotion_effectiveness_olap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Customers, orders, revenue and discount per promotion, from the promotion fact."""
-    return warehouse.promotion_effectiveness(_promotion_star(Snapshot(spark, source)))
+    return warehouse.promotion_effectiveness(load_snapshot(spark, source, target, PROMOTION_FACT, resume=True))
 
 
 def revenue_by_payment_method_oltp(spark: SparkSession, source: str) -> DataFrame:
@@ -31,9 +31,9 @@ def revenue_by_payment_method_oltp(spark: SparkSession, source: str) -> DataFram
     return operational.revenue_by_payment_method(Snapshot(spark, source))
 
 
-def revenue_by_payment_method_olap(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_payment_method_olap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Revenue per payment method, from the sales fact."""
-    return warehouse.revenue_by_payment_method(_sales_star(Snapshot(spark, source)))
+    return warehouse.revenue_by_payment_method(load_snapshot(spark, source, target, "fact_sales", resume=True))
 
 
 def customer_revenue_oltp(spark: SparkSession, source: str) -> DataFrame:
@@ -51,9 +51,9 @@ def average_discount_oltp(spark: SparkSession, source: str) -> DataFrame:
     return operational.average_discount(Snapshot(spark, source))
 
 
-def average_discount_olap(spark: SparkSession, source: str) -> DataFrame:
+def average_discount_olap(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The mean discount per order of each promotion, from the promotion fact."""
-    return warehouse.average_discount(_promotion_star(Snapshot(spark, source)))
+    return warehouse.average_discount(load_snapshot(spark, source, target, PROMOTION_FACT, resume=True))
 
 
 def combined_performance(
@@ -71,16 +71,3 @@ def reconcile_models(spark: SparkSession, source: str, target: str | None = None
     backfill = Backfill(spark, source, target)
     wh = backfill.sales()
     return control.revenue_gap(catch_up(spark, source, backfill.db.root, "order_totals"), wh)
-
-
-def _sales_star(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The sales fact of a first load and its payment methods, unwritten, so that Spark prunes unread columns."""
-    return {"fact_sales": sales(snapshot), "dim_payment_method": named_members("payment_method", snapshot)}
-
-
-def _promotion_star(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """The promotion fact of a first load and its dimension, unwritten."""
-    return {
-        "fact_promotion_effectiveness": promotion_totals(snapshot),
-        "dim_promotion": promotion_members(snapshot["promotions"]),
-    }

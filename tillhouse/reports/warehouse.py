@@ -18,6 +18,8 @@ from tillhouse.sources.views import register_views
 from tillhouse.warehouse.extract import Warehouse
 
 PERFORMANCE_VIEW = "combined_performance"
+# Names the warehouse that a session's temporary view shows.
+_SHOWN_WAREHOUSE = "spark.tillhouse.shownWarehouse"
 
 # SQL text, because a catalog can only keep a view in that form. Lines are summed per sale, and promotions meet their
 # totals, before either is joined to the sales.
@@ -99,14 +101,25 @@ def publish_performance_view(wh: Warehouse, database: str | None = None) -> Data
     lasts as long as the session.
     """
     if database is None:
-        performance_rows(wh).createOrReplaceTempView(PERFORMANCE_VIEW)
-        return wh.spark.table(PERFORMANCE_VIEW)
+        rows = performance_rows(wh)
+        rows.createOrReplaceTempView(PERFORMANCE_VIEW)
+        wh.spark.conf.set(_SHOWN_WAREHOUSE, wh.files.absolute(wh.root))
+        return rows
     register_views(wh, database)
+    wh.files.make_folder(f"{wh.root}/_databases/{database}")
     query = _PERFORMANCE_QUERY.format(**{name: f"{database}.{name}" for name in _PERFORMANCE_TABLES})
     wh.spark.sql(f"CREATE OR REPLACE VIEW {database}.{PERFORMANCE_VIEW} AS {query}")
     return wh.spark.table(f"{database}.{PERFORMANCE_VIEW}")
 
 
+def republish_views(wh: Warehouse) -> None:
+    """Point the views that have been published over this warehouse, in the catalog or this session, at its newest files."""
+    if wh.spark.conf.get(_SHOWN_WAREHOUSE, None) == wh.files.absolute(wh.root):
+        publish_performance_view(wh)
+    for database in wh.files.entries(f"{wh.root}/_databases"):
+        publish_performance_view(wh, database.name)
+
+
 def _promotion_figures(wh: Tables) -> DataFrame:
     promotions = wh["dim_promotion"].selectExpr("promotion_key", "promotion_name AS promotion_code", "is_active")
     return wh["fact_promotion_effectiveness"].join(promotions, "promotion_key")

@@ -8,13 +8,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# What the jobs rely on, and `tune` gives to any session.
+SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -24,12 +25,19 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Some years of monthly folders are listed sooner than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+}
+SETTINGS = {
+    **SQL_SETTINGS,
+    "spark.ui.enabled": "false",
     # Every delivery runs the same few hundred stages, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _folder_lock = threading.Lock()
+_RUN = f"run-{datetime.now():%Y-%m-%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -38,6 +46,14 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session that the caller has built those of the `SQL_SETTINGS` which it leaves unset."""
+    for name, value in SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the actions inside the block, in whatever session the caller has built."""
@@ -71,8 +87,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> str:
-    """`target`, or a new folder in the shared scratch space for a job that was given none."""
-    return target or f"{shared_folder(spark).rstrip('/')}/job-{uuid.uuid4().hex}"
+    """`target`, or a new folder in the shared scratch space for a job that was given none.
+
+    All scratch of one process lies under one `run-` folder, which may be removed once the process has ended.
+    """
+    return target or f"{shared_folder(spark).rstrip('/')}/{_RUN}/job-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -6,16 +6,21 @@ time of arrival, as in `2025-11-01T020000`.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.dates import timestamp
 from tillhouse.model.spec import Table
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.merge import stack
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import checkpoint
+from tillhouse.sources.files import Entry, Files
 
 DELIVERY_FOLDER_FORMAT = "yyyy-MM-dd'T'HHmmss"
 
@@ -37,30 +42,53 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read what `write_csv` wrote, by position. An unreadable value or a wrong field count fails the job."""
-    return _record_reader(spark).schema(table.schema).csv(folder, mode="FAILFAST")
+    """Read what `write_csv` wrote, by position. An unreadable value or a wrong field count fails at once."""
+    # With a null marker that no file holds, only an unquoted empty field reads as null.
+    reader = spark.read.options(**DIALECT, multiLine="true", nullValue=uuid.uuid4().hex)
+    return checkpoint(reader.schema(table.schema).csv(folder, mode="FAILFAST"))
 
 
-def read_delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The delivered files of one feed, a row per line, with the columns of `model.feeds.RAW_LINES`."""
-    return number_lines(_lines(spark.read, folder, feed))
+def delivered_files(files: Files, folder: str, feed: str) -> dict[datetime, list[Entry]]:
+    """The files of each delivery of a feed. Anything else in the feed's folder raises ValueError."""
+    found = {}
+    for delivery in files.entries(f"{folder}/{feed}"):
+        held = files.entries(delivery.path) if delivery.is_folder else []
+        if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d{6}", delivery.name) or any(entry.is_folder for entry in held):
+            raise ValueError(f"{delivery.path} is not a folder of files with a name like 2025-11-01T020000")
+        found[datetime.strptime(delivery.name, "%Y-%m-%dT%H%M%S")] = held
+    return found
 
 
-def watch_delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The lines of a feed's files as they land. Each batch of this stream still needs `number_lines`."""
-    return _lines(spark.readStream, folder, feed)
+def flat_files(files: Files, folder: str, feeds: Collection[str]) -> dict[str, list[Entry]]:
+    """The CSV files directly in `folder` by the feed that the letters of their names spell.
 
+    `OrderDetails.csv` and `order_details_02.csv` both belong to order_details. A file of no feed raises ValueError.
+    """
+    by_letters, found = {feed.replace("_", ""): feed for feed in feeds}, {}
+    for entry in files.entries(folder):
+        stem, _, suffix = entry.name.lower().rpartition(".")
+        if suffix == "csv":
+            if (letters := re.sub("[^a-z]", "", stem)) not in by_letters:
+                raise ValueError(f"{entry.path} is not named after a feed")
+            found.setdefault(by_letters[letters], []).append(entry)
+    return found
 
-def read_delivered_records(spark: SparkSession, folder: str, feed: Table) -> DataFrame:
-    """The delivered files of a feed whose quoted fields may hold line breaks, with every field as text.
 
-    `line_no` counts records, the header being the first. `malformed` is the text of a record with the wrong
-    number of fields. Such files cannot be split, so large deliveries should come as many files.
+def read_lines(spark: SparkSession, files: Mapping[str, Sequence[Entry]], load_ts: datetime | None = None) -> DataFrame:
+    """The lines of each feed's `files` as rows of `model.feeds.RAW_LINES`. Large files are read by several tasks.
+
+    Without `load_ts`, each file's folder names its delivery.
     """
-    schema = ", ".join(f"{column} string" for column in [*feed.columns, "malformed"])
-    reader = _record_reader(spark, any_line_end=True).schema(schema).option("columnNameOfCorruptRecord", "malformed")
-    records = reader.csv(f"{folder}/{feed.name}", mode="PERMISSIVE", recursiveFileLookup=True)
-    return number_lines(_with_origin(records)).withColumn("line_no", F.col("line_no") + 1)
+    frames = []
+    for feed, entries in files.items():
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.path) for entry in entries]
+        frames.append(_with_origin(spark.read.text(paths, lineSep="\n"), feed, load_ts))
+    return number_lines(stack(frames))
+
+
+def watch_delivered_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """The lines of a feed's files as they land. Each batch of this stream still needs `number_lines`."""
+    return _with_origin(spark.readStream.text(f"{folder}/{feed}", lineSep="\n", recursiveFileLookup=True), feed)
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
@@ -82,23 +110,13 @@ def number_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str, feed: str) -> DataFrame:
-    lines = _with_origin(reader.text(f"{folder}/{feed}", lineSep="\n", recursiveFileLookup=True))
-    return lines.withColumnRenamed("value", "raw_line").withColumn("feed", F.lit(feed))
-
-
-def _record_reader(spark: SparkSession, any_line_end: bool = False) -> DataFrameReader:
-    options = {name: value for name, value in DIALECT.items() if not (any_line_end and name == "lineSep")}
-    # With a null marker that no file holds, only an unquoted empty field reads as null.
-    return spark.read.options(**options, multiLine="true", nullValue=uuid.uuid4().hex)
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the file, the piece of it and its delivery. A delivery folder named otherwise fails the job."""
-    delivery = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    return rows.select(
-        "*",
-        F.substring_index("_metadata.file_path", "/", -3).alias("file_name"),
+def _with_origin(lines: DataFrame, feed: str, load_ts: datetime | None = None) -> DataFrame:
+    """Add the feed, the file, the piece of it and its delivery. A delivery folder named otherwise fails the job."""
+    folder_time = F.to_timestamp_ntz(F.element_at(F.split("_metadata.file_path", "/"), -2), F.lit(DELIVERY_FOLDER_FORMAT))
+    return lines.select(
+        F.lit(feed).alias("feed"),
+        F.substring_index("_metadata.file_path", "/", -1 if load_ts else -3).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_piece"),
-        F.to_timestamp_ntz(delivery, F.lit(DELIVERY_FOLDER_FORMAT)).alias("load_ts"),
+        F.col("value").alias("raw_line"),
+        (timestamp(load_ts) if load_ts else folder_time).alias("load_ts"),
     )

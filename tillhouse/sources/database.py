@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp_sql
 from tillhouse.model.feeds import ADDRESS_COLUMNS
-from tillhouse.model.operational import BOOKKEEPING, TABLES
+from tillhouse.model.operational import BOOKKEEPING, ORDER_MONTH, TABLES
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.merge import stack
 from tillhouse.session import side_by_side
 from tillhouse.sources.snapshot import EXPORTED, Snapshot
 from tillhouse.sources.store import TableStore, Version, rewrite
+from tillhouse.sources.tables import Bookmark
 
 log = logging.getLogger(__name__)
 
 # The progress entry of tables that started from a snapshot.
 IMPORTED = "imported"
+# The entry among a table's inputs that counts the retries of its quarantine.
+RETRIES = "retries"
 
 # Tables that a snapshot holds in their operational shape, so that its files can be used where they lie.
 LINKABLE = ("promotions", "products", "orders", "order_details")
@@ -40,9 +43,34 @@ class Database(TableStore):
             return lookup(self["users"], self["addresses"], ["address_id"], *ADDRESS_COLUMNS)
         return super().__getitem__(name)
 
-    def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
-        """The rows that deliveries after `load_ts` added or overwrote; all rows for None."""
-        return self[name].where(f"load_ts > {timestamp_sql(load_ts)}") if load_ts else self[name]
+    def bookmark(self, name: str) -> Bookmark:
+        """The newest part of a table and the newest delivery it has taken.
+
+        Besides whole tables, the products' "prices" and the "order_totals" can be followed.
+        """
+        table, step, _ = _followed(name)
+        version = self.version(table)
+        return {
+            "part": version.parts[-1] if version.parts else None,
+            "delivery": max(version.progress.get(step, []), default=None),
+            "retries": version.inputs.get(RETRIES, 0),
+        }
+
+    def has_changed(self, name: str, bookmark: Bookmark) -> bool:
+        return self.bookmark(name)["part"] != bookmark["part"]
+
+    def changed_since(self, name: str, bookmark: Bookmark) -> DataFrame:
+        """At least the rows that were added or overwritten after `bookmark` was taken. Older parts are not opened."""
+        table, _, changed_at = _followed(name)
+        # Rows recovered from the quarantine keep their old deliveries.
+        since = delivery_of(bookmark) if self.bookmark(name)["retries"] == bookmark["retries"] else datetime.min
+        return self.read(table, after=bookmark["part"]).where(f"{changed_at} > {timestamp_sql(since)}")
+
+    def compact(self, name: str) -> DataFrame:
+        if name == "order_details" and self.version(name).linked:
+            lines = _with_order_month(self[name], self["orders"])
+            return self.apply(name, rewrite(lines, audit=False), load="compaction")
+        return super().compact(name)
 
     def started_from_snapshot(self, *names: str) -> bool:
         """Whether any of the named tables, or any table at all, took over a snapshot's rows."""
@@ -60,11 +88,22 @@ class Database(TableStore):
         return version
 
 
+def delivery_of(bookmark: Bookmark | None) -> datetime:
+    """The newest delivery that a bookmark covers, or the earliest possible time."""
+    return datetime.fromisoformat(bookmark["delivery"]) if bookmark and bookmark["delivery"] else datetime.min
+
+
+def _followed(name: str) -> tuple[str, str, str]:
+    """The table, the step that changes it, and the column in which that step leaves its delivery."""
+    parts = {"order_totals": ("orders", "order_totals", "priced_at"), "prices": ("products", "products", "priced_at")}
+    return parts.get(name, (name, name, "load_ts"))
+
+
 def _applied(version: Version) -> set[tuple[str, datetime]]:
     return {(step, datetime.fromisoformat(load)) for step, loads in version.progress.items() for load in loads}
 
 
-def create_tables(db: Database, snapshot: Snapshot, names: Collection[str], copy: bool = True) -> None:
+def create_tables(db: Database, snapshot: Snapshot | None, names: Collection[str], copy: bool = True) -> None:
     """Create those of the named tables that `db` lacks, with the snapshot's rows if it has the table.
 
     Without `copy`, the large tables start as links to the snapshot's files.
@@ -72,7 +111,7 @@ def create_tables(db: Database, snapshot: Snapshot, names: Collection[str], copy
     missing = [name for name in db.tables if name in names and not db.exists(name)]
     if not missing:
         return
-    exported = [name for name in TABLES if name in EXPORTED and db.files.exists(snapshot.path(name))]
+    exported = [name for name in TABLES if snapshot and snapshot.has(name)]
     if exported and (absent := [name for name in missing if name in EXPORTED and name not in exported]):
         log.warning("the snapshot in %s lacks %s, which start empty", snapshot.folder, ", ".join(absent))
     highest = _highest_ids(snapshot, exported, missing)
@@ -97,10 +136,16 @@ def _normalized(db: Database, snapshot: Snapshot, name: str) -> DataFrame:
         return db.with_ids(name, snapshot[name])
     if name == "users":
         return lookup(snapshot[name], db["addresses"], ADDRESS_COLUMNS, "address_id", nulls_equal=True)
+    if name == "order_details" and snapshot.has("orders"):
+        return _with_order_month(snapshot[name], snapshot["orders"])
     return snapshot[name]
 
 
-def _highest_ids(snapshot: Snapshot, exported: Sequence[str], wanted: Collection[str]) -> dict[str, int]:
+def _with_order_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(lines.drop("order_month"), orders, ["order_id"], f"{ORDER_MONTH} AS order_month")
+
+
+def _highest_ids(snapshot: Snapshot | None, exported: Sequence[str], wanted: Collection[str]) -> dict[str, int]:
     """Per wanted table, the highest id that the snapshot holds or links to.
 
     Links count because some dangle: a new row that took such an id would inherit strangers' rows.

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import read_as, split_fields, unquote
-from tillhouse.functions.dates import timestamp_sql
-from tillhouse.model.feeds import FEEDS, MULTILINE_FEEDS, RAW_LINES, TEXT_FEEDS, as_delivered
+from tillhouse.functions.dates import timestamp, timestamp_sql
+from tillhouse.model.feeds import FEEDS, OPENING_LINES, RAW_LINES, TEXT_FEEDS, as_delivered
 from tillhouse.model.spec import Table
 from tillhouse.operators.constraints import row_checks
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import reject_when, rejected
-from tillhouse.sources.csv_files import read_delivered_lines, read_delivered_records
-from tillhouse.sources.files import Files
+from tillhouse.session import checkpoint
+from tillhouse.sources.csv_files import delivered_files, flat_files, read_lines
+from tillhouse.sources.csv_records import join_lines
+from tillhouse.sources.files import Entry, Files
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.tables import empty_table, read_table, table_path
 
 
@@ -72,83 +76,170 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 class Feeds:
-    """The feeds in `folder`.
+    """The feeds in `folder`, and the `snapshot` beside them.
 
     A typed feed is read from `feed_<name>.parquet` and a text feed from `feed_csv.parquet`. Where that table
-    is absent, the feed is read from CSV files (see `sources.csv_files`). A feed with neither has no rows.
+    is absent, the feed is read from CSV files (see `sources.csv_files`). A feed with neither has no rows. Files are
+    listed once, and only those of the deliveries asked for are opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.snapshot: Snapshot | None = Snapshot(spark, folder)
         self._files = Files(spark)
         if not self._files.exists(folder):
             raise FileNotFoundError(folder)
-        self._validated: dict[str, DataFrame] = {}
-        self._arrivals: dict[str, list[datetime]] = {}
-        self._locks = {name: threading.Lock() for name in FEEDS}
+        self._known: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._sizes: dict[str, dict[datetime, int]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """All rows of a feed with their `load_ts`. Invalid ones have a `reason`."""
-        with self._locks[name]:
-            if name not in self._validated:
-                self._validated[name] = validate(self.unchecked(name), FEEDS[name])
-            return self._validated[name]
-
-    def unchecked(self, name: str) -> DataFrame:
-        """All rows of a feed, typed. Rows from CSV have a `reason` if they could not be read."""
-        if name in TEXT_FEEDS:
-            return parse_records(self.raw_lines(name), TEXT_FEEDS[name])
-        if self._has_table(as_delivered(name)):
-            return read_table(self.spark, self.folder, as_delivered(name))
-        if not self._has_files(name):
-            return empty_table(self.spark, as_delivered(name))
-        if name not in MULTILINE_FEEDS:
-            return parse_records(read_delivered_lines(self.spark, self.folder, name), FEEDS[name])
-        records = read_delivered_records(self.spark, self.folder, FEEDS[name])
-        return _typed(reject_when(records, field_count="malformed IS NOT NULL").drop("malformed"), FEEDS[name])
-
-    def raw_lines(self, name: str | None = None) -> DataFrame:
-        """The lines of one text feed, or of all, headers included."""
-        if self._has_table(RAW_LINES):
-            lines = read_table(self.spark, self.folder, RAW_LINES)
+        return self.checked(name)
+
+    def checked(self, name: str, deliveries: Sequence[datetime] | None = None) -> DataFrame:
+        """The rows of a feed with their `load_ts`, at least those of `deliveries`. Invalid ones have a `reason`."""
+        key = ("checked", name, deliveries and tuple(deliveries))
+        return self._once(key, lambda: validate(self.unchecked(name, deliveries), FEEDS[name]))
+
+    def unchecked(self, name: str, deliveries: Sequence[datetime] | None = None) -> DataFrame:
+        """As `checked`, but only rows from CSV that could not be read have a `reason`."""
+        if self._table(name) is None:
+            return self._file_records(name, deliveries)
+        return parse_records(self.raw_lines(name), FEEDS[name]) if name in TEXT_FEEDS else self._table(name)
+
+    def raw_lines(self, name: str | None = None, deliveries: Sequence[datetime] | None = None) -> DataFrame:
+        """The text of each record of one text feed, or of all, headers included."""
+        if (lines := self._stored(RAW_LINES)) is not None:
             return lines.where(F.col("feed") == name) if name else lines
-        delivered = [feed for feed in ([name] if name else TEXT_FEEDS) if self._has_files(feed)]
-        files = [read_delivered_lines(self.spark, self.folder, feed) for feed in delivered]
-        return stack([empty_table(self.spark, RAW_LINES), *files])
+        return self._file_lines([name] if name else TEXT_FEEDS, deliveries)
 
     def deliveries(self, names: Collection[str] = FEEDS) -> list[datetime]:
-        """The times at which any of the named feeds arrived, oldest first. Collects a row per feed and delivery."""
-        if unknown := [name for name in names if name not in self._arrivals]:
-            found = self._arrival_times(unknown).distinct().collect()
-            self._arrivals |= {name: [row.load_ts for row in found if row.feed == name] for name in unknown}
-        return sorted({load_ts for name in names for load_ts in self._arrivals[name]})
+        """The times at which any of the named feeds arrived, oldest first."""
+        if unknown := [name for name in names if name not in self._sizes]:
+            self._sizes |= self._measure(unknown)
+        return sorted({load_ts for name in names for load_ts in self._sizes[name]})
+
+    def sizes(self, name: str) -> dict[datetime, int]:
+        """The size of each delivery of a feed: its rows in a table, or the bytes of its files, which are no fewer."""
+        self.deliveries([name])
+        return self._sizes[name]
+
+    def _measure(self, names: Sequence[str]) -> dict[str, dict[datetime, int]]:
+        """Collects a row per feed and delivery."""
+        sizes: dict[str, dict[datetime, int]] = {name: {} for name in names}
+        arrivals, in_lines = [], []
+        for name in names:
+            if (table := self._table(name)) is None:
+                totals = {load_ts: sum(file.size for file in files) for load_ts, files in self._listed(name).items()}
+                sizes[name] = {load_ts: total for load_ts, total in totals.items() if total}
+            elif name in TEXT_FEEDS:
+                in_lines.append(name)
+            else:
+                arrivals.append(table.selectExpr(f"'{name}' AS feed", "load_ts"))
+        if in_lines:
+            arrivals.append(self.raw_lines().where(F.col("feed").isin(in_lines)).select("feed", "load_ts"))
+        for name, load_ts, rows in stack(arrivals).groupBy("feed", "load_ts").count().collect() if arrivals else []:
+            sizes[name][load_ts] = rows
+        return sizes
+
+    def _file_records(self, name: str, deliveries: Sequence[datetime] | None) -> DataFrame:
+        records = parse_records(self._file_lines([name], deliveries), FEEDS[name])
+        return checkpoint(records) if any(_among(load_ts, deliveries) for load_ts in self.sizes(name)) else records
+
+    def _file_lines(self, names: Collection[str], deliveries: Sequence[datetime] | None) -> DataFrame:
+        wanted: dict[str, list[Entry]] = {}
+        for name in names:
+            for load_ts, files in self._listed(name).items():
+                if files and _among(load_ts, deliveries):
+                    wanted.setdefault(name, []).extend(files)
+        return join_lines(read_lines(self.spark, wanted), FEEDS) if wanted else empty_table(self.spark, RAW_LINES)
+
+    def _listed(self, name: str) -> dict[datetime, list[Entry]]:
+        return self._once(("files", name), lambda: delivered_files(self._files, self.folder, name))
+
+    def _table(self, name: str) -> DataFrame | None:
+        return self._stored(RAW_LINES if name in TEXT_FEEDS else as_delivered(name))
+
+    def _stored(self, table: Table) -> DataFrame | None:
+        def read() -> DataFrame | None:
+            exists = self._files.exists(table_path(self.folder, table))
+            return read_table(self.spark, self.folder, table) if exists else None
+
+        return self._once(table.name, read)
+
+    def _once[T](self, key: Hashable, make: Callable[[], T]) -> T:
+        """Steps run side by side; those that need the same thing wait for the first to make it."""
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._known:
+                self._known[key] = make()
+            return self._known[key]
+
+
+class FlatDelivery(Feeds):
+    """One delivery at the time `load_ts`, without a snapshot.
+
+    It is the CSV files that lie directly in `folder`, named after their feeds, or their lines in `opening_csv.parquet`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, load_ts: datetime):
+        super().__init__(spark, folder)
+        self.snapshot, self._load_ts = None, load_ts
+        self._flat = flat_files(self._files, self.folder, FEEDS)
+
+    def _measure(self, names: Sequence[str]) -> dict[str, dict[datetime, int]]:
+        if (lines := self._stored(OPENING_LINES)) is None:
+            sizes = {name: sum(file.size for file in files) for name, files in self._flat.items()}
+        else:
+            sizes = dict(lines.where(F.col("feed").isin(*names)).groupBy("feed").count().collect())
+        return {name: {self._load_ts: sizes[name]} if sizes.get(name) else {} for name in names}
 
-    def _arrival_times(self, names: Sequence[str]) -> DataFrame:
-        in_one_table = [name for name in names if name in TEXT_FEEDS] if self._has_table(RAW_LINES) else []
-        times = [self[name].selectExpr(f"'{name}' AS feed", "load_ts") for name in names if name not in in_one_table]
-        if in_one_table:
-            times.append(self.raw_lines().where(F.col("feed").isin(in_one_table)).select("feed", "load_ts"))
-        return stack(times)
+    def _file_lines(self, names: Collection[str], deliveries: Sequence[datetime] | None) -> DataFrame:
+        return self._once("lines", self._all_lines).where(F.col("feed").isin(*names))
 
-    def _has_table(self, table: Table) -> bool:
-        return self._files.exists(table_path(self.folder, table))
+    def _all_lines(self) -> DataFrame:
+        if (lines := self._stored(OPENING_LINES)) is not None:
+            return join_lines(lines.withColumn("load_ts", timestamp(self._load_ts)), FEEDS)
+        if self._flat:
+            return join_lines(read_lines(self.spark, self._flat, self._load_ts), FEEDS)
+        return empty_table(self.spark, RAW_LINES)
 
-    def _has_files(self, name: str) -> bool:
-        return self._files.exists(f"{self.folder}/{name}")
+    def _stored(self, table: Table) -> DataFrame | None:
+        return super()._stored(table) if table is OPENING_LINES else None
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The consecutive `deliveries` that are loaded together."""
+    """The consecutive `deliveries` that are loaded together.
+
+    `fallbacks` names, by kind, the member for orders whose payment method or status is unknown.
+    """
 
     feeds: Feeds
     deliveries: Sequence[datetime]
+    fallbacks: Mapping[str, str | None] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.feeds[name].where(self.condition)
+        return self.feeds.checked(name, self.deliveries).where(self.condition)
 
     @property
     def condition(self) -> str:
         """A SQL predicate for the rows of these deliveries."""
         return f"load_ts BETWEEN {timestamp_sql(self.deliveries[0])} AND {timestamp_sql(self.deliveries[-1])}"
+
+    def size(self, name: str) -> int:
+        """No fewer than the rows of a feed in this batch."""
+        return sum(self.describe([name]).values())
+
+    def describe(self, names: Collection[str]) -> dict[str, int]:
+        """The size of each of these feeds in each delivery that has it, by which a later change is noticed."""
+        return {
+            f"{name} of {load_ts}": size
+            for name in names
+            for load_ts, size in self.feeds.sizes(name).items()
+            if load_ts in self.deliveries
+        }
+
+
+def _among(load_ts: datetime, deliveries: Sequence[datetime] | None) -> bool:
+    return deliveries is None or load_ts in deliveries

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    name: str
+    path: str
+    size: int
+    is_folder: bool
+
+
 class Files:
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -20,6 +28,22 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def entries(self, folder: str) -> list[Entry]:
+        """What a folder holds, by name, less the hidden names that Spark skips too. A missing folder holds nothing."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        found = ((status.getPath().getName(), status) for status in system.listStatus(location))
+        return sorted(
+            Entry(name, f"{folder}/{name}", status.getLen(), status.isDirectory())
+            for name, status in found
+            if not name.startswith((".", "_"))
+        )
+
+    def touch(self, path: str, epoch_millis: int) -> None:
+        system, location = self._locate(path)
+        system.setTimes(location, epoch_millis, -1)
+
     def absolute(self, path: str) -> str:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()

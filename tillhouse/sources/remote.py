@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import threading
-from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.feeds import ADDRESS_COLUMNS
 from tillhouse.model.operational import LOAD_COLUMNS, TABLES
-from tillhouse.model.spec import TIMESTAMP
+from tillhouse.model.spec import TIMESTAMP, Field, Table
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import checkpoint
 from tillhouse.sources.jdbc import Connection, even_slices, remote_scan, time_as_text
@@ -19,8 +17,9 @@ from tillhouse.sources.jdbc import Connection, even_slices, remote_scan, time_as
 class RemoteDatabase:
     """A database with the tables of `model.operational`, or views of that shape, less their `LOAD_COLUMNS`.
 
-    A table is pulled once, when it is first needed, over up to `slices` connections. All later steps, and tasks that
-    are run again, see those same rows however the source has moved on.
+    A table is pulled once, over up to `slices` connections. All later steps, and tasks that are run again, see those
+    same rows however the source has moved on. Each order comes with its lines out of one statement, so its total is
+    never older than they are. They are pulled before all else, so that whatever they refer to is found.
     """
 
     def __init__(self, spark: SparkSession, connection: Connection, slices: int = 8):
@@ -32,17 +31,42 @@ class RemoteDatabase:
         if name == "customers":
             return lookup(self["users"], self["addresses"], ["address_id"], *ADDRESS_COLUMNS)
         with self._one_pull_at_a_time:
-            if name not in self._pulled:
-                self._pulled[name] = self._pull(name)
+            if not self._pulled:
+                self._pull_orders_with_lines()
+            for table in ("users", name) if name == "addresses" else (name,):
+                if table not in self._pulled:
+                    fields = _shop_fields(table)
+                    self._pulled[table] = self._pull(table, f"SELECT {_select_list(table, fields)} FROM {table}", fields)
             return self._pulled[name]
 
-    def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
-        """All rows: the source does not say when its rows changed."""
-        return self[name]
+    def bookmark(self, name: str) -> None:
+        """The source does not say which of its rows have changed."""
 
-    def _pull(self, name: str) -> DataFrame:
-        fields = tuple(field for field in TABLES[name].fields if field.name not in LOAD_COLUMNS)
-        columns = ", ".join(time_as_text(field.name) if field.type == TIMESTAMP else field.name for field in fields)
-        table, query = replace(TABLES[name], fields=fields), f"SELECT {columns} FROM {name}"
-        ranges = even_slices(self.spark, self.connection, name, table.id, self.slices)
-        return checkpoint(remote_scan(self.spark, self.connection, query, table, ranges))
+    def _pull_orders_with_lines(self) -> None:
+        order_id, *of_order = _shop_fields("orders")
+        of_line = [field for field in _shop_fields("order_details") if field.name != "order_id"]
+        columns = f"{_select_list('orders', of_order)}, {_select_list('order_details', of_line)}"
+        same_order = "ON order_details.order_id = orders.order_id"
+        query = f"""
+            SELECT orders.order_id, 1 AS has_order, {columns} FROM orders LEFT JOIN order_details {same_order}
+            UNION ALL
+            SELECT order_details.order_id, 0 AS has_order, {columns} FROM order_details LEFT JOIN orders {same_order}
+            WHERE orders.order_id IS NULL
+        """
+        rows = self._pull("orders", query, [order_id, Field("has_order", "int"), *of_order, *of_line])
+        orders = rows.where("has_order = 1").select("order_id", *(field.name for field in of_order))
+        lines = rows.where("order_detail_id IS NOT NULL").select("order_id", *(field.name for field in of_line))
+        self._pulled = {"orders": checkpoint(orders.distinct()), "order_details": lines}
+
+    def _pull(self, sliced: str, query: str, fields: list[Field]) -> DataFrame:
+        ranges = even_slices(self.spark, self.connection, sliced, TABLES[sliced].id, self.slices)
+        return checkpoint(remote_scan(self.spark, self.connection, query, Table(sliced, tuple(fields)), ranges))
+
+
+def _shop_fields(name: str) -> list[Field]:
+    return [field for field in TABLES[name].fields if field.name not in LOAD_COLUMNS]
+
+
+def _select_list(table: str, fields: list[Field]) -> str:
+    columns = ((f"{table}.{field.name}", field.type) for field in fields)
+    return ", ".join(time_as_text(column) if type == TIMESTAMP else column for column, type in columns)

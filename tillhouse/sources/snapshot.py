@@ -10,6 +10,8 @@ from tillhouse.functions.dates import day_of
 from tillhouse.model.feeds import ADDRESS_COLUMNS, PERSON_COLUMNS
 from tillhouse.model.operational import LOOKUPS
 from tillhouse.model.spec import PERCENT, PRICE, TIMESTAMP, plain_table
+from tillhouse.session import tune
+from tillhouse.sources.files import Files
 from tillhouse.sources.tables import read_table, table_path
 
 # When the export was taken, unless a job is told otherwise. It is the time of the warehouse's first load.
@@ -76,8 +78,9 @@ class Snapshot:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = folder
+        self._files = Files(spark)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = read_table(self.spark, self.folder, EXPORTED[name])
@@ -95,9 +98,11 @@ class Snapshot:
         """The lines of those orders, with their order's columns."""
         return self["order_details"].join(self.dated_orders(), "order_id")
 
-    def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
-        """All rows: an export does not say when its rows changed."""
-        return self[name]
+    def bookmark(self, name: str) -> None:
+        """An export does not say which of its rows have changed."""
+
+    def has(self, name: str) -> bool:
+        return name in EXPORTED and self._files.exists(self.path(name))
 
     def path(self, name: str) -> str:
         return table_path(self.folder, EXPORTED[name])

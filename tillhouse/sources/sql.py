@@ -66,7 +66,7 @@ csv_records AS (
 """
 
 
-def _time(text: str) -> str:
+def read_time(text: str) -> str:
     shape = r"\d\d?/\d\d?/\d{4}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?"
     formats = "['%m/%d/%Y', '%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']"
     well_formed = f"regexp_full_match({text}, '{shape}') AND NOT contains({text}, '/0000')"
@@ -100,8 +100,8 @@ valid_promotions AS (
     SELECT row_id, load_ts, f[1] AS code,
            TRY_CAST(round(TRY_CAST(regexp_extract(f[2], '^-?\d+(\.\d\d?\d?)?') AS DECIMAL(38,3)), 2) AS DECIMAL(5,2))
                AS discount_percent,
-           ({_time("f[3]")})::DATE AS start_date,
-           ({_time("f[4]")})::DATE AS end_date,
+           ({read_time("f[3]")})::DATE AS start_date,
+           ({read_time("f[4]")})::DATE AS end_date,
            lower(f[5]) IN ('1', 't', 'true') AS is_active
     FROM csv_records
     WHERE feed = 'promotions' AND len(f) = 5 AND length(f[1]) <= 50
@@ -110,7 +110,7 @@ valid_promotions AS (
       AND (f[5] IS NULL OR lower(f[5]) IN ('1', 't', 'true', '0', 'f', 'false'))
 ),
 readable_archive_lines AS (
-    SELECT row_id, f[1] AS email, {_time("f[2]")} AS created_at, f[3] AS sku,
+    SELECT row_id, f[1] AS email, {read_time("f[2]")} AS created_at, f[3] AS sku,
            CASE WHEN regexp_full_match(f[4], '-?\d+') THEN TRY_CAST(f[4] AS INTEGER) END AS quantity, load_ts
     FROM csv_records
     WHERE feed = 'order_details_archive' AND len(f) = 4

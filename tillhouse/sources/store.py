@@ -1,7 +1,8 @@
 """A folder of Parquet tables that are published whole or not at all.
 
-    <root>/<table>/part-<unique>/rejected=false/   rows
+    <root>/<table>/part-<unique>/rejected=false/   rows, in folders section=<n> if the table declares sections
     <root>/<table>/part-<unique>/rejected=true/    quarantine entries
+    <root>/<table>/part-<unique>/findings/         why the part failed its audit, if it did
     <root>/<table>/_versions/00000001.json         which parts make up version 1
 
 Rows are always written to a new part, which no reader knows of. Publishing adds one small version file.
@@ -13,19 +14,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.model.spec import Table, plain_table
 from tillhouse.operators.constraints import violations
 from tillhouse.operators.keys import assign_ids
+from tillhouse.operators.lookup import narrowed
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import REJECTION_TYPE
-from tillhouse.session import output_folder
+from tillhouse.session import measure, output_folder, tune
 from tillhouse.sources.files import Files
 from tillhouse.sources.tables import conform, empty_table
 
@@ -38,23 +39,26 @@ class ConstraintViolation(Exception):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table or, with `replaces`, its whole new contents.
+    """Rows to add to a table or, with `replaces`, to take the place of its `sections`, or of all its rows.
 
     Rows with a non-null `rejection` go to the quarantine. `audit` says whether the rows are checked before
     they are published. As a SQL predicate, it limits the checks of values and links to the new and changed rows.
+    `bookmarks` tell the next run of the same step how far this one has read other tables.
     """
 
     rows: DataFrame
     replaces: bool = False
     audit: bool | str = True
+    sections: Collection[int] | None = None
+    bookmarks: Mapping[str, Any] = field(default_factory=dict)
 
 
 def append(*frames: DataFrame, audit: bool | str = True) -> Change:
     return Change(stack(frames), replaces=False, audit=audit)
 
 
-def rewrite(*frames: DataFrame, audit: bool | str = True) -> Change:
-    return Change(stack(frames), replaces=True, audit=audit)
+def rewrite(*frames: DataFrame, audit: bool | str = True, sections: Collection[int] | None = None) -> Change:
+    return Change(stack(frames), replaces=True, audit=audit, sections=sections)
 
 
 @dataclass(frozen=True)
@@ -63,35 +67,39 @@ class Part:
 
     name: str
     base: int
-    replaces: bool
+    change: Change
     has_rows: bool
     has_rejects: bool
-    highest_id: int
+    sections: list[int]
+    highest_id: int | None
 
 
 @dataclass(frozen=True)
 class Version:
     """The published state of a table.
 
-    `linked` lists files outside the store that count as its rows. `highest_id` never falls, so the id of a
-    deleted row is not used again. `rejects` maps each load to the part with its quarantine entries, and
-    `progress` maps each writing step to the loads it has finished.
+    `linked` lists files outside the store that count as its rows, and `sections` the sections of each part that
+    have not been replaced. `highest_id` never falls, so the id of a deleted row is not used again. `rejects` maps each
+    load to the part with its quarantine entries, `progress` maps each writing step to the loads it has finished, and
+    `inputs` describes what those steps have read.
     """
 
     number: int = 0
     schema: str = ""
     linked: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    sections: dict[str, list[int]] = field(default_factory=dict)
     rejects: dict[str, str] = field(default_factory=dict)
-    highest_id: int = 0
+    highest_id: int | None = None
     progress: dict[str, Any] = field(default_factory=dict)
+    inputs: dict[str, Any] = field(default_factory=dict)
 
 
 class TableStore:
     """The `tables` under `root`, or under a new scratch folder if there is no root."""
 
     def __init__(self, spark: SparkSession, root: str | None, tables: Mapping[str, Table]):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = output_folder(spark, root).rstrip("/")
         self.tables = dict(tables)
         self.files = Files(spark)
@@ -100,12 +108,15 @@ class TableStore:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The published rows of a table; none if it has not been published yet."""
-        return self._read(name, self.paths(name))
+        return self.read(name)
+
+    def read(self, name: str, sections: Collection[int] | None = None, after: str | None = None) -> DataFrame:
+        """At least the published rows that lie in `sections` and were written later than the part `after`."""
+        return self._read(name, self._paths(name, self.version(name), sections, after))
 
     def paths(self, name: str) -> list[str]:
         """Where the published rows of a table lie."""
-        version = self.version(name)
-        return [*version.linked, *(self._part_path(name, part) for part in version.parts)]
+        return self._paths(name, self.version(name))
 
     def quarantine(self, *names: str) -> DataFrame:
         """The rows set aside while loading the named tables, or all tables."""
@@ -115,7 +126,7 @@ class TableStore:
             for part in self.version(name).rejects.values()
         ]
         reader = self.spark.read.schema(f"rejection {REJECTION_TYPE}")
-        return reader.parquet(*paths).select("rejection.*")
+        return reader.parquet(*paths, recursiveFileLookup=True).select("rejection.*")
 
     def version(self, name: str) -> Version:
         """The newest published version; number 0 if there is none."""
@@ -134,69 +145,69 @@ class TableStore:
             self._known[name, number] = version
         return self._known.get((name, number), Version())
 
+    def inputs(self, name: str, step: str) -> dict[str, Any]:
+        """What a step that writes this table has read so far."""
+        return self.version(name).inputs.get(step, {})
+
     def exists(self, name: str) -> bool:
         return self.version(name).number > 0
 
+    def last_id(self, name: str) -> int:
+        """The id above which all are positive and have never been used."""
+        return max(self.version(name).highest_id or 0, 0)
+
     def with_ids(self, name: str, rows: DataFrame) -> DataFrame:
         """Give new rows of a table ids that it has never used."""
         table = self.tables[name]
-        return assign_ids(rows, table.id, self.version(name).highest_id, table.key)
+        return assign_ids(rows, table.id, self.last_id(name), table.key)
 
     def write(self, name: str, change: Change) -> Part:
         """Write and audit a change without publishing it. Rows and rejects come out of a single job."""
         table, base, part = self.tables[name], self.version(name), f"part-{uuid.uuid4().hex}"
-        rows_path = self._part_path(name, part)
-        if "rejection" in change.rows.columns:
-            rows = conform(change.rows, table, "rejection", "rejection IS NOT NULL AS rejected")
-            writer = rows.sortWithinPartitions("rejected", *table.sorted_by).write.partitionBy("rejected")
-            writer.parquet(f"{self.root}/{name}/{part}")
-        else:
-            rows = conform(change.rows, table)
-            (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(rows_path)
-
-        has_rows, highest_id = self.files.exists(rows_path), 0
-        written = self._read(name, [rows_path] if has_rows else [])
-        if has_rows and table.id:
-            last = written.select(table.id).orderBy(F.desc(table.id)).first()
-            has_rows = last is not None
-            highest_id = last[0] if has_rows and table.generates_ids else 0
-        if has_rows and change.audit:
-            self._audit(name, written, change, base)
+        if base.linked and change.sections is not None:
+            raise ValueError(f"{name} links to files without sections, so it can only be replaced whole")
+        self._write_files(table, part, change.rows)
+
+        folder = self._part_path(name, part)
+        sections = [int(entry.name.partition("=")[2]) for entry in self.files.entries(folder)] if table.section else []
+        has_rows, highest_id = bool(sections) if table.section else self.files.exists(folder), None
+        if has_rows and (table.id or change.audit):
+            written = self._read(name, [folder])
+            size = measure(written, rows="count(*)", highest_id=f"max({table.id if table.generates_ids else 'NULL'})")
+            has_rows, highest_id = size["rows"] > 0, size["highest_id"]
+            if has_rows and change.audit:
+                self._audit(name, part, written, size["rows"], change, base)
         has_rejects = self.files.exists(self._part_path(name, part, rejected=True))
-        return Part(part, base.number, change.replaces, has_rows, has_rejects, highest_id)
+        return Part(part, base.number, change, has_rows, has_rejects, sections, highest_id)
 
     def publish(
         self,
         name: str,
         part: Part | None = None,
         progress: Mapping[str, Any] | None = None,
-        load: str = "",
-        highest_id: int = 0,
+        load: str | None = "",
+        highest_id: int | None = None,
+        inputs: Mapping[str, Any] | None = None,
     ) -> None:
-        """Make a written part visible and record `progress`. Without a part, the rows stay as they are.
+        """Make a written part visible and record `progress` and `inputs`. Without a part, the rows stay as they are.
 
-        The part's quarantine entries take the place of any that were published for the same `load` before. Raises
-        FileExistsError if another writer has published the table since the part was begun.
+        The part's quarantine entries take the place of any that were published for the same `load` before, or for
+        any load if that is None. Raises FileExistsError if another writer has published the table since the part
+        was begun.
         """
-        version = self.numbered_version(name, part.base) if part else self.version(name)
-        if part:
-            if part.replaces:
-                version = replace(version, linked=[], parts=[])
-            rejects = {other: kept for other, kept in version.rejects.items() if other != load}
-            version = replace(
-                version,
-                parts=version.parts + ([part.name] if part.has_rows else []),
-                rejects=rejects | ({load: part.name} if part.has_rejects else {}),
-            )
-            highest_id = max(highest_id, part.highest_id)
-        self._add_version(name, version, progress, highest_id)
-
-    def apply(self, name: str, change: Change, progress: Mapping[str, Any] | None = None, load: str = "") -> DataFrame:
+        version = _with_part(self.numbered_version(name, part.base), part, load) if part else self.version(name)
+        self._add_version(name, replace(version, inputs={**version.inputs, **(inputs or {})}), progress, highest_id)
+
+    def apply(
+        self, name: str, change: Change, progress: Mapping[str, Any] | None = None, load: str | None = ""
+    ) -> DataFrame:
         """Write, audit and publish a change, and return the table."""
         self.publish(name, self.write(name, change), progress, load)
         return self[name]
 
-    def link(self, name: str, path: str, progress: Mapping[str, Any] | None = None, highest_id: int = 0) -> None:
+    def link(
+        self, name: str, path: str, progress: Mapping[str, Any] | None = None, highest_id: int | None = None
+    ) -> None:
         """Add Parquet files to a table where they lie. They must stay there unchanged."""
         version = self.version(name)
         linked = replace(version, linked=[*version.linked, self.files.absolute(path)])
@@ -209,36 +220,68 @@ class TableStore:
     def superseded_folders(self, name: str, keep: int = 1) -> list[str]:
         """The folders of rows that only versions before the newest `keep` use, for a retention job to remove."""
         versions = [self.numbered_version(name, number) for number in range(self.version(name).number, 0, -1)]
-        in_use = {part for version in versions[: max(keep, 1)] for part in version.parts}
-        return sorted({self._part_path(name, part) for old in versions for part in old.parts if part not in in_use})
-
-    def _audit(self, name: str, written: DataFrame, change: Change, base: Version) -> None:
-        table = self.tables[name]
-        parents = {field.refers_to: self[field.refers_to] for field in table.fields if field.refers_to}
-        if name in parents:
-            parents[name] = written if change.replaces else stack([parents[name], written])
-        parent_ids = {parent: rows.selectExpr(self.tables[parent].id) for parent, rows in parents.items()}
-        ids_above = base.highest_id if table.generates_ids and not change.replaces else None
+        folders = [set(self._paths(name, replace(version, linked=[]))) for version in versions]
+        return sorted(set().union(*folders).difference(*folders[: max(keep, 1)]))
+
+    def _write_files(self, table: Table, part: str, rows: DataFrame) -> None:
+        folder, partitions = self._part_path(table.name, part), []
+        if "rejection" in rows.columns:
+            rows = conform(rows, table, "rejection", "rejection IS NOT NULL AS rejected")
+            folder, partitions = f"{self.root}/{table.name}/{part}", ["rejected"]
+        else:
+            rows = conform(rows, table)
+        if table.section:
+            section = f"IF(rejected, 0, {table.section})" if partitions else table.section
+            partitions.append("section")
+            rows = rows.selectExpr("*", f"{section} AS section").hint("rebalance", *partitions)
+        order = [*partitions, *table.sorted_by]
+        (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(partitions).parquet(folder)
+
+    def _audit(self, name: str, part: str, written: DataFrame, count: int, change: Change, base: Version) -> None:
+        table, whole = self.tables[name], change.replaces and change.sections is None
         changed = written if change.audit is True else written.where(change.audit)
+        parent_ids = {}
+        for link in (field for field in table.fields if field.refers_to):
+            parent, id = self[link.refers_to], self.tables[link.refers_to].id
+            if link.refers_to == name:
+                parent = written if whole else stack([parent, written])
+            parent_ids[link.name] = narrowed(parent, changed, {id: link.name}, count).selectExpr(id)
+        ids_above = base.highest_id if table.generates_ids and not change.replaces else None
         found = violations(table, written, changed, parent_ids, ids_above)
         if examples := found.orderBy("check", "value").limit(VIOLATIONS_SHOWN).collect():
+            folder = f"{self.root}/{name}/{part}/findings"
+            found.write.parquet(folder)
             listed = "; ".join(f"{example.check} {example.value}" for example in examples)
-            raise ConstraintViolation(f"{name} was not published: {listed}")
+            raise ConstraintViolation(f"{name} was not published: {listed}. All findings are in {folder}")
 
-    def _add_version(self, name: str, version: Version, progress: Mapping[str, Any] | None, highest_id: int) -> None:
+    def _add_version(
+        self, name: str, version: Version, progress: Mapping[str, Any] | None, highest_id: int | None
+    ) -> None:
         version = replace(
             version,
             number=version.number + 1,
             schema=self.tables[name].schema,
-            highest_id=max(version.highest_id, highest_id),
+            highest_id=_highest(version.highest_id, highest_id),
             progress={**version.progress, **(progress or {})},
         )
         self.files.create_text(self._version_path(name, version.number), json.dumps(asdict(version), indent=2))
         self._known[name, version.number] = version
 
+    def _paths(
+        self, name: str, version: Version, sections: Collection[int] | None = None, after: str | None = None
+    ) -> list[str]:
+        linked, parts = version.linked, version.parts
+        if after in parts:
+            linked, parts = [], parts[parts.index(after) + 1 :]
+        if not self.tables[name].section:
+            return [*linked, *(self._part_path(name, part) for part in parts)]
+        wanted = ((part, n) for part in parts for n in version.sections[part] if sections is None or n in sections)
+        return [*linked, *(f"{self._part_path(name, part)}/section={n}" for part, n in wanted)]
+
     def _read(self, name: str, paths: list[str]) -> DataFrame:
-        table = self.tables[name]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else empty_table(self.spark, table)
+        if not paths:
+            return empty_table(self.spark, self.tables[name])
+        return self.spark.read.schema(self.tables[name].schema).parquet(*paths, recursiveFileLookup=True)
 
     def _part_path(self, name: str, part: str, rejected: bool = False) -> str:
         return f"{self.root}/{name}/{part}/rejected={str(rejected).lower()}"
@@ -256,3 +299,24 @@ def store_for(rows: DataFrame, name: str, target: str | None, sorted_by: tuple[s
 def save_table(rows: DataFrame, name: str, target: str | None = None, sorted_by: tuple[str, ...] = ()) -> DataFrame:
     """Publish `rows` as the new contents of the table `name` under `target`, and read it back."""
     return store_for(rows, name, target, sorted_by).apply(name, rewrite(rows, audit=False))
+
+
+def _with_part(version: Version, part: Part, load: str | None) -> Version:
+    if part.change.sections is not None:
+        remaining = {old: [n for n in held if n not in part.change.sections] for old, held in version.sections.items()}
+        remaining = {old: held for old, held in remaining.items() if held}
+        version = replace(version, parts=list(remaining), sections=remaining)
+    elif part.change.replaces:
+        version = replace(version, linked=[], parts=[], sections={})
+    rejects = {other: kept for other, kept in version.rejects.items() if load not in (None, other)}
+    return replace(
+        version,
+        parts=version.parts + ([part.name] if part.has_rows else []),
+        sections=version.sections | ({part.name: part.sections} if part.sections else {}),
+        rejects=rejects | ({"all earlier loads" if load is None else load: part.name} if part.has_rejects else {}),
+        highest_id=_highest(version.highest_id, part.highest_id),
+    )
+
+
+def _highest(*ids: int | None) -> int | None:
+    return max((id for id in ids if id is not None), default=None)

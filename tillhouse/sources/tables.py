@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.spec import Table
 
+# Says how far a reader has got in a table. Readers keep it as JSON and do not look inside.
+Bookmark = dict[str, Any]
+
 
 class Tables(Protocol):
     """Tables by name: a snapshot, a store or a plain dict."""
@@ -19,8 +21,8 @@ class Tables(Protocol):
 class OperationalTables(Tables, Protocol):
     """The shop's tables, wherever they are kept, and "customers": the users with their addresses."""
 
-    def changed_since(self, name: str, load_ts: datetime | None) -> DataFrame:
-        """At least the rows that were added or overwritten after `load_ts`."""
+    def bookmark(self, name: str) -> Bookmark | None:
+        """The present state of a table, for `Database.changed_since`; None if the source cannot tell its changes."""
 
 
 def table_path(folder: str, table: Table) -> str:

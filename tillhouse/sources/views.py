@@ -15,7 +15,7 @@ def register_views(store: TableStore, database: str) -> None:
         if store.version(name).linked:
             raise ValueError(f"{name} links to files outside {store.root}")
         typed_nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in table.fields)
-        paths = map(store.files.absolute, store.paths(name))
-        parts = [f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`" for path in paths]
-        rows = " UNION ALL ".join(parts) or f"SELECT {typed_nulls} WHERE false"
+        folders = ",".join(path.removeprefix(f"{store.root}/") for path in store.paths(name))
+        files = f"parquet.`{store.files.absolute(store.root)}/{{{folders}}}` WITH (recursiveFileLookup = true)"
+        rows = f"SELECT {', '.join(table.columns)} FROM {files}" if folders else f"SELECT {typed_nulls} WHERE false"
         store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")

@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import calendar_parts, each_day
+from tillhouse.functions.dates import calendar_parts, each_day, timestamp_sql
 from tillhouse.model.feeds import ADDRESS_COLUMNS, PROMOTION_TERM_COLUMNS
 from tillhouse.model.operational import LOOKUPS
-from tillhouse.operators.history import first_versions, merge_history
+from tillhouse.model.warehouse import OPEN
+from tillhouse.operators.dedupe import first_by
+from tillhouse.operators.history import first_versions, merge_history, new_versions
 from tillhouse.operators.lookup import absent_from, lookup
 from tillhouse.operators.merge import update_from, upsert
+from tillhouse.session import measured_checkpoint
 from tillhouse.sources.store import Change, append, rewrite
 from tillhouse.sources.tables import Tables
-from tillhouse.warehouse.extract import Extract, Warehouse
+from tillhouse.warehouse.extract import Extract, News, Warehouse
 
 # The calendar always covers these years, and grows by whole years to cover every order.
 FIRST_YEAR, LAST_YEAR = 2024, 2025
@@ -48,7 +51,7 @@ def promotion_members(promotions: DataFrame, *extra: str) -> DataFrame:
 
 
 def add_days(wh: Warehouse, extract: Extract) -> Change:
-    days = calendar(extract.news("orders", wh.last_load("dim_time")))
+    days = calendar(News(wh, "dim_time", extract, "orders").rows)
     return append(absent_from(days, wh["dim_time"], ["time_key"]))
 
 
@@ -58,7 +61,7 @@ def add_named_members(kind: str, wh: Warehouse, extract: Extract) -> Change:
 
 def add_promotions(wh: Warehouse, extract: Extract) -> Change:
     """A promotion stays as the warehouse first saw it."""
-    members = promotion_members(extract.news("promotions", wh.last_load("dim_promotion")), "load_ts")
+    members = promotion_members(News(wh, "dim_promotion", extract, "promotions").rows, "load_ts")
     return append(absent_from(members, wh["dim_promotion"], ["promotion_key"]))
 
 
@@ -70,13 +73,17 @@ def add_availability_statuses(wh: Warehouse, extract: Extract) -> Change:
 
 
 def add_addresses(wh: Warehouse, extract: Extract) -> Change:
-    return append(new_addresses(wh, extract.news("addresses", wh.last_load("dim_address"))))
+    """An address is its five columns. Of several source ids for the same one, the lowest is kept."""
+    news = News(wh, "dim_address", extract, "addresses")
+    addresses = news.rows
+    if "address_id" in addresses.columns:
+        addresses = addresses.groupBy(*ADDRESS_COLUMNS).agg(F.min("address_id").alias("address_id"))
+    return append_addresses(wh, addresses, news.narrow(wh["dim_address"], news.rows, ADDRESS_COLUMNS, nulls_equal=True))
 
 
-def new_addresses(wh: Warehouse, addresses: DataFrame) -> DataFrame:
-    """Those of the distinct `addresses` that the dimension lacks, with keys. An address is its five columns."""
-    new = absent_from(addresses.select(*ADDRESS_COLUMNS), wh["dim_address"], ADDRESS_COLUMNS, nulls_equal=True)
-    return wh.with_ids("dim_address", new)
+def append_addresses(wh: Warehouse, addresses: DataFrame, stored: DataFrame) -> Change:
+    """Add those of the distinct `addresses` that are not `stored`."""
+    return append(wh.with_ids("dim_address", absent_from(addresses, stored, ADDRESS_COLUMNS, nulls_equal=True)))
 
 
 def upsert_brands(wh: Warehouse, extract: Extract) -> Change:
@@ -95,38 +102,73 @@ def upsert_categories(wh: Warehouse, extract: Extract) -> Change:
     return rewrite(update_from(keyed, parents, ["category_id"], ["parent_category_key"]))
 
 
-def track_customers(wh: Warehouse, extract: Extract) -> Change:
-    return rewrite(customer_history(wh, extract.news("customers", wh.last_load("dim_customer"))))
+def track_customers(wh: Warehouse, extract: Extract) -> Change | None:
+    news = News(wh, "dim_customer", extract, "users")
+    customers = news.rows
+    if "address_id" in customers.columns:
+        homes = news.narrow(extract["addresses"], customers, ["address_id"])
+        customers = lookup(customers, homes, ["address_id"], *ADDRESS_COLUMNS)
+    addresses = news.narrow(wh["dim_address"], customers, ADDRESS_COLUMNS, nulls_equal=True)
+    return customer_history(wh, customers, addresses, news)
 
 
-def customer_history(wh: Warehouse, customers: DataFrame) -> DataFrame:
-    """The customer dimension after seeing `customers`: per email and `load_ts`, names, phone and address."""
-    states = lookup(customers, wh["dim_address"], ADDRESS_COLUMNS, "address_key", nulls_equal=True)
+def customer_history(
+    wh: Warehouse, customers: DataFrame, addresses: DataFrame, news: News | None = None
+) -> Change | None:
+    """What changes in the customer dimension on seeing `customers`: per email and `load_ts`, names, phone and address."""
+    states = lookup(customers, addresses, ADDRESS_COLUMNS, "address_key", nulls_equal=True)
     states = states.withColumn("customer_full_name", F.expr(FULL_NAME))
-    return _history(wh, "dim_customer", states, CUSTOMER_TRACKED)
+    return _history(wh, "dim_customer", states, CUSTOMER_TRACKED, news)
 
 
-def track_products(wh: Warehouse, extract: Extract) -> Change:
-    products = extract.news("products", wh.last_load("dim_product"))
-    products = lookup(products, wh["dim_category"], ["category_id"], "category_key")
+def follow_product_ids(wh: Warehouse, extract: Extract) -> Change | None:
+    """Keep each history with its product when the source changes one of its two identities. Neither opens a version.
+
+    A sku that is corrected under the same id is overwritten in all versions. A product that was deleted and returns
+    under a new id gives that id to its open version.
+    """
+    if not wh.version("dim_product").parts:
+        return None
+    news, active = News(wh, "dim_product", extract, "products"), wh.read("dim_product", [OPEN])
+    products = news.rows.select("product_id", "sku")
+    products = lookup(products, news.narrow(active, products, ["product_id"]), ["product_id"], "sku AS by_id")
+    products = lookup(products, news.narrow(active, news.rows, ["sku"]), ["sku"], "sku AS by_sku")
+    moved = products.selectExpr("*", "coalesce(by_id, by_sku) AS old_sku").where("NOT by_id <=> sku")
+    moved = first_by(moved.where("old_sku IS NOT NULL"), ["old_sku"], ["by_id IS NULL"])
+    moved, size = measured_checkpoint(moved, products="count(*)")
+    if not size["products"]:
+        return None
+    versions = lookup(wh["dim_product"], moved, {"sku": "old_sku"}, "struct(product_id, sku) AS now")
+    product_id = "IF(is_active AND now IS NOT NULL, now.product_id, product_id)"
+    return rewrite(versions.withColumns({"sku": F.coalesce("now.sku", "sku"), "product_id": F.expr(product_id)}))
+
+
+def track_products(wh: Warehouse, extract: Extract) -> Change | None:
+    news = News(wh, "dim_product", extract, "products")
+    products = lookup(news.rows, wh["dim_category"], ["category_id"], "category_key")
     products = lookup(products, wh["dim_brand"], ["brand_id"], "brand_key")
     statuses = extract["availability_statuses"]
     products = lookup(products, statuses, ["availability_status_id"], "name AS availability_status_name")
-    return rewrite(product_history(wh, products))
-
+    return product_history(wh, products, news)
 
-def product_history(wh: Warehouse, products: DataFrame) -> DataFrame:
-    """The product dimension after seeing `products`, which already have their category and brand keys.
 
-    History follows the sku, so a product that is deleted and later returns under a new id continues it.
-    """
+def product_history(wh: Warehouse, products: DataFrame, news: News | None = None) -> Change | None:
+    """What changes in the product dimension on seeing `products`, which have their category and brand keys."""
     states = lookup(products, wh["dim_availability_status"], ["availability_status_name"], "availability_status_key")
     states = states.withColumnsRenamed({"name": "product_name", "price": "current_price"})
-    return _history(wh, "dim_product", states, PRODUCT_TRACKED)
-
-
-def _history(wh: Warehouse, name: str, states: DataFrame, tracked: tuple[str, ...]) -> DataFrame:
-    """A dimension's first load must be a single one; later ones may be merged together."""
-    if not wh.exists(name):
-        return wh.with_ids(name, first_versions(states))
-    return merge_history(wh[name], states, [wh.tables[name].history_of], tracked, partial(wh.with_ids, name))
+    return _history(wh, "dim_product", states, PRODUCT_TRACKED, news, "product_id")
+
+
+def _history(
+    wh: Warehouse, name: str, states: DataFrame, tracked: tuple[str, ...], news: News | None, *carried: str
+) -> Change | None:
+    """Only the open versions are rewritten, and only if one changes. A first load must be a single one."""
+    if wh.last_load(name) is None:
+        return append(wh.with_ids(name, first_versions(states)))
+    key, active = [wh.tables[name].history_of], wh.read(name, [OPEN])
+    opened = new_versions(states, key, tracked, news.narrow(active, news.rows, key) if news else active, carried=carried)
+    opened, first = measured_checkpoint(opened, start="min(record_start_date)")
+    if first["start"] is None:
+        return None
+    touched = f"NOT is_active OR record_start_date >= {timestamp_sql(first['start'])}"
+    return rewrite(merge_history(active, wh.with_ids(name, opened), key), audit=touched, sections=[OPEN])

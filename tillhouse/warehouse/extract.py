@@ -1,16 +1,21 @@
-"""The two things every warehouse loader works with: the warehouse, and an extract to load into it."""
+"""What every warehouse loader works with: the warehouse, an extract to load into it, and what is new in that."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.model.warehouse import TABLES
+from tillhouse.operators.lookup import Keys, narrowed
+from tillhouse.session import measure
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import OperationalTables
+from tillhouse.sources.tables import Bookmark, OperationalTables, Tables
 
 
 class Warehouse(TableStore):
@@ -39,6 +44,36 @@ class Extract:
     def __getitem__(self, name: str) -> DataFrame:
         return self.db[name]
 
-    def news(self, name: str, since: datetime | None) -> DataFrame:
-        """At least the rows that have changed since an earlier load, stamped with this load's time."""
-        return self.db.changed_since(name, since).withColumn("load_ts", timestamp(self.load_ts))
+    def describe(self, names: Collection[str]) -> dict[str, Bookmark | None]:
+        return {name: self.db.bookmark(name) for name in names}
+
+
+class News:
+    """At least the `rows` of the operational table `source` that the warehouse's `table` has not seen.
+
+    What a table has seen is known by the source's own bookmarks, never by the time of a load. If the source cannot
+    tell, all rows are news. Otherwise they are an increment, to which the large tables around it can be narrowed.
+    """
+
+    def __init__(self, wh: Warehouse, table: str, extract: Extract, source: str):
+        self._extract, self._source, self._seen = extract, source, wh.inputs(table, table).get(source)
+        self.is_increment = self._seen is not None and extract.db.bookmark(source) is not None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        db, load_ts = self._extract.db, timestamp(self._extract.load_ts)
+        changed = db.changed_since(self._source, self._seen) if self.is_increment else db[self._source]
+        return changed.withColumn("load_ts", load_ts)
+
+    def narrow(self, table: DataFrame, rows: DataFrame, on: Keys, nulls_equal: bool = False) -> DataFrame:
+        """`table`, narrowed if possible to the keys of `rows`, which must be no more than the news."""
+        return narrowed(table, rows, on, self._extent["rows"], nulls_equal) if self.is_increment else table
+
+    def in_same_months(self, tables: Tables, name: str) -> DataFrame:
+        """A table that is kept by order month, if possible in just the months of these new order lines."""
+        return tables.read(name, self._extent["months"]) if self.is_increment else tables[name]
+
+    @cached_property
+    def _extent(self) -> dict[str, Any]:
+        months = "collect_set(order_month)" if "order_month" in self.rows.columns else "NULL"
+        return measure(self.rows, rows="count(*)", months=months)

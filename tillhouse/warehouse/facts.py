@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.dates import day_of, timestamp
-from tillhouse.model.operational import ORDERS
+from tillhouse.model.operational import LOAD_COLUMNS, ORDERS
+from tillhouse.model.warehouse import OPEN
 from tillhouse.operators.history import version_at
-from tillhouse.operators.lookup import absent_from, lookup, present_in
-from tillhouse.operators.merge import upsert_if_changed
+from tillhouse.operators.lookup import absent_from, lookup, narrowed, present_in
+from tillhouse.operators.merge import stack, upsert_if_changed
 from tillhouse.operators.rejects import reject_when, with_rejection
+from tillhouse.session import checkpoint, measured_checkpoint
 from tillhouse.sources.store import Change, append, rewrite
 from tillhouse.sources.tables import Tables
-from tillhouse.warehouse.extract import Extract, Warehouse
+from tillhouse.warehouse.extract import Extract, News, Warehouse
 
+PROMOTION_FACT = "fact_promotion_effectiveness"
+PROMOTION_SOURCES = ("order_details", "order_totals", "promotions")
 PROMOTION_MEASURES = ("total_customers", "total_orders", "total_revenue", "total_discount", "total_quantity")
 
 # Why an order with lines is no sale, and the column that is null in that case.
@@ -31,9 +35,9 @@ _SALE_NEEDS = {
 }
 
 
-def as_sales(orders: DataFrame, db: Tables) -> DataFrame:
+def as_sales(orders: DataFrame, db: Tables, users: DataFrame) -> DataFrame:
     """Add a sale's keys, amounts and email to orders. What does not exist is null."""
-    return lookup(_with_keys_and_amounts(orders, db), db["users"], ["user_id"], "email")
+    return lookup(_with_keys_and_amounts(orders, db), users, ["user_id"], "email")
 
 
 def sales(db: Tables) -> DataFrame:
@@ -55,7 +59,9 @@ def promotion_totals(db: Tables) -> DataFrame:
 
     Lines are summed per order first, so that an order's amount counts once. The discount is rounded once.
     """
-    orders = db["orders"].where("promotion_id IS NOT NULL").join(_per_order(db["order_details"]), "order_id")
+    promoted = db["orders"].where("promotion_id IS NOT NULL")
+    lines = narrowed(db["order_details"], promoted, ["order_id"], promoted.count())
+    orders = promoted.join(_per_order(lines), "order_id")
     totals = orders.groupBy("promotion_id").agg(
         F.min(day_of("created_at")).alias("start_date_key"),
         F.max(day_of("created_at")).alias("end_date_key"),
@@ -74,28 +80,32 @@ def promotion_totals(db: Tables) -> DataFrame:
 def append_sales(wh: Warehouse, extract: Extract) -> Change:
     """Add the orders that have become sales.
 
-    An order can only become a sale by getting its first lines, so the lines since the last load suffice. A delivery
-    reprices all orders; after one, sales are valued from their lines, and need not wait for that rewrite.
+    An order can only become a sale by getting its first lines, so the lines not seen yet suffice. A delivery
+    reprices such orders; after one, sales are valued from their lines, and need not wait for that rewrite.
     """
-    lines = extract.news("order_details", wh.last_load("fact_sales"))
+    news = News(wh, "fact_sales", extract, "order_details")
     if extract.follows_delivery:
-        lines = lookup(lines, extract["products"], ["product_id"], "price")
-        totals = _per_order(lines, "sum(quantity * price) AS priced")
+        products = news.narrow(extract["products"], news.rows, ["product_id"])
+        totals = _per_order(lookup(news.rows, products, ["product_id"], "price"), "sum(quantity * price) AS priced")
     else:
-        totals = _per_order(lines, "NULL AS priced")
-    orders = absent_from(totals, wh["fact_sales"], ["order_id"]).join(extract["orders"], "order_id")
+        totals = _per_order(news.rows, "NULL AS priced")
+    unsold = absent_from(totals, _of_same_orders(news, wh, "fact_sales"), ["order_id"])
     valued = {"total_amount": F.coalesce("priced", "total_amount"), "load_ts": timestamp(extract.load_ts)}
-    return freeze_sales(wh, as_sales(orders.withColumns(valued), extract))
+    orders = unsold.join(_of_same_orders(news, extract.db, "orders"), "order_id").withColumns(valued)
+    if news.is_increment:
+        orders = checkpoint(orders)
+    new = as_sales(orders, extract, news.narrow(extract["users"], orders, ["user_id"]))
+    return freeze_sales(wh, new, news.narrow(wh.read("dim_customer", [OPEN]), new, ["email"]))
 
 
-def freeze_sales(wh: Warehouse, new: DataFrame) -> Change:
-    """Add rows of `as_sales`, each tied for good to the customer version that was newest at its `load_ts`.
+def freeze_sales(wh: Warehouse, new: DataFrame, customers: DataFrame) -> Change:
+    """Add rows of `as_sales`, each tied for good to the version in `customers` that was newest at its `load_ts`.
 
     Orders that lack something a sale needs are quarantined.
     """
-    new = version_at(new, wh["dim_customer"], "email", "load_ts", "customer_key")
+    new = version_at(new, customers, "email", "load_ts", "customer_key")
     new = reject_when(new, **{reason: f"{column} IS NULL" for reason, column in _SALE_NEEDS.items()})
-    record = [column for column in ORDERS.columns if column != "load_ts"]
+    record = [column for column in ORDERS.columns if column not in LOAD_COLUMNS]
     return append(wh.with_ids("fact_sales", with_rejection(new, "orders", record)))
 
 
@@ -103,30 +113,49 @@ def append_sale_lines(wh: Warehouse, extract: Extract) -> Change:
     """Add one row per new sale and product, at the price and product version of this load.
 
     A pair is recognized by its operational ids, so a new product version does not add it again. Its key is
-    the lowest id among its lines, which spares the largest table a shuffle for numbering.
+    the lowest id among its lines, which spares the largest table a shuffle for numbering. Lines without a sale
+    or a product are quarantined one by one.
     """
-    lines = extract.news("order_details", wh.last_load("fact_order_details"))
-    pairs = lines.groupBy("order_id", "product_id").agg(
+    news = News(wh, "fact_order_details", extract, "order_details")
+    products = news.narrow(extract["products"], news.rows, ["product_id"])
+    versions = news.narrow(wh.read("dim_product", [OPEN]), news.rows, ["product_id"])
+    versions = present_in(versions, products, ["product_id"])
+
+    lines = lookup(news.rows, versions, ["product_id"], "product_key", "current_price AS unit_price")
+    lines = lookup(lines, _of_same_orders(news, wh, "fact_sales"), ["order_id"], "sales_key", "order_date_key")
+    pair = ["order_id", "product_id", "sales_key", "order_date_key", "product_key", "unit_price", "load_ts"]
+    apart = F.expr("IF(sales_key IS NULL OR product_key IS NULL, order_detail_id, NULL) AS order_detail_id")
+    new = lines.groupBy(*pair, apart).agg(
         F.min("order_detail_id").alias("order_detail_key"), F.sum("quantity").alias("quantity")
     )
-    # A delivery never adds lines to a pair that has some, so its pairs need no comparison with the whole fact.
-    if not extract.follows_delivery:
-        pairs = absent_from(pairs, wh["fact_order_details"], ["order_id", "product_id"])
-    versions = extract["products"].select("product_id", "sku").join(wh["dim_product"].where("is_active"), "sku")
-
-    new = lookup(pairs, versions, ["product_id"], "product_key", "current_price AS unit_price")
-    new = lookup(new, wh["fact_sales"], ["order_id"], "sales_key")
-    new = new.withColumns(
-        {"line_total": money.line_amount("quantity", "unit_price"), "load_ts": timestamp(extract.load_ts)}
-    )
+    new = absent_from(new, _of_same_orders(news, wh, "fact_order_details"), ["order_id", "product_id"])
+    new = new.withColumn("line_total", money.line_amount("quantity", "unit_price"))
     new = reject_when(new, no_sale="sales_key IS NULL", unknown_product="product_key IS NULL")
-    return append(with_rejection(new, "order_details", ["order_id", "product_id", "quantity"]))
+    return append(with_rejection(new, "order_details", ["order_detail_id", "order_id", "product_id", "quantity"]))
+
+
+def refresh_promotion_totals(wh: Warehouse, extract: Extract) -> Change | None:
+    """Recompute the promotions that have changed, or one of whose orders has a new line or a new total."""
+    lines, totals, promotions = news = [News(wh, PROMOTION_FACT, extract, source) for source in PROMOTION_SOURCES]
+    if not all(each.is_increment for each in news):
+        return merge_promotion_totals(wh, extract)
+    extended = present_in(_of_same_orders(lines, extract.db, "orders"), lines.rows, ["order_id"])
+    touched = stack(rows.select("promotion_id") for rows in (extended, totals.rows, promotions.rows))
+    touched, size = measured_checkpoint(touched.dropna().distinct(), promotions="count(*)")
+    if not size["promotions"]:
+        return None
+    tables = {name: extract[name] for name in ("order_details", "promotions")}
+    return merge_promotion_totals(wh, {**tables, "orders": present_in(extract["orders"], touched, ["promotion_id"])})
 
 
 def merge_promotion_totals(wh: Warehouse, db: Tables) -> Change:
     """Rewrite a promotion's row only if one of its five measures has changed; new dates alone do not count."""
-    stored = wh["fact_promotion_effectiveness"]
-    return rewrite(upsert_if_changed(stored, promotion_totals(db), ["promotion_key"], PROMOTION_MEASURES))
+    return rewrite(upsert_if_changed(wh[PROMOTION_FACT], promotion_totals(db), ["promotion_key"], PROMOTION_MEASURES))
+
+
+def _of_same_orders(lines: News, tables: Tables, name: str) -> DataFrame:
+    """At least the rows of a table that belong to the orders of the new lines."""
+    return lines.narrow(lines.in_same_months(tables, name), lines.rows, ["order_id"])
 
 
 def _per_order(lines: DataFrame, *more: str) -> DataFrame:
