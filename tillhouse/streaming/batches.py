@@ -1,7 +1,7 @@
 """Applying each micro-batch to published tables exactly once.
 
 Most of these jobs must remember every key for ever, since a repeat may come at any time. Such memory is kept in
-Parquet tables, which are scanned by column and grow with the cluster's storage, not in the state store.
+Parquet tables, which grow with the cluster's storage and of which a batch reads only its own sections.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.model.operational import ORDER_MONTH
 from tillhouse.model.spec import Table
-from tillhouse.operators.lookup import absent_from, present_in
+from tillhouse.operators.lookup import absent_from, narrowed
 from tillhouse.operators.merge import stack
+from tillhouse.session import measured_checkpoint
 from tillhouse.sources.store import Change, TableStore
 
 # Keyword arguments of `DataStreamWriter.trigger`. The default takes what has landed and then stops; pass
@@ -25,11 +27,16 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 # A table to which batches have appended more parts than this is compacted.
 MAX_PARTS = 100
+MAX_BATCH_BYTES = 16 << 30
 
 
-def watch_folder(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that land anywhere under `folder`, as a stream with the table's schema."""
-    return spark.readStream.schema(table.schema).parquet(folder, recursiveFileLookup=True)
+def watch_folder(spark: SparkSession, folder: str, table: Table, max_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land anywhere under `folder`, as a stream with the table's schema.
+
+    A batch takes the oldest files, up to `max_bytes` or one file; with None, all that have landed.
+    """
+    limit = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
+    return spark.readStream.schema(table.schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 
 def start_batches(
@@ -52,13 +59,18 @@ def start_batches(
     return writer.start(checkpointLocation=f"{store.root}/_progress")
 
 
-def unseen(rows: DataFrame, memory: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not in the much larger `memory`.
+class Arrivals:
+    """The distinct `rows` of a batch, each with a `created_at`, to be compared with much larger tables."""
 
-    An anti join alone would shuffle the memory for every batch. Narrowing it to the batch's keys first lets Spark
-    broadcast those keys while they are few, so that the memory is only scanned.
-    """
-    return absent_from(rows, present_in(memory, rows, keys), keys)
+    def __init__(self, rows: DataFrame):
+        self.rows, self._extent = measured_checkpoint(rows, rows="count(*)", months=f"collect_set({ORDER_MONTH})")
+
+    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return narrowed(table, self.rows, keys, self._extent["rows"])
+
+    def unseen(self, store: TableStore, memory: str, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not in a table that is kept by ORDER_MONTH. Other months are not read."""
+        return absent_from(self.rows, self.narrow(store.read(memory, self._extent["months"]), keys), keys)
 
 
 def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

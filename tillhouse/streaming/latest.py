@@ -13,7 +13,7 @@ from tillhouse.operators.dedupe import last_by
 from tillhouse.operators.lookup import absent_from, present_in
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
-from tillhouse.session import checkpoint
+from tillhouse.session import measured_checkpoint
 from tillhouse.sources.csv_files import number_lines
 from tillhouse.sources.feeds import parse_records, rejected_from, validate
 from tillhouse.sources.store import Change, TableStore, append, rewrite
@@ -22,18 +22,17 @@ from tillhouse.streaming.batches import UNTIL_DRAINED, Trigger, start_batches
 
 _ARRIVAL = (Field("load_ts", TIMESTAMP), Field("row_id", "bigint"))
 
-CUSTOMER_TABLES = by_name(Table("customers", (*USERS.fields, *_ARRIVAL, Field("rows_seen", "bigint", default="0"))))
-PROPERTY_TABLES = by_name(
-    Table(
-        "properties",
-        (
-            *PRODUCT_PROPERTIES.fields,
-            *_ARRIVAL,
-            Field("place", "struct<file_name: string, line_no: int>"),
-            Field("records_seen", "bigint"),
-        ),
-    )
-)
+# The tables of latest values are kept in this many sections, by a hash of their key.
+BUCKETS = 32
+
+
+def _latest_of(name: str, feed: Table, *counters: Field) -> Table:
+    return Table(name, (*feed.fields, *_ARRIVAL, *counters), section=f"pmod(xxhash64({', '.join(feed.key)}), {BUCKETS})")
+
+
+CUSTOMER_TABLES = by_name(_latest_of("customers", USERS, Field("rows_seen", "bigint", default="0")))
+_PLACE = Field("place", "struct<file_name: string, line_no: int>")
+PROPERTY_TABLES = by_name(_latest_of("properties", PRODUCT_PROPERTIES, _PLACE, Field("records_seen", "bigint")))
 PRICE_TABLES = by_name(
     plain_table(
         "price_changes", sku="string", load_ts=TIMESTAMP, old_price=PRICE, new_price=PRICE, change_number="int"
@@ -53,7 +52,7 @@ def start_customer_upsert(
         store.apply("customers", rewrite(db["customers"].select(USERS.columns), audit=False))
 
     def customers(batch: DataFrame, batch_id: int) -> Change:
-        return _keep_latest(store["customers"], batch, USERS, "rows_seen")
+        return _keep_latest(store, "customers", batch, USERS, "rows_seen")
 
     return start_batches(rows, store, trigger, customers=customers)
 
@@ -69,7 +68,7 @@ def start_property_files(lines: DataFrame, store: TableStore, trigger: Trigger =
         if "line_no" not in batch.columns:
             batch = number_lines(batch).withColumn("row_id", F.lit(None).cast("bigint"))
         records = parse_records(batch, PRODUCT_PROPERTIES).withColumn("place", F.struct("file_name", "line_no"))
-        return _keep_latest(store["properties"], records, PRODUCT_PROPERTIES, "records_seen", "place")
+        return _keep_latest(store, "properties", records, PRODUCT_PROPERTIES, "records_seen", "place")
 
     return start_batches(lines, store, trigger, properties=properties)
 
@@ -95,19 +94,23 @@ def start_price_changes(
     return start_batches(catalog, store, trigger, price_changes=price_changes, last_prices=last_prices)
 
 
-def _keep_latest(table: DataFrame, batch: DataFrame, feed: Table, counter: str, *tie_breaks: str) -> Change:
-    """Merge a batch's valid rows into `table`, count them in `counter`, and quarantine the others.
+def _keep_latest(store: TableStore, name: str, batch: DataFrame, feed: Table, counter: str, *tie_breaks: str) -> Change:
+    """Merge a batch's valid rows into the named table, count them in `counter`, and quarantine the others.
 
-    Only the keys of the batch are compared. While they are few, the rest of the table is copied without a shuffle.
+    Only the buckets of the batch's keys are read and rewritten, and in them only those keys are compared.
     """
 
     def latest(rows: DataFrame) -> DataFrame:
         return last_by(rows, feed.key, [*ARRIVAL_ORDER, *tie_breaks], **{counter: f"sum({counter})"})
 
     rows = validate(batch, feed)
-    delivered = checkpoint(latest(accepted(rows).withColumn(counter, F.lit(1))))
-    touched = latest(stack([present_in(table, delivered, feed.key), delivered]))
-    return rewrite(absent_from(table, delivered, feed.key), touched, rejected_from(rows, feed.name), audit=False)
+    delivered, found = measured_checkpoint(
+        latest(accepted(rows).withColumn(counter, F.lit(1))), buckets=f"collect_set({store.tables[name].section})"
+    )
+    stored = store.read(name, found["buckets"])
+    others, touched = absent_from(stored, delivered, feed.key), present_in(stored, delivered, feed.key)
+    merged = latest(stack([touched, delivered]))
+    return rewrite(others, merged, rejected_from(rows, feed.name), audit=False, sections=found["buckets"])
 
 
 def _price_steps(last_prices: DataFrame, catalog: DataFrame) -> DataFrame:

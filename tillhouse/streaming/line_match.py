@@ -6,21 +6,20 @@ far on for a match, and at that moment emits a line that has found none.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import timestamp, timestamp_sql
-from tillhouse.model.spec import TIMESTAMP, Table, plain_table
-from tillhouse.sources.tables import conform, one_row
+from tillhouse.model.spec import TIMESTAMP, plain_table
+from tillhouse.operators.lookup import absent_from, splittable
+from tillhouse.session import tune
+from tillhouse.sources.files import Files
+from tillhouse.sources.store import save_table
+from tillhouse.sources.tables import conform
 from tillhouse.streaming.batches import UNTIL_DRAINED, Trigger
 
 PATIENCE_DAYS = 35
-
-# The delivery time of the marker that ends a stream.
-END_OF_INPUT = datetime(9999, 1, 1)
+SALTS = 4
 
 MATCHES = plain_table(
     "line_matches",
@@ -35,7 +34,7 @@ MATCHES = plain_table(
 
 
 def start_line_match(
-    lines: DataFrame, orders: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED, salts: int = 4
+    lines: DataFrame, orders: DataFrame, target: str, trigger: Trigger = UNTIL_DRAINED, salts: int = SALTS
 ) -> StreamingQuery:
     """Append each line with every order row that names its order within `PATIENCE_DAYS`, or with nulls.
 
@@ -43,6 +42,7 @@ def start_line_match(
     takes one of `salts` salts from its place in its file, and each order row waits under all of them. The
     number must stay the same for as long as the query's state is kept.
     """
+    _require_same_salts(Files(tune(lines.sparkSession)), target, salts)
     salted = lines.withColumn("salt", F.expr(f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {salts})"))
     waiting_orders = _on_delivery_clock(orders, "order_time").selectExpr(
         "email AS order_email",
@@ -70,17 +70,35 @@ def read_matches(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(MATCHES.schema).parquet(f"{target}/{MATCHES.name}")
 
 
-def end_marker(spark: SparkSession, table: Table) -> DataFrame:
-    """The row that closes a stream for good. Once both streams have it, all waiting lines are released."""
-    end = timestamp(END_OF_INPUT)
-    return conform(one_row(spark).withColumns({"email": F.lit(""), "created_at": end, "load_ts": end}), table)
+def release_waiting(lines: DataFrame, stopped: StreamingQuery, target: str) -> DataFrame:
+    """Replace the table `waiting_lines` by those of the stream's `lines` that its `stopped` query still holds.
+
+    They stay in the query's state too, so after a restart each can still meet its order. Lines that the watermark has
+    left behind have all been emitted, and are not looked at.
+    """
+    waiting = conform(_keyed(lines).withColumnRenamed("load_ts", "line_load_ts"), MATCHES)
+    if watermark := stopped.lastProgress and stopped.lastProgress.eventTime.get("watermark"):
+        reach = f"TIMESTAMP_NTZ '{watermark.removesuffix('Z')}' - INTERVAL {PATIENCE_DAYS + 2} DAYS"
+        waiting = waiting.where(f"line_load_ts >= {reach}")
+    emitted = read_matches(lines.sparkSession, target).select("email", "created_at", "line_load_ts").distinct()
+    return save_table(absent_from(waiting, splittable(emitted), emitted.columns), "waiting_lines", target)
+
+
+def _require_same_salts(files: Files, target: str, salts: int) -> None:
+    if not files.exists(path := f"{target}/_salts"):
+        files.create_text(path, str(salts))
+    if (first := files.read_text(path)) != str(salts):
+        raise ValueError(f"the join in {target} was started with {first} salts")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.where("email IS NOT NULL AND created_at IS NOT NULL")
 
 
 def _on_delivery_clock(rows: DataFrame, time: str) -> DataFrame:
-    """Rows that name an order, watermarked on the new column `time`. The end marker only moves the clock."""
-    keyed = rows.where("email IS NOT NULL AND created_at IS NOT NULL").withColumn(time, _as_utc("load_ts"))
+    """Rows that name an order, watermarked on the new column `time`."""
     # The delay lets one delivery be spread over several batches.
-    return keyed.withWatermark(time, "1 second").where(F.col(time) < _as_utc(timestamp_sql(END_OF_INPUT)))
+    return _keyed(rows).withColumn(time, _as_utc("load_ts")).withWatermark(time, "1 second")
 
 
 def _as_utc(zoneless: str) -> Column:

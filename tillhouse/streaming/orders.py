@@ -8,56 +8,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of, each_day
 from tillhouse.model.feeds import ARRIVAL_ORDER, ORDER_DETAILS, ORDERS
-from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, plain_table
+from tillhouse.model.operational import ORDER_MONTH
+from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, in_sections, plain_table
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.lookup import absent_from, lookup, present_in, splittable
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted, reject_when
+from tillhouse.session import measure
 from tillhouse.sources.feeds import rejected_from
 from tillhouse.sources.store import Change, TableStore, append, rewrite
 from tillhouse.sources.tables import Tables
-from tillhouse.streaming.batches import UNTIL_DRAINED, Trigger, add_totals, start_batches, unseen
+from tillhouse.streaming.batches import UNTIL_DRAINED, Arrivals, Trigger, add_totals, start_batches
 
 WINDOW_DAYS = 7
 
-INTAKE_TABLES = by_name(
-    plain_table(
-        "new_orders",
-        email="string",
-        created_at=TIMESTAMP,
-        user_id="bigint",
-        payment_method_name="string",
-        order_status_name="string",
-        promotion_code="string",
-        load_ts=TIMESTAMP,
-    )
+_NEW_ORDERS = plain_table(
+    "new_orders",
+    email="string",
+    created_at=TIMESTAMP,
+    user_id="bigint",
+    payment_method_name="string",
+    order_status_name="string",
+    promotion_code="string",
+    load_ts=TIMESTAMP,
 )
-REVENUE_TABLES = by_name(
-    plain_table(
-        "counted_lines",
-        email="string",
-        created_at=TIMESTAMP,
-        sku="string",
-        quantity="int",
-        category_id="bigint",
-        price=PRICE,
-        batch_id="bigint",
-    ),
-    plain_table(
-        "daily_revenue",
-        order_date="date",
-        category_id="bigint",
-        line_count="bigint",
-        total_quantity="bigint",
-        total_revenue=AMOUNT,
-    ),
+_COUNTED_LINES = plain_table(
+    "counted_lines",
+    email="string",
+    created_at=TIMESTAMP,
+    sku="string",
+    quantity="int",
+    category_id="bigint",
+    price=PRICE,
+    batch_id="bigint",
 )
-USAGE_TABLES = by_name(
-    plain_table("counted_uses", email="string", created_at=TIMESTAMP, promotion_code="string", batch_id="bigint"),
-    plain_table(
-        "promotion_usage", promotion_code="string", window_start="date", total_orders="bigint", total_customers="bigint"
-    ),
+_DAILY_REVENUE = plain_table(
+    "daily_revenue",
+    order_date="date",
+    category_id="bigint",
+    line_count="bigint",
+    total_quantity="bigint",
+    total_revenue=AMOUNT,
 )
+_COUNTED_USES = plain_table(
+    "counted_uses", email="string", created_at=TIMESTAMP, promotion_code="string", batch_id="bigint"
+)
+_PROMOTION_USAGE = plain_table(
+    "promotion_usage", promotion_code="string", window_start="date", total_orders="bigint", total_customers="bigint"
+)
+
+INTAKE_TABLES = by_name(in_sections(_NEW_ORDERS, ORDER_MONTH))
+REVENUE_TABLES = by_name(in_sections(_COUNTED_LINES, ORDER_MONTH), _DAILY_REVENUE)
+USAGE_TABLES = by_name(in_sections(_COUNTED_USES, ORDER_MONTH), _PROMOTION_USAGE)
 
 
 def start_order_intake(
@@ -70,10 +72,10 @@ def start_order_intake(
 
     def new_orders(batch: DataFrame, batch_id: int) -> Change:
         rows = reject_when(batch, missing_key="email IS NULL OR created_at IS NULL")
-        firsts = first_by(accepted(rows), ORDERS.key, ARRIVAL_ORDER)
-        users = present_in(db["users"], firsts.select("email").distinct(), ["email"]).select("user_id", "email")
-        known = stack([store["new_orders"], db["orders"].join(users, "user_id")]).select(*ORDERS.key)
-        new = lookup(unseen(firsts, known, ORDERS.key), users, ["email"], "user_id")
+        firsts = Arrivals(first_by(accepted(rows), ORDERS.key, ARRIVAL_ORDER))
+        users = firsts.narrow(db["users"], ["email"])
+        new = lookup(firsts.unseen(store, "new_orders", ORDERS.key), users, ["email"], "user_id")
+        new = absent_from(new, firsts.narrow(db["orders"], ["created_at"]), ["user_id", "created_at"])
         return append(new, rejected_from(rows, "orders"), audit=False)
 
     return start_batches(orders, store, trigger, new_orders=new_orders)
@@ -86,10 +88,11 @@ def start_daily_revenue(
 
     Equal lines count once, whenever they come. A late line corrects its own day, however old.
     """
+    line = ORDER_DETAILS.columns
 
     def counted_lines(batch: DataFrame, batch_id: int) -> Change:
         usable = batch.where("email IS NOT NULL AND created_at IS NOT NULL AND quantity > 0")
-        new = unseen(usable.select(ORDER_DETAILS.columns).distinct(), store["counted_lines"], ORDER_DETAILS.columns)
+        new = Arrivals(usable.select(line).distinct()).unseen(store, "counted_lines", line)
         products = db["products"].select("sku", "category_id", "price")
         return append(new.join(products, "sku").withColumn("batch_id", F.lit(batch_id)), audit=False)
 
@@ -117,12 +120,15 @@ def start_promotion_usage(
 
     def counted_uses(batch: DataFrame, batch_id: int) -> Change:
         uses = present_in(batch.select(use).dropna().distinct(), db["promotions"], {"promotion_code": "code"})
-        return append(unseen(uses, store["counted_uses"], use).withColumn("batch_id", F.lit(batch_id)), audit=False)
+        new = Arrivals(uses).unseen(store, "counted_uses", use)
+        return append(new.withColumn("batch_id", F.lit(batch_id)), audit=False)
 
     def promotion_usage(batch: DataFrame, batch_id: int) -> Change:
         new = store["counted_uses"].where(F.col("batch_id") == batch_id)
-        users = splittable(new.select("email", "promotion_code").distinct())
-        earlier = present_in(store["counted_uses"].where(F.col("batch_id") < batch_id), users, users.columns)
+        users, week = splittable(new.select("email", "promotion_code").distinct()), f"INTERVAL {WINDOW_DAYS} DAYS"
+        around = new.selectExpr(f"explode(array(created_at - {week}, created_at + {week})) AS created_at")
+        nearby = store.read("counted_uses", measure(around, months=f"collect_set({ORDER_MONTH})")["months"])
+        earlier = present_in(nearby.where(F.col("batch_id") < batch_id), users, users.columns)
         newcomers = absent_from(_in_windows(new).distinct(), _in_windows(earlier).distinct(), [*window, "email"])
         increments = _in_windows(new).selectExpr(*window, "1 AS total_orders", "0 AS total_customers").unionByName(
             newcomers.selectExpr(*window, "0 AS total_orders", "1 AS total_customers")

@@ -1,32 +1,24 @@
 """Running the streaming jobs over deliveries that are already stored, to fill a new target or check a release.
 
-The deliveries land in `<target>/landing` in a few waves. For each wave the job is started anew, knowing only its
-saved progress, and stops when it has drained the folder. A delivery that has landed before is not landed again.
+The deliveries that are new to the target land in two halves. For each half the job is started anew, knowing only its
+saved progress, and stops when it has drained the folder in batches of bounded size. See `streaming.landing`.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.model.feeds import RAW_LINES, TYPED_FEEDS, as_delivered
 from tillhouse.model.spec import Table
 from tillhouse.session import output_folder, side_by_side
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.files import Files
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import TableStore
-from tillhouse.sources.tables import conform
 from tillhouse.streaming import latest, line_match, orders
-from tillhouse.streaming.batches import watch_folder
-
-WAVES = 3
+from tillhouse.streaming.landing import Landing
 
 
 def stream_order_intake(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -38,66 +30,49 @@ def stream_order_intake(spark: SparkSession, source: str, target: str | None = N
 def stream_daily_revenue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep daily lines, units and revenue per category from the stream of order lines."""
     job = partial(orders.start_daily_revenue, db=Snapshot(spark, source))
-    return _replay(spark, source, target, "order_details", orders.REVENUE_TABLES, job)["daily_revenue"]
+    return _replay(spark, source, target, "order_details", orders.REVENUE_TABLES, job, any_order=True)["daily_revenue"]
 
 
 def stream_promotion_usage(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep orders and customers per promotion over seven-day windows that start at every midnight."""
     job = partial(orders.start_promotion_usage, db=Snapshot(spark, source))
-    return _replay(spark, source, target, "orders", orders.USAGE_TABLES, job)["promotion_usage"]
+    return _replay(spark, source, target, "orders", orders.USAGE_TABLES, job, any_order=True)["promotion_usage"]
 
 
 def stream_customer_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep a current customer table from the stream of customer rows."""
     job = partial(latest.start_customer_upsert, db=Snapshot(spark, source))
-    return _replay(spark, source, target, "users", latest.CUSTOMER_TABLES, job)["customers"].drop("row_id")
+    store = _replay(spark, source, target, "users", latest.CUSTOMER_TABLES, job, any_order=True)
+    return store["customers"].drop("row_id")
 
 
 def stream_property_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the latest value of each product property as the property files land."""
-    store = _replay(spark, source, target, "product_properties", latest.PROPERTY_TABLES, latest.start_property_files)
+    job = latest.start_property_files
+    store = _replay(spark, source, target, "product_properties", latest.PROPERTY_TABLES, job, any_order=True)
     return store["properties"].drop("row_id", "place")
 
 
 def stream_price_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Emit an event whenever a catalog delivery changes the price of a product."""
     job = partial(latest.start_price_changes, db=Snapshot(spark, source))
-    return _replay(spark, source, target, "products", latest.PRICE_TABLES, job)["price_changes"]
-
-
-def stream_order_line_match(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Match streamed lines with streamed orders, then close both streams to release the lines still waiting."""
-    feeds, root, names = Feeds(spark, source), output_folder(spark, target), ("order_details", "orders")
-
-    def prepare(name: str) -> _Landing:
-        rows, table = _stored_feed(feeds, name)
-        return _Landing(rows.unionByName(line_match.end_marker(spark, table)), table, f"{root}/landing/{name}")
-
-    landings = side_by_side(spark, *(partial(prepare, name) for name in names))
-    *waves, last = _waves(feeds.deliveries(names))
-    for wave in [*waves, [*last, line_match.END_OF_INPUT]]:
-        line_match.start_line_match(*(landing.land(wave) for landing in landings), root).awaitTermination()
-    return line_match.read_matches(spark, root)
-
+    return _replay(spark, source, target, "products", latest.PRICE_TABLES, job, whole=True)["price_changes"]
 
-class _Landing:
-    """Writes a feed to scratch space by delivery, from where whole deliveries are moved into `folder`."""
 
-    def __init__(self, rows: DataFrame, table: Table, folder: str):
-        self.spark, self.table, self.folder = rows.sparkSession, table, folder
-        self.files, self.waiting = Files(self.spark), output_folder(self.spark)
-        delivery = F.expr("translate(CAST(load_ts AS string), ' :', 'T')")
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self.waiting)
-        self.files.make_folder(folder)
+def stream_order_line_match(
+    spark: SparkSession, source: str, target: str | None = None, salts: int = line_match.SALTS
+) -> DataFrame:
+    """Match streamed lines with streamed orders, and release the lines that still wait when the input ends.
 
-    def land(self, deliveries: Sequence[datetime]) -> DataFrame:
-        """Land the deliveries, and return the folder as a stream."""
-        for delivery in deliveries:
-            name = f"{delivery:%Y-%m-%dT%H%M%S.%f}".rstrip("0").rstrip(".")
-            prepared, landed = f"{self.waiting}/delivery={name}", f"{self.folder}/{name}"
-            if self.files.exists(prepared) and not self.files.exists(landed):
-                self.files.move(prepared, landed)
-        return watch_folder(self.spark, self.folder, self.table)
+    A later run with more deliveries goes on from there. The lines of one order are spread over up to `salts` tasks.
+    """
+    feeds, root = Feeds(spark, source), output_folder(spark, target)
+    lines, heads = side_by_side(spark, *(partial(Landing, feeds, name, root) for name in ("order_details", "orders")))
+    for of_lines, of_heads in zip(lines.halves(), heads.halves()):
+        query = line_match.start_line_match(lines.land(of_lines), heads.land(of_heads), root, salts=salts)
+        query.awaitTermination()
+    waiting = line_match.release_waiting(lines.landed_rows(), query, root)
+    return line_match.read_matches(spark, root).unionByName(waiting)
 
 
 def _replay(
@@ -107,21 +82,10 @@ def _replay(
     feed: str,
     tables: Mapping[str, Table],
     start: Callable[..., StreamingQuery],
+    **how: bool,
 ) -> TableStore:
-    feeds, root = Feeds(spark, source), output_folder(spark, target)
-    landing = _Landing(*_stored_feed(feeds, feed), f"{root}/landing/{feed}")
-    for wave in _waves(feeds.deliveries([feed])):
-        start(landing.land(wave), store=TableStore(spark, root, tables)).awaitTermination()
+    root = output_folder(spark, target)
+    landing = Landing(Feeds(spark, source), feed, root, **how)
+    for pieces in landing.halves():
+        start(landing.land(pieces), store=TableStore(spark, root, tables)).awaitTermination()
     return TableStore(spark, root, tables)
-
-
-def _stored_feed(feeds: Feeds, name: str) -> tuple[DataFrame, Table]:
-    if name in TYPED_FEEDS:
-        return conform(feeds.unchecked(name), as_delivered(name)), as_delivered(name)
-    return conform(feeds.raw_lines(name), RAW_LINES), RAW_LINES
-
-
-def _waves(deliveries: Sequence[datetime]) -> list[Sequence[datetime]]:
-    """The deliveries in order, in at least one and at most `WAVES` groups."""
-    size = max(math.ceil(len(deliveries) / WAVES), 1)
-    return [deliveries[first : first + size] for first in range(0, len(deliveries), size)] or [[]]
