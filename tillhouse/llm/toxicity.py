@@ -27,6 +27,10 @@ MAX_TERMS, MIN_TOXIC_TEXTS = 4096, 3
 MIN_EVIDENCE = 2.5
 # The price of a unit of weight, as a share of the risk of calling everything clean.
 SPARSITY = 2e-4
+# The price of half a squared weight, in missed toxic texts.
+SHRINKAGE = 0.1
+# Each step hides this share of the terms, so that a rare insult is learned even if a common one always stands by it.
+HIDDEN_SHARE = 0.3
 SIEVE_BITS = 20
 
 
@@ -90,7 +94,7 @@ def fit_toxicity_classifier(
     max_unlabelled: int = 8000,
     max_bytes: int = 48 << 20,
     max_text_bytes: int = 64 << 10,
-    steps: int = 400,
+    steps: int = 300,
 ) -> ToxicityClassifier:
     """Learn from the documents whose `doc_id` is in `confirmed`, against a sample of all `docs`.
 
@@ -116,11 +120,14 @@ def train(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int) -> To
     vocabulary = _telling_terms(toxic, unlabelled)
     in_toxic, in_unlabelled = vocabulary.find(toxic), vocabulary.find(unlabelled)
     weights, bias = np.zeros(len(vocabulary.codes)), np.zeros(1)
-    descent = Adam([weights, bias], 0.15, steps)
+    descent, random = Adam([weights, bias], 0.15, steps), np.random.default_rng(0)
     for _ in range(steps):
-        by_toxic, by_unlabelled = risk_slopes(in_toxic.times(weights) + bias, in_unlabelled.times(weights) + bias, prior)
+        visible = random.random(len(weights)) >= HIDDEN_SHARE
+        logits = (texts.times(weights * visible) + bias for texts in (in_toxic, in_unlabelled))
+        by_toxic, by_unlabelled = risk_slopes(*logits, prior)
         slopes = in_toxic.column_sums(by_toxic, len(weights)) + in_unlabelled.column_sums(by_unlabelled, len(weights))
-        descent.step([slopes + SPARSITY * prior, by_toxic.sum() + by_unlabelled.sum()])
+        penalty = prior * (SPARSITY + SHRINKAGE * weights / len(toxic))
+        descent.step([slopes * visible + penalty, by_toxic.sum() + by_unlabelled.sum()])
         np.maximum(weights, 0, out=weights)
     return ToxicityClassifier(Vocabulary(vocabulary.codes[weights > 0]), weights[weights > 0], float(bias[0]))
 
