@@ -105,4 +105,4 @@ def test_the_export_is_plain_csv_and_comes_back_unchanged(spark, source, target)
 def test_reading_an_export_fails_on_a_malformed_record(spark, tmp_path, record):
     (tmp_path / "part.csv").write_text(f"name,size\nfine,1\n{record}\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        read_csv(spark, str(tmp_path), plain_table("things", name="string", size="int")).collect()
+        read_csv(spark, str(tmp_path), plain_table("things", name="string", size="int")).count()

@@ -12,7 +12,7 @@ from tests import shops
 from tests.comparing import assert_rows, rows_of, run_sql
 from tests.shops import DEC, NOV, fed_review
 from tillhouse.learning.demand import forecast_category_demand
-from tillhouse.learning.recommender import recommend_products
+from tillhouse.learning.recommender import learn_tastes, recommend_products
 from tillhouse.learning.repeat_purchase import predict_repeat_purchase
 from tillhouse.learning.results import last_run
 from tillhouse.learning.review_rating import predict_review_rating
@@ -197,3 +197,17 @@ def test_repeat_purchase_without_both_outcomes_to_learn_from(spark, source, days
 )
 def test_an_empty_shop_gives_no_rows(spark, source, job):
     assert job(spark, shops.write_shop(source)).isEmpty()
+
+
+def test_customers_far_from_the_best_sellers_get_a_taste(spark):
+    bought = [(user, user // 2) for user in range(600)] + [(900, 900), (901, 901), (901, 902)]
+    purchases = spark.createDataFrame(bought, "user_id bigint, product_id bigint")
+    customers, products = (purchases.groupBy(id).count().toDF(id, "degree") for id in purchases.columns)
+    assert_rows(learn_tastes(purchases, customers, products, len(bought)), {pair[:1] for pair in bought}, "user_id")
+
+
+def test_with_nothing_to_learn_a_constant_model_is_saved(spark, source, target):
+    folder = shop_of(source, [(1, datetime(2025, 6, 1), 1)])
+    for job, answer in [(segment_customers, 0), (predict_repeat_purchase, 0.5)]:
+        job(spark, folder, target)
+        assert rows_of(PipelineModel.load(last_run(spark, target)[0]).transform(spark.range(1))) == [(0, answer)]

@@ -8,7 +8,12 @@ from tillhouse.cli import JOBS
 from tillhouse.operators.dedupe import last_by
 from tillhouse.operators.history import value_as_of
 from tillhouse.operators.lookup import absent_from, lookup, splittable
+from tillhouse.session import SQL_SETTINGS
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.store import TableStore
+from tillhouse.streaming.orders import INTAKE_TABLES, unknown_orders
+from tillhouse.warehouse.facts import sales
 
 # Jobs whose whole work is in the plan of the DataFrame they return.
 SINGLE_PLAN_JOBS = [
@@ -41,8 +46,8 @@ def test_no_job_needs_python_a_product_a_broadcast_or_a_single_task(spark, sampl
     assert not re.search("Python|Pandas|CartesianProduct|Broadcast|SinglePartition", plan)
 
 
-def test_the_revenue_report_reads_one_column_of_the_lines(spark, sample_shop):
-    plan = plan_of(JOBS["revenue_by_payment_method_olap"](spark, sample_shop))
+def test_finding_the_sales_reads_one_column_of_the_lines(spark, sample_shop):
+    plan = plan_of(sales(Snapshot(spark, sample_shop)).select("payment_method_key", "total_revenue"))
     assert "ReadSchema: struct<order_id:bigint>" in plan and "IsNotNull(created_at)" in plan
 
 
@@ -71,3 +76,18 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, nothing_is_small, join):
     joined = join(rows, spark.range(30_000).selectExpr("id * 2 AS k", "id AS v"))
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_the_order_intake_splits_a_hot_email_in_a_session_without_our_settings(spark, nothing_is_small):
+    for name in SQL_SETTINGS:
+        spark.conf.unset(name)
+    store, time = TableStore(spark, None, INTAKE_TABLES), "timestamp_seconds(id)::timestamp_ntz AS created_at"
+    assert {name: spark.conf.get(name) for name in SQL_SETTINGS} == SQL_SETTINGS
+    db = {
+        "users": spark.range(30_000).selectExpr("string(id) AS email", "id AS user_id"),
+        "orders": spark.range(30_000).selectExpr("id + 1 AS user_id", time),
+    }
+    rows = spark.range(30_000).selectExpr("string(IF(id % 3 = 0, 0, id)) AS email", time, "id AS row_id", "0 AS load_ts")
+    new = unknown_orders(rows, db, store)
+    new.collect()
+    assert re.search(r"skew=true\) \[email", plan_of(new))

@@ -5,7 +5,7 @@ import pytest
 
 from tests.comparing import assert_rows, rows_of
 from tests.shops import DEC, NOV
-from tillhouse.model.spec import Field, Table, by_name, entity, link, text
+from tillhouse.model.spec import Field, Table, by_name, entity, in_sections, link, plain_table, text
 from tillhouse.model.warehouse import VALIDITY
 from tillhouse.operators.rejects import reject_when, with_rejection
 from tillhouse.sources.files import Files
@@ -130,3 +130,20 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.create_text(path, "other")
     assert files.read_text(path) == "é"
+
+
+def test_a_failed_audit_keeps_all_its_findings(spark, store):
+    with pytest.raises(ConstraintViolation) as failure:
+        store.apply("boxes", append(spark.range(2, 52).selectExpr("id AS box_id", "id AS shelf_id")))
+    findings = spark.read.parquet(str(failure.value).rpartition(" ")[2])
+    assert_rows(findings, [("dangling:shelf_id", str(id)) for id in range(2, 52)])
+
+
+def test_sections_are_read_and_replaced_on_their_own(spark, target):
+    store = TableStore(spark, target, by_name(in_sections(plain_table("numbers", id="bigint"), "id % 3")))
+    store.apply("numbers", append(spark.range(-1, 4)))
+    store.apply("numbers", append(spark.range(4, 5)))
+    assert_rows(store.read("numbers", [1, -1]), [(-1,), (1,), (4,)])
+    store.apply("numbers", rewrite(spark.range(7, 9), sections=[0, 1]))
+    assert_rows(store["numbers"], [(-1,), (2,), (7,), (8,)])
+    assert len(store.version("numbers").parts) == 2 and len(store.superseded_folders("numbers")) == 3

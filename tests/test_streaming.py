@@ -180,3 +180,33 @@ def test_lines_wait_35_days_and_are_then_released_and_forgotten(spark, tmp_path,
     )
     assert_rows(line_match.read_matches(spark, target), [("just", limit), ("late", None)], "email", "order_load_ts")
     assert waiting == 1 + 2
+
+
+def test_a_second_run_of_the_line_match_goes_on_from_the_first(spark, tmp_path, target, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    lines = [fed_line(NOV, "ann", NOON, "soap"), fed_line(DEC, "bob", NOON, "comb")]
+    first = shops.write_shop(tmp_path / "a", feed_order_details=lines[:1], feed_orders=[fed_order(NOV, "x", NOON)])
+    assert_rows(replay.stream_order_line_match(spark, first, target), [("ann", None)], "email", "order_load_ts")
+    second = shops.write_shop(tmp_path / "b", feed_order_details=lines, feed_orders=[fed_order(DEC, "ann", NOON)])
+    matched = replay.stream_order_line_match(spark, second, target)
+    assert_rows(matched, [("ann", DEC), ("bob", None)], "email", "order_load_ts")
+    with pytest.raises(ValueError, match="salts"):
+        replay.stream_order_line_match(spark, second, target, salts=9)
+    with pytest.raises(ValueError, match="has changed"):
+        replay.stream_order_line_match(spark, shops.write_shop(tmp_path / "c", feed_order_details=lines * 2), target)
+
+
+def test_a_single_delivery_still_comes_in_order_over_several_batches(spark, source, target):
+    rows = [fed_order(NOV, "ann", NOON, order_status_name=str(number), row_id=number) for number in (4, 3, 1, 2)]
+    taken = replay.stream_order_intake(spark, shops.write_shop(source, feed_orders=rows), target)
+    assert_rows(taken, [("1",)], "order_status_name")
+    assert TableStore(spark, target, orders.INTAKE_TABLES).version("new_orders").progress == {"batch": 1}
+
+
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, source, tmp_path, target):
+    db = Snapshot(spark, shops.write_shop(source, oltp_users=[shops.user(n, str(n)) for n in range(12)]))
+    inbox = Inbox(spark, tmp_path / "in", as_delivered("users"))
+    store = TableStore(spark, target, latest.CUSTOMER_TABLES)
+    latest.start_customer_upsert(inbox.drop(fed_user(NOV, "7", city="Bree")), db, store).awaitTermination()
+    assert len(store.superseded_folders("customers")) == 1 < len(store.paths("customers"))
+    assert_rows(store["customers"].groupBy("city").count(), [("Arn", 11), ("Bree", 1)])

@@ -15,7 +15,7 @@ from tillhouse.analytics import baskets, categories, customers, estimates, produ
 from tillhouse.learning import demand, recommender, repeat_purchase, review_rating, segments
 from tillhouse.migration import compat
 from tillhouse.operational import jobs as operational_jobs
-from tillhouse.plans import end_to_end, restart_drill
+from tillhouse.plans import end_to_end, restart_drill, retry
 from tillhouse.plans import operational as operational_plan
 from tillhouse.plans import warehouse as warehouse_plan
 from tillhouse.quality import catalog, feed_checks, load_review, matching
@@ -30,7 +30,7 @@ from tillhouse.warehouse import jobs as warehouse_jobs
 from tillhouse.warehouse.extract import Warehouse
 
 _JOB_MODULES = (
-    *(end_to_end, operational_plan, warehouse_plan, restart_drill),
+    *(end_to_end, operational_plan, warehouse_plan, restart_drill, retry),
     *(csv_jobs, operational_jobs, warehouse_jobs, report_jobs, compat),
     *(feed_checks, matching, catalog, load_review, replay),
     *(revenue, products, categories, customers, promotions, baskets, estimates),

@@ -55,14 +55,17 @@ def merge_categories(db: Database, batch: Batch) -> Change:
     A record with a parent adds the category or moves it, the last one winning. A record without one adds a
     root, but never uproots a known category.
     """
-    records = _check_parents(batch["categories"], _known_parents(db, batch))
+    records = check_parents(batch["categories"], _known_parents(db, batch))
     latest = checkpoint(last_by(accepted(records), ["name"], ["parent_name IS NOT NULL", *ARRIVAL_ORDER]))
-    listed = latest.selectExpr("name", "false AS is_inferred", "load_ts")
-    tree = upsert(db["categories"], listed, ["name"], ["is_inferred"], partial(db.with_ids, "categories"))
+    return rewrite(grown_tree(db, latest), rejected_from(records, "categories"), audit=batch.condition)
+
 
-    moves = lookup(latest.where("parent_name IS NOT NULL"), tree, {"parent_name": "name"}, "category_id AS parent_id")
-    tree = update_from(tree, moves, ["name"], ["parent_id", "load_ts"])
-    return rewrite(tree, rejected_from(records, "categories"), audit=batch.condition)
+def grown_tree(db: Database, records: DataFrame) -> DataFrame:
+    """The categories after applying `records`, one for each name, whose parents are all known or among them."""
+    listed = records.selectExpr("name", "false AS is_inferred", "load_ts")
+    tree = upsert(db["categories"], listed, ["name"], ["is_inferred"], partial(db.with_ids, "categories"))
+    moves = lookup(records.where("parent_name IS NOT NULL"), tree, {"parent_name": "name"}, "category_id AS parent_id")
+    return update_from(tree, moves, ["name"], ["parent_id", "load_ts"])
 
 
 def _known_parents(db: Database, batch: Batch) -> DataFrame:
@@ -76,7 +79,7 @@ def _known_parents(db: Database, batch: Batch) -> DataFrame:
     return stored.unionByName(absent_from(named, stored, ["name"]))
 
 
-def _check_parents(records: DataFrame, parents: DataFrame) -> DataFrame:
+def check_parents(records: DataFrame, parents: DataFrame) -> DataFrame:
     """Reject records whose parent is not known by their delivery, nor put into the tree by that delivery."""
     records = lookup(records, parents, {"parent_name": "name"}, "true AS parent_is_placed", known_since="since")
     records = checkpoint(records).withColumn("awaited", F.expr("IF(parent_is_placed, NULL, parent_name)"))

@@ -14,6 +14,7 @@ REJECTION_TYPE = (
     "struct<source: string, load_ts: timestamp_ntz, reason: string, "
     "row_id: bigint, file_name: string, line_no: int, record: string>"
 )
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def reject_when(rows: DataFrame, **conditions: str) -> DataFrame:
@@ -36,8 +37,8 @@ def with_rejection(rows: DataFrame, source: Column | str, record: Sequence[str]
     """
     columns = rows.columns
     origin = [name if name in columns else "NULL" for name in ("load_ts", "reason", "row_id", "file_name", "line_no")]
-    text = "raw_line" if "raw_line" in columns else _json(record)
-    entry = F.struct(F.lit(source), *map(F.expr, [*origin, text])).cast(REJECTION_TYPE)
+    text = F.col("raw_line") if "raw_line" in columns else F.to_json(F.struct(*record), _JSON_OPTIONS)
+    entry = F.struct(F.lit(source), *map(F.expr, origin), text).cast(REJECTION_TYPE)
     return rows.withColumn("rejection", F.when(F.expr("reason IS NOT NULL"), entry))
 
 
@@ -46,5 +47,6 @@ def rejected(rows: DataFrame, source: str, record: Sequence[str]) -> DataFrame:
     return with_rejection(rows.where("reason IS NOT NULL"), source, record).select("rejection")
 
 
-def _json(columns: Sequence[str]) -> str:
-    return f"to_json(struct({', '.join(columns)}), map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+def from_record(record: str, schema: str) -> Column:
+    """The struct of the columns that a quarantine entry keeps as JSON."""
+    return F.from_json(record, schema, _JSON_OPTIONS)

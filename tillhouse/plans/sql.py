@@ -3,14 +3,18 @@
 from tillhouse.sources.sql import ADDRESS, CSV_RECORDS, FIRST_LOAD, VALID_CSV_RECORDS, VALID_TYPED_ROWS, read_time
 from tillhouse.warehouse.sql import WITH_WAREHOUSE
 
-OPERATIONAL_LOAD_SQL = f"""{WITH_WAREHOUSE},
+# The categories of a whole load, in which those that only the catalog names are parents from the next delivery on.
+_GROWN_TREE = """
 grown_tree(name, since) AS (
     SELECT * FROM (
         FROM placed
         UNION ALL SELECT name, first_load_ts + INTERVAL 1 MICROSECOND FROM inferred_members WHERE kind = 'category')
     UNION
-    SELECT r.name, r.load_ts FROM valid_categories r JOIN grown_tree t ON t.name = r.parent_name AND t.since <= r.load_ts
-),
+    SELECT r.name, load_ts FROM valid_categories r JOIN grown_tree t ON t.name = r.parent_name AND t.since <= load_ts
+)
+"""
+
+OPERATIONAL_LOAD_SQL = f"""{WITH_WAREHOUSE}, {_GROWN_TREE},
 members AS (
     SELECT kind, name FROM (
         SELECT kind, name FROM loaded_names UNION SELECT kind, name FROM inferred_members
@@ -64,6 +68,40 @@ UNION ALL SELECT 'orders', count(*), count(*), (SELECT count(*) FROM added_order
 UNION ALL SELECT 'users', count(*), count(*), count(*) - (SELECT count(*) FROM oltp_users), NULL FROM loaded_users
 """
 
+RETRY_QUARANTINED_ROWS_SQL = f"""{WITH_WAREHOUSE}, {_GROWN_TREE},
+late_tree(name) AS (
+    SELECT name FROM grown_tree UNION SELECT r.name FROM valid_categories r JOIN late_tree t ON t.name = r.parent_name
+),
+late_orders AS (
+    SELECT created_at::VARCHAR || ' by ' || email AS handle, email, created_at, min(load_ts) AS load_ts
+    FROM valid_orders SEMI JOIN loaded_users USING (email) ANTI JOIN loaded_orders USING (email, created_at)
+    GROUP BY ALL
+),
+late_lines AS (
+    SELECT o.handle, r.*, quantity * price::DECIMAL(28,2) AS amount
+    FROM valid_order_details r
+    JOIN (FROM loaded_orders UNION ALL BY NAME FROM late_orders) o USING (email, created_at)
+    JOIN loaded_products USING (sku) ANTI JOIN loaded_lines USING (handle, sku)
+)
+SELECT feed, load_ts, email, created_at, sku, name, quantity, rating, amount::DECIMAL(28,2) AS amount FROM (
+    SELECT 'categories' AS feed, name, arg_max(load_ts, row_id) AS load_ts
+    FROM valid_categories ANTI JOIN grown_tree USING (name) WHERE parent_name IN (FROM late_tree) GROUP BY name
+    UNION ALL BY NAME
+    SELECT 'product_properties' AS feed, sku, property_name AS name, max(load_ts) AS load_ts
+    FROM valid_properties SEMI JOIN loaded_products USING (sku) ANTI JOIN loaded_properties USING (sku, property_name)
+    GROUP BY sku, property_name
+    UNION ALL BY NAME
+    SELECT 'orders' AS feed, *, (SELECT coalesce(sum(amount), 0) FROM late_lines l WHERE l.handle = o.handle) AS amount
+    FROM late_orders o
+    UNION ALL BY NAME SELECT 'order_details' AS feed, * FROM late_lines
+    UNION ALL BY NAME
+    SELECT 'reviews' AS feed, * FROM valid_reviews r
+    SEMI JOIN loaded_users USING (email) SEMI JOIN loaded_products USING (sku)
+    ANTI JOIN loaded_reviews l
+      ON l.email = r.email AND l.sku = r.sku AND l.rating = r.rating AND l.comment IS NOT DISTINCT FROM r.comment
+)
+"""
+
 # Reads each file from its top, and then presents its records as the feed tables of one delivery.
 FIRST_LOAD_FROM_CSV_FILES_SQL = rf"""
 WITH RECURSIVE odd_lines AS (
@@ -87,7 +125,7 @@ reached(file_name, place) AS (
     UNION ALL SELECT file_name, place + IF(is_record, 2, 1) FROM reached JOIN attempts USING (file_name, place)
 ),
 feed_csv AS (
-    SELECT min(row_id) AS row_id, feed, coalesce(first, l.line_no) AS line_no, l.file_name, {FIRST_LOAD} AS load_ts,
+    SELECT min(row_id) AS row_id, l.feed, coalesce(first, l.line_no) AS line_no, l.file_name, {FIRST_LOAD} AS load_ts,
            string_agg(raw_line, chr(10) ORDER BY l.line_no) AS raw_line
     FROM opening_csv l LEFT JOIN (FROM attempts SEMI JOIN reached USING (file_name, place) WHERE is_record) r
       ON r.file_name = l.file_name AND l.line_no BETWEEN first AND last

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operational.jobs import catch_up
 from tillhouse.plans.backfill import Backfill
+from tillhouse.plans.end_to_end import run_deliveries
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.reports import control, operational, warehouse
 from tillhouse.sources.snapshot import Snapshot
@@ -71,3 +72,11 @@ def reconcile_models(spark: SparkSession, source: str, target: str | None = None
     backfill = Backfill(spark, source, target)
     wh = backfill.sales()
     return control.revenue_gap(catch_up(spark, source, backfill.db.root, "order_totals"), wh)
+
+
+def brand_sales_restated(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Monthly sales per brand and category after all deliveries, as classed when loaded and as classed now."""
+    _, wh = run_deliveries(
+        spark, source, target, operational_goals=["order_details"], warehouse_goals=["fact_order_details"]
+    )
+    return warehouse.restated_sales(wh)

@@ -83,3 +83,16 @@ SELECT date_trunc('month', o.created_at)::DATE AS order_month, o.payment_method_
 FROM repriced_orders o LEFT JOIN frozen_sales s ON s.handle = o.handle
 GROUP BY 1, 2
 """
+
+BRAND_SALES_RESTATED_SQL = f"""{WITH_WAREHOUSE}
+SELECT date_trunc('month', created_at)::DATE AS order_month, brand_name, category_name,
+       sum(IF(is_loaded, quantity, 0))::BIGINT AS loaded_quantity,
+       sum(IF(is_loaded, amount, 0))::DECIMAL(28,2) AS loaded_revenue,
+       sum(IF(is_active, quantity, 0))::BIGINT AS restated_quantity,
+       sum(IF(is_active, amount, 0))::DECIMAL(28,2) AS restated_revenue
+FROM (
+    SELECT *, record_start_date = product_start AS is_loaded, quantity * price::DECIMAL(28,2) AS amount
+    FROM complete_orders JOIN priced_lines USING (handle) JOIN product_versions USING (sku))
+WHERE is_loaded OR is_active
+GROUP BY ALL
+"""

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money
+from tillhouse.functions.dates import month_of
+from tillhouse.operators.lookup import lookup
 from tillhouse.reports.operational import PROMOTION_STATUS
 from tillhouse.sources.tables import Tables
 from tillhouse.sources.views import register_views
@@ -85,6 +87,38 @@ def average_discount(wh: Tables) -> DataFrame:
     return report.orderBy(F.desc_nulls_first("avg_discount"), "promotion_code")
 
 
+def restated_sales(wh: Tables) -> DataFrame:
+    """Units and revenue per month, brand and category, as products were classed when loaded and as they are now.
+
+    Lines are summed per month and product version before they meet the dimensions. None is repriced.
+    """
+    classes = "struct(brand_key, category_key)"
+    sold = _line_totals(wh, month_of("order_date_key").alias("order_month"))
+    sold = lookup(sold, wh["dim_product"], ["product_key"], "sku", f"{classes} AS loaded")
+    sold = lookup(sold, wh["dim_product"].where("is_active"), ["sku"], f"{classes} AS restated")
+    both_ways = sold.unpivot(["order_month", "quantity", "revenue"], ["loaded", "restated"], "way", "classes")
+    measures = [
+        measure
+        for way in ("loaded", "restated")
+        for measure in (
+            F.expr(f"sum(IF(way = '{way}', quantity, 0)) AS {way}_quantity"),
+            money.total(f"IF(way = '{way}', revenue, 0)").alias(f"{way}_revenue"),
+        )
+    ]
+    named = _with_class_names(both_ways.select("*", "classes.*"), wh)
+    return named.groupBy("order_month", "brand_name", "category_name").agg(*measures)
+
+
+def sales_by_product_version(wh: Tables) -> DataFrame:
+    """Every product version with its present brand and category names, and the units and revenue sold under it."""
+    versions = lookup(wh["dim_product"], _line_totals(wh), ["product_key"], "quantity", "revenue")
+    return _with_class_names(versions, wh).select(
+        *("product_id", "record_start_date", "record_end_date", "brand_name", "category_name", "current_price"),
+        F.expr("coalesce(quantity, 0) AS quantity"),
+        money.amount("coalesce(revenue, 0)").alias("revenue"),
+    )
+
+
 def performance_rows(wh: Tables) -> DataFrame:
     """One row per sale with its calendar, method, status, line totals and promotion.
 
@@ -113,13 +147,23 @@ def publish_performance_view(wh: Warehouse, database: str | None = None) -> Data
 
 
 def republish_views(wh: Warehouse) -> None:
-    """Point the views that have been published over this warehouse, in the catalog or this session, at its newest files."""
+    """Point the views published over this warehouse, in the catalog or in this session, at its newest files."""
     if wh.spark.conf.get(_SHOWN_WAREHOUSE, None) == wh.files.absolute(wh.root):
         publish_performance_view(wh)
     for database in wh.files.entries(f"{wh.root}/_databases"):
         publish_performance_view(wh, database.name)
 
 
+def _line_totals(wh: Tables, *by: Column) -> DataFrame:
+    measures = F.sum("quantity").alias("quantity"), money.total("line_total").alias("revenue")
+    return wh["fact_order_details"].groupBy("product_key", *by).agg(*measures)
+
+
+def _with_class_names(rows: DataFrame, wh: Tables) -> DataFrame:
+    rows = lookup(rows, wh["dim_brand"], ["brand_key"], "brand_name")
+    return lookup(rows, wh["dim_category"], ["category_key"], "category_name")
+
+
 def _promotion_figures(wh: Tables) -> DataFrame:
     promotions = wh["dim_promotion"].selectExpr("promotion_key", "promotion_name AS promotion_code", "is_active")
     return wh["fact_promotion_effectiveness"].join(promotions, "promotion_key")

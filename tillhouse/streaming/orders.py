@@ -72,15 +72,19 @@ def start_order_intake(
 
     def new_orders(batch: DataFrame, batch_id: int) -> Change:
         rows = reject_when(batch, missing_key="email IS NULL OR created_at IS NULL")
-        firsts = Arrivals(first_by(accepted(rows), ORDERS.key, ARRIVAL_ORDER))
-        users = firsts.narrow(db["users"], ["email"])
-        new = lookup(firsts.unseen(store, "new_orders", ORDERS.key), users, ["email"], "user_id")
-        new = absent_from(new, firsts.narrow(db["orders"], ["created_at"]), ["user_id", "created_at"])
-        return append(new, rejected_from(rows, "orders"), audit=False)
+        return append(unknown_orders(accepted(rows), db, store), rejected_from(rows, "orders"), audit=False)
 
     return start_batches(orders, store, trigger, new_orders=new_orders)
 
 
+def unknown_orders(rows: DataFrame, db: Tables, store: TableStore) -> DataFrame:
+    """The first row, with its `user_id`, of each order that neither `db` nor the store's `new_orders` has."""
+    firsts = Arrivals(first_by(rows, ORDERS.key, ARRIVAL_ORDER))
+    users = firsts.narrow(db["users"], ["email"])
+    new = lookup(firsts.unseen(store, "new_orders", ORDERS.key), users, ["email"], "user_id")
+    return absent_from(new, firsts.narrow(db["orders"], ["created_at"]), ["user_id", "created_at"])
+
+
 def start_daily_revenue(
     lines: DataFrame, db: Tables, store: TableStore, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamingQuery:
