@@ -29,7 +29,7 @@ def read_from_the_top(lines):
         at += record.count("\n") + 1
 
 
-def test_files_split_over_many_tasks_give_the_records_of_reading_from_the_top(spark, source, configure, many_partitions):
+def test_split_files_give_the_records_of_reading_from_the_top(spark, source, configure, many_partitions):
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "10"})
     chance, expected = random.Random(0), []
     shapes = ['a,"b', 'c"', '"', '"d', 'e",f', "g,h", "", 'i ""j""', '",x"', '","', 'k,"l"', 'he said "hi"', 'm"\r']
@@ -54,7 +54,8 @@ def test_a_stray_quote_costs_one_record_and_deletes_no_product(spark, source, ta
     deliver(source, "products", a, broken[0], c, d, e, *broken[1:], surplus)
 
     expected = [(sku, 2, "two\nlines", False) for sku in "ACDE"] + [("B", 10, None, True)]
-    assert_rows(jobs.load_products(spark, str(source), target), expected, "sku", "price", "description", "delete_blocked")
+    products = jobs.load_products(spark, str(source), target)
+    assert_rows(products, expected, "sku", "price", "description", "delete_blocked")
     rejected = [("quoting", line) for line in broken] + [("field_count", surplus)]
     assert_rows(Database(spark, target).quarantine(), rejected, "reason", "record")
 

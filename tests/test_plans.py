@@ -78,7 +78,7 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, nothing_is_small, join):
     assert "skew=true" in plan_of(joined)
 
 
-def test_the_order_intake_splits_a_hot_email_in_a_session_without_our_settings(spark, nothing_is_small):
+def test_the_order_intake_splits_a_hot_email_in_a_session_without_our_settings(spark, nothing_is_small, many_partitions):
     for name in SQL_SETTINGS:
         spark.conf.unset(name)
     store, time = TableStore(spark, None, INTAKE_TABLES), "timestamp_seconds(id)::timestamp_ntz AS created_at"
@@ -87,7 +87,8 @@ def test_the_order_intake_splits_a_hot_email_in_a_session_without_our_settings(s
         "users": spark.range(30_000).selectExpr("string(id) AS email", "id AS user_id"),
         "orders": spark.range(30_000).selectExpr("id + 1 AS user_id", time),
     }
-    rows = spark.range(30_000).selectExpr("string(IF(id % 3 = 0, 0, id)) AS email", time, "id AS row_id", "0 AS load_ts")
+    email = "string(IF(id % 3 = 0, 0, id)) AS email"
+    rows = spark.range(30_000).selectExpr(email, time, "id AS row_id", "0 AS load_ts")
     new = unknown_orders(rows, db, store)
     new.collect()
     assert re.search(r"skew=true\) \[email", plan_of(new))

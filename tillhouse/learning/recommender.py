@@ -119,7 +119,8 @@ def _leaders(customers: DataFrame, ranking: DataFrame, places: int, *within: str
     """As much of a ranking as is sure to hold a customer's best `places`, even if all they bought comes first."""
     blocks = customers.selectExpr("*", f"explode(sequence(1, degree + {places}, {PLACES_PER_BLOCK})) AS first")
     # A fixed number of partitions, or Spark would merge them for being small just before their rows multiply.
-    spread = blocks.repartition(int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "first")
+    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(partitions, "user_id", "first")
     last = f"least(first + {PLACES_PER_BLOCK - 1}, degree + {places})"
     reach = spread.selectExpr("user_id", *within, f"explode(sequence(first, {last})) AS place")
     return reach.join(ranking, [*within, "place"]).select("user_id", "product_id", "score")

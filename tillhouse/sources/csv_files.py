@@ -112,7 +112,8 @@ def number_lines(rows: DataFrame) -> DataFrame:
 
 def _with_origin(lines: DataFrame, feed: str, load_ts: datetime | None = None) -> DataFrame:
     """Add the feed, the file, the piece of it and its delivery. A delivery folder named otherwise fails the job."""
-    folder_time = F.to_timestamp_ntz(F.element_at(F.split("_metadata.file_path", "/"), -2), F.lit(DELIVERY_FOLDER_FORMAT))
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    folder_time = F.to_timestamp_ntz(folder, F.lit(DELIVERY_FOLDER_FORMAT))
     return lines.select(
         F.lit(feed).alias("feed"),
         F.substring_index("_metadata.file_path", "/", -1 if load_ts else -3).alias("file_name"),

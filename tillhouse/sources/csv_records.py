@@ -2,7 +2,7 @@
 
 A line with an even number of double quotes is a record. A line with an odd number is joined with the lines up to and
 including the file's next such line, if the joined text is rightly quoted and has its feed's number of fields.
-Otherwise it stands alone, as an invalid record, and the lines after it are read afresh. So a stray quote costs one line.
+Otherwise it stands alone, as an invalid record, and the lines after it are read afresh: a stray quote costs one line.
 
 No file has to pass through one task: each line is judged on its own, and text is gathered only for good records.
 """
@@ -65,9 +65,8 @@ def _records(quoted: DataFrame) -> DataFrame:
     the start of the next, so every other one is a record, beginning with the first.
     """
     counted = running_totals(quoted, ["line_no"], within=["file_name"], opened="CAST(is_odd AS int)")
-    shares = counted.selectExpr(
-        *_LINE, "wanted", "stack(2, opened, going_on, false, IF(is_odd, opened - 1, 0), ending, true) AS (span, n, ends)"
-    )
+    in_two_spans = "stack(2, opened, going_on, false, IF(is_odd, opened - 1, 0), ending, true) AS (span, n, ends)"
+    shares = counted.selectExpr(*_LINE, "wanted", in_two_spans)
     spans = shares.where("span > 0").groupBy("file_name", "span").agg(
         F.min("line_no").alias("first"),
         F.max("line_no").alias("last"),

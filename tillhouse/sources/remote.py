@@ -36,7 +36,8 @@ class RemoteDatabase:
             for table in ("users", name) if name == "addresses" else (name,):
                 if table not in self._pulled:
                     fields = _shop_fields(table)
-                    self._pulled[table] = self._pull(table, f"SELECT {_select_list(table, fields)} FROM {table}", fields)
+                    query = f"SELECT {_select_list(table, fields)} FROM {table}"
+                    self._pulled[table] = self._pull(table, query, fields)
             return self._pulled[name]
 
     def bookmark(self, name: str) -> None:

@@ -27,7 +27,8 @@ BUCKETS = 32
 
 
 def _latest_of(name: str, feed: Table, *counters: Field) -> Table:
-    return Table(name, (*feed.fields, *_ARRIVAL, *counters), section=f"pmod(xxhash64({', '.join(feed.key)}), {BUCKETS})")
+    bucket = f"pmod(xxhash64({', '.join(feed.key)}), {BUCKETS})"
+    return Table(name, (*feed.fields, *_ARRIVAL, *counters), section=bucket)
 
 
 CUSTOMER_TABLES = by_name(_latest_of("customers", USERS, Field("rows_seen", "bigint", default="0")))

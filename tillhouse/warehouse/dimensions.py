@@ -115,7 +115,7 @@ def track_customers(wh: Warehouse, extract: Extract) -> Change | None:
 def customer_history(
     wh: Warehouse, customers: DataFrame, addresses: DataFrame, news: News | None = None
 ) -> Change | None:
-    """What changes in the customer dimension on seeing `customers`: per email and `load_ts`, names, phone and address."""
+    """What changes in the dimension on seeing `customers`: per email and `load_ts`, names, phone and address."""
     states = lookup(customers, addresses, ADDRESS_COLUMNS, "address_key", nulls_equal=True)
     states = states.withColumn("customer_full_name", F.expr(FULL_NAME))
     return _history(wh, "dim_customer", states, CUSTOMER_TRACKED, news)
@@ -166,7 +166,8 @@ def _history(
     if wh.last_load(name) is None:
         return append(wh.with_ids(name, first_versions(states)))
     key, active = [wh.tables[name].history_of], wh.read(name, [OPEN])
-    opened = new_versions(states, key, tracked, news.narrow(active, news.rows, key) if news else active, carried=carried)
+    compared = news.narrow(active, news.rows, key) if news else active
+    opened = new_versions(states, key, tracked, compared, carried=carried)
     opened, first = measured_checkpoint(opened, start="min(record_start_date)")
     if first["start"] is None:
         return None
