@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.session import checkpoint, measured_checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """Per `node` linked to another by `edges` (bigint columns `a`, `b`), one node of its `component`.
 
     In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The
     graph shrinks by a constant factor per pass whatever its shape, so long chains take a logarithmic
     number of passes. The choice is an aggregate, so the neighbours of a hub never meet in one task.
+
+    A caller may spare the last passes: once at most `finish_edges` edges remain, `finish` labels them in one go.
     """
     merges: list[DataFrame] = []
     while True:
@@ -22,6 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, size = measured_checkpoint(edges, edges="count(*)")
         if not size["edges"]:
             break
+        if size["edges"] <= finish_edges:
+            merges.append(checkpoint(finish(edges)))
+            break
         merge = checkpoint(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
