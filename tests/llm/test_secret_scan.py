@@ -87,8 +87,9 @@ def test_unseen_lines_are_tagged_well(scanner):
 
 def test_the_field_adds_what_patterns_miss_and_leaves_prose_alone(scanner):
     secret = "ghp_Zq7Lw2Xn9Rt4Vy6Kp1Ms8Hd3Jg5Bc0Fa"
-    texts = [f"été 🙂 {secret} sü", "pwd: Tr0ub4dor3xQ9", "token = 0123456789abcdef", f"Keep a secret. {prose(-1, 9000)}"]
-    found = [[tuple(span.values()) for span in spans] for spans in scanner.scan(pa.array(texts, pa.binary())).to_pylist()]
+    texts = [f"été 🙂 {secret} sü", "pwd: Tr0ub4dor3xQ9", "token = 0123456789abcdef"]
+    scanned = scanner.scan(pa.array([*texts, f"Keep a secret. {prose(-1, 9000)}"], pa.binary()))
+    found = [[tuple(span.values()) for span in spans] for spans in scanned.to_pylist()]
     assert found == [[("tagged", 6, 6 + len(secret))], [("tagged", 5, 18)], matches(texts[2]), []]
 
 

@@ -83,7 +83,9 @@ class ChainModel:
         return states
 
 
-def train(features: np.ndarray, states: np.ndarray, offsets: np.ndarray, shape: tuple[int, int], steps: int) -> ChainModel:
+def train(
+    features: np.ndarray, states: np.ndarray, offsets: np.ndarray, shape: tuple[int, int], steps: int
+) -> ChainModel:
     """Maximize the likelihood of `states`. `shape` is the number of possible features and of states."""
     seen, compact = np.unique(features, return_inverse=True)
     model = ChainModel(np.zeros((len(seen), shape[1])), np.zeros((shape[1], shape[1])))

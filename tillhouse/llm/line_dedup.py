@@ -168,8 +168,8 @@ class Lines:
         self.offsets = offsets_of(np.array([len(lines) for lines in by_text], np.int64))
         plain = [line.strip().lower() for line in self.lines]
         self.keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, plain)), KEY)
-        surely = 4 * min_length
-        self.flagged = np.array([len(p) >= surely or len(p.decode(errors="replace")) >= min_length for p in plain], bool)
+        beginnings = (line[: 4 * min_length].decode(errors="replace") for line in plain)
+        self.flagged = np.array([len(beginning) >= min_length for beginning in beginnings], bool)
         if filters is not None:
             shard = self.keys.view(">u4")[::4].astype(np.int64) % shards
             self.flagged &= filters.value.contains(shard, _filter_hashes(self.keys))
@@ -186,7 +186,7 @@ def _clean_in_place(rows: DataFrame, flagged: Callable[[pa.Array], Lines], shard
     def clean(texts: pa.Array) -> pa.Array:
         lines = flagged(texts)
         suspects, dropped = lines.keys[lines.flagged], lines.flagged.copy()
-        dropped[lines.flagged] = np.searchsorted(exact.value, suspects) < np.searchsorted(exact.value, suspects, "right")
+        dropped[lines.flagged] = exact.value.searchsorted(suspects) < exact.value.searchsorted(suspects, "right")
         counts, stays = np.diff(offsets_of(dropped)[lines.offsets]), (~dropped).tolist()
         shortened = [
             b"\n".join(compress(lines.lines[start:stop], stays[start:stop])) if count else None
@@ -210,8 +210,8 @@ def _clean_by_join(rows: DataFrame, flagged: Callable[[pa.Array], Lines], shards
     lines = rows.select(*DOCUMENT_KEY, F.inline_outer(lines))
     frequent = present_in(lines, shards.selectExpr("explode(keys) AS key"), ["key"])
     drops = join_side(frequent.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("drops")), "64 + 4 * size(drops)")
-    staying = "array_except(sequence(0, size(lines) - 1), drops)"
-    cleaned = f"struct(array_join(transform({staying}, i -> lines[i]), '\\n'), size(lines), coalesce(array_size(drops), 0))"
+    staying = "transform(array_except(sequence(0, size(lines) - 1), drops), i -> lines[i])"
+    cleaned = f"struct(array_join({staying}, '\\n'), size(lines), coalesce(array_size(drops), 0))"
     return (
         lookup(rows.drop("text"), drops, DOCUMENT_KEY, "drops", nulls_equal=True)
         .selectExpr("row", "drops", "split(coalesce(row.text, ''), '\\n') AS lines")
@@ -247,7 +247,8 @@ def _filter_hashes(keys: np.ndarray) -> np.ndarray:
 
 
 def _to_arrow(keys: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.binary(KEY.itemsize), len(keys), [None, pa.py_buffer(keys.tobytes())]).cast("binary")
+    buffers = [None, pa.py_buffer(keys.tobytes())]
+    return pa.Array.from_buffers(pa.binary(KEY.itemsize), len(keys), buffers).cast("binary")
 
 
 def _from_arrow(keys: pa.ChunkedArray) -> np.ndarray:

@@ -64,7 +64,8 @@ def text_statistics(docs: DataFrame, stratum: str) -> DataFrame:
     rows = rows.selectExpr("*", *as_long(n_stutters="size(filter(grams, (word, i) -> word = get(grams, i - 1)))"))
     for length in (1, 2, 4):
         firsts = f"slice(grams, 1, greatest(size(grams) - {length}, 0))"
-        rows = rows.withColumn("grams", F.expr(f"transform({firsts}, (gram, i) -> xxhash64(gram, grams[i + {length}]))"))
+        twice_as_long = f"transform({firsts}, (gram, i) -> xxhash64(gram, grams[i + {length}]))"
+        rows = rows.withColumn("grams", F.expr(twice_as_long))
 
     ordered = "sort_array(transform(grams, (gram, at) -> named_struct('gram', gram, 'at', at)))"
     twice = "filter(ordered, (w, i) -> w.gram IN (get(ordered, i - 1).gram, get(ordered, i + 1).gram))"

@@ -20,7 +20,9 @@ from tillhouse.session import checkpoint, measured_checkpoint, side_by_side
 MAX_DIMENSIONS = 5
 
 
-def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, weight: str = "1", bits: int = 10) -> DataFrame:
+def hilbert_shards(
+    docs: DataFrame, dimensions: Sequence[str], shards: int, weight: str = "1", bits: int = 10
+) -> DataFrame:
     """Add to each row its `curve_index`, its `shard` from 0, and its `slot` there, gapless from 0.
 
     `dimensions` are SQL expressions of any sortable type. Each is quantised to 2 ** `bits` cells of equal numbers

@@ -26,7 +26,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """The runs of `width` words, with A-Z lower-cased. A shorter text is one shingle, and one without words has none."""
+    """The runs of `width` words, with A-Z lower-cased. A shorter text is one shingle, if it has a word."""
     lowered = Texts(texts, lower=True)
     words = lowered.words(NOT_SPACE)
     counts = np.diff(words.offsets)
@@ -78,4 +78,5 @@ def profiles(sets: ShingleSets, percent: int) -> pa.Array:
     lists = pa.ListArray.from_arrays(by_probe, signatures.view(np.int64))
     probes = pa.ListArray.from_arrays(by_set, pa.StructArray.from_arrays([spare, lists], ["spare", "signatures"]))
     digests = [xxhash.xxh3_128_digest(sets.hashes[start:stop]) for start, stop in zip(sets.offsets, sets.offsets[1:])]
-    return pa.StructArray.from_arrays([sizes, pa.array(digests, pa.binary()), probes], ["n_shingles", "digest", "probes"])
+    fields = [sizes, pa.array(digests, pa.binary()), probes]
+    return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "probes"])

@@ -55,7 +55,8 @@ def metric_join(sets: DataFrame, percent: int, task_shingles: int) -> DataFrame:
             F.expr(f"sum(IF(role = {HOME}, {WEIGHT}, 0)) AS home_load"),
             F.expr(f"sum(IF(role = {GUEST}, {WEIGHT}, 0)) AS guest_load"),
         )
-        crowded, size = measured_checkpoint(loads.where(f"home_load + guest_load > {task_shingles}"), regions="count(*)")
+        too_large = loads.where(f"home_load + guest_load > {task_shingles}")
+        crowded, size = measured_checkpoint(too_large, regions="count(*)")
         if not size["regions"]:
             ready.append(rows)
             break
