@@ -44,7 +44,7 @@ def append_orders(db: Database, batch: Batch) -> Change:
     for kind in ("payment_method", "order_status"):
         table = LOOKUPS[kind]
         new = lookup(new, db[table.name], {f"{kind}_name": "name"}, table.id, known_since="load_ts")
-        new = new.withColumn(table.id, F.coalesce(table.id, _fallback_id(db, kind, batch.fallbacks.get(kind))))
+        new = new.withColumn(table.id, F.coalesce(table.id, _fallback_id(db, batch, kind)))
     return append(db.with_ids("orders", new), rejected_from(rows, "orders"))
 
 
@@ -160,10 +160,10 @@ def _with_product(rows: DataFrame, delivered: DataFrame, db: Database, size: int
     return reject_when(matched, unknown_product="product_id IS NULL")
 
 
-def _fallback_id(db: Database, kind: str, name: str | None) -> Column:
+def _fallback_id(db: Database, batch: Batch, kind: str) -> Column:
     """The id of the named member, or else the lowest among those from a snapshot or, without one, among all."""
-    table = LOOKUPS[kind]
-    members = db[table.name]
+    table, name = LOOKUPS[kind], batch.fallbacks.get(kind)
+    members = db[table.name].where(F.col("load_ts").isNull() | (F.col("load_ts") <= timestamp(batch.deliveries[-1])))
     if name is not None:
         members = members.where(F.col("name") == name)
         if members.isEmpty():

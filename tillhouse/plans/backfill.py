@@ -24,7 +24,7 @@ from tillhouse.operators.lookup import absent_from, lookup
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
 from tillhouse.plans.operational import OperationalLoad
-from tillhouse.plans.steps import Step, finished_loads, require_unchanged, run_steps
+from tillhouse.plans.steps import Load, Step, finished_loads, require_unchanged, run_steps
 from tillhouse.plans.warehouse import consumed_delivery, refresh
 from tillhouse.reports.warehouse import republish_views
 from tillhouse.session import output_folder, side_by_side
@@ -106,7 +106,7 @@ class Backfill:
         if pending := [delivery for delivery in unread if delivery not in loads]:
             if pending[0] < loads[-1]:
                 raise ValueError(f"{last.table} cannot take the delivery of {pending[0]} after its load of {loads[-1]}")
-            run_steps(self.wh, steps, Batch(self.feeds, pending), pending)
+            run_steps(self.wh, Load(steps, Batch(self.feeds, pending), pending))
             republish_views(self.wh)
 
     def _merge_customers(self) -> None:

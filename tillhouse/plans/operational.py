@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import timestamps
 from tillhouse.model.operational import CATALOG_KINDS, LOOKUPS, NAME_LIST_KINDS, TABLES
 from tillhouse.operational import catalog, customers, lookups, orders
-from tillhouse.plans.steps import PublishHook, Step, finished_loads, require_unchanged, run_steps, steps_for
+from tillhouse.plans.steps import Load, PublishHook, Step, finished_loads, require_unchanged, run_steps, steps_for
 from tillhouse.reports.control import table_sizes
 from tillhouse.session import side_by_side
 from tillhouse.sources.database import Database, create_tables
@@ -39,7 +39,8 @@ _LOADERS = (
         Step(name, LOOKUPS[kind].name, partial(catalog.infer_members, kind), needs=("catalog_offers",), feeds=_CATALOG)
         for name, kind in zip(INFERRED_MEMBERS, CATALOG_KINDS)
     ),
-    Step("products", "products", catalog.upsert_products, needs=INFERRED_MEMBERS, feeds=_CATALOG),
+    # Prices must not change before the totals of the delivery before have been computed.
+    Step("products", "products", catalog.upsert_products, INFERRED_MEMBERS, feeds=_CATALOG, follows=("order_totals",)),
     Step(
         "product_properties",
         "product_properties",
@@ -114,16 +115,14 @@ class OperationalLoad:
         With `catch_up`, a backlog is applied in one pass instead. The tables end the same, but are read and
         written once, and the states between the deliveries are never published.
         """
-        for steps, deliveries in self._pending(self.deliveries, catch_up):
-            run_steps(self.db, steps, Batch(self.feeds, deliveries, self.fallbacks), deliveries, before_publish)
+        run_steps(self.db, *self._pending(self.deliveries, catch_up), before_publish=before_publish)
         return self.db
 
     def run_delivery(self, delivery: datetime) -> None:
         """Apply what is pending of one delivery."""
-        for steps, deliveries in self._pending([delivery], catch_up=False):
-            run_steps(self.db, steps, Batch(self.feeds, deliveries, self.fallbacks), deliveries)
+        run_steps(self.db, *self._pending([delivery], catch_up=False))
 
-    def _pending(self, deliveries: Sequence[datetime], catch_up: bool) -> list[tuple[list[Step], list[datetime]]]:
+    def _pending(self, deliveries: Sequence[datetime], catch_up: bool) -> list[Load]:
         """Batches of deliveries, each with the steps that have yet to apply all of it."""
         newest = {step.name: max(finished_loads(self.db, step), default=datetime.min) for step in self.steps}
         for step in self.steps:
@@ -133,8 +132,12 @@ class OperationalLoad:
         def open_steps(delivery: datetime) -> list[Step]:
             return [step for step in self.steps if delivery > newest[step.name]]
 
+        def load(steps: list[Step], batch: list[datetime]) -> Load:
+            called_for = [step if self._calls_for(step, batch) else step.idle() for step in steps]
+            return Load(called_for, Batch(self.feeds, batch, self.fallbacks), batch)
+
         return [
-            ([step if self._calls_for(step, batch) else step.idle() for step in steps], batch)
+            load(steps, batch)
             for steps, alike in groupby(deliveries, key=open_steps)
             for batch in ([list(alike)] if catch_up else [[delivery] for delivery in alike])
         ]

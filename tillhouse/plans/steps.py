@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Any, Protocol
+from typing import Any, NamedTuple, Protocol
 
 from tillhouse.session import submit
 from tillhouse.sources.store import Change, TableStore
@@ -24,7 +24,7 @@ class Input(Protocol):
 class Step:
     """`build(store, input)` returns the change to `table`, or None if there is nothing to do.
 
-    `needs` names the steps whose results it reads, and `follows` those it reads only if they run anyway. `feeds`
+    `needs` names the steps whose results it reads, and `follows` those it waits for only if they have begun. `feeds`
     names the parts of the input whose changes call for it.
     """
 
@@ -70,39 +70,45 @@ def require_unchanged(store: TableStore, step: Step, past: Input) -> None:
         )
 
 
-def run_steps(
-    store: TableStore,
-    steps: Sequence[Step],
-    input: Input,
-    loads: Sequence[datetime],
-    before_publish: PublishHook | None = None,
-) -> None:
-    """Build, write, audit and publish each step, and record its `loads` and its input along with its rows.
+class Load(NamedTuple):
+    """`steps` to be run over one `input`, which completes the loads of these `times`."""
 
-    A step waits for those it needs and for earlier steps on its table; the others run side by side. If one
-    fails, the steps that wait for it do not run, and its error is raised once the rest are done.
+    steps: Sequence[Step]
+    input: Input
+    times: Sequence[datetime]
+
+
+def run_steps(store: TableStore, *loads: Load, before_publish: PublishHook | None = None) -> None:
+    """Build, write, audit and publish each step of each load, and record its times and input along with its rows.
+
+    A step waits for those it needs or follows, and for earlier steps on its table. The others run side by side, so a
+    load may begin while the one before it ends. If a step fails, those that wait for it do not run, and its error is
+    raised once the rest are done.
     """
 
-    def run(step: Step, earlier: list[Future]) -> None:
+    def run(step: Step, load: Load, earlier: list[Future]) -> None:
         for future in earlier:
             future.result()
-        label = f"{step.name} for {loads[-1]}"
+        label = f"{step.name} for {load.times[-1]}"
         store.spark.sparkContext.setJobDescription(label)
-        read = store.inputs(step.table, step.name) | input.describe(step.feeds)
-        change = step.build(store, input)
+        read = store.inputs(step.table, step.name) | load.input.describe(step.feeds)
+        change = step.build(store, load.input)
         inputs = {step.name: {**read, **(change.bookmarks if change else {})}}
         part = store.write(step.table, change) if change else None
         if before_publish:
-            before_publish(step, loads)
-        finished = [load.isoformat() for load in sorted({*finished_loads(store, step), *loads})]
+            before_publish(step, load.times)
+        finished = [time.isoformat() for time in sorted({*finished_loads(store, step), *load.times})]
         store.publish(step.table, part, {step.name: finished}, label, inputs=inputs)
         log.info("published %s as version %d of %s", label, store.version(step.table).number, step.table)
 
-    started: list[tuple[Step, Future]] = []
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        for step in steps:
-            awaited = (*step.needs, *step.follows)
-            earlier = [future for other, future in started if other.name in awaited or other.table == step.table]
-            started.append((step, submit(pool, store.spark, run, step, earlier)))
-    for _, future in started:
+    started: list[Future] = []
+    newest: dict[tuple[str, str], Future] = {}
+    with ThreadPoolExecutor(1 + 2 * max((len(load.steps) for load in loads), default=0)) as pool:
+        for load in loads:
+            for step in load.steps:
+                awaited = (*step.needs, *step.follows)
+                earlier = [future for (name, table), future in newest.items() if name in awaited or table == step.table]
+                started.append(submit(pool, store.spark, run, step, load, earlier))
+                newest[step.name, step.table] = started[-1]
+    for future in started:
         future.result()

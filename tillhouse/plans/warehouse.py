@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.warehouse import TABLES
-from tillhouse.plans.steps import Step, finished_loads, run_steps, steps_for
+from tillhouse.plans.steps import Load, Step, finished_loads, run_steps, steps_for
 from tillhouse.reports.control import table_sizes
 from tillhouse.reports.warehouse import republish_views
 from tillhouse.sources.database import delivery_of
@@ -66,7 +66,7 @@ def refresh(wh: Warehouse, extract: Extract, goals: Collection[str] | None = Non
         extract = replace(extract, load_ts=max(extract.load_ts, clock + timedelta.resolution))
     if steps:
         steps = [step.idle() if _is_current(wh, step, extract) else step for step in steps]
-        run_steps(wh, steps, extract, sorted({*loads, extract.load_ts}))
+        run_steps(wh, Load(steps, extract, sorted({*loads, extract.load_ts})))
         republish_views(wh)
     return wh
 
