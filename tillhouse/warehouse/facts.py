@@ -95,7 +95,7 @@ def append_sales(wh: Warehouse, extract: Extract) -> Change:
     if news.is_increment:
         orders = checkpoint(orders)
     new = as_sales(orders, extract, news.narrow(extract["users"], orders, ["user_id"]))
-    return freeze_sales(wh, new, news.narrow(wh.read("dim_customer", [OPEN]), new, ["email"]))
+    return freeze_sales(wh, new, news.narrow(wh["dim_customer"], new, ["email"]))
 
 
 def freeze_sales(wh: Warehouse, new: DataFrame, customers: DataFrame) -> Change:
