@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -43,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
                     elif entry.name.endswith(".py"):
                         archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
         files = Files(spark)
-        path = files.absolute(f"{output_folder(spark)}/tillhouse-tasks.zip")
+        path = files.absolute(f"{output_folder(spark)}/tillhouse-{uuid.uuid4().hex}.zip")
         files.create_bytes(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped.add(spark.sparkContext)
