@@ -78,7 +78,7 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, nothing_is_small, join):
     assert "skew=true" in plan_of(joined)
 
 
-def test_the_order_intake_splits_a_hot_email_in_a_session_without_our_settings(spark, nothing_is_small, many_partitions):
+def test_the_order_intake_splits_a_hot_email_in_a_plain_session(spark, nothing_is_small, many_partitions):
     for name in SQL_SETTINGS:
         spark.conf.unset(name)
     store, time = TableStore(spark, None, INTAKE_TABLES), "timestamp_seconds(id)::timestamp_ntz AS created_at"

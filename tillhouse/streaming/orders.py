@@ -12,7 +12,6 @@ from tillhouse.model.operational import ORDER_MONTH
 from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, in_sections, plain_table
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.lookup import absent_from, lookup, present_in, splittable
-from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import measure
 from tillhouse.sources.feeds import rejected_from
