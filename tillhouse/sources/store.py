@@ -166,7 +166,7 @@ class TableStore:
         table, base, part = self.tables[name], self.version(name), f"part-{uuid.uuid4().hex}"
         if base.linked and change.sections is not None:
             raise ValueError(f"{name} links to files without sections, so it can only be replaced whole")
-        self._write_files(table, part, change.rows)
+        self._write_files(name, part, change.rows)
 
         folder = self._part_path(name, part)
         sections = [int(entry.name.partition("=")[2]) for entry in self.files.entries(folder)] if table.section else []
@@ -223,11 +223,11 @@ class TableStore:
         folders = [set(self._paths(name, replace(version, linked=[]))) for version in versions]
         return sorted(set().union(*folders).difference(*folders[: max(keep, 1)]))
 
-    def _write_files(self, table: Table, part: str, rows: DataFrame) -> None:
-        folder, partitions = self._part_path(table.name, part), []
+    def _write_files(self, name: str, part: str, rows: DataFrame) -> None:
+        table, folder, partitions = self.tables[name], self._part_path(name, part), []
         if "rejection" in rows.columns:
             rows = conform(rows, table, "rejection", "rejection IS NOT NULL AS rejected")
-            folder, partitions = f"{self.root}/{table.name}/{part}", ["rejected"]
+            folder, partitions = f"{self.root}/{name}/{part}", ["rejected"]
         else:
             rows = conform(rows, table)
         if table.section:
