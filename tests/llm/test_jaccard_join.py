@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.comparing import assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, prose, words
 from tillhouse.llm import jobs, sql, voronoi
+from tillhouse.llm.components import components
 from tillhouse.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tillhouse.llm.shingles import profiles, shingle_sets
 
@@ -88,6 +89,15 @@ def test_odd_rows_and_the_threshold_itself(spark, either_join):
     assert_rows(near_duplicates(documents(spark, rows + ODD_ROWS), 3, 90).drop("text_hash"), expected)
 
 
+@pytest.mark.parametrize("finish_edges", [200, 10_000])
+def test_chains_are_joined_with_or_without_contraction_first(spark, finish_edges):
+    nodes = random.Random(0).sample(range(10**12), 900)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[3:])), "a bigint, b bigint")
+    found = dict(components(edges, finish_edges).collect())
+    assert [found[node] for node in nodes] == [found[node] for node in nodes[:3]] * 300
+    assert len(set(found.values())) == 3
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(n, edited(prose("kept", 300), n, 1)) for n in (3, 1, 2)] + [(4, prose("no id"))] + ODD_ROWS
     docs = documents(spark, rows)

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_texts
+from tillhouse.llm.components import components
 from tillhouse.llm.corpus import DOCUMENT_KEY, TEXT_HASH, join_side, whole_rows
 from tillhouse.llm.shingles import PROFILE, profiles, shingle_sets
 from tillhouse.llm.voronoi import metric_join
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import absent_from, lookup, present_in, splittable
 from tillhouse.session import checkpoint, configured
 
@@ -80,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
 def _with_nodes(profiled: DataFrame) -> DataFrame:
     """Give rows with equal, non-empty sets one `node`, the least of their serials, with its `copies` and `first_id`."""
-    rows = profiled.selectExpr(*DOCUMENT_KEY, "serial", "n_shingles", "digest", "IF(n_shingles = 0, serial, -1) AS alone")
+    alone = "IF(n_shingles = 0, serial, -1) AS alone"
+    rows = profiled.selectExpr(*DOCUMENT_KEY, "serial", "n_shingles", "digest", alone)
     nodes = rows.groupBy("digest", "alone").agg(
         F.min("serial").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
@@ -103,7 +104,7 @@ def _islands(nodes: DataFrame) -> DataFrame:
         .selectExpr("node", "explode(slice(signatures, spare + 1, size(signatures))) AS signature")
     )
     hubs = rarest.groupBy("signature").agg(F.min("node").alias("hub"))
-    return connected_components(rarest.join(splittable(hubs), "signature").selectExpr("node AS a", "hub AS b"))
+    return components(rarest.join(splittable(hubs), "signature").selectExpr("node AS a", "hub AS b"))
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -122,7 +123,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame
 def _groups(joined: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each linked `node`, its `links` and the `least_id` of its group. Forests of divided islands are merged."""
     joined = checkpoint(joined)
-    merged = connected_components(joined.where("NOT whole").selectExpr("node AS a", "root AS b"))
+    merged = components(joined.where("NOT whole").selectExpr("node AS a", "root AS b"))
     linked = joined.groupBy("node").agg(F.min("root").alias("root"), F.sum("links").alias("links"))
     linked = lookup(lookup(linked, merged, ["node"], "component"), nodes, ["node"], "first_id")
     linked = checkpoint(linked.selectExpr("node", "links", "first_id", "coalesce(component, root) AS component"))
