@@ -82,6 +82,7 @@ late_lines AS (
     FROM valid_order_details r
     JOIN (FROM loaded_orders UNION ALL BY NAME FROM late_orders) o USING (email, created_at)
     JOIN loaded_products USING (sku) ANTI JOIN loaded_lines USING (handle, sku)
+    QUALIFY rank() OVER (PARTITION BY o.handle, r.sku ORDER BY r.load_ts) = 1
 )
 SELECT feed, load_ts, email, created_at, sku, name, quantity, rating, amount::DECIMAL(28,2) AS amount FROM (
     SELECT 'categories' AS feed, name, arg_max(load_ts, row_id) AS load_ts
@@ -99,6 +100,7 @@ SELECT feed, load_ts, email, created_at, sku, name, quantity, rating, amount::DE
     SEMI JOIN loaded_users USING (email) SEMI JOIN loaded_products USING (sku)
     ANTI JOIN loaded_reviews l
       ON l.email = r.email AND l.sku = r.sku AND l.rating = r.rating AND l.comment IS NOT DISTINCT FROM r.comment
+    QUALIFY rank() OVER (PARTITION BY r.email, r.sku, r.rating, r.comment ORDER BY r.load_ts) = 1
 )
 """
 
