@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +59,15 @@ def worker_encoder(spark: SparkSession, tokenizer: str, batch_bytes: int = BATCH
     return partial(_encoder_of_query, uuid.uuid4().hex, tokenizer, batch_bytes)
 
 
-@lru_cache(maxsize=2)
+# By tokenizer, this worker's newest query and its encoder. Those of earlier queries are let go.
+_encoders: dict[str, tuple[str, Encoder]] = {}
+
+
 def _encoder_of_query(query: str, tokenizer: str, batch_bytes: int) -> Encoder:
-    return Encoder(tokenizer, batch_bytes)
+    if tokenizer not in _encoders or _encoders[tokenizer][0] != query:
+        _encoders.pop(tokenizer, None)
+        _encoders[tokenizer] = query, Encoder(tokenizer, batch_bytes)
+    return _encoders[tokenizer][1]
 
 
 class Encoder:
@@ -99,6 +105,7 @@ class Encoder:
                 text_edges = np.searchsorted(bounds, np.clip(texts.offsets, done, bounds[-1]))
                 yield starts, lengths, np.diff(offsets_of(lengths)[text_edges])
                 done = bounds[-1]
+        pa.default_memory_pool().release_unused()
 
     def _boundaries(self, texts: Texts, start: int, stop: int) -> np.ndarray:
         """The safe places after `start` and up to `stop`.
