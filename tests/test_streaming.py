@@ -210,3 +210,21 @@ def test_a_batch_of_one_row_rewrites_one_bucket(spark, source, tmp_path, target)
     latest.start_customer_upsert(inbox.drop(fed_user(NOV, "7", city="Bree")), db, store).awaitTermination()
     assert len(store.superseded_folders("customers")) == 1 < len(store.paths("customers"))
     assert_rows(store["customers"].groupBy("city").count(), [("Arn", 11), ("Bree", 1)])
+
+
+def test_a_batch_of_one_line_rewrites_the_revenue_of_one_month(spark, db, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_PARTS", 2)
+    inbox = Inbox(spark, tmp_path / "in", as_delivered("order_details"))
+    store, spring = TableStore(spark, target, orders.REVENUE_TABLES), datetime(2025, 4, 1)
+
+    def run(*times, quantity):
+        lines = [fed_line(NOV, "ann", time, "soap", quantity) for time in times]
+        orders.start_daily_revenue(inbox.drop(*lines), db, store).awaitTermination()
+
+    run(spring, NOON, quantity=1)
+    run(NOON, quantity=2)
+    run(spring, quantity=1)
+    assert [Path(folder).name for folder in store.superseded_folders("daily_revenue")] == ["section=202510"]
+    run(spring, quantity=4)
+    assert len(store.version("counted_lines").parts) == 1
+    assert_rows(store["daily_revenue"], [(spring.date(), 5), (NOON.date(), 3)], "order_date", "total_quantity")

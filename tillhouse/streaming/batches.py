@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.operational import ORDER_MONTH
-from tillhouse.model.spec import Table
+from tillhouse.model.spec import TIMESTAMP, Table
 from tillhouse.operators.lookup import absent_from, narrowed
 from tillhouse.operators.merge import stack
 from tillhouse.session import measured_checkpoint
-from tillhouse.sources.store import Change, TableStore
+from tillhouse.sources.store import Change, TableStore, rewrite
 
 # Keyword arguments of `DataStreamWriter.trigger`. The default takes what has landed and then stops; pass
 # something like {"processingTime": "1 minute"} to keep a job running.
@@ -63,7 +63,17 @@ class Arrivals:
     """The distinct `rows` of a batch, each with a `created_at`, to be compared with much larger tables."""
 
     def __init__(self, rows: DataFrame):
-        self.rows, self._extent = measured_checkpoint(rows, rows="count(*)", months=f"collect_set({ORDER_MONTH})")
+        self.rows, self._extent = measured_checkpoint(
+            rows,
+            rows="count(*)",
+            months=f"collect_set({ORDER_MONTH})",
+            period="CAST(array(min(created_at), max(created_at)) AS array<string>)",
+        )
+
+    def at_same_times(self, table: DataFrame) -> DataFrame:
+        """At least the rows of `table` that share a `created_at` with the batch. Its scan skips other periods."""
+        first, last = (F.lit(time).cast(TIMESTAMP) for time in self._extent["period"])
+        return self.narrow(table.where(F.col("created_at").between(first, last)), ["created_at"])
 
     def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         return narrowed(table, self.rows, keys, self._extent["rows"])
@@ -73,7 +83,19 @@ class Arrivals:
         return absent_from(self.rows, self.narrow(store.read(memory, self._extent["months"]), keys), keys)
 
 
-def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`totals` with the `increments` added to all its other columns. A missing increment counts as 0."""
-    sums = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in totals.columns if column not in keys]
-    return stack([totals, increments]).groupBy(*keys).agg(*sums)
+def appended_by(store: TableStore, name: str, batch_id: int) -> DataFrame:
+    """The rows that the latest batch has added to a table. They lie in its newest part, so no other is opened."""
+    parts = store.version(name).parts
+    return store.read(name, after=parts[-2] if len(parts) > 1 else None).where(F.col("batch_id") == batch_id)
+
+
+def add_totals(store: TableStore, name: str, increments: DataFrame, keys: Sequence[str]) -> Change:
+    """Add `increments` to all other columns of a table than `keys`. A missing increment counts as 0.
+
+    Only the sections in which the increments fall are read and rewritten.
+    """
+    table = store.tables[name]
+    sums = [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in table.columns if column not in keys]
+    added, found = measured_checkpoint(increments.groupBy(*keys).agg(*sums), sections=f"collect_set({table.section})")
+    totals = stack([store.read(name, found["sections"]), added]).groupBy(*keys).agg(*sums)
+    return rewrite(totals, audit=False, sections=found["sections"])

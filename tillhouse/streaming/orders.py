@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import day_of, each_day
 from tillhouse.model.feeds import ARRIVAL_ORDER, ORDER_DETAILS, ORDERS
 from tillhouse.model.operational import ORDER_MONTH
-from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, in_sections, plain_table
+from tillhouse.model.spec import AMOUNT, PRICE, TIMESTAMP, by_name, in_sections, month_number, plain_table
 from tillhouse.operators.dedupe import first_by
 from tillhouse.operators.lookup import absent_from, lookup, present_in, splittable
 from tillhouse.operators.rejects import accepted, reject_when
 from tillhouse.session import measure
 from tillhouse.sources.feeds import rejected_from
-from tillhouse.sources.store import Change, TableStore, append, rewrite
+from tillhouse.sources.store import Change, TableStore, append
 from tillhouse.sources.tables import Tables
-from tillhouse.streaming.batches import UNTIL_DRAINED, Arrivals, Trigger, add_totals, start_batches
+from tillhouse.streaming.batches import UNTIL_DRAINED, Arrivals, Trigger, add_totals, appended_by, start_batches
 
 WINDOW_DAYS = 7
 
@@ -57,8 +57,12 @@ _PROMOTION_USAGE = plain_table(
 )
 
 INTAKE_TABLES = by_name(in_sections(_NEW_ORDERS, ORDER_MONTH))
-REVENUE_TABLES = by_name(in_sections(_COUNTED_LINES, ORDER_MONTH), _DAILY_REVENUE)
-USAGE_TABLES = by_name(in_sections(_COUNTED_USES, ORDER_MONTH), _PROMOTION_USAGE)
+REVENUE_TABLES = by_name(
+    in_sections(_COUNTED_LINES, ORDER_MONTH), in_sections(_DAILY_REVENUE, month_number("order_date"))
+)
+USAGE_TABLES = by_name(
+    in_sections(_COUNTED_USES, ORDER_MONTH), in_sections(_PROMOTION_USAGE, month_number("window_start"))
+)
 
 
 def start_order_intake(
@@ -81,7 +85,7 @@ def unknown_orders(rows: DataFrame, db: Tables, store: TableStore) -> DataFrame:
     firsts = Arrivals(first_by(rows, ORDERS.key, ARRIVAL_ORDER))
     users = firsts.narrow(db["users"], ["email"])
     new = lookup(firsts.unseen(store, "new_orders", ORDERS.key), users, ["email"], "user_id")
-    return absent_from(new, firsts.narrow(db["orders"], ["created_at"]), ["user_id", "created_at"])
+    return absent_from(new, firsts.at_same_times(db["orders"]), ["user_id", "created_at"])
 
 
 def start_daily_revenue(
@@ -100,14 +104,14 @@ def start_daily_revenue(
         return append(new.join(products, "sku").withColumn("batch_id", F.lit(batch_id)), audit=False)
 
     def daily_revenue(batch: DataFrame, batch_id: int) -> Change:
-        increments = store["counted_lines"].where(F.col("batch_id") == batch_id).select(
+        increments = appended_by(store, "counted_lines", batch_id).select(
             day_of("created_at").alias("order_date"),
             "category_id",
             F.lit(1).alias("line_count"),
             F.col("quantity").alias("total_quantity"),
             F.expr("quantity * price AS total_revenue"),
         )
-        return rewrite(add_totals(store["daily_revenue"], increments, ["order_date", "category_id"]), audit=False)
+        return add_totals(store, "daily_revenue", increments, ["order_date", "category_id"])
 
     return start_batches(lines, store, trigger, counted_lines=counted_lines, daily_revenue=daily_revenue)
 
@@ -127,7 +131,7 @@ def start_promotion_usage(
         return append(new.withColumn("batch_id", F.lit(batch_id)), audit=False)
 
     def promotion_usage(batch: DataFrame, batch_id: int) -> Change:
-        new = store["counted_uses"].where(F.col("batch_id") == batch_id)
+        new = appended_by(store, "counted_uses", batch_id)
         users, week = splittable(new.select("email", "promotion_code").distinct()), f"INTERVAL {WINDOW_DAYS} DAYS"
         around = new.selectExpr(f"explode(array(created_at - {week}, created_at + {week})) AS created_at")
         nearby = store.read("counted_uses", measure(around, months=f"collect_set({ORDER_MONTH})")["months"])
@@ -136,7 +140,7 @@ def start_promotion_usage(
         increments = _in_windows(new).selectExpr(*window, "1 AS total_orders", "0 AS total_customers").unionByName(
             newcomers.selectExpr(*window, "0 AS total_orders", "1 AS total_customers")
         )
-        return rewrite(add_totals(store["promotion_usage"], increments, window), audit=False)
+        return add_totals(store, "promotion_usage", increments, window)
 
     return start_batches(orders, store, trigger, counted_uses=counted_uses, promotion_usage=promotion_usage)
 
