@@ -98,6 +98,14 @@ def test_chains_are_joined_with_or_without_contraction_first(spark, finish_edges
     assert len(set(found.values())) == 3
 
 
+def test_a_hub_too_large_for_one_task_stays_one_component(spark):
+    hub = spark.range(1, 1000).selectExpr("0L AS a", "id AS b")
+    couples = spark.range(1000, 1200, 2).selectExpr("id AS a", "id + 1 AS b")
+    found = dict(components(hub.union(couples), finish_edges=150).collect())
+    assert Counter(Counter(found.values()).values()) == {1000: 1, 2: 100}
+    assert all(found[node] == found[node + 1] for node in range(1000, 1200, 2))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(n, edited(prose("kept", 300), n, 1)) for n in (3, 1, 2)] + [(4, prose("no id"))] + ODD_ROWS
     docs = documents(spark, rows)
