@@ -122,8 +122,17 @@ def _leaders(customers: DataFrame, ranking: DataFrame, places: int, *within: str
     partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = blocks.repartition(partitions, "user_id", "first")
     last = f"least(first + {PLACES_PER_BLOCK - 1}, degree + {places})"
-    reach = spread.selectExpr("user_id", *within, f"explode(sequence(first, {last})) AS place")
-    return reach.join(ranking, [*within, "place"]).select("user_id", "product_id", "score")
+
+    def look_up(wanted: DataFrame, ranked: DataFrame) -> DataFrame:
+        reach = wanted.selectExpr("user_id", *within, f"explode(sequence(first, {last})) AS place")
+        return reach.join(ranked, [*within, "place"]).select("user_id", "product_id", "score")
+
+    # Spark takes the multiplied rows to be as few as the customers, and without a hint would broadcast them.
+    if within:
+        return look_up(spread, ranking.hint("merge"))
+    # Everyone needs the first block of a common ranking, whose few places would be hot keys in a shuffle.
+    head = F.broadcast(ranking.where(f"place <= {PLACES_PER_BLOCK}"))
+    return stack([look_up(spread.where("first = 1"), head), look_up(spread.where("first > 1"), ranking.hint("merge"))])
 
 
 def _best_unbought(candidates: DataFrame, purchases: DataFrame, places: int) -> DataFrame:
