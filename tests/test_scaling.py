@@ -10,6 +10,7 @@ import pytest
 from tests import shops
 from tests.comparing import assert_rows
 from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
+from tillhouse.operators.lookup import divided, narrowed
 
 MAY = datetime(2025, 5, 5)
 
@@ -66,3 +67,19 @@ def test_the_candidates_for_recommendations_are_never_broadcast(spark, source, c
     assert broadcasts and not any(node["nodeName"] == "Generate" for sent in broadcasts for node in nodes_of(sent))
     assert cost.result.count() == 3010
     assert_rows(cost.result.where("user_id = 0"), [(owned + n,) for n in range(10)], "product_id")
+
+
+@pytest.mark.parametrize("key", [["id"], ["text", "sometimes_null"]], ids=["id", "text and nulls"])
+def test_a_table_is_narrowed_to_a_delivery_of_a_tenth_of_its_size(spark, key):
+    table = spark.range(-100_000, 100_000).selectExpr("id", "hex(id) AS text", "nullif(id % 3, 0) AS sometimes_null")
+    kept = narrowed(table, table.where("id % 10 = 0"), key, 20_000, nulls_equal=True)
+    wanted, others = kept.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 <> 0)").first()
+    assert wanted == 20_000 and others < 9_000
+
+
+@pytest.mark.parametrize("count, type", [(10, "bigint"), (30_000, "bigint"), (30_000, "int"), (400_000, "bigint")])
+def test_a_divided_table_has_each_row_in_one_half(spark, count, type):
+    table = spark.range(-1, 300_000).selectExpr("nullif(id, -1) AS id")
+    named, others = divided(table, spark.range(count).selectExpr(f"{type}(id) AS id"), ["id"], count)
+    assert others.where(f"id < {count}").isEmpty()
+    assert_rows(named.union(others), [(300_001, 300_000)], "count(*)", "count(DISTINCT id)")
