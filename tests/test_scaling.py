@@ -10,7 +10,9 @@ import pytest
 from tests import shops
 from tests.comparing import assert_rows
 from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
+from tillhouse.model.spec import by_name, entity, link
 from tillhouse.operators.lookup import divided, narrowed
+from tillhouse.sources.store import ConstraintViolation, TableStore, rewrite
 
 MAY = datetime(2025, 5, 5)
 
@@ -83,3 +85,23 @@ def test_a_divided_table_has_each_row_in_one_half(spark, count, type):
     named, others = divided(table, spark.range(count).selectExpr(f"{type}(id) AS id"), ["id"], count)
     assert others.where(f"id < {count}").isEmpty()
     assert_rows(named.union(others), [(300_001, 300_000)], "count(*)", "count(DISTINCT id)")
+
+
+def tree_store(spark):
+    return TableStore(spark, None, by_name(entity("nodes", "id", link("parent", "nodes"))))
+
+
+def test_an_audit_shuffles_neighbouring_ids_as_one_row(spark, cost_of):
+    nodes = spark.range(64_000).selectExpr("id", "id DIV 2 AS parent")
+    cost = cost_of(lambda: tree_store(spark).apply("nodes", rewrite(nodes)))
+    assert cost.result.count() == 64_000 and cost.shuffled_rows < 4_000
+
+
+@pytest.mark.parametrize(
+    "row, finding",
+    [((-1, 0), "repeated:id -1"), ((63, 0), "repeated:id 63"), ((70, 71), "parent 71"), ((70, -71), "parent -71")],
+)
+def test_an_audit_finds_one_fault_among_neighbouring_ids(spark, row, finding):
+    nodes = spark.createDataFrame([*((n, n) for n in range(-70, 70)), row], "id bigint, parent bigint")
+    with pytest.raises(ConstraintViolation, match=finding):
+        tree_store(spark).apply("nodes", rewrite(nodes))
