@@ -12,6 +12,7 @@ from tests.comparing import assert_rows
 from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
 from tillhouse.model.spec import by_name, entity, link
 from tillhouse.operators.lookup import divided, narrowed
+from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.sources.store import ConstraintViolation, TableStore, rewrite
 
 MAY = datetime(2025, 5, 5)
@@ -105,3 +106,27 @@ def test_an_audit_finds_one_fault_among_neighbouring_ids(spark, row, finding):
     nodes = spark.createDataFrame([*((n, n) for n in range(-70, 70)), row], "id bigint, parent bigint")
     with pytest.raises(ConstraintViolation, match=finding):
         tree_store(spark).apply("nodes", rewrite(nodes))
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def shop_of_size(folder, size, **feeds):
+    """A shop of `size` customers, each with an address of their own and one order of two lines of soap."""
+    return shops.write_shop(
+        folder,
+        oltp_lookups=shops.BASIC_LOOKUPS,
+        oltp_users=[shops.user(n, f"user{n}", address_line=f"{n} Mill Row") for n in range(size)],
+        oltp_products=[shops.product(1, "soap", "2.50"), shops.product(2, "towel", "4")],
+        oltp_orders=[shops.order(n, n, MAY, "7.50") for n in range(size)],
+        oltp_order_details=shops.lines(*((n, 1, quantity) for n in range(size) for quantity in (1, 2))),
+        **feeds,
+    )
+
+
+def test_line_totals_cross_no_shuffle(spark, source, cost_of):
+    cost = cost_of(lambda: load_snapshot(spark, shop_of_size(source, 2), None, "fact_order_details"))
+    assert_rows(cost.result["fact_order_details"], [("7.50", shops.OCT)] * 2, "string(line_total)", "load_ts")
+    assert cost.shuffled_columns and not any("line_total" in columns for columns in cost.shuffled_columns)
