@@ -130,3 +130,11 @@ def test_line_totals_cross_no_shuffle(spark, source, cost_of):
     cost = cost_of(lambda: load_snapshot(spark, shop_of_size(source, 2), None, "fact_order_details"))
     assert_rows(cost.result["fact_order_details"], [("7.50", shops.OCT)] * 2, "string(line_total)", "load_ts")
     assert cost.shuffled_columns and not any("line_total" in columns for columns in cost.shuffled_columns)
+
+
+def test_sales_cross_no_shuffle_with_their_email_or_discount(spark, source, cost_of, no_broadcasts):
+    cost = cost_of(lambda: load_snapshot(spark, shop_of_size(source, 2), None, "fact_sales"))
+    sales = cost.result["fact_sales"].join(cost.result["dim_customer"], "customer_key")
+    assert_rows(sales, [(0, "user0"), (1, "user1")], "order_id", "email")
+    of_orders = [columns for columns in cost.shuffled_columns if "order_id" in columns]
+    assert of_orders and not any(columns & {"email", "total_discount"} for columns in of_orders)

@@ -15,7 +15,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money
 from tillhouse.model.feeds import ADDRESS_COLUMNS
 from tillhouse.operational.customers import customer_states
 from tillhouse.operators.dedupe import first_by, last_by
@@ -156,7 +155,6 @@ class Backfill:
 
         new = facts.as_sales(orders, self.db, self.db["users"]).drop("discount_percent")
         new = value_as_of(new, percents, "promotion_id", "load_ts", "discount_percent")
-        new = new.withColumn("total_discount", money.discount("total_amount", "discount_percent"))
         return facts.freeze_sales(wh, new, wh["dim_customer"])
 
     def _changes(self, before: Database, name: str, delivered: DataFrame, value: str) -> DataFrame:
