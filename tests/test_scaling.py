@@ -11,8 +11,11 @@ from tests import shops
 from tests.comparing import assert_rows
 from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
 from tillhouse.model.spec import by_name, entity, link
+from tillhouse.operational.orders import reprice_orders_of
 from tillhouse.operators.lookup import divided, narrowed
 from tillhouse.plans.warehouse import load_snapshot
+from tillhouse.sources.database import Database, create_tables
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.store import ConstraintViolation, TableStore, rewrite
 
 MAY = datetime(2025, 5, 5)
@@ -138,3 +141,14 @@ def test_sales_cross_no_shuffle_with_their_email_or_discount(spark, source, cost
     assert_rows(sales, [(0, "user0"), (1, "user1")], "order_id", "email")
     of_orders = [columns for columns in cost.shuffled_columns if "order_id" in columns]
     assert of_orders and not any(columns & {"email", "total_discount"} for columns in of_orders)
+
+
+def test_repricing_an_order_does_not_shuffle_the_others_of_its_month(spark, source, cost_of, no_broadcasts):
+    db = Database(spark)
+    create_tables(db, Snapshot(spark, shop_of_size(source, 2000)), ["products", "orders", "order_details"])
+    db.apply("products", rewrite(db["products"].selectExpr("* EXCEPT (price)", "3 AS price"), audit=False))
+    lines = db["order_details"].where("order_id = 7")
+    cost = cost_of(lambda: db.apply("orders", reprice_orders_of(lines, db, shops.NOV)))
+    expected = [(n, "9.00", shops.NOV) if n == 7 else (n, "7.50", None) for n in range(2000)]
+    assert_rows(cost.result, expected, "order_id", "string(total_amount)", "priced_at")
+    assert cost.shuffled_rows < 100
