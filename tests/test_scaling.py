@@ -152,3 +152,9 @@ def test_repricing_an_order_does_not_shuffle_the_others_of_its_month(spark, sour
     expected = [(n, "9.00", shops.NOV) if n == 7 else (n, "7.50", None) for n in range(2000)]
     assert_rows(cost.result, expected, "order_id", "string(total_amount)", "priced_at")
     assert cost.shuffled_rows < 100
+
+
+def test_sale_lines_are_summed_without_a_hash_table_of_all_pairs(spark, source, cost_of):
+    cost = cost_of(lambda: load_snapshot(spark, shop_of_size(source, 2), None, "fact_order_details"))
+    assert_rows(cost.result["fact_order_details"], [(0, 1, 3), (1, 3, 3)], "order_id", "order_detail_key", "quantity")
+    assert cost.hashed_keys and not any({"order_id", "product_id"} <= keys for keys in cost.hashed_keys)
