@@ -158,3 +158,10 @@ def test_sale_lines_are_summed_without_a_hash_table_of_all_pairs(spark, source,
     cost = cost_of(lambda: load_snapshot(spark, shop_of_size(source, 2), None, "fact_order_details"))
     assert_rows(cost.result["fact_order_details"], [(0, 1, 3), (1, 3, 3)], "order_id", "order_detail_key", "quantity")
     assert cost.hashed_keys and not any({"order_id", "product_id"} <= keys for keys in cost.hashed_keys)
+
+
+def test_millions_of_narrow_rows_are_not_merged_into_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    rows = spark.range(3_000_000).selectExpr("xxhash64(id) AS key").repartition("key")
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(size["count"] for size in sizes) < 2_000_000
