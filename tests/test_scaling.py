@@ -16,7 +16,7 @@ from tillhouse.operators.lookup import divided, narrowed
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.sources.store import ConstraintViolation, TableStore, rewrite
+from tillhouse.sources.store import ConstraintViolation, TableStore, rewrite, save_table
 
 MAY = datetime(2025, 5, 5)
 
@@ -165,3 +165,8 @@ def test_millions_of_narrow_rows_are_not_merged_into_one_task(spark, configure):
     rows = spark.range(3_000_000).selectExpr("xxhash64(id) AS key").repartition("key")
     sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert max(size["count"] for size in sizes) < 2_000_000
+
+
+def test_stored_ids_take_less_than_three_bytes_each(spark, tmp_path):
+    save_table(spark.range(100_000, numPartitions=1), "ids", str(tmp_path))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 300_000
