@@ -9,6 +9,7 @@ import pytest
 
 from tests import shops
 from tests.comparing import assert_rows
+from tillhouse.analytics.categories import category_revenue_rollup
 from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
 from tillhouse.model.spec import by_name, entity, link
 from tillhouse.operational.orders import reprice_orders_of
@@ -170,3 +171,15 @@ def test_millions_of_narrow_rows_are_not_merged_into_one_task(spark, configure):
 def test_stored_ids_take_less_than_three_bytes_each(spark, tmp_path):
     save_table(spark.range(100_000, numPartitions=1), "ids", str(tmp_path))
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 300_000
+
+
+def test_the_rollup_holds_no_row_per_order_and_ancestor(spark, source, cost_of):
+    shop = shops.write_shop(
+        source,
+        oltp_lookups=[shops.member(n, "category", str(n), parent) for n, parent in [(1, None), (2, 1), (3, 1), (4, 3)]],
+        oltp_products=[shops.product(n, str(n), "10", category_id=n) for n in (1, 2, 3)],
+        oltp_order_details=shops.lines((1, 2, 1), (1, 2, 1), (1, 3, 3), (2, 1, 4), (2, 3, 5)),
+    )
+    cost = cost_of(category_revenue_rollup(spark, shop).drop("name").collect)
+    assert sorted(cost.result) == [(1, 40, 140, 14, 2), (2, 20, 20, 2, 1), (3, 80, 80, 8, 2), (4, 0, 0, 0, 0)]
+    assert cost.hashed_keys and not any("order_id" in keys for keys in cost.hashed_keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.operators.hierarchy import trace_lineage
+from tillhouse.operators.merge import stack
 from tillhouse.sources.snapshot import Snapshot
 
 
@@ -29,37 +30,33 @@ def category_paths(spark: SparkSession, source: str) -> DataFrame:
 def category_revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, units and distinct orders of each category together with everything below it.
 
-    Lines are reduced to one row per order and category, and those are brought together by order before they
-    are multiplied by their ancestors. The multiplied rows thus never cross a shuffle.
+    Amounts add up, so they are summed per category before they are multiplied by its ancestors. Orders do not:
+    each becomes one row with its distinct lineages, whose ancestors are counted without being held or shuffled.
     """
     snapshot = Snapshot(spark, source)
     ancestors = _lineage(snapshot).selectExpr("category_id", "lineage.id AS ancestors")
-    sold = (
-        snapshot["order_details"]
-        .join(snapshot["products"], "product_id")
-        .groupBy("order_id", "category_id")
+    lines = snapshot["order_details"].join(snapshot["products"], "product_id")
+    amounts = (
+        lines.groupBy("category_id")
         .agg(F.sum("quantity").alias("quantity"), F.expr("sum(quantity * price) AS revenue"))
+        .join(ancestors, "category_id")
+        .selectExpr("category_id", "quantity", "revenue", "explode(ancestors) AS ancestor")
     )
-    per_order = (
-        sold.join(ancestors, "category_id")
-        .repartition("order_id")
-        .withColumn("ancestor", F.explode("ancestors"))
-        .groupBy("order_id", "ancestor")
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.sum("revenue").alias("revenue"),
-            F.expr("max(IF(ancestor = category_id, revenue, NULL)) AS own"),
-        )
+    orders = (
+        lines.join(ancestors, "category_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("ancestors").alias("lineages"))
+        .selectExpr("explode(array_distinct(flatten(lineages))) AS ancestor", "1 AS orders")
     )
-    totals = per_order.groupBy(F.col("ancestor").alias("category_id")).agg(
-        F.sum("own").alias("own"),
+    totals = stack([amounts, orders]).groupBy("ancestor").agg(
+        F.expr("max(IF(ancestor = category_id, revenue, NULL)) AS own"),
         F.sum("revenue").alias("revenue"),
         F.sum("quantity").alias("quantity"),
-        F.count("*").alias("orders"),
+        F.sum("orders").alias("orders"),
     )
     return (
         snapshot["categories"]
-        .join(totals, "category_id", "left")
+        .join(totals.withColumnRenamed("ancestor", "category_id"), "category_id", "left")
         .select(
             "category_id",
             "name",
