@@ -14,6 +14,7 @@ from tillhouse.learning.recommender import PLACES_PER_BLOCK, recommend_products
 from tillhouse.model.spec import by_name, entity, link
 from tillhouse.operational.orders import reprice_orders_of
 from tillhouse.operators.lookup import divided, narrowed
+from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.snapshot import Snapshot
@@ -183,3 +184,13 @@ def test_the_rollup_holds_no_row_per_order_and_ancestor(spark, source, cost_of):
     cost = cost_of(category_revenue_rollup(spark, shop).drop("name").collect)
     assert sorted(cost.result) == [(1, 40, 140, 14, 2), (2, 20, 20, 2, 1), (3, 80, 80, 8, 2), (4, 0, 0, 0, 0)]
     assert cost.hashed_keys and not any("order_id" in keys for keys in cost.hashed_keys)
+
+
+def test_a_new_customer_version_does_not_move_the_other_versions(spark, source, target, cost_of, no_broadcasts):
+    shop = shop_of_size(source, 2000, feed_users=[shops.fed_user(shops.NOV, "user7")])
+    load_snapshot(spark, shop, f"{target}/warehouse", "dim_customer")
+    cost = cost_of(Backfill(spark, shop, target).customers)
+    expected = [("user7", False), *((f"user{n}", True) for n in range(2000))]
+    assert_rows(cost.result["dim_customer"], expected, "email", "is_active")
+    # The keys of each open version are still audited in four ways.
+    assert cost.shuffled_rows < 4.5 * 2000

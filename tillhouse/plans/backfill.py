@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.feeds import ADDRESS_COLUMNS
+from tillhouse.model.warehouse import OPEN
 from tillhouse.operational.customers import customer_states
 from tillhouse.operators.dedupe import first_by, last_by
 from tillhouse.operators.history import value_as_of
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, narrowed
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted
 from tillhouse.plans.operational import OperationalLoad
@@ -109,13 +110,18 @@ class Backfill:
             republish_views(self.wh)
 
     def _merge_customers(self) -> None:
+        def homes(wh: Warehouse, batch: Batch) -> DataFrame:
+            delivered = accepted(batch["users"])
+            return narrowed(wh["dim_address"], delivered, ADDRESS_COLUMNS, batch.size("users"), nulls_equal=True)
+
         def addresses(wh: Warehouse, batch: Batch) -> Change:
             delivered = accepted(batch["users"]).select(*ADDRESS_COLUMNS).distinct()
-            return dimensions.append_addresses(wh, delivered, wh["dim_address"])
+            return dimensions.append_addresses(wh, delivered, homes(wh, batch))
 
         def history(wh: Warehouse, batch: Batch) -> Change:
             rows = batch["users"]
-            change = dimensions.customer_history(wh, customer_states(rows), wh["dim_address"])
+            compared = narrowed(wh.read("dim_customer", [OPEN]), accepted(rows), ["email"], batch.size("users"))
+            change = dimensions.customer_history(wh, customer_states(rows), homes(wh, batch), compared)
             rejects = rejected_from(rows, "users")
             return replace(change, rows=stack([change.rows, rejects])) if change else append(rejects)
 
@@ -146,12 +152,15 @@ class Backfill:
         prices = self._changes(before, "products", offers, "price")
         percents = self._changes(before, "promotions", self._promotion_states(batch), "discount_percent")
 
-        lines = value_as_of(self.db["order_details"].where(batch.condition), prices, "product_id", "load_ts", "price")
+        lines = self.db["order_details"].where(batch.condition)
+        of_same_orders = partial(narrowed, rows=lines, on=["order_id"], count=lines.count())
+        lines = value_as_of(lines, prices, "product_id", "load_ts", "price")
         totals = lines.groupBy("order_id", "load_ts").agg(
             F.sum("quantity").alias("total_quantity"), F.expr("sum(quantity * price) AS total_amount")
         )
-        totals = absent_from(first_by(totals, ["order_id"], ["load_ts"]), wh["fact_sales"], ["order_id"])
-        orders = self.db["orders"].drop("total_amount", "load_ts").join(totals, "order_id")
+        totals = first_by(totals, ["order_id"], ["load_ts"])
+        totals = absent_from(totals, of_same_orders(wh["fact_sales"]), ["order_id"])
+        orders = of_same_orders(self.db["orders"]).drop("total_amount", "load_ts").join(totals, "order_id")
 
         new = facts.as_sales(orders, self.db, self.db["users"]).drop("discount_percent")
         new = value_as_of(new, percents, "promotion_id", "load_ts", "discount_percent")
