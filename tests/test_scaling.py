@@ -15,6 +15,7 @@ from tillhouse.model.spec import by_name, entity, link
 from tillhouse.operational.orders import reprice_orders_of
 from tillhouse.operators.lookup import divided, narrowed
 from tillhouse.plans.backfill import Backfill
+from tillhouse.plans.operational import OperationalLoad
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.snapshot import Snapshot
@@ -194,3 +195,11 @@ def test_a_new_customer_version_does_not_move_the_other_versions(spark, source,
     assert_rows(cost.result["dim_customer"], expected, "email", "is_active")
     # The keys of each open version are still audited in four ways.
     assert cost.shuffled_rows < 4.5 * 2000
+
+
+def test_updating_a_user_shuffles_only_the_keys_of_the_others(spark, source, cost_of, no_broadcasts):
+    shop = shop_of_size(source, 2000, feed_users=[shops.fed_user(shops.NOV, "user7", first_name="Bo")])
+    cost = cost_of(OperationalLoad(spark, shop, goals=["users"]).run)
+    expected = [(7, "Bo", "1 Mill Row") if n == 7 else (n, "Ada", f"{n} Mill Row") for n in range(2000)]
+    assert_rows(cost.result["customers"], expected, "user_id", "first_name", "address_line")
+    assert cost.shuffled_rows < 1.5 * 2000
