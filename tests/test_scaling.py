@@ -16,6 +16,7 @@ from tillhouse.operational.orders import reprice_orders_of
 from tillhouse.operators.lookup import divided, narrowed
 from tillhouse.plans.backfill import Backfill
 from tillhouse.plans.operational import OperationalLoad
+from tillhouse.plans.retry import retry_quarantined_rows
 from tillhouse.plans.warehouse import load_snapshot
 from tillhouse.sources.database import Database, create_tables
 from tillhouse.sources.snapshot import Snapshot
@@ -203,3 +204,18 @@ def test_updating_a_user_shuffles_only_the_keys_of_the_others(spark, source, cos
     expected = [(7, "Bo", "1 Mill Row") if n == 7 else (n, "Ada", f"{n} Mill Row") for n in range(2000)]
     assert_rows(cost.result["customers"], expected, "user_id", "first_name", "address_line")
     assert cost.shuffled_rows < 1.5 * 2000
+
+
+def test_listing_a_recovered_line_does_not_shuffle_all_orders(spark, source, cost_of, no_broadcasts):
+    shop = shops.write_shop(
+        source,
+        oltp_lookups=shops.BASIC_LOOKUPS,
+        oltp_users=[shops.user(1, "ann")],
+        oltp_products=[shops.product(1, "soap")],
+        oltp_orders=[shops.order(n, 1, MAY.replace(microsecond=n)) for n in range(1, 2001)],
+        feed_order_details=[shops.fed_line(shops.NOV, "ann", MAY, "soap")],
+        feed_orders=[shops.fed_order(shops.DEC, "ann", MAY)],
+    )
+    cost = cost_of(retry_quarantined_rows(spark, shop).select("feed", "email", "created_at", "sku").collect)
+    assert cost.result == [("order_details", "ann", MAY, "soap")]
+    assert cost.shuffled_rows < 100

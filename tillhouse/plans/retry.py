@@ -15,7 +15,7 @@ from tillhouse.model.feeds import FEEDS
 from tillhouse.model.spec import AMOUNT, TIMESTAMP, plain_table
 from tillhouse.operational import catalog, lookups, orders
 from tillhouse.operators.dedupe import last_by
-from tillhouse.operators.lookup import absent_from, lookup
+from tillhouse.operators.lookup import absent_from, lookup, narrowed
 from tillhouse.operators.merge import stack
 from tillhouse.operators.rejects import accepted, from_record
 from tillhouse.plans.operational import STEPS, OperationalLoad
@@ -131,7 +131,9 @@ def _publish(db: Database, table: str, change: Change, load: str | None, **input
 def _describe(db: Database, added: dict[str, DataFrame]) -> DataFrame:
     added["product_properties"] = added["product_properties"].withColumnRenamed("property_name", "name")
     added["orders"] = added["orders"].withColumnRenamed("total_amount", "amount")
-    added["order_details"] = lookup(added["order_details"], db["orders"], ["order_id"], "user_id", "created_at")
+    lines = added["order_details"]
+    their_orders = narrowed(db["orders"], lines, ["order_id"], lines.count())
+    added["order_details"] = lookup(lines, their_orders, ["order_id"], "user_id", "created_at")
     for feed, rows in added.items():
         if "user_id" in rows.columns:
             rows = lookup(rows, db["users"], ["user_id"], "email")
