@@ -1,6 +1,7 @@
 """What jobs broadcast, shuffle and hold in memory, read from Spark's event log. All shops here are made up."""
 
 import json
+import random
 import re
 from datetime import datetime
 from types import SimpleNamespace
@@ -51,6 +52,7 @@ def cost_of(spark, tmp_path_factory):
             listener.stop()
         log = [json.loads(line) for line in (folder / "log").read_text().splitlines()]
         shuffles = [event["Task Metrics"]["Shuffle Write Metrics"] for event in log if "Task Metrics" in event]
+        reads = [event["Task Metrics"]["Shuffle Read Metrics"] for event in log if "Task Metrics" in event]
         plans = "".join(event.get("physicalPlanDescription", "") for event in log)
 
         def columns(pattern):
@@ -60,6 +62,7 @@ def cost_of(spark, tmp_path_factory):
             result=result,
             nodes=[node for event in log if "sparkPlanInfo" in event for node in nodes_of(event["sparkPlanInfo"])],
             shuffled_rows=sum(shuffle["Shuffle Records Written"] for shuffle in shuffles),
+            most_bytes_in_a_task=max((read["Local Bytes Read"] for read in reads), default=0),
             shuffled_columns=columns(r"\) Exchange\nInput (.*)"),
             hashed_keys=columns(r"\) HashAggregate.*\nInput .*\nKeys (.*)"),
         )
@@ -219,3 +222,12 @@ def test_listing_a_recovered_line_does_not_shuffle_all_orders(spark, source, cos
     cost = cost_of(retry_quarantined_rows(spark, shop).select("feed", "email", "created_at", "sku").collect)
     assert cost.result == [("order_details", "ann", MAY, "soap")]
     assert cost.shuffled_rows < 100
+
+
+def test_a_large_refresh_gets_more_partitions_than_the_session_has(spark, tmp_path, cost_of, configure):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    users = [shops.user(n, f"user{n}", address_line=random.Random(n).randbytes(400).hex()) for n in range(20_000)]
+    shop = shops.write_shop(tmp_path / "the shop", oltp_users=users)
+    cost = cost_of(lambda: load_snapshot(spark, shop, None, "dim_address"))
+    assert cost.result["dim_address"].count() == 20_000 and 0 < cost.most_bytes_in_a_task < 20_000 * 800 / 3
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
