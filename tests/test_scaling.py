@@ -231,3 +231,20 @@ def test_a_large_refresh_gets_more_partitions_than_the_session_has(spark, tmp_pa
     cost = cost_of(lambda: load_snapshot(spark, shop, None, "dim_address"))
     assert cost.result["dim_address"].count() == 20_000 and 0 < cost.most_bytes_in_a_task < 20_000 * 800 / 3
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_the_lines_of_a_best_seller_find_its_version_in_several_tasks(spark, source, cost_of, configure, no_broadcasts):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    shop = shop_of_size(source, 2)
+    lines = spark.range(20_000, numPartitions=4).selectExpr(
+        "id AS order_detail_id", "id % 2 AS order_id", "1L AS product_id", "1 AS quantity"
+    )
+    lines.write.parquet(f"{shop}/oltp_order_details.parquet", mode="overwrite")
+    cost = cost_of(lambda: load_snapshot(spark, shop, None, "fact_order_details"))
+    assert_rows(cost.result["fact_order_details"], [(0, 10_000), (1, 10_000)], "order_id", "quantity")
+    assert any("skew=true) [product_id" in node["simpleString"] for node in cost.nodes)
